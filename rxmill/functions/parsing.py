@@ -49,7 +49,6 @@ def parse_field(text: ColumnOrName, data_type: str) -> Column:
     return _if_shaped(text, _SHAPE_OF_TYPE[data_type.partition("(")[0]]).try_cast(data_type)
 
 
-def is_unreadable(text: ColumnOrName, data_type: str) -> Column:
-    """True where the field holds something that `parse_field` cannot read; never null."""
-    filled = F.coalesce(F.trim(text) != "", F.lit(False))
-    return filled & parse_field(text, data_type).isNull()
+def is_unreadable(text: ColumnOrName, parsed: Column) -> Column:
+    """True where the text holds something and yet was ``parsed`` to null; never null itself."""
+    return parsed.isNull() & F.coalesce(F.trim(text) != "", F.lit(False))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.operators.skew import by_group_size
+from rxmill.operators.skew import by_group_size, shuffle_partitions
 
 _LANES_PER_SHUFFLE_PARTITION = 8
 
@@ -37,8 +37,7 @@ def flag_first(
     A hot group is dealt into lanes, and only the lanes' winners meet in one task. The lane depends
     on the input partition as well as on the row, which spreads exact copies too.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = partitions * _LANES_PER_SHUFFLE_PARTITION
+    lanes = shuffle_partitions(rows) * _LANES_PER_SHUFFLE_PARTITION
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(lanes))
 
     def in_one_window(part: DataFrame) -> DataFrame:

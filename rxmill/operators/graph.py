@@ -6,13 +6,17 @@ touch any share of the edges. Every iteration is saved to shared storage.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.operators.joins import broadcast_limit, with_group_totals
-from rxmill.sources.scratch import checkpoint, stage
+from rxmill.operators.joins import Sized, sized, with_group_totals
+from rxmill.sources.scratch import checkpoint, checkpoint_and_measure, stage
 
-_SCORE_BYTES = 24
+_SCORE_BYTES = 16
+
+# How often a node moves on to its leader's leader before the graph is contracted. A hop joins only
+# nodes, and saves passes over the far more numerous edges.
+_EXTRA_HOPS = 3
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours has the smallest hash."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     favoured = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
@@ -46,19 +50,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     analysis", 2020): nodes with the same leader merge, and the graph shrinks by a constant factor
     in expectation. Even a single long chain takes only logarithmically many steps.
     """
-    steps = []
+    steps = [nodes.select("node", F.col("node").alias("leader"))]
     for seed in count():
         edges = stage(_simple(edges))
         if edges.isEmpty():
             break
-        leaders = checkpoint(_choose_leaders(edges, seed))
-        steps.append(leaders)
-        edges = _follow(_follow(edges, "src", leaders), "dst", leaders)
+        neighbours = sized(_choose_leaders(edges, seed))
+        distant = neighbours.rows
+        for _ in range(_EXTRA_HOPS):
+            distant = _follow(distant, "leader", neighbours.for_join())
+        leaders = sized(distant)
+        steps.append(leaders.rows)
+        edges = _follow(_follow(edges, "src", leaders.for_join()), "dst", leaders.for_join())
 
     # Going from the last and smallest step to the first joins each large table only once.
-    labels = None
-    for leaders in reversed([nodes.select("node", F.col("node").alias("leader")), *steps]):
-        labels = leaders if labels is None else _follow(leaders, "leader", labels)
+    labels = steps.pop()
+    while steps:
+        labels = _follow(steps.pop(), "leader", labels)
     summary = F.min("node").alias("component"), F.count("*").alias("size")
     return with_group_totals(checkpoint(labels), ["leader"], *summary).drop("leader")
 
@@ -70,25 +78,24 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     all nodes. What every node gets alike is carried as one number, ``base``, so an iteration is one
     join and one aggregation that involve only the edges.
     """
-    nodes = checkpoint(nodes)
-    node_count = nodes.count()
+    nodes, node_count = checkpoint_and_measure(nodes, F.count("*"))
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    scores_are_small = node_count * _SCORE_BYTES <= broadcast_limit(nodes)
 
     outgoing = with_group_totals(edges, ["src"], F.sum("weight").alias("total"))
-    passed_on = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = checkpoint(outgoing.select(F.col("src").alias("node"), "dst", passed_on))
+    share = damping * F.col("weight") / F.col("total")
+    links = checkpoint(outgoing.select(F.col("src").alias("node"), "dst", share.alias("share")))
 
-    def with_scores(rows: DataFrame, received: DataFrame | None, base: float) -> DataFrame:
-        if received is None:
-            return rows.withColumn("score", F.lit(base))
-        scored = rows.join(F.broadcast(received) if scores_are_small else received, "node", "left")
-        return scored.withColumn("score", F.coalesce("score", F.lit(0.0)) + base)
+    def with_scores(rows: DataFrame, received: DataFrame, base: float) -> DataFrame:
+        lookup = Sized(received, node_count * _SCORE_BYTES).for_join()
+        return rows.join(lookup, "node", "left").withColumn("score", F.zeroifnull("score") + base)
 
-    received, base = None, 1 / node_count
+    received, base = nodes.withColumn("score", F.lit(0.0)).where(F.lit(False)), 1 / node_count
     for _ in range(iterations):
         flows = with_scores(links, received, base).groupBy(F.col("dst").alias("node"))
-        received = checkpoint(flows.agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        base = (1 - (received.agg(F.sum("score")).first()[0] or 0.0)) / node_count
+        received, passed_on = checkpoint_and_measure(
+            flows.agg(F.sum(F.col("score") * F.col("share")).alias("score")),
+            F.zeroifnull(F.sum("score")),
+        )
+        base = (1 - passed_on) / node_count
     return with_scores(nodes, received, base)

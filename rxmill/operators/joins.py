@@ -6,12 +6,13 @@ would shuffle the large side just in case. The helpers here measure the aggregat
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from rxmill.sources.scratch import checkpoint
+from rxmill.sources.scratch import checkpoint_and_measure
 
 _BYTES_PER_FIELD = 8
 
@@ -36,19 +37,26 @@ def _field_bytes(column: StructField) -> Column:
     raise TypeError(f"cannot measure the nested column {column.name}")
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+@dataclass(frozen=True)
+class Sized:
+    """Computed rows, and the bytes that they take."""
 
+    rows: DataFrame
+    size: int
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute rows once, and mark them for broadcast if their measured size is within the limit.
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Larger ones are joined by shuffle, where adaptive execution splits any hot key.
-    """
-    kept = checkpoint(rows)
-    size = kept.agg(F.sum(sum(_field_bytes(column) for column in kept.schema))).first()[0] or 0
-    return F.broadcast(kept) if size <= broadcast_limit(kept) else kept
+        Larger ones are joined by shuffle, where adaptive execution splits any hot key.
+        """
+        limit = self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return F.broadcast(self.rows) if self.size <= limit else self.rows
+
+
+def sized(rows: DataFrame) -> Sized:
+    """Compute rows once, and measure them."""
+    row_bytes = sum(_field_bytes(column) for column in rows.schema)
+    return Sized(*checkpoint_and_measure(rows, F.zeroifnull(F.sum(row_bytes))))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -56,4 +64,4 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
     This gives what a window over the keys would, without bringing a whole group to one task.
     """
-    return join_null_safe(rows, broadcast_if_small(rows.groupBy(*keys).agg(*totals)), keys)
+    return join_null_safe(rows, sized(rows.groupBy(*keys).agg(*totals)).for_join(), keys)

@@ -8,6 +8,7 @@ merged into one weighted case, so the table is read once however many passes the
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +16,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.sources.scratch import checkpoint
+from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
+
+
+def apply_model(model: Model, rows: DataFrame) -> DataFrame:
+    """Score rows with a freshly fitted model, after discarding its training summary.
+
+    The summary would travel to every task, and it holds the session, which Spark cannot serialise
+    once anything in the application has used an ``Observation``.
+    """
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model.transform(rows)
 
 
 @dataclass(frozen=True)
@@ -37,7 +48,8 @@ class _LinearModel:
     slots: int = 1 << 15
 
     @property
-    def _inputs(self) -> list[str]:
+    def inputs(self) -> list[str]:
+        """All the columns that a prediction is made from."""
         return [*self.categories, *self.numbers]
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
@@ -57,7 +69,7 @@ class RiskModel(_LinearModel):
 
         Without both outcomes to learn from, every row gets the smoothed base rate.
         """
-        groups = training.groupBy(self.label, *self._inputs)
+        groups = training.groupBy(self.label, *self.inputs)
         cases = checkpoint(groups.agg(F.count("*").alias("weight")))
         totals = F.sum("weight"), F.sum(F.col("weight") * F.col(self.label))
         rows, positives = cases.agg(*map(F.zeroifnull, totals)).first()
@@ -72,7 +84,7 @@ class RiskModel(_LinearModel):
             standardization=False,
             tol=1e-4,
         ).fit(self._with_features(cases))
-        scored = model.transform(self._with_features(scoring))
+        scored = apply_model(model, self._with_features(scoring))
         return scored.select(*scoring.columns, vector_to_array("_chances")[1].alias("probability"))
 
 
@@ -84,13 +96,13 @@ class TrendModel(_LinearModel):
 
     def _medians(self, training: DataFrame) -> DataFrame:
         """Exact medians to three decimals, from counts per value rather than from sorted rows."""
-        counts = training.groupBy(*self._inputs, F.round(self.label, 3).alias(self.label)).count()
-        case = Window.partitionBy(*self._inputs)
+        counts = training.groupBy(*self.inputs, F.round(self.label, 3).alias(self.label)).count()
+        case = Window.partitionBy(*self.inputs)
         return (
             counts.withColumn("weight", F.sum("count").over(case))
             .withColumn("reached", F.sum("count").over(case.orderBy(self.label)))
             .where(F.col("reached") * 2 >= F.col("weight"))
-            .groupBy(*self._inputs, "weight")
+            .groupBy(*self.inputs, "weight")
             .agg(F.min(self.label).alias(self.label))
         )
 
@@ -99,8 +111,7 @@ class TrendModel(_LinearModel):
 
         With nothing to learn from, the prediction is 0.
         """
-        cases = checkpoint(self._medians(training))
-        rows = cases.agg(F.sum("weight")).first()[0]
+        cases, rows = checkpoint_and_measure(self._medians(training), F.sum("weight"))
         if not rows:
             return scoring.withColumn("prediction", F.lit(0.0))
 
@@ -111,4 +122,4 @@ class TrendModel(_LinearModel):
             standardization=False,
             tol=1e-4,
         ).fit(self._with_features(cases))
-        return model.transform(self._with_features(scoring)).select(*scoring.columns, "prediction")
+        return apply_model(model, self._with_features(scoring)).select(*scoring.columns, "prediction")

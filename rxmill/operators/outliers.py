@@ -10,102 +10,116 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions.numbers import ratio
-from rxmill.operators.joins import broadcast_if_small, join_null_safe
-from rxmill.operators.quality import stack
-from rxmill.sources.scratch import checkpoint
+from rxmill.operators.joins import join_null_safe, sized
+from rxmill.operators.quality import any_of, stack
+from rxmill.sources.scratch import stage
 
 # Keeps a value of exactly the limit from being pushed over it by the last bit of a double.
 _ROUNDING_SLACK = 1 + 1e-12
 
 
-def _spread(rows: DataFrame, keys: Sequence[str], amount: str, weight: Column) -> DataFrame:
-    """Per group: the size, extremes, mean and sample deviation of a ``decimal(12,2)`` amount.
+def _moments(amount: str, copies: Column) -> dict[str, Column]:
+    """Aggregates for the count, sum and sum of squares of a ``decimal(12,2)`` amount, in cents."""
+    cents = (F.col(amount) * 100).cast("decimal(12,0)")
+    return {
+        "_size": F.sum(copies),
+        "_sum": F.sum(cents * copies),
+        "_squares": F.sum(cents * cents * copies),
+    }
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
 
-    The mean is held as ``_centre``, a whole number of cents, plus the small ``_offset``. Measuring
-    from the centre loses no digits when the values are large and close together.
+def _with_spread(moments: DataFrame) -> DataFrame:
+    """Add the sample ``_deviation`` and the mean, as a whole-cent ``_centre`` plus an ``_offset``.
+
+    Measuring from the centre loses no digits when the values are large and close together.
     """
-    cents = (F.col(amount) * 100).cast("decimal(12,0)")
-    weight = weight.cast("decimal(13,0)")
-    sums = rows.groupBy(*keys).agg(
-        F.sum(weight).cast("long").alias("_size"),
-        F.sum(cents * weight).alias("_sum"),
-        F.sum(cents * cents * weight).alias("_squares"),
-        F.min(amount).alias("_least"),
-        F.max(amount).alias("_most"),
-    )
     size, total = F.col("_size"), F.col("_sum")
-    centre = (total / size).cast("decimal(13,0)")
+    centre = F.try_divide(total, size).cast("decimal(13,0)")
     excess = total - centre * size
     offset = ratio(excess, size)
     scatter = (F.col("_squares") - centre * (total + excess)).cast("double") - excess * offset
-    return sums.select(
-        *keys,
-        "_size",
-        "_least",
-        "_most",
-        (centre / 100).cast("decimal(13,2)").alias("_centre"),
-        (offset / 100).alias("_offset"),
-        (F.sqrt(ratio(scatter, size - 1)) / 100).alias("_deviation"),
+    return moments.withColumns(
+        {
+            "_centre": (centre / 100).cast("decimal(13,2)"),
+            "_offset": offset / 100,
+            "_deviation": F.sqrt(ratio(scatter, size - 1)) / 100,
+        }
     )
 
 
 def _z_score(amount: str) -> Column:
-    return ratio((F.col(amount) - F.col("_centre")).cast("double") - F.col("_offset"), "_deviation")
+    distance = (F.col(amount) - F.col("_centre")).cast("double") - F.col("_offset")
+    return ratio(distance, "_deviation")
 
 
 def _is_outlier(amount: str, limit: float) -> Column:
-    return F.coalesce(F.abs(_z_score(amount)) > limit * _ROUNDING_SLACK, F.lit(False))
+    return F.abs(_z_score(amount)) > limit * _ROUNDING_SLACK
 
 
 def outliers(rows: DataFrame, keys: Sequence[str], amount: str, limit: float) -> DataFrame:
-    """Rows more than ``limit`` deviations from their group's mean, with their signed ``z_score``."""
+    """Rows more than ``limit`` deviations from their group's mean, with a signed ``z_score``."""
     valued = rows.where(F.col(amount).isNotNull())
-    spread = broadcast_if_small(_spread(valued, keys, amount, F.lit(1)))
+    groups = sized(_with_spread(valued.groupBy(*keys).agg(*_named(_moments(amount, F.lit(1))))))
     return (
-        join_null_safe(valued, spread, keys)
+        join_null_safe(valued, groups.for_join(), keys)
         .where(_is_outlier(amount, limit))
         .select(*rows.columns, _z_score(amount).alias("z_score"))
     )
 
 
+def _clip(
+    counts: DataFrame, groups: DataFrame, keys: Sequence[str], amount: str, limit: float
+) -> DataFrame:
+    """The groups that still have outliers, as they are without them.
+
+    ``_floor`` and ``_ceiling`` are the innermost amounts removed so far. Only the newly removed
+    amounts are aggregated, and their moments are subtracted.
+    """
+    value, is_low = F.col(amount), _z_score(amount) < 0
+    is_gone = any_of([value <= F.col("_floor"), value >= F.col("_ceiling")])
+    removed = _moments(amount, F.col("_copies"))
+    remaining = {name: F.max(name) - part for name, part in removed.items()} | {
+        "_floor": F.max(F.when(is_low, value).otherwise(F.col("_floor"))),
+        "_ceiling": F.min(F.when(~is_low, value).otherwise(F.col("_ceiling"))),
+        "passes": F.max("passes") + 1,
+    }
+    found = join_null_safe(counts, groups, keys).where(~is_gone & _is_outlier(amount, limit))
+    return _with_spread(found.groupBy(*keys).agg(*_named(remaining)))
+
+
 def clipped_ranges(
     rows: DataFrame, keys: Sequence[str], amount: str, limit: float, max_passes: int
 ) -> DataFrame:
     """Remove outliers again and again (sigma clipping) and describe what is left of each group.
 
-    The rows are read once, into counts per distinct amount. A group's extremes tell whether another
-    pass would remove anything, so it leaves the loop as soon as it has settled.
+    The rows are read once, into counts per distinct amount. A group leaves the loop as soon as a
+    pass removes nothing from it.
 
     Returns:
         The keys, ``passes`` that removed something, ``removed_rows``, ``kept_rows``, and the
         ``mean_value`` and ``stddev_value`` of the kept amounts.
     """
     valued = rows.where(F.col(amount).isNotNull())
-    counts = checkpoint(valued.groupBy(*keys, amount).agg(F.count("*").alias("_copies")))
-    unsettled = _is_outlier("_least", limit) | _is_outlier("_most", limit)
-    survives = F.col(amount).between(F.col("_least"), F.col("_most")) & ~_is_outlier(amount, limit)
-
-    history = []
-    remaining = counts
-    for passes in range(max_passes + 1):
-        spread = checkpoint(_spread(remaining, keys, amount, F.col("_copies")))
-        history.append(spread.withColumn("passes", F.lit(passes)))
-        open_groups = spread.where(unsettled)
-        if passes == max_passes or open_groups.isEmpty():
-            break
-        remaining = join_null_safe(counts, broadcast_if_small(open_groups), keys).where(survives)
-
-    def final(value: Column | str) -> Column:
-        return F.max_by(value, "passes")
-
+    counts = stage(valued.groupBy(*keys, amount).agg(F.count("*").alias("_copies")))
+    unbounded = F.lit(None).cast(rows.schema[amount].dataType)
+    untouched = {"_floor": unbounded, "_ceiling": unbounded, "passes": F.lit(0)}
+    whole = counts.groupBy(*keys).agg(*_named(_moments(amount, F.col("_copies")) | untouched))
+
+    history = [sized(_with_spread(whole))]
+    while history[-1].size and len(history) <= max_passes:
+        history.append(sized(_clip(counts, history[-1].for_join(), keys, amount, limit)))
     return (
-        stack(history)
+        stack(groups.rows for groups in history)
         .groupBy(*keys)
         .agg(
             F.max("passes").alias("passes"),
             (F.max("_size") - F.min("_size")).alias("removed_rows"),
             F.min("_size").alias("kept_rows"),
-            final(F.col("_centre") + F.col("_offset")).alias("mean_value"),
-            final("_deviation").alias("stddev_value"),
+            F.max_by(F.col("_centre") + F.col("_offset"), "passes").alias("mean_value"),
+            F.max_by("_deviation", "passes").alias("stddev_value"),
         )
     )

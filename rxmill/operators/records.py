@@ -9,25 +9,29 @@ from rxmill.sources.csv_files import MALFORMED
 from rxmill.sources.tables import Table
 
 
-def _unreadable(table: Table) -> dict[str, Column]:
+def _parsers(table: Table) -> dict[str, Column]:
     typed = {name: kind for name, kind in table.columns.items() if kind != "string"}
-    return {name: is_unreadable(name, kind) for name, kind in typed.items()}
+    return {name: parse_field(name, kind) for name, kind in typed.items()}
 
 
-def typed_columns(table: Table) -> list[Column]:
-    """The table's columns, read from text columns of the same names; null where unreadable."""
-    return [parse_field(name, kind).alias(name) for name, kind in table.columns.items()]
+def parse_records(records: DataFrame, table: Table) -> DataFrame:
+    """Add the table's row as the struct ``typed``, and whether the CSV record ``is_bad``.
 
-
-def is_bad_record(table: Table) -> Column:
-    """True for a CSV record with an unreadable value or the wrong number of fields."""
-    return any_of([F.col(MALFORMED).isNotNull(), *_unreadable(table).values()])
+    A bad record has the wrong number of fields, or an unreadable value, which is typed as null.
+    """
+    row = F.struct(*(parse_field(name, kind).alias(name) for name, kind in table.columns.items()))
+    faults = [is_unreadable(name, F.col(f"typed.{name}")) for name in _parsers(table)]
+    is_bad = any_of([F.col(MALFORMED).isNotNull(), *faults])
+    return records.withColumn("typed", row).withColumn("is_bad", is_bad)
 
 
 def unreadable_values(records: DataFrame, table: Table, *context: Column | str) -> DataFrame:
-    """One row per value that cannot be read: its ``context``, its ``field`` and its ``raw_value``."""
+    """One row per unreadable value, with its ``context``, its ``field`` and its ``raw_value``."""
     findings = [
-        F.when(is_bad, F.struct(F.lit(name).alias("field"), F.col(name).alias("raw_value")))
-        for name, is_bad in _unreadable(table).items()
+        F.when(
+            is_unreadable(name, parsed),
+            F.struct(F.lit(name).alias("field"), F.col(name).alias("raw_value")),
+        )
+        for name, parsed in _parsers(table).items()
     ]
     return records.select(*context, F.inline(F.array(findings))).where(F.col("field").isNotNull())

@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Keeping the work even across tasks."""
 
 from collections.abc import Callable, Sequence
 
@@ -15,6 +15,19 @@ _HOT_BUCKET_LOAD = 1.5
 Step = Callable[[DataFrame], DataFrame]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows over all tasks, ahead of a step that makes much work of each row.
+
+    Spark sizes tasks by the bytes they read, and would leave a few small rows to a single one.
+    """
+    return rows.repartition(shuffle_partitions(rows), *rows.columns)
+
+
 def by_group_size(rows: DataFrame, keys: Sequence[str], usual: Step, hot: Step) -> DataFrame:
     """Apply ``usual`` to ordinary groups and the equivalent but costlier ``hot`` to huge ones.
 

@@ -49,5 +49,5 @@ def claims_sample_job(spark: SparkSession, output_dir: str, rows: int = 1500) ->
         (DRUG_MASTER, sample.sample_drugs(spark)),
         (ICD_MASTER, sample.sample_diagnoses(spark)),
     ):
-        content.write.parquet(f"{output_dir}/{table.name}.parquet")
+        content.write.parquet(table.path(output_dir))
     return RAW_CLAIMS.read(spark, output_dir)

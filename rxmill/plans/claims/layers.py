@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.operators.firsts import ascending, first_per_key
-from rxmill.operators.joins import broadcast_if_small, join_null_safe
+from rxmill.operators.joins import join_null_safe, sized
 from rxmill.sources.tables import RAW_CLAIMS
 
 PAID = "PAID"
@@ -46,8 +46,8 @@ def paid_claims(enriched: DataFrame) -> DataFrame:
 
 def with_revenue_totals(paid: DataFrame) -> DataFrame:
     """Put the overall ``total_revenue`` and the drug's ``drug_revenue`` on every paid claim."""
-    per_drug = broadcast_if_small(paid.groupBy("drug_name").agg(F.sum("revenue").alias("drug_revenue")))
-    overall = per_drug.agg(F.sum("drug_revenue")).first()[0]
-    return join_null_safe(paid, per_drug, ["drug_name"]).select(
-        *paid.columns, F.lit(overall).cast("long").alias("total_revenue"), "drug_revenue"
+    drugs = sized(paid.groupBy("drug_name").agg(F.sum("revenue").alias("drug_revenue")))
+    overall = drugs.rows.agg(F.sum("drug_revenue")).scalar()
+    return join_null_safe(paid, drugs.for_join(), ["drug_name"]).select(
+        *paid.columns, overall.alias("total_revenue"), "drug_revenue"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.operators.learning import RiskModel
 from rxmill.plans.claims.layers import PAID, REJECTED, TIE_BREAKERS, enrich
+from rxmill.sources.scratch import checkpoint
 
 _MODEL = RiskModel(
     label="rejected",
@@ -45,6 +46,7 @@ def rejection_risk(raw: DataFrame, drugs: DataFrame, diagnoses: DataFrame, cutof
             "log_quantity": F.log(units),
         }
     )
+    claims = checkpoint(claims.select("claim_id", "claim_date", _MODEL.label, *_MODEL.inputs))
     is_past = F.col("claim_date") < cutoff
     scored = _MODEL.fit_and_score(claims.where(is_past), claims.where(~is_past))
     return scored.select("claim_id", "rejected", "probability")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxmill.plans.feed import deliveries, provider_history, reports
 from rxmill.plans.feed.refresh import DeliveryFailed, FeedRefresh
+from rxmill.sources import catalog, files
 from rxmill.sources.scratch import scratch_path
 from rxmill.sources.tables import PATIENT_FEED, TREATMENTS
+from rxmill.sources.versioned import VersionedTable
 from rxmill.sources.warehouse import Warehouse
 
 _logger = logging.getLogger(__name__)
@@ -50,6 +52,21 @@ def feed_refresh_job(
     return refresh.target.read()
 
 
+def feed_publish_job(
+    spark: SparkSession, target_dir: str, table: str, jdbc_url: str | None = None
+) -> DataFrame:
+    """Copy the refreshed treatments over a catalog table, or over a table in a JDBC warehouse."""
+    if not files.exists(spark, target_dir):
+        raise FileNotFoundError(f"no refreshed table in {target_dir}")
+    treatments = VersionedTable(spark, target_dir, TREATMENTS).read()
+    if jdbc_url:
+        catalog.refresh_jdbc_table(treatments, jdbc_url, table)
+    else:
+        catalog.create_table(spark, table, TREATMENTS)
+        catalog.refresh_table(treatments, table)
+    return treatments
+
+
 def feed_rejected_fields(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill.operators.records import is_bad_record, typed_columns
+from rxmill.operators.records import parse_records
 from rxmill.plans.feed import deliveries
 from rxmill.sources.landing import LoadLog
 from rxmill.sources.tables import TREATMENTS
@@ -37,7 +37,7 @@ class Outcome:
 
 def _count_records(records: DataFrame) -> dict[str, tuple[int, int]]:
     """The number of records and of bad records in each file that has any."""
-    counts = records.groupBy("file_name").agg(F.count("*"), F.count_if(is_bad_record(TREATMENTS)))
+    counts = records.groupBy("file_name").agg(F.count("*"), F.count_if("is_bad"))
     return {name: (rows, bad) for name, rows, bad in counts.collect()}
 
 
@@ -70,7 +70,7 @@ class FeedRefresh:
         counts, error, cause = dict.fromkeys(names, (None, None)), None, None
         try:
             deliveries.land_files(source, landing, dict(zip(names, names, strict=True)))
-            records = landing.read(names)
+            records = parse_records(deliveries.blank_as_null(landing.read(names)), TREATMENTS)
             counts = dict.fromkeys(names, (0, 0)) | _count_records(records)
             if faulty := {name: bad for name, (_, bad) in counts.items() if bad}:
                 error = (
@@ -78,7 +78,7 @@ class FeedRefresh:
                     f"first in {min(faulty)}"
                 )
             else:
-                self.target.replace(deliveries.blank_as_null(records).select(typed_columns(TREATMENTS)))
+                self.target.replace(records.select("typed.*"))
         except (PySparkException, Py4JJavaError, OSError) as failure:
             error, cause = str(failure).partition("\n\tat ")[0], failure
 

@@ -10,20 +10,21 @@ from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.operators.trends import cumulative_sum, series
 
 
-def with_standard_drug(rows: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Add the ``standard_ndc`` spelling of ``drug_ndc`` and the first ``drug_name`` listed for it."""
-    names = drugs.groupBy(F.col("ndc_code").alias("standard_ndc")).agg(
-        F.min("drug_name").alias("drug_name")
-    )
-    spelt = rows.withColumn("standard_ndc", standard_ndc("drug_ndc"))
-    return spelt.join(names, "standard_ndc", "left").select(*spelt.columns, "drug_name")
+def name_by_code(drugs: DataFrame, code: str, name: str) -> DataFrame:
+    """One row per code of the drug master with the first of its names, in columns so named."""
+    return drugs.groupBy(F.col("ndc_code").alias(code)).agg(F.min("drug_name").alias(name))
 
 
 def unmapped_codes(clean: DataFrame, drugs: DataFrame) -> DataFrame:
     """Drug codes that the master lacks, with their claims and the drug a respelling would find."""
-    codes = clean.groupBy("drug_ndc").agg(F.count("*").alias("claims"))
-    unknown = codes.join(drugs, F.col("drug_ndc") == F.col("ndc_code"), "left_anti")
-    return with_standard_drug(unknown, drugs)
+    return (
+        clean.groupBy("drug_ndc")
+        .agg(F.count("*").alias("claims"))
+        .join(drugs, F.col("drug_ndc") == F.col("ndc_code"), "left_anti")
+        .withColumn("standard_ndc", standard_ndc("drug_ndc"))
+        .join(name_by_code(drugs, "standard_ndc", "drug_name"), "standard_ndc", "left")
+        .select("drug_ndc", "claims", "standard_ndc", "drug_name")
+    )
 
 
 def lag_triangle(raw: DataFrame) -> DataFrame:

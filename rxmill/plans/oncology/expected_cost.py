@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmill.functions.text import standard_ndc
 from rxmill.operators.learning import TrendModel
-from rxmill.plans.oncology.data_quality import with_standard_drug
+from rxmill.plans.oncology.data_quality import name_by_code
 from rxmill.plans.oncology.layers import with_payer_type
 
 _MODEL = TrendModel(label="log_unit_cost", categories=["product", "payer_type"], numbers=["years"])
@@ -24,9 +25,15 @@ def _with_price_factors(
 ) -> DataFrame:
     """A code that the master lacks even in its standard spelling is priced on its own."""
     years = F.year("fill_date") - cutoff.year
-    return with_payer_type(with_standard_drug(claims, drugs), payers).withColumns(
+    respelt = F.when(F.col("drug_name").isNull(), standard_ndc("drug_ndc"))
+    named = (
+        claims.join(name_by_code(drugs, "drug_ndc", "drug_name"), "drug_ndc", "left")
+        .withColumn("respelt", respelt)
+        .join(name_by_code(drugs, "respelt", "likely_name"), "respelt", "left")
+    )
+    return with_payer_type(named, payers).withColumns(
         {
-            "product": F.coalesce("drug_name", "standard_ndc", "drug_ndc"),
+            "product": F.coalesce("drug_name", "likely_name", "respelt", "drug_ndc"),
             "payer_type": F.lower("payer_type"),
             "years": F.greatest(F.least(years, F.lit(_TREND_YEARS)), F.lit(-_TREND_YEARS)),
         }

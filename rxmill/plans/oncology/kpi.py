@@ -15,13 +15,18 @@ from rxmill.functions.numbers import ratio
 from rxmill.operators.joins import join_null_safe
 from rxmill.operators.trends import period_growth, series
 from rxmill.plans.oncology import measures
-from rxmill.plans.oncology.layers import THERAPY, with_geography, with_payer_type
+from rxmill.plans.oncology.layers import NEW, THERAPY, with_geography, with_payer_type
 from rxmill.plans.oncology.switching import Market
 
+_AFTER_ANY_DAY = 2**31
 
-def _fill_day() -> Column:
-    """A number that orders claims by fill date, with undated ones last."""
-    return F.coalesce(day_number("fill_date"), F.lit(2**31))
+
+def _claim_order(claims: DataFrame, *tie_breakers: str) -> Column:
+    """A value that is smallest for a therapy's first claim; a fact table has marked it already."""
+    if "claim_type" in claims.columns:
+        return F.col("claim_type") != NEW
+    day = F.coalesce(day_number("fill_date"), F.lit(_AFTER_ANY_DAY))
+    return F.struct(day, *tie_breakers) if tie_breakers else day
 
 
 def _patient_cells(
@@ -30,7 +35,7 @@ def _patient_cells(
     """A patient's claims in one cell, with what their whole history says about the therapy.
 
     Args:
-        claim_order: Smallest for a therapy's first claim. It need only tell cells apart.
+        claim_order: See `_claim_order`. It may tie within a cell, but not across cells.
     """
     cells = claims.groupBy("patient_id", *cell).agg(
         F.count("*").alias("claims"),
@@ -76,7 +81,7 @@ def weekly_report(claims: DataFrame, market: Market) -> DataFrame:
     """Volume, starts, refills, adherence, persistence and switching per US week and drug."""
     cell = ["year", "week", "drug_name"]
     dated = claims.withColumns({"year": F.year("fill_date"), "week": us_week("fill_date")})
-    patient_cells = _patient_cells(dated, cell, market, _fill_day())
+    patient_cells = _patient_cells(dated, cell, market, _claim_order(claims))
     return patient_cells.groupBy(cell).agg(*_shared_measures(market))
 
 
@@ -98,7 +103,7 @@ def monthly_report(
     """
     cell = ["month_start", "drug_name", "state"]
     located = with_geography(claims, geography).withColumn("month_start", month_start("fill_date"))
-    claim_order = F.struct(_fill_day(), "claim_id", "provider_id")
+    claim_order = _claim_order(claims, "claim_id", "provider_id")
     patient_cells = _patient_cells(
         with_payer_type(located, payers), cell, market, claim_order, *measures.claim_counts_by_payer()
     )

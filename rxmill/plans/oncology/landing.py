@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.operators.constraints import exceeds_length
-from rxmill.operators.records import is_bad_record, typed_columns
+from rxmill.operators.records import parse_records
 from rxmill.sources.csv_files import MALFORMED, CsvFolder
 from rxmill.sources.inline import inline_table
 from rxmill.sources.landing import LandingZone, LoadLog
@@ -15,11 +15,11 @@ _LOG_ENTRY = "file_name string, row_count bigint, rejected_rows bigint, status s
 
 def _screen(records: DataFrame) -> DataFrame:
     """Typed claims, with the ``reason`` why any of them does not fit the landing table."""
-    unreadable = F.col("unreadable")
+    unreadable = F.col("is_bad")
     reason = F.when(unreadable, "UNREADABLE").when(exceeds_length(RAW_CLAIMS_RX), "TOO_LONG")
     as_delivered = F.coalesce(MALFORMED, F.to_json(F.struct(*RAW_CLAIMS_RX.columns)))
-    return records.withColumn("unreadable", is_bad_record(RAW_CLAIMS_RX)).select(
-        *typed_columns(RAW_CLAIMS_RX),
+    return parse_records(records, RAW_CLAIMS_RX).select(
+        "typed.*",
         reason.alias("reason"),
         F.when(unreadable, as_delivered).alias("raw_record"),
         F.col("file_name").alias("load_name"),

@@ -5,10 +5,12 @@ Each input task builds its own summaries, so no claim and no patient id is ever
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions.dates import month_start
+from rxmill.operators.joins import sized
+from rxmill.operators.skew import spread_evenly
 from rxmill.plans.oncology.layers import with_payer_type
 
 # Summary sizes, and the error that each gives.
@@ -66,21 +68,24 @@ def patient_overlap(fills: DataFrame) -> DataFrame:
     After the first aggregation there is one row per drug, so the rest depends only on the size of
     the drug master.
     """
-    drugs = (
-        fills.groupBy("drug_name")
-        .agg(F.theta_sketch_agg("patient_id", _THETA_BITS).alias("patients"))
-        .withColumn("number", F.row_number().over(Window.orderBy("drug_name")))
+    reach = F.theta_sketch_agg("patient_id", _THETA_BITS).alias("patients")
+    drugs = sized(fills.groupBy("drug_name").agg(reach))
+    pairs = (
+        drugs.rows.agg(F.collect_list("drug_name").alias("names"))
+        .withColumn("drug_a", F.explode("names"))
+        .withColumn("drug_b", F.explode(F.filter("names", lambda name: name > F.col("drug_a"))))
+        .drop("names")
     )
-    earlier = drugs.toDF("drug_a", "patients_a", "number")
-    later = (
-        drugs.toDF("drug_b", "patients_b", "own_number")
-        .where(F.col("own_number") > 1)
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.col("own_number") - 1)))
+    pairs = (
+        spread_evenly(pairs)
+        .join(drugs.for_join().toDF("drug_a", "patients_a"), "drug_a")
+        .join(drugs.for_join().toDF("drug_b", "patients_b"), "drug_b")
     )
-    either = F.theta_sketch_estimate(F.theta_union("patients_a", "patients_b", _THETA_BITS))
+    size_a, size_b = F.theta_sketch_estimate("patients_a"), F.theta_sketch_estimate("patients_b")
     both = F.theta_sketch_estimate(F.theta_intersection("patients_a", "patients_b"))
-    return (
-        later.join(earlier, "number")
-        .select("drug_a", "drug_b", either.alias("either_patients"), both.alias("shared_patients"))
-        .withColumn("shared_patients", F.least("shared_patients", "either_patients"))
+    return pairs.withColumn("shared_patients", F.least(both, size_a, size_b)).select(
+        "drug_a",
+        "drug_b",
+        (size_a + size_b - F.col("shared_patients")).alias("either_patients"),
+        "shared_patients",
     )

@@ -1,6 +1,6 @@
 """Loading raw sales under the landing table's key, required columns and text lengths."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.operators.constraints import exceeds_length, lacks_required
@@ -9,23 +9,30 @@ from rxmill.sources.landing import LandingZone
 from rxmill.sources.tables import RAW_SALES
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A name that depends on the rows but not on their order."""
-    nulls = (F.col(name).isNull() for name in rows.columns)
-    digest = F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(28,0)"))
-    return rows.agg(F.md5(F.concat_ws(":", F.count("*"), digest))).first()[0]
+def _fingerprint() -> Column:
+    """An aggregate that names rows by their values, whatever their order."""
+    nulls = (F.col(name).isNull() for name in RAW_SALES.columns)
+    digest = F.sum(F.xxhash64(*RAW_SALES.columns, *nulls).cast("decimal(28,0)"))
+    return F.md5(F.concat_ws(":", F.count("*"), digest))
 
 
 def screen_sales(batch: DataFrame, landed: DataFrame) -> DataFrame:
-    """Give each row the ``reason`` why it cannot join the ``landed`` rows, or null if it can."""
-    key = list(RAW_SALES.key)
+    """Give each row the ``reason`` why it cannot join the ``landed`` rows, or null if it can.
+
+    The landed keys compete with the batch's rows and always win, so one shuffle finds the repeats
+    both within the batch and against earlier loads.
+    """
+    key = RAW_SALES.key
     fault = F.when(lacks_required(RAW_SALES), "NULL_KEY").when(exceeds_length(RAW_SALES), "TOO_LONG")
-    taken = landed.select(*key, F.lit(True).alias("is_taken"))
-    order = ascending(*RAW_SALES.columns_except(*key))
-    ranked = flag_first(batch.withColumn("fault", fault), [*key, "fault"], order, "is_first")
-    repeat = F.when(~F.col("is_first") | F.col("is_taken"), "DUPLICATE_KEY")
-    return ranked.join(taken, key, "left").select(
-        *batch.columns, F.coalesce("fault", repeat).alias("reason")
+    contenders = batch.withColumns({"fault": fault, "is_new": F.lit(True)}).unionByName(
+        landed.select(*key, F.lit(False).alias("is_new")), allowMissingColumns=True
+    )
+    order = ascending("is_new", *RAW_SALES.columns_except(*key))
+    reason = F.coalesce("fault", F.when(~F.col("is_first"), "DUPLICATE_KEY"))
+    return (
+        flag_first(contenders, [*key, "fault"], order, "is_first")
+        .where("is_new")
+        .select(*batch.columns, reason.alias("reason"))
     )
 
 
@@ -35,9 +42,10 @@ def load_sales(zone: LandingZone, batch: DataFrame) -> None:
     A load is named after its contents, so offering the same rows again adds nothing.
     """
     batch = RAW_SALES.conform(batch)
-    name = _fingerprint(batch)
-    other_loads = zone.landed().where(F.col("load_name") != name)
-    zone.store(screen_sales(batch, other_loads).withColumn("load_name", F.lit(name)))
+    day = F.col("txn_date")
+    name, first_day, last_day = batch.agg(_fingerprint(), F.min(day), F.max(day)).first()
+    rivals = zone.landed().where((F.col("load_name") != name) & day.between(first_day, last_day))
+    zone.store(screen_sales(batch, rivals).withColumn("load_name", F.lit(name)))
 
 
 def dispositions(zone: LandingZone) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rxmill.functions.dates import month_start
 from rxmill.functions.numbers import ratio
 from rxmill.functions.text import normalize_text
+from rxmill.operators.joins import sized
 from rxmill.operators.quality import incomplete_rows, stack
+from rxmill.operators.skew import spread_evenly
 from rxmill.operators.trends import period_growth, series, share_within
 from rxmill.plans.sales.layers import TERRITORY, is_target
 
@@ -37,14 +39,14 @@ def business_view(rolling: DataFrame, providers: DataFrame, targets: Sequence[st
 
     Because of the repeats, never sum this table; use `portfolio` or `monthly_kpis`.
 
-    Every known territory has a provider row, so only rows without a drug or region go unmatched.
-    Adding those apart makes the join an inner one, in which Spark can broadcast the monthly side
-    or split a crowded territory's providers over tasks.
+    The providers are spread evenly over the tasks before they are multiplied by the months. Only
+    rows without a drug or region lack providers; adding those apart makes the join an inner one, in
+    which the monthly side can be broadcast.
     """
-    monthly = rolling.drop("ytd_running").select("*", _drug_type(targets))
+    monthly = sized(rolling.drop("ytd_running").select("*", _drug_type(targets)))
     ranks = providers.select(*TERRITORY, "rank_trx", "rank_sales")
-    ranked = ranks.join(monthly, TERRITORY).select(*monthly.columns, "rank_trx", "rank_sales")
-    return ranked.unionByName(incomplete_rows(monthly, TERRITORY), allowMissingColumns=True)
+    ranked = spread_evenly(ranks).join(monthly.for_join(), TERRITORY)
+    return incomplete_rows(monthly.rows, TERRITORY).unionByName(ranked, allowMissingColumns=True)
 
 
 def portfolio(monthly: DataFrame, targets: Sequence[str]) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rxmill.functions.numbers import ratio
 from rxmill.operators.firsts import top_groups
+from rxmill.operators.learning import apply_model
 from rxmill.operators.ordered import with_running_total
 from rxmill.plans.sales.layers import is_target
 from rxmill.sources.inline import inline_table
-from rxmill.sources.scratch import checkpoint
+from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
 
 # A mix has an entry of its own for each of the most prescribed drugs. The long tail of rare drugs
 # and misspellings is hashed into a few shared entries, so the vectors stay the same size.
@@ -70,9 +71,13 @@ def prescribing_mixes(clean: DataFrame) -> DataFrame:
 
 def prescriber_segments(clean: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Each provider's ``segment``, numbered from 0, by k-means on their prescribing mixes."""
-    mixes = checkpoint(prescribing_mixes(clean).sortWithinPartitions("npi"))
-    if mixes.isEmpty():
+    mixes, distinct_mixes = checkpoint_and_measure(
+        prescribing_mixes(clean).sortWithinPartitions("npi"), F.count_distinct(F.xxhash64("mix"))
+    )
+    segments = min(segments, distinct_mixes)
+    if segments < 2:
         return mixes.select("npi", "provider_trx", F.lit(0).alias("segment"))
     points = mixes.withColumn("features", array_to_vector("mix"))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
-    return model.transform(points).select("npi", "provider_trx", "segment")
+    # MLlib fails if it starts with too few centres, and each seeding step finds at least one more.
+    model = KMeans(k=segments, initSteps=segments, seed=seed, predictionCol="segment").fit(points)
+    return apply_model(model, points).select("npi", "provider_trx", "segment")

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.sources import files
@@ -31,7 +31,7 @@ CSV_FORMAT = {
 _READ_OPTIONS = {
     **CSV_FORMAT,
     "multiLine": "true",
-    "nullValue": "￿",
+    "nullValue": "\uffff",
     "columnNameOfCorruptRecord": MALFORMED,
     "recursiveFileLookup": "true",
 }
@@ -50,7 +50,8 @@ def _pieces_folder(name: str) -> str:
 
 
 def _decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def _file_name() -> Column:
@@ -112,15 +113,26 @@ class CsvFolder:
         return records.select("*", _file_name(), "_metadata.file_path")
 
     def write(self, records: DataFrame, names: Collection[str]) -> None:
-        """Replace the named files by the records with that ``file_name``; other files stay."""
-        filled = Observation()
-        records = records.select(*self.columns, "file_name")
-        (
-            records.observe(filled, F.collect_set("file_name").alias("names"))
-            .write.options(**CSV_FORMAT, partitionOverwriteMode="dynamic")
-            .partitionBy("file_name")
-            .csv(self.path, mode="overwrite")
-        )
-        for name in set(names) - set(filled.get["names"]):
-            header_only = records.drop("file_name").limit(0).write.options(**CSV_FORMAT)
-            header_only.csv(f"{self.path}/{_pieces_folder(name)}", mode="overwrite")
+        """Replace the named files by the records with that ``file_name``; other files stay.
+
+        The files are written in pieces, so none of them may lie in the folder as a plain file.
+        """
+        files.make_folder(self.spark, self.path)
+        before = self._pieces(names)
+        writer = records.select(*self.columns, "file_name").write.partitionBy("file_name")
+        writer.options(**CSV_FORMAT, partitionOverwriteMode="dynamic").csv(self.path, "overwrite")
+
+        # Spark writes nothing for a file without records, and would leave its old version in place.
+        after = self._pieces(before)
+        stale = {name for name in before if after[name] == before[name]}
+        for name in stale | (set(names) - set(self.names())):
+            header_only = records.select(*self.columns).limit(0).write.options(**CSV_FORMAT)
+            header_only.csv(f"{self.path}/{_pieces_folder(name)}", "overwrite")
+
+    def _pieces(self, names: Collection[str]) -> dict[str, list[files.Entry]]:
+        """The pieces of those of the named files that exist."""
+        entries = self._entry_by_name()
+        present = entries.keys() & set(names)
+        if plain := sorted(name for name in present if entries[name] == name):
+            raise FileExistsError(f"{self.path} holds {', '.join(plain)} as a plain file")
+        return {name: files.list_folder(self.spark, f"{self.path}/{entries[name]}") for name in present}

@@ -27,11 +27,18 @@ class MonthlyLayout:
         self.then_by = then_by
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the stored copy. A large month is split over several tasks and files."""
+        """Replace the stored copy.
+
+        Each file gets its own stretch of the order, so a busy month or day is split over tasks. The
+        last term lets a cut fall even between equal rows.
+        """
+        order = ascending("month", self.date_column, *self.then_by)
         (
             rows.withColumn("month", month_start(self.date_column))
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", *ascending(self.date_column, *self.then_by))
+            .withColumn("_spread", F.xxhash64(F.spark_partition_id(), *self.table.key))
+            .repartitionByRange(*order, "_spread")
+            .drop("_spread")
+            .sortWithinPartitions("month", *order[1:])
             .write.option("partitionOverwriteMode", "static")
             .partitionBy("month")
             .parquet(self.path, mode="overwrite")

@@ -4,8 +4,9 @@ They outlive any executor, so losing one never restarts a job from the beginning
 """
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rxmill.sources import files
 
@@ -33,6 +34,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`checkpoint` rows, and get the value of one aggregate over them."""
+    kept = checkpoint(rows)
+    return kept, kept.agg(aggregate).collect()[0][0]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table.
 

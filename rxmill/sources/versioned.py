@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from rxmill.operators.joins import join_null_safe
 from rxmill.sources import files
 from rxmill.sources.inline import inline_table
-from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import Table
 
 _PART = "part"
+_LANES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,7 @@ class VersionedTable:
         self.table = table
         value = F.lit("all") if partition_by is None else partition_by.cast("string")
         self._partition = F.coalesce(value, F.lit("none")).alias(_PART)
+        self._is_partitioned = partition_by is not None
         self._manifests = f"{path}/manifests"
         files.make_folder(spark, self._manifests)
 
@@ -61,7 +62,8 @@ class VersionedTable:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return join_null_safe(self.read(), rows, self.table.key, "left_semi")
+        keys = rows.select(*self.table.key).distinct()
+        return join_null_safe(self.read(), keys, self.table.key, "left_semi")
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows. The table keeps its declared columns and types."""
@@ -78,9 +80,7 @@ class VersionedTable:
         """
         current = self._current()
         rows = self.table.conform(rows)
-        affected = rows if displaced is None else rows.unionByName(displaced)
-        touched = affected.agg(F.collect_set(self._partition)).first()[0]
-        if touched:
+        if touched := self._partitions_of(rows if displaced is None else rows.unionByName(displaced)):
             kept = join_null_safe(self._read(current, touched), rows, self.table.key, "left_anti")
             self._commit(current, kept.unionByName(rows), touched, batch)
         elif batch is not None:
@@ -92,9 +92,10 @@ class VersionedTable:
         ``resolve`` reduces any rows to one per key. If its choice depends on neither the order nor
         the repeats of the rows, batches can be merged in any order and any number of times.
         """
-        arriving = checkpoint(resolve(rows))
-        held = checkpoint(self.matching(arriving))
-        self.upsert(checkpoint(resolve(held.unionByName(arriving))), displaced=held)
+        current = self._current()
+        rows = self.table.conform(rows)
+        if touched := self._partitions_of(rows.unionByName(self.matching(rows))):
+            self._commit(current, resolve(self._read(current, touched).unionByName(rows)), touched)
 
     def superseded_folders(self) -> list[str]:
         """Data that the current version does not use, for a retention job to clear.
@@ -120,6 +121,9 @@ class VersionedTable:
         newest = files.read_text(self.spark, f"{self._manifests}/{manifests[-1].name}")
         return _Manifest(**json.loads(newest))
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return set(rows.agg(F.collect_set(self._partition)).first()[0])
+
     def _folders(self, manifest: _Manifest, partitions: Collection[str]) -> list[str]:
         return [
             f"{self.path}/data/{folder}/{_PART}={partition}"
@@ -133,16 +137,24 @@ class VersionedTable:
         return inline_table(self.spark, [], self.table.schema)
 
     def _commit(
-        self, current: _Manifest, rows: DataFrame, replaced: Collection[str], batch: str | None
+        self,
+        current: _Manifest,
+        rows: DataFrame,
+        replaced: Collection[str],
+        batch: str | None = None,
     ) -> None:
         version = current.version + 1
         folder = f"{version:010}-{uuid4().hex[:8]}"
         path = f"{self.path}/data/{folder}"
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-        placed = rows.select("*", self._partition).hint("rebalance", _PART)
-        placed.sortWithinPartitions(_PART, *self.table.key).write.partitionBy(_PART).parquet(path)
-
-        kept = {part: old for part, old in current.folder_by_partition.items() if part not in replaced}
+        placed = rows.select(*self.table.columns, self._partition)
+        if self._is_partitioned:
+            # This gathers a small partition into one file and spreads a large one over tasks.
+            lane = F.pmod(F.hash(*self.table.key), F.lit(_LANES_PER_PARTITION))
+            placed = placed.withColumn("_lane", lane).hint("rebalance", _PART, "_lane").drop("_lane")
+        placed.write.partitionBy(_PART).parquet(path)
+
+        before = current.folder_by_partition
+        kept = {partition: before[partition] for partition in before if partition not in replaced}
         written = (entry.name.partition("=")[2] for entry in files.list_folder(self.spark, path))
         self._publish(_Manifest(version, batch, kept | dict.fromkeys(written, folder)))
 

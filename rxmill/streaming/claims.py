@@ -42,7 +42,7 @@ class RevenueLedger:
         The totals are written first, labelled with the batch. If the job stops before the claims
         are written too, the replay sees the label and only catches up on the claims.
         """
-        arriving = checkpoint(layers.latest_versions(layers.stage_claims(batch)))
+        arriving = layers.stage_claims(batch)
         before = checkpoint(self.claims.matching(arriving))
         after = checkpoint(layers.latest_versions(before.unionByName(arriving)))
         if self.totals.last_batch != str(batch_id):

@@ -1,11 +1,13 @@
 """A history of all feed records, appended to as delivered files land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxmill.operators.records import is_bad_record, typed_columns
+from rxmill.operators.records import parse_records
 from rxmill.plans.feed.deliveries import blank_as_null, delivery_of, feed_folder
 from rxmill.sources import files
 from rxmill.sources.csv_files import MALFORMED
+from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import PATIENT_FEED, TREATMENTS
 from rxmill.streaming.runner import run_stream
 
@@ -40,17 +42,17 @@ class FeedArchive:
 
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Store a batch. A bad record is set aside alone and the rest of its file still loads."""
-        judged = records.withColumn("is_bad", is_bad_record(TREATMENTS)).persist()
-        readable = blank_as_null(judged.where(~judged.is_bad))
-        tables = {
-            "history": readable.select(*typed_columns(TREATMENTS), "file_name", "delivered_on"),
-            "quarantine": judged.where(judged.is_bad).select(*PATIENT_FEED.columns, MALFORMED),
-        }
-        try:
-            for table, rows in tables.items():
-                rows.write.parquet(f"{self.path}/{table}/batch={batch_id}", mode="overwrite")
-        finally:
-            judged.unpersist()
+        as_delivered = F.when(F.col("is_bad"), F.struct(*PATIENT_FEED.columns, MALFORMED))
+        parsed = checkpoint(
+            parse_records(blank_as_null(records), TREATMENTS).select(
+                "typed.*", "file_name", "delivered_on", as_delivered.alias("bad")
+            )
+        )
+        for table, rows in (
+            ("history", parsed.where(F.col("bad").isNull()).drop("bad")),
+            ("quarantine", parsed.where(F.col("bad").isNotNull()).select("bad.*")),
+        ):
+            rows.write.parquet(f"{self.path}/{table}/batch={batch_id}", mode="overwrite")
 
 
 def follow_feed_files(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rxmill.functions.dates import week_start
 from rxmill.plans.oncology import layers
 from rxmill.plans.oncology.switching import COMPETITOR_DRUGS, TARGET_DRUG, Market
+from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
 from rxmill.sources.tables import DRUG_MDM, RAW_CLAIMS_RX, Table
 from rxmill.sources.versioned import VersionedTable
-from rxmill.streaming.runner import keep_current, read_stream
+from rxmill.streaming.runner import keep_current, read_stream, run_stream
 
 WEEKLY_VOLUME = Table(
     "weekly_volume",
@@ -18,6 +19,13 @@ WEEKLY_VOLUME = Table(
     key=("week_start", "drug_name"),
 )
 
+# Each claim id and each patient id that a week and drug has had.
+WEEKLY_MEMBERS = Table(
+    "weekly_members",
+    {"week_start": "date", "drug_name": "string", "is_claim": "boolean", "id": "bigint"},
+    key=("week_start", "drug_name", "is_claim", "id"),
+)
+
 SWITCH_ALERTS = Table(
     "switch_alerts",
     {"patient_id": "bigint", "competitor": "string", "competitor_date": "date", "switch_date": "date"},
@@ -25,21 +33,35 @@ SWITCH_ALERTS = Table(
 )
 
 
-def weekly_volume(fills: DataFrame) -> DataFrame:
+class WeeklyVolume:
     """Distinct claims and patients per week and drug.
 
-    A stream cannot count distinct values, so each claim and each patient is remembered as a state
-    row of its own and counted when first seen. The state of a busy week is thus spread evenly.
+    The ids seen so far are kept in a table rather than in the stream's state. A batch is then
+    deduplicated before its shuffle, so a flood of copies does not reach a single task, and only the
+    quarters that it touches are read.
     """
-    members = F.stack(F.lit(2), F.lit(True), "claim_id", F.lit(False), "patient_id")
-    week = week_start("fill_date").alias("week_start")
-    is_claim = F.col("is_claim")
-    return (
-        fills.select(week, "drug_name", members.alias("is_claim", "member"))
-        .dropDuplicates()
-        .groupBy("week_start", "drug_name")
-        .agg(F.count_if(is_claim).alias("claims"), F.count_if(~is_claim).alias("unique_patients"))
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        quarter = F.trunc("week_start", "quarter")
+        self.members = VersionedTable(spark, f"{path}/members", WEEKLY_MEMBERS, quarter)
+        self.counts = VersionedTable(spark, f"{path}/counts", WEEKLY_VOLUME)
+
+    def add(self, fills: DataFrame, _batch_id: int) -> None:
+        """Remember a batch's ids and count its weeks anew. Doing so twice changes nothing."""
+        both_ids = F.stack(F.lit(2), F.lit(True), "claim_id", F.lit(False), "patient_id")
+        week, is_claim = week_start("fill_date").alias("week_start"), F.col("is_claim")
+        arrived, weeks = checkpoint_and_measure(
+            fills.select(week, "drug_name", "claim_id", "patient_id"), F.collect_set("week_start")
+        )
+        members = arrived.select(*WEEKLY_VOLUME.key, both_ids.alias("is_claim", "id"))
+        self.members.merge(members, lambda rows: rows.distinct())
+        changed = (
+            self.members.read()
+            .where(F.col("week_start").isin(weeks))
+            .groupBy(*WEEKLY_VOLUME.key)
+            .agg(F.count_if(is_claim).alias("claims"), F.count_if(~is_claim).alias("unique_patients"))
+        )
+        self.counts.upsert(checkpoint(changed))
 
 
 def switch_alerts(fills: DataFrame, market: Market) -> DataFrame:
@@ -72,8 +94,9 @@ def follow_weekly_volume(
     spark: SparkSession, inbox_dir: str, data_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep weekly claim and patient counts per drug current, counting redelivered claims once."""
-    table = VersionedTable(spark, f"{output_dir}/weekly_volume", WEEKLY_VOLUME, F.year("week_start"))
-    return keep_current(table, weekly_volume(_fills(spark, inbox_dir, data_dir)), output_dir, every)
+    volume = WeeklyVolume(spark, output_dir)
+    run_stream(_fills(spark, inbox_dir, data_dir), output_dir, volume.add, every)
+    return volume.counts.read()
 
 
 def follow_switch_alerts(
