@@ -1,0 +1 @@
+"""The library's tests."""

@@ -1,0 +1,96 @@
+"""The Spark session and the data folders that the tests run on."""
+
+import os
+from collections.abc import Callable, Iterator, Mapping
+
+import pytest
+from pyspark.sql import SparkSession
+
+from rxmill.operators.skew import HOT_GROUP_SETTING
+from rxmill.session import build_session
+from tests.support.tables import awkward_tables, write_table
+
+# Sends small tables down the routes meant for huge ones, in a time zone with daylight saving.
+LARGE_SCALE_ROUTES = {
+    HOT_GROUP_SETTING: "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes session settings until the test ends."""
+    earlier = {}
+
+    def apply(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(params=["usual routes", "large-scale routes"])
+def any_route(request, configure) -> None:
+    if request.param == "large-scale routes":
+        configure(LARGE_SCALE_ROUTES)
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, records in awkward_tables():
+        write_table(folder, table, records, pieces=3)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table, _ in awkward_tables():
+        write_table(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["small", "awkward", "empty"])
+def data_dir(request, configure) -> str:
+    """Typical tables, awkward ones on the large-scale routes, and empty ones."""
+    if request.param == "awkward":
+        configure(LARGE_SCALE_ROUTES)
+    return request.getfixturevalue(f"{request.param}_dir")
