@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.operators.skew import by_group_size, shuffle_partitions
+from rxmill.operators.skew import by_group_size, shuffle_partitions, spread_by
 
 _LANES_PER_SHUFFLE_PARTITION = 8
 
@@ -44,11 +44,13 @@ def flag_first(
         return part.withColumn(flag, _leads(keys, order))
 
     def in_lanes(part: DataFrame) -> DataFrame:
-        leads_lane = _leads([*keys, "_lane"], order)
+        heat, final = [*keys, "_lane"], [*keys, "_lost_in"]
         return (
             part.withColumn("_lane", lane)
-            .withColumn("_lost_in", F.when(~leads_lane, F.col("_lane")))
-            .withColumn(flag, F.col("_lost_in").isNull() & _leads([*keys, "_lost_in"], order))
+            .transform(spread_by, *heat)
+            .withColumn("_lost_in", F.when(~_leads(heat, order), F.col("_lane")))
+            .transform(spread_by, *final)
+            .withColumn(flag, F.col("_lost_in").isNull() & _leads(final, order))
             .drop("_lane", "_lost_in")
         )
 

@@ -11,20 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.operators.joins import join_null_safe
-from rxmill.operators.skew import by_group_size
+from rxmill.operators.skew import by_group_size, spread_by, spread_in_order
 from rxmill.sources.scratch import checkpoint
 
 _SLICE = "_slice"
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Number slices along the order. The input partition lets a cut fall between exact copies."""
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn(_SLICE, F.spark_partition_id())
-        .drop("_origin")
-    )
+    """Add a slice number that rises along each group's order."""
+    return spread_in_order(rows, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
 def with_next(
@@ -45,8 +40,10 @@ def with_next(
         across_cut = following(*keys, "_inside", by=[_SLICE, "_position"])
         return (
             _sliced(part, keys, order)
+            .transform(spread_by, *keys, _SLICE)
             .withColumns({"next": following(*keys, _SLICE), "_position": position})
             .withColumn("_inside", F.when(is_inner, F.col(_SLICE)))
+            .transform(spread_by, *keys, "_inside")
             .withColumn("next", F.coalesce("next", across_cut))
             .drop(_SLICE, "_position", "_inside")
         )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session setting: groups with at most this many rows are never treated as hot.
@@ -20,12 +20,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_evenly(rows: DataFrame) -> DataFrame:
-    """Deal distinct rows over all tasks, ahead of a step that makes much work of each row.
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows by the columns over all tasks, where Spark would use fewer.
 
-    Spark sizes tasks by the bytes they read, and would leave a few small rows to a single one.
+    Spark sizes tasks by the compressed bytes that they read. That misjudges copies, which compress
+    to almost nothing, and small rows that the next step makes much work of.
     """
-    return rows.repartition(shuffle_partitions(rows), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
+
+
+def spread_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Give every task a consecutive stretch of the order, all of about the same length.
+
+    Rows that tie are told apart by their input partition, so a cut can fall even between copies.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(shuffle_partitions(rows), *order, "_origin").drop("_origin")
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], usual: Step, hot: Step) -> DataFrame:

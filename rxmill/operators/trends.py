@@ -35,6 +35,13 @@ def period_growth(value: str, timeline: WindowSpec) -> Column:
     return growth(value, F.lag(value).over(timeline))
 
 
+def year_earlier(value: str, keys: Sequence[str], month: str) -> Column:
+    """The key's value exactly twelve calendar months before; null if there is no such row."""
+    month_number = F.year(month) * 12 + F.month(month)
+    year_ago = Window.partitionBy(*keys).orderBy(month_number).rangeBetween(-12, -12)
+    return F.when(month_number.isNotNull(), F.max(value).over(year_ago))
+
+
 def share_within(value: str, *keys: str) -> Column:
     """The value as a fraction of its total over the rows with the same keys."""
     return ratio(value, F.sum(value).over(Window.partitionBy(*keys)))

@@ -83,6 +83,11 @@ def claims_resubmission_outcomes(spark: SparkSession, data_dir: str) -> DataFram
     return reports.resubmission_outcomes(RAW_CLAIMS.read(spark, data_dir))
 
 
+def claims_revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why claims earn nothing: the claims and billed amount lost to each cause."""
+    return reports.revenue_leakage(claims_dedup(spark, data_dir), DRUG_MASTER.read(spark, data_dir))
+
+
 def claims_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest claims whose drug or diagnosis the master data cannot name."""
     return reports.orphans(claims_enrich(spark, data_dir))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rxmill.functions.dates import month_start
 from rxmill.functions.numbers import percent, ratio, rounded_percent, rounded_ratio
+from rxmill.functions.text import normalize_text
 from rxmill.operators.quality import incomplete_rows
-from rxmill.plans.claims.layers import PAID, REJECTED
+from rxmill.plans.claims.layers import PAID, REJECTED, add_master
 
 
 def _revenue_measures() -> list[Column]:
@@ -87,6 +88,32 @@ def resubmission_outcomes(raw: DataFrame) -> DataFrame:
     )
 
 
+def revenue_leakage(claims: DataFrame, drugs: DataFrame) -> DataFrame:
+    """The latest claims and their billed amount, by the first ``outcome`` that applies to each.
+
+    The misspelt outcomes are claims that are lost only to case or padding and could be recovered.
+    """
+    status, code = F.col("payment_status"), F.col("drug_code")
+    active = drugs.where(F.col("active_flag") == 1)
+    spellings = active.select(normalize_text(code).alias("spelling")).distinct()
+    billed = F.col("quantity") * F.col("price")
+    outcome = (
+        F.when(~normalize_text(status).eqNullSafe(PAID), "NOT_PAID")
+        .when(F.col("is_listed") & ~F.col("active_flag").eqNullSafe(1), "INACTIVE_DRUG")
+        .when(F.col("spelling").isNull(), "UNKNOWN_DRUG")
+        .when(F.col("is_listed").isNull(), "MISSPELT_DRUG_CODE")
+        .when(status != PAID, "MISSPELT_STATUS")
+        .when(billed.isNull(), "NO_PRICE")
+        .otherwise("EARNED")
+    )
+    return (
+        add_master(claims, drugs.withColumn("is_listed", F.lit(True)), "drug_code")
+        .join(spellings, normalize_text(code) == F.col("spelling"), "left")
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.count("*").alias("claims"), F.sum(billed).alias("billed"))
+    )
+
+
 def orphans(enriched: DataFrame) -> DataFrame:
     """Claims whose drug or diagnosis the masters cannot name."""
     return incomplete_rows(enriched, ["drug_name", "disease_name"])

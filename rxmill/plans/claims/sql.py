@@ -111,3 +111,22 @@ WITH sizes AS (
 )
 SELECT *, 100 * (bronze - paid) / nullif(bronze, 0) AS data_loss_pct FROM sizes
 """
+
+REVENUE_LEAKAGE = f"""
+WITH active AS (SELECT drug_code FROM drug_master WHERE active_flag = 1), judged AS (
+    SELECT quantity * price AS billed,
+           CASE WHEN upper(trim(payment_status, ' ')) IS DISTINCT FROM 'PAID' THEN 'NOT_PAID'
+                WHEN drug_code IN (FROM active) THEN
+                    CASE WHEN payment_status <> 'PAID' THEN 'MISSPELT_STATUS'
+                         WHEN price IS NULL THEN 'NO_PRICE'
+                         ELSE 'EARNED'
+                    END
+                WHEN drug_code IN (SELECT drug_code FROM drug_master) THEN 'INACTIVE_DRUG'
+                WHEN upper(trim(drug_code, ' ')) IN (SELECT upper(trim(drug_code, ' ')) FROM active)
+                    THEN 'MISSPELT_DRUG_CODE'
+                ELSE 'UNKNOWN_DRUG'
+           END AS outcome
+    FROM ({LATEST_CLAIMS})
+)
+SELECT outcome, count(*) AS claims, sum(billed)::BIGINT AS billed FROM judged GROUP BY ALL
+"""

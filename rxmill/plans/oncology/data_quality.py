@@ -8,6 +8,7 @@ from rxmill.functions.numbers import ratio
 from rxmill.functions.text import standard_ndc
 from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.operators.trends import cumulative_sum, series
+from rxmill.plans.oncology.layers import clean_claims, map_drugs
 
 
 def name_by_code(drugs: DataFrame, code: str, name: str) -> DataFrame:
@@ -39,3 +40,27 @@ def lag_triangle(raw: DataFrame) -> DataFrame:
         .withColumn("cumulative_claims", cumulative_sum("claims", series(["fill_month"], "lag_months")))
         .withColumn("completeness", ratio("cumulative_claims", month_total))
     )
+
+
+def reversal_impact(raw: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Per drug and month, the claims and cost before and after reversals.
+
+    Cleaning drops a reversal, which has a negative quantity, but keeps the claim that it cancels.
+    This shows by how much the other reports therefore overstate.
+    """
+    is_reversal = F.col("is_reversal")
+    # With the sign set aside, a reversal must pass the same cleaning as a claim.
+    unsigned = raw.withColumn("is_reversal", F.col("quantity") < 0).withColumn(
+        "quantity", F.abs(F.col("quantity").cast("long"))
+    )
+    return (
+        map_drugs(clean_claims(unsigned), drugs)
+        .groupBy("drug_name", month_start("fill_date").alias("month"))
+        .agg(
+            F.count_if(~is_reversal).alias("claims"),
+            F.count_if(is_reversal).alias("reversals"),
+            F.sum(F.when(~is_reversal, F.col("cost"))).alias("gross_cost"),
+            F.sum("cost").alias("net_cost"),
+        )
+        .withColumn("reversal_rate", ratio("reversals", "claims"))
+    )

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.functions.dates import day_number, month_start, us_week
-from rxmill.functions.numbers import ratio
+from rxmill.functions.numbers import growth, ratio
 from rxmill.operators.joins import join_null_safe
-from rxmill.operators.trends import period_growth, series
+from rxmill.operators.trends import series, year_earlier
 from rxmill.plans.oncology import measures
 from rxmill.plans.oncology.layers import NEW, THERAPY, with_geography, with_payer_type
 from rxmill.plans.oncology.switching import Market
@@ -92,14 +92,14 @@ def monthly_report(
     geography: DataFrame,
     providers: DataFrame,
     market: Market,
+    calendar_yoy: bool = False,
 ) -> DataFrame:
     """The weekly measures plus payer mix, trends and adoption, per month, drug and provider state.
 
-    Despite its customary name, ``yoy_patient_growth`` compares with the previous observed month;
-    `rxmill.plans.oncology.uptake.yearly_patient_growth` looks back a calendar year.
-
     Args:
         rolling: The result of `rxmill.plans.oncology.measures.rolling_claims`.
+        calendar_yoy: Despite its customary name, ``yoy_patient_growth`` compares with the previous
+            observed month. Set this to compare with the same month a year earlier.
     """
     cell = ["month_start", "drug_name", "state"]
     located = with_geography(claims, geography).withColumn("month_start", month_start("fill_date"))
@@ -110,7 +110,11 @@ def monthly_report(
     cells = patient_cells.groupBy(cell).agg(*_shared_measures(market), *measures.payer_mix())
     reach = located.groupBy(cell).agg(F.count_distinct("provider_id").alias("providers"))
     known_providers = providers.agg(F.count("*")).scalar()
-    timeline = series(["drug_name", "state"], "month_start")
+    if calendar_yoy:
+        earlier_patients = year_earlier("unique_patients", ["drug_name", "state"], "month_start")
+    else:
+        timeline = series(["drug_name", "state"], "month_start")
+        earlier_patients = F.lag("unique_patients").over(timeline)
     return (
         join_null_safe(cells, reach, cell)
         .join(rolling, ["drug_name", "month_start"], "left")
@@ -133,7 +137,7 @@ def monthly_report(
             F.col("total_claims").alias("state_total_claims"),
             F.col("rolling_r3m_avg").alias("r3m_claims_avg"),
             F.col("rolling_r6m_avg").alias("r6m_claims_avg"),
-            period_growth("unique_patients", timeline).alias("yoy_patient_growth"),
+            growth("unique_patients", earlier_patients).alias("yoy_patient_growth"),
             ratio("providers", known_providers).alias("provider_adoption_rate"),
             "switch_rate",
         )

@@ -50,6 +50,12 @@ def onc_claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.lag_triangle(RAW_CLAIMS_RX.read(spark, data_dir))
 
 
+def onc_reversal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each drug's monthly claims and cost is taken back by reversals."""
+    raw, drugs = RAW_CLAIMS_RX.read(spark, data_dir), DRUG_MDM.read(spark, data_dir)
+    return data_quality.reversal_impact(raw, drugs)
+
+
 def onc_patient_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first and last fill date, claim count and quantity."""
     return layers.patient_fact(onc_drug_mapping(spark, data_dir))
@@ -80,12 +86,13 @@ def onc_kpi_monthly(
     data_dir: str,
     target: str = TARGET_DRUG,
     competitors: Sequence[str] = COMPETITOR_DRUGS,
+    calendar_yoy: bool = False,
 ) -> DataFrame:
     """The monthly report per drug and state, without storing any layer."""
     claims = onc_drug_mapping(spark, data_dir)
     masters = (table.read(spark, data_dir) for table in (PAYER_MDM, GEOGRAPHY_MDM, PROVIDER_MDM))
     rolling = measures.rolling_claims(claims)
-    return kpi.monthly_report(claims, rolling, *masters, Market(target, competitors))
+    return kpi.monthly_report(claims, rolling, *masters, Market(target, competitors), calendar_yoy)
 
 
 def onc_kpi_weekly(
@@ -146,6 +153,18 @@ def onc_therapy_episodes(spark: SparkSession, data_dir: str, max_gap_days: int =
     return supply.episodes(_fills(spark, data_dir), max_gap_days)
 
 
+def onc_source_of_business(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 60, overlap_days: int = 30
+) -> DataFrame:
+    """Each drug's monthly starts, split into new patients, switches, add-ons and restarts."""
+    return supply.source_of_business(_fills(spark, data_dir), max_gap_days, overlap_days)
+
+
+def onc_overdue_refills(spark: SparkSession, data_dir: str, max_gap_days: int = 60) -> DataFrame:
+    """An outreach list of patients whose supply has recently run out without a refill."""
+    return supply.overdue_refills(_fills(spark, data_dir), max_gap_days)
+
+
 def onc_concurrent_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which drugs patients take together, by the days on which their supplies overlap."""
     return supply.concurrent_drugs(_fills(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxmill.functions.dates import month_start
 from rxmill.operators.joins import sized
-from rxmill.operators.skew import spread_evenly
+from rxmill.operators.skew import spread_by
 from rxmill.plans.oncology.layers import with_payer_type
 
 # Summary sizes, and the error that each gives.
@@ -77,7 +77,7 @@ def patient_overlap(fills: DataFrame) -> DataFrame:
         .drop("names")
     )
     pairs = (
-        spread_evenly(pairs)
+        spread_by(pairs, "drug_a", "drug_b")
         .join(drugs.for_join().toDF("drug_a", "patients_a"), "drug_a")
         .join(drugs.for_join().toDF("drug_b", "patients_b"), "drug_b")
     )

@@ -276,7 +276,7 @@ SELECT *, product(1 - stopped / at_risk) OVER (PARTITION BY drug_name ORDER BY d
 FROM risks
 """
 
-DAYS_COVERED = f"""
+_QUEUED_SUPPLY = f"""
 WITH RECURSIVE supply AS (
     SELECT *, row_number() OVER (PARTITION BY patient_id, drug_name ORDER BY fill_date) AS nth
     FROM ({_SUPPLY})
@@ -286,10 +286,15 @@ WITH RECURSIVE supply AS (
     UNION ALL
     SELECT patient_id, drug_name, s.nth, index_date, greatest(fill_date, begins + c.days), s.days
     FROM cover c JOIN supply s USING (patient_id, drug_name) WHERE s.nth = c.nth + 1
-), days AS (
+)
+FROM cover
+"""
+
+DAYS_COVERED = f"""
+WITH supply AS ({_SUPPLY}), days AS (
     SELECT patient_id, drug_name, index_date, begins - index_date + unnest(range(days)) AS day,
            least(180, (SELECT max(fill_date) FROM supply) - index_date + 1)::INT AS period_days
-    FROM cover
+    FROM ({_QUEUED_SUPPLY})
 )
 SELECT patient_id, drug_name, index_date, period_days, count(*)::INT AS covered_days,
        covered_days / period_days AS pdc, 5 * covered_days >= 4 * period_days AS adherent
@@ -333,3 +338,37 @@ WITH supply AS ({_SUPPLY}), calendar AS (
 SELECT drug_name, day, count(patient_id) AS active_patients
 FROM calendar LEFT JOIN ({_COVERED_DAYS}) USING (drug_name, day) GROUP BY ALL
 """
+
+OVERDUE_REFILLS = f"""
+SELECT patient_id, drug_name, max(begins + days) AS due_date,
+       (SELECT max(fill_date) FROM ({_SUPPLY})) - due_date + 1 AS days_overdue
+FROM ({_QUEUED_SUPPLY}) GROUP BY 1, 2 HAVING days_overdue BETWEEN 1 AND 60
+"""
+
+SOURCE_OF_BUSINESS = f"""
+WITH episodes AS ({EPISODES}), starts AS (
+    SELECT own.drug_name, date_trunc('month', own.episode_start)::DATE AS month,
+           CASE WHEN own.episode_number > 1 THEN 'RESTART'
+                WHEN count(other.patient_id) = 0 THEN 'NEW_TO_THERAPY'
+                WHEN bool_or(other.episode_end >= own.episode_start + 30) THEN 'ADD_ON'
+                ELSE 'SWITCH'
+           END AS source
+    FROM episodes own
+    LEFT JOIN episodes other
+        ON other.patient_id = own.patient_id AND other.episode_start < own.episode_start
+    GROUP BY own.patient_id, own.drug_name, own.episode_number, own.episode_start
+)
+SELECT drug_name, month, source, count(*) AS episodes,
+       count(*) / sum(count(*)) OVER (PARTITION BY drug_name, month) AS share
+FROM starts GROUP BY 1, 2, 3
+"""
+
+REVERSAL_IMPACT = """
+SELECT drug_name, date_trunc('month', fill_date)::DATE AS month,
+       count(*) FILTER (quantity > 0) AS claims, count(*) FILTER (quantity < 0) AS reversals,
+       (sum(cost) FILTER (quantity > 0))::DECIMAL(28, 2) AS gross_cost,
+       sum(cost)::DECIMAL(28, 2) AS net_cost, reversals / nullif(claims, 0) AS reversal_rate
+FROM raw_claims_rx LEFT JOIN drug_mdm ON drug_ndc = ndc_code
+WHERE quantity <> 0 AND NOT (patient_id IS NULL OR provider_id IS NULL OR drug_ndc IS NULL)
+GROUP BY 1, 2
+"""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.functions.dates import day_number
+from rxmill.functions.dates import day_number, month_start
 from rxmill.functions.numbers import ratio
 from rxmill.operators.intervals import merge_intervals, overlaps, queue_intervals
-from rxmill.operators.trends import cumulative_sum, series
+from rxmill.operators.trends import cumulative_sum, series, share_within
 from rxmill.plans.oncology.layers import THERAPY
 
 
@@ -22,6 +22,11 @@ def _daily_supply(fills: DataFrame) -> DataFrame:
     return _supplied(fills).groupBy(*THERAPY, "start").agg(F.max("stop").alias("stop"))
 
 
+def _spells_by_patient(fills: DataFrame, max_gap_days: int = 0) -> DataFrame:
+    """Each therapy's spells, shuffled so that a patient's drugs can be compared without another."""
+    return merge_intervals(_daily_supply(fills).repartition("patient_id"), THERAPY, max_gap_days)
+
+
 def days_covered(fills: DataFrame, period_days: int, adherent_percent: int) -> DataFrame:
     """The share of each therapy's first ``period_days`` that supply covers.
 
@@ -58,11 +63,51 @@ def episodes(fills: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
+def source_of_business(fills: DataFrame, max_gap_days: int, overlap_days: int) -> DataFrame:
+    """Each drug's episodes per starting month, by where the patient came from.
+
+    A ``RESTART`` follows an earlier episode of the same drug. Otherwise the patient is
+    ``NEW_TO_THERAPY`` if they had no drug before, and the drug is an ``ADD_ON`` if an earlier one
+    goes on for more than ``overlap_days``, or else a ``SWITCH``.
+    """
+    earlier = series(["patient_id"], "start").rangeBetween(Window.unboundedPreceding, -1)
+    overlap = F.max("stop").over(earlier) - F.col("start")
+    source = (
+        F.when(F.col("spell") > 1, "RESTART")
+        .when(overlap.isNull(), "NEW_TO_THERAPY")
+        .when(overlap > overlap_days, "ADD_ON")
+        .otherwise("SWITCH")
+    )
+    return (
+        _spells_by_patient(fills, max_gap_days)
+        .withColumns({"month": month_start(F.date_from_unix_date("start")), "source": source})
+        .groupBy("drug_name", "month", "source")
+        .agg(F.count("*").alias("episodes"))
+        .withColumn("share", share_within("episodes", "drug_name", "month"))
+    )
+
+
+def overdue_refills(fills: DataFrame, max_gap_days: int) -> DataFrame:
+    """Therapies that are out of supply on the last fill date in the data, but not yet given up.
+
+    Early refills are carried forward. ``days_overdue`` counts the days without supply, from
+    ``due_date`` up to that last date, and is at most ``max_gap_days``.
+    """
+    data_stop = _supplied(fills).agg(F.max("start") + 1).scalar()
+    return (
+        queue_intervals(_daily_supply(fills), THERAPY)
+        .groupBy(THERAPY)
+        .agg(F.max("stop").alias("due"))
+        .withColumn("days_overdue", data_stop - F.col("due"))
+        .where(F.col("days_overdue").between(1, max_gap_days))
+        .select(*THERAPY, F.date_from_unix_date("due").alias("due_date"), "days_overdue")
+    )
+
+
 def concurrent_drugs(fills: DataFrame) -> DataFrame:
     """Pairs of drugs that patients hold at the same time, with the patients and their shared days."""
-    spells = merge_intervals(_daily_supply(fills).repartition("patient_id"), THERAPY)
     return (
-        overlaps(spells, "patient_id", "drug_name")
+        overlaps(_spells_by_patient(fills), "patient_id", "drug_name")
         .groupBy("patient_id", F.col("first").alias("drug_a"), F.col("second").alias("drug_b"))
         .agg(F.sum("days").alias("days"))
         .groupBy("drug_a", "drug_b")

@@ -1,25 +1,24 @@
 """Where and by whom each drug is used."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions.dates import month_start
 from rxmill.functions.numbers import growth, ratio
 from rxmill.operators.joins import join_null_safe
-from rxmill.operators.trends import cumulative_sum, series
+from rxmill.operators.trends import cumulative_sum, series, year_earlier
 from rxmill.plans.oncology.layers import with_geography, with_payer_type
 from rxmill.plans.oncology.measures import claim_counts_by_payer, payer_mix
 
 
 def yearly_patient_growth(fills: DataFrame, geography: DataFrame) -> DataFrame:
     """Each drug's patients per state and month, against the same month a year earlier."""
-    month_number = F.year("month") * 12 + F.month("month")
-    year_ago = Window.partitionBy("drug_name", "state").orderBy(month_number).rangeBetween(-12, -12)
+    prior = year_earlier("unique_patients", ["drug_name", "state"], "month")
     return (
         with_geography(fills, geography)
         .groupBy(month_start("fill_date").alias("month"), "drug_name", "state")
         .agg(F.count_distinct("patient_id").alias("unique_patients"))
-        .withColumn("prior_year_patients", F.max("unique_patients").over(year_ago))
+        .withColumn("prior_year_patients", prior)
         .withColumn("yoy_patient_growth", growth("unique_patients", "prior_year_patients"))
     )
 

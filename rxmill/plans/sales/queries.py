@@ -102,6 +102,11 @@ def sales_kpi_monthly(spark: SparkSession, data_dir: str, running_ytd: bool = Fa
     return reports.monthly_kpis(sales_rolling_metrics(spark, data_dir), running_ytd)
 
 
+def sales_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each drug's yearly change in sales comes from volume, and how much from price."""
+    return reports.price_volume_bridge(sales_clean(spark, data_dir))
+
+
 def sales_claims_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescriptions sold against pharmacy claims, per drug and month."""
     claimed = fills(clean_claims(RAW_CLAIMS_RX.read(spark, data_dir)), DRUG_MDM.read(spark, data_dir))

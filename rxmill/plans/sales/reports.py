@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.functions.dates import month_start
-from rxmill.functions.numbers import ratio
+from rxmill.functions.numbers import growth, ratio
 from rxmill.functions.text import normalize_text
 from rxmill.operators.joins import sized
 from rxmill.operators.quality import incomplete_rows, stack
-from rxmill.operators.skew import spread_evenly
+from rxmill.operators.skew import spread_by
 from rxmill.operators.trends import period_growth, series, share_within
 from rxmill.plans.sales.layers import TERRITORY, is_target
 
@@ -45,7 +45,7 @@ def business_view(rolling: DataFrame, providers: DataFrame, targets: Sequence[st
     """
     monthly = sized(rolling.drop("ytd_running").select("*", _drug_type(targets)))
     ranks = providers.select(*TERRITORY, "rank_trx", "rank_sales")
-    ranked = spread_evenly(ranks).join(monthly.for_join(), TERRITORY)
+    ranked = spread_by(ranks, *TERRITORY, "rank_sales").join(monthly.for_join(), TERRITORY)
     return incomplete_rows(monthly.rows, TERRITORY).unionByName(ranked, allowMissingColumns=True)
 
 
@@ -79,6 +79,28 @@ def monthly_kpis(rolling: DataFrame, running_ytd: bool = False) -> DataFrame:
     )
 
 
+def price_volume_bridge(clean: DataFrame) -> DataFrame:
+    """Each drug's change in sales on the calendar year before, split into volume and price.
+
+    The volume effect values the extra prescriptions at the earlier year's mean price, and the price
+    effect is the rest.
+    """
+    year_before = Window.partitionBy("drug_name").orderBy("year").rangeBetween(-1, -1)
+    earlier_trx, earlier_sales = (F.max(name).over(year_before) for name in ("trx", "sales"))
+    return (
+        clean.dropna(subset=["drug_name", "txn_date"])
+        .groupBy("drug_name", F.year("txn_date").alias("year"))
+        .agg(F.sum("trx").alias("trx"), F.sum("sales_value").alias("sales"))
+        .withColumns(
+            {
+                "sales_change": (F.col("sales") - earlier_sales).cast("double"),
+                "volume_effect": growth("trx", earlier_trx) * earlier_sales,
+            }
+        )
+        .withColumn("price_effect", F.col("sales_change") - F.col("volume_effect"))
+    )
+
+
 def claims_reconciliation(clean: DataFrame, fills: DataFrame) -> DataFrame:
     """Prescriptions sold against pharmacy claims per drug and month, to show which source misses volume."""
     sold = (

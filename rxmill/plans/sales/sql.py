@@ -174,3 +174,16 @@ SELECT npi, provider_trx, (10 - 10 * coalesce(above, 0) // total)::INT AS decile
        coalesce(target_trx, 0)::DOUBLE / provider_trx AS target_share
 FROM placed
 """
+
+PRICE_VOLUME_BRIDGE = f"""
+WITH years AS (
+    SELECT drug_name, year(txn_date)::INT AS year, sum(trx)::DECIMAL(20, 2) AS trx,
+           sum(sales_value)::DECIMAL(22, 2) AS sales
+    FROM ({CLEAN_SALES}) WHERE drug_name IS NOT NULL AND txn_date IS NOT NULL GROUP BY ALL
+)
+SELECT later.*, (later.sales - earlier.sales)::DOUBLE AS sales_change,
+       (later.trx - earlier.trx)::DOUBLE / nullif(earlier.trx, 0) * earlier.sales AS volume_effect,
+       sales_change - volume_effect AS price_effect
+FROM years later
+LEFT JOIN years earlier ON earlier.drug_name = later.drug_name AND earlier.year = later.year - 1
+"""

@@ -22,14 +22,18 @@ def inside_now(punches: DataFrame) -> DataFrame:
     return latest.where(F.col("status") == IN).select("employee_id", "punch_time", "status")
 
 
+def _with_next_punch(punches: DataFrame) -> DataFrame:
+    order = ascending("punch_time", "id")
+    return with_next(punches, ["employee_id"], order, ["id", "status", "punch_time"])
+
+
 def visits(punches: DataFrame) -> DataFrame:
     """Each IN that is directly followed by an OUT, as the times ``arrived`` and ``left``.
 
     Copies of a resent punch are neighbours and only the last can meet the OUT, so they add no visit.
     """
-    order = ascending("punch_time", "id")
     return (
-        with_next(punches, ["employee_id"], order, ["status", "punch_time"])
+        _with_next_punch(punches)
         .where((F.col("status") == IN) & (F.col("next.status") == OUT))
         .select("employee_id", F.col("punch_time").alias("arrived"), F.col("next.punch_time").alias("left"))
     )
@@ -47,6 +51,27 @@ def total_hours(punches: DataFrame) -> DataFrame:
     return visit_hours(punches).groupBy("employee_id").agg(total)
 
 
+def missed_punches(punches: DataFrame, double_tap_seconds: int) -> DataFrame:
+    """Employees with the same punch twice in a row, whose hours are therefore unreliable.
+
+    A repeat within ``double_tap_seconds`` is a double tap. Otherwise the opposite punch is missing.
+    """
+    status = F.col("status")
+    usable = punches.dropna(subset=["employee_id", "punch_time"]).where(status.isin(IN, OUT))
+    pause = F.col("next.punch_time") - F.col("punch_time")
+    is_double_tap = pause <= F.make_dt_interval(secs=F.lit(double_tap_seconds))
+    return (
+        _with_next_punch(usable)
+        .where((F.col("next.status") == status) & (F.col("next.id") != F.col("id")))
+        .groupBy("employee_id")
+        .agg(
+            F.count_if(~is_double_tap & (status == OUT)).alias("missed_ins"),
+            F.count_if(~is_double_tap & (status == IN)).alias("missed_outs"),
+            F.count_if(is_double_tap).alias("double_taps"),
+        )
+    )
+
+
 def daily_peaks(punches: DataFrame) -> DataFrame:
     """Each day's largest number of people inside at once, and when it was first reached.
 

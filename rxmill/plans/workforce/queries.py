@@ -44,6 +44,13 @@ def punch_total_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance.total_hours(PUNCH_LOG.read(spark, data_dir))
 
 
+def punch_missed_punches(
+    spark: SparkSession, data_dir: str, double_tap_seconds: int = 120
+) -> DataFrame:
+    """Each employee's missed and doubled punches, to correct before their hours are paid."""
+    return attendance.missed_punches(PUNCH_LOG.read(spark, data_dir), double_tap_seconds)
+
+
 def punch_daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest number of people in the office at once on each day, and when it was reached."""
     return attendance.daily_peaks(PUNCH_LOG.read(spark, data_dir))

@@ -74,3 +74,16 @@ SELECT DISTINCT ON (day) day, strftime(day, '%a') AS weekday, inside AS peak_ins
        moment AS peak_time
 FROM readings ORDER BY day, inside DESC, moment
 """
+
+MISSED_PUNCHES = """
+WITH repeats AS (
+    SELECT employee_id, status, punch_time <= lag(punch_time) OVER badge + INTERVAL 2 MINUTE AS tap
+    FROM (SELECT DISTINCT * FROM punch_log WHERE COLUMNS(*) IS NOT NULL AND status IN ('IN', 'OUT'))
+    WINDOW badge AS (PARTITION BY employee_id ORDER BY punch_time, id)
+    QUALIFY status = lag(status) OVER badge
+)
+SELECT employee_id, count(*) FILTER (status = 'OUT' AND NOT tap) AS missed_ins,
+       count(*) FILTER (status = 'IN' AND NOT tap) AS missed_outs,
+       count(*) FILTER (tap) AS double_taps
+FROM repeats GROUP BY ALL
+"""

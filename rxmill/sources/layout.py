@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxmill.functions.dates import month_start
 from rxmill.operators.firsts import ascending
+from rxmill.operators.skew import spread_in_order
 from rxmill.sources.tables import Table
 
 
@@ -27,18 +28,11 @@ class MonthlyLayout:
         self.then_by = then_by
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the stored copy.
-
-        Each file gets its own stretch of the order, so a busy month or day is split over tasks. The
-        last term lets a cut fall even between equal rows.
-        """
-        order = ascending("month", self.date_column, *self.then_by)
+        """Replace the stored copy. A busy month or day is split over several tasks and files."""
+        order = [F.asc("month"), *ascending(self.date_column, *self.then_by)]
         (
-            rows.withColumn("month", month_start(self.date_column))
-            .withColumn("_spread", F.xxhash64(F.spark_partition_id(), *self.table.key))
-            .repartitionByRange(*order, "_spread")
-            .drop("_spread")
-            .sortWithinPartitions("month", *order[1:])
+            spread_in_order(rows.withColumn("month", month_start(self.date_column)), *order)
+            .sortWithinPartitions(*order)
             .write.option("partitionOverwriteMode", "static")
             .partitionBy("month")
             .parquet(self.path, mode="overwrite")

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from rxmill.plans.oncology import jobs, journeys, layers, measures, sql, supply
+from rxmill.plans.oncology import jobs, journeys, layers, measures, queries, sql, supply
 from rxmill.plans.oncology.landing import ClaimsLanding
 from rxmill.plans.oncology.switching import Market, switch_flags
 from rxmill.sources import files
@@ -105,6 +105,16 @@ def test_the_market_is_the_callers_choice(spark, awkward_dir):
     assert_matches_sql(report, definition, awkward_dir)
 
 
+def test_the_monthly_report_can_look_back_a_calendar_year(spark, awkward_dir):
+    report = queries.onc_kpi_monthly(spark, awkward_dir, calendar_yoy=True).collect()
+    patients = {row[:4]: row.unique_patients for row in report}
+    assert any(row.yoy_patient_growth for row in report)
+    for row in report:
+        earlier = row.year and patients.get((row.year - 1, *row[1:4]))
+        expected = earlier and pytest.approx(row.unique_patients / earlier - 1)
+        assert row.yoy_patient_growth == expected
+
+
 def test_a_restarted_merge_finishes_the_remaining_years(spark, awkward_dir, tmp_path):
     with stopped_at(files, "publish_text", lambda _, folder, name, text: name.endswith("3.json")):
         jobs.onc_corrections_merge(spark, awkward_dir, str(tmp_path))

@@ -94,19 +94,27 @@ def located(rows):
     return layers.with_geography(rows, geography)
 
 
-@pytest.mark.parametrize(
-    ("step", "are_copies"),
-    [(step, False) for step in (flagged, followed, numbered, totalled, located)]
-    + [(flagged, True), (followed, True)],
-)
-def test_a_third_of_the_rows_under_one_key_is_spread(spark, configure, step, are_copies):
-    configure(MINIATURE_CLUSTER)
+def busiest_task_share(spark, step, hot_value):
+    """The largest share of the rows that one task ends up with, when a third have the same key."""
     is_hot = F.col("id") % 3 == 0
     rows = spark.range(ROWS, numPartitions=16).select(
         F.when(is_hot, 0).otherwise(F.col("id")).alias("provider_id"),
-        F.when(is_hot & F.lit(are_copies), 0).otherwise(F.xxhash64("id")).alias("value"),
+        F.when(is_hot, hot_value).otherwise(F.xxhash64("id")).alias("value"),
     )
+    padded = rows.withColumn("text", F.sha2(F.col("value").cast("string"), 512))
     # Hashing all columns keeps Spark from optimising the step away.
-    tasks = step(rows).select(F.hash("*"), F.spark_partition_id().alias("task")).toArrow()["task"]
+    tasks = step(padded).select(F.hash("*"), F.spark_partition_id().alias("task")).toArrow()["task"]
     assert len(tasks) == ROWS
-    assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 7
+    return max(tasks.value_counts().field("counts").to_pylist()) / ROWS
+
+
+@pytest.mark.parametrize("step", [flagged, followed, numbered, totalled, located])
+def test_a_hot_key_is_spread(spark, configure, step):
+    configure(MINIATURE_CLUSTER)
+    assert busiest_task_share(spark, step, F.xxhash64("id")) < 1 / 7
+
+
+@pytest.mark.parametrize("step", [flagged, followed])
+def test_copies_stay_spread_however_well_they_compress(spark, configure, step):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    assert busiest_task_share(spark, step, F.lit(0)) < 1 / 7

@@ -30,6 +30,7 @@ SQL_OF = {
     claims.claims_enrich: claims_sql.ENRICHED_CLAIMS,
     claims.claims_paid_revenue: claims_sql.PAID_REVENUE,
     claims.claims_drug_kpi: claims_sql.DRUG_REPORT,
+    claims.claims_revenue_leakage: claims_sql.REVENUE_LEAKAGE,
     claims.claims_orphans: claims_sql.ORPHANS,
     claims.claims_qc_unpaid: claims_sql.UNPAID_CLAIMS,
     claims.claims_revenue_totals: claims_sql.REVENUE_TOTALS,
@@ -49,6 +50,7 @@ SQL_OF = {
     oncology.onc_duplicate_claims: oncology_sql.REPEATED_CLAIMS,
     oncology.onc_unmapped_ndc: oncology_sql.UNMAPPED_CODES,
     oncology.onc_claim_lag_triangle: oncology_sql.LAG_TRIANGLE,
+    oncology.onc_reversal_impact: oncology_sql.REVERSAL_IMPACT,
     oncology.onc_patient_fact: oncology_sql.PATIENT_FACT,
     oncology.onc_rolling_claims: oncology_sql.ROLLING_CLAIMS,
     oncology.onc_adherence_persistence: oncology_sql.ADHERENCE_PERSISTENCE,
@@ -64,6 +66,8 @@ SQL_OF = {
     oncology.onc_persistence_curve: oncology_sql.PERSISTENCE_CURVE,
     oncology.onc_days_covered: oncology_sql.DAYS_COVERED,
     oncology.onc_therapy_episodes: oncology_sql.EPISODES,
+    oncology.onc_source_of_business: oncology_sql.SOURCE_OF_BUSINESS,
+    oncology.onc_overdue_refills: oncology_sql.OVERDUE_REFILLS,
     oncology.onc_concurrent_therapy: oncology_sql.CONCURRENT_DRUGS,
     oncology.onc_active_patients_daily: oncology_sql.ACTIVE_PATIENTS,
     providers.provider_master_reconciliation: providers_sql.MASTER_ISSUES,
@@ -86,6 +90,7 @@ SQL_OF = {
     sales.sales_business_view: sales_sql.BUSINESS_VIEW,
     sales.sales_portfolio: sales_sql.PORTFOLIO,
     sales.sales_kpi_monthly: sales_sql.MONTHLY_KPIS,
+    sales.sales_price_volume_bridge: sales_sql.PRICE_VOLUME_BRIDGE,
     sales.sales_claims_reconciliation: sales_sql.CLAIMS_RECONCILIATION,
     sales.sales_prescriber_deciles: sales_sql.PRESCRIBER_DECILES,
     integrity.landing_constraint_check: integrity_sql.LANDING_VIOLATIONS,
@@ -101,6 +106,7 @@ SQL_OF = {
     workforce.punch_inside_now: workforce_sql.INSIDE_NOW,
     workforce.punch_visit_hours: workforce_sql.VISIT_HOURS,
     workforce.punch_total_hours: workforce_sql.TOTAL_HOURS,
+    workforce.punch_missed_punches: workforce_sql.MISSED_PUNCHES,
     workforce.punch_daily_peak_occupancy: workforce_sql.DAILY_PEAKS,
 }
 
