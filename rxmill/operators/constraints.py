@@ -27,7 +27,9 @@ def exceeds_length(table: Table) -> Column:
 
 def _finding(rule: str, column: str, violations: Column) -> Column:
     return F.struct(
-        F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), violations.alias("violations")
+        F.lit(rule).alias("rule"),
+        F.lit(column).alias("column_name"),
+        violations.alias("violations"),
     )
 
 

@@ -44,7 +44,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``, named by the smallest node in it, and that one's ``size``.
+    """Each ``node`` with its ``component``, named by its smallest node, and that one's ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): nodes with the same leader merge, and the graph shrinks by a constant factor
@@ -72,7 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each node's ``score`` after a fixed number of iterations over edges with a positive ``weight``.
+    """Each node's ``score`` after so many iterations over edges with a positive ``weight``.
 
     Scores start equal and always add up to 1. A node without outgoing edges spreads its score over
     all nodes. What every node gets alike is carried as one number, ``base``, so an iteration is one

@@ -122,4 +122,5 @@ class TrendModel(_LinearModel):
             standardization=False,
             tol=1e-4,
         ).fit(self._with_features(cases))
-        return apply_model(model, self._with_features(scoring)).select(*scoring.columns, "prediction")
+        scored = apply_model(model, self._with_features(scoring))
+        return scored.select(*scoring.columns, "prediction")

@@ -67,7 +67,9 @@ def with_running_total(
         Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        join_null_safe(sliced.withColumn(name, F.sum(amount).over(so_far)), carried, [*keys, _SLICE])
+        join_null_safe(
+            sliced.withColumn(name, F.sum(amount).over(so_far)), carried, [*keys, _SLICE]
+        )
         .withColumn(name, F.col(name) + F.col("_carried"))
         .drop(_SLICE, "_carried")
     )
@@ -103,6 +105,8 @@ def with_ranks(
             reached = with_running_total(ties, keys, [F.desc(measure)], F.col("_tied"), name)
             places = reached.withColumn(name, F.col(name) - F.col("_tied") + 1).drop("_tied")
             ranked = join_null_safe(ranked, places, [*keys, measure])
-        return ranked.withColumns({name: F.col(name).cast("int") for name in (*ranks, *row_numbers)})
+        return ranked.withColumns(
+            {name: F.col(name).cast("int") for name in (*ranks, *row_numbers)}
+        )
 
     return by_group_size(rows, keys, in_one_window, in_slices)

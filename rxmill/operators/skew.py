@@ -50,7 +50,9 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], usual: Step, hot: Step)
     sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("size"))
     large = F.when(F.col("size") > floor, F.struct("bucket", "size"))
     total, candidates = sizes.agg(F.sum("size"), F.collect_list(large)).first()
-    hot_buckets = [number for number, size in candidates if size > _HOT_BUCKET_LOAD * total / _BUCKETS]
+    hot_buckets = [
+        number for number, size in candidates if size > _HOT_BUCKET_LOAD * total / _BUCKETS
+    ]
     if not hot_buckets:
         return usual(rows)
     is_hot = bucket.isin(hot_buckets)

@@ -108,7 +108,9 @@ def claims_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_quantity_factorial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission's quantity with its exact factorial."""
-    return with_factorial(RAW_CLAIMS.read(spark, data_dir).select("claim_id", "quantity"), "quantity")
+    return with_factorial(
+        RAW_CLAIMS.read(spark, data_dir).select("claim_id", "quantity"), "quantity"
+    )
 
 
 def claims_rejection_model(

@@ -25,13 +25,17 @@ def first_decisions(raw: DataFrame) -> DataFrame:
     """Each claim's earliest submission that was either paid or ``rejected``."""
     status = F.col("payment_status")
     decided = raw.where(
-        F.col("claim_id").isNotNull() & F.col("claim_date").isNotNull() & status.isin(PAID, REJECTED)
+        F.col("claim_id").isNotNull()
+        & F.col("claim_date").isNotNull()
+        & status.isin(PAID, REJECTED)
     )
     first = first_per_key(decided, ["claim_id"], ascending("claim_date", *TIE_BREAKERS))
     return first.withColumn("rejected", (status == REJECTED).cast("int"))
 
 
-def rejection_risk(raw: DataFrame, drugs: DataFrame, diagnoses: DataFrame, cutoff: date) -> DataFrame:
+def rejection_risk(
+    raw: DataFrame, drugs: DataFrame, diagnoses: DataFrame, cutoff: date
+) -> DataFrame:
     """Learn from first decisions before ``cutoff`` and score those on or after it.
 
     Payers question a costly drug unless the diagnosis calls for one, so the price's order of

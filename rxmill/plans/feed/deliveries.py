@@ -49,7 +49,9 @@ def blank_as_null(records: DataFrame) -> DataFrame:
     return records.withColumns({name: empty_to_null(name) for name in TREATMENTS.columns})
 
 
-def land_files(source: CsvFolder, landing: CsvFolder, names: Mapping[str, str] | None = None) -> None:
+def land_files(
+    source: CsvFolder, landing: CsvFolder, names: Mapping[str, str] | None = None
+) -> None:
     """Copy files into the landing folder, where each replaces any earlier file of its name.
 
     No field is typed or altered. A missing file, or a record with the wrong number of fields, is an

@@ -23,7 +23,7 @@ def feed_land_job(
     names: Sequence[str] = (),
     landed_names: Sequence[str] = (),
 ) -> DataFrame:
-    """Copy all or the named feed files into the landing folder, and return all that it then holds."""
+    """Copy all or the named feed files into the landing folder, and return its contents."""
     landing = deliveries.feed_folder(spark, landing_dir)
     chosen = dict(zip(names, landed_names or names, strict=True))
     deliveries.land_files(deliveries.feed_folder(spark, source_dir), landing, chosen or None)

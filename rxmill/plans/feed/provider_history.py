@@ -15,7 +15,12 @@ PROFILE = ("hcp_name", "specialty", "affiliation_hospital", "location")
 
 PROVIDER_HISTORY = Table(
     "provider_history",
-    {"hcp_id": "string", "valid_from": "date", "valid_to": "date", **dict.fromkeys(PROFILE, "string")},
+    {
+        "hcp_id": "string",
+        "valid_from": "date",
+        "valid_to": "date",
+        **dict.fromkeys(PROFILE, "string"),
+    },
     key=("hcp_id", "valid_from"),
 )
 
@@ -51,7 +56,9 @@ def merge_delivery(history: VersionedTable, delivery: DataFrame, delivered_on: d
     )
     today, still_open = F.lit(delivered_on), F.lit(None).cast("date").alias("valid_to")
     opened = changes.select("hcp_id", today.alias("valid_from"), still_open, "new.*")
-    ended = changes.where(F.col("old").isNotNull()).select("hcp_id", "valid_from", still_open, "old.*")
+    ended = changes.where(F.col("old").isNotNull()).select(
+        "hcp_id", "valid_from", still_open, "old.*"
+    )
     rows = opened.unionByName(ended.withColumn("valid_to", today))
     history.upsert(rows, displaced=ended, batch=delivered_on.isoformat())
 

@@ -56,7 +56,9 @@ def outcome_report(feed: DataFrame) -> DataFrame:
     """Patients and providers per drug, line of therapy and outcome in the newest delivery."""
     cell = ("drug_name", "line_of_therapy", "outcome")
     newest = feed.agg(F.max("delivered_on")).first()[0]
-    cleaned = (empty_to_null(normalize_text(name)).alias(name) for name in (*cell, "patient_id", "hcp_id"))
+    cleaned = (
+        empty_to_null(normalize_text(name)).alias(name) for name in (*cell, "patient_id", "hcp_id")
+    )
     return (
         feed.where(F.col("delivered_on") == F.lit(newest))
         .select(*cleaned)

@@ -25,7 +25,7 @@ def _violations(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame
 
 
 def landing_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of keys, required columns and lengths in the landed data, and doubled drug codes."""
+    """Broken keys, required columns and lengths in the landed data, and doubled drug codes."""
     return _violations(spark, data_dir, RAW_SALES, RAW_CLAIMS_RX, _DRUG_CODES)
 
 

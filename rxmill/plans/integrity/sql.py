@@ -15,7 +15,9 @@ def _unique(table: str, key: str) -> str:
 
 
 def _table_rules(table: str, key: str, **max_lengths: int) -> str:
-    not_null = (_rule(table, "not_null", name, "count(*)", f"{name} IS NULL") for name in key.split(","))
+    not_null = (
+        _rule(table, "not_null", name, "count(*)", f"{name} IS NULL") for name in key.split(",")
+    )
     max_length = (
         _rule(table, "max_length", name, "count(*)", f"length({name}) > {limit}")
         for name, limit in max_lengths.items()

@@ -18,7 +18,7 @@ _TIE_BREAKERS = RAW_CLAIMS_RX.columns_except("claim_id", "created_at")
 
 
 def _version() -> Column:
-    """A claim's row as one value that sorts the newest load first, then ascending with nulls last."""
+    """A row as one value that sorts the newest load first, then ascending with nulls last."""
     age = F.make_timestamp_ntz(*map(F.lit, (1970, 1, 1, 0, 0, 0))) - F.col("created_at")
     fields = [age.isNull().alias("no_age"), age.alias("age")]
     for name in _TIE_BREAKERS:
@@ -41,7 +41,7 @@ def open_current_claims(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def merge_corrections(table: VersionedTable, batch: DataFrame) -> None:
-    """Insert a batch's new claims and update those it corrects. Merging it again changes nothing."""
+    """Insert a batch's new claims and update those it corrects. A replay changes nothing."""
     table.merge(batch.withColumn("first_loaded_at", F.col("created_at")), current_versions)
 
 

@@ -29,7 +29,7 @@ def unmapped_codes(clean: DataFrame, drugs: DataFrame) -> DataFrame:
 
 
 def lag_triangle(raw: DataFrame) -> DataFrame:
-    """Per fill month, how many claims first arrived how many months later, and the share in by then."""
+    """Per fill month, the claims that first arrived so many months later, and the share so far."""
     dated = raw.where(F.col("fill_date").isNotNull() & F.col("created_at").isNotNull())
     arrivals = first_per_key(dated, ["claim_id"], ascending("created_at", "fill_date"))
     lag = F.greatest(months_apart("fill_date", "created_at"), F.lit(0))
@@ -37,7 +37,9 @@ def lag_triangle(raw: DataFrame) -> DataFrame:
     return (
         arrivals.groupBy(month_start("fill_date").alias("fill_month"), lag.alias("lag_months"))
         .agg(F.count("*").alias("claims"))
-        .withColumn("cumulative_claims", cumulative_sum("claims", series(["fill_month"], "lag_months")))
+        .withColumn(
+            "cumulative_claims", cumulative_sum("claims", series(["fill_month"], "lag_months"))
+        )
         .withColumn("completeness", ratio("cumulative_claims", month_total))
     )
 

@@ -22,7 +22,7 @@ _LONG_SUPPLY_WEEKS = 13
 
 
 def therapy_starts(fills: DataFrame, payers: DataFrame) -> DataFrame:
-    """One row per therapy: whether it ``stopped_early``, and what was known on its ``start_date``."""
+    """Whether each therapy ``stopped_early``, and what was known on its ``start_date``."""
     first_fill = F.min(F.struct("fill_date", "payer_id", "days_supply"))
     starts = (
         fills.groupBy(THERAPY)
@@ -50,5 +50,7 @@ def discontinuation_risk(
     """Score the therapies that start within the two dates, having learnt from earlier starts."""
     start = F.col("start_date")
     starts = checkpoint(therapy_starts(fills, payers).where(start <= last_start))
-    scored = _MODEL.fit_and_score(starts.where(start < first_start), starts.where(start >= first_start))
+    scored = _MODEL.fit_and_score(
+        starts.where(start < first_start), starts.where(start >= first_start)
+    )
     return scored.select(*THERAPY, "start_date", "stopped_early", "probability")

@@ -40,7 +40,9 @@ def _with_price_factors(
     )
 
 
-def expected_costs(clean: DataFrame, drugs: DataFrame, payers: DataFrame, cutoff: date) -> DataFrame:
+def expected_costs(
+    clean: DataFrame, drugs: DataFrame, payers: DataFrame, cutoff: date
+) -> DataFrame:
     """The ``expected_cost`` of each claim filled from ``cutoff`` on, learnt from earlier ones."""
     claims = _with_price_factors(clean, drugs, payers, cutoff)
     history = claims.where((F.col("fill_date") < cutoff) & (F.col("cost") > 0)).withColumn(

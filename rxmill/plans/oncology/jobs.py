@@ -66,7 +66,9 @@ def onc_claims_fact_job(
 ) -> DataFrame:
     """Clean and map the landed claims, mark each as new or refill, and return the stored fact."""
     warehouse = Warehouse(spark, output_dir, catalog_prefix)
-    return store_facts(warehouse, RAW_CLAIMS_RX.read(spark, data_dir), DRUG_MDM.read(spark, data_dir))
+    return store_facts(
+        warehouse, RAW_CLAIMS_RX.read(spark, data_dir), DRUG_MDM.read(spark, data_dir)
+    )
 
 
 def onc_monthly_kpi_job(
@@ -107,7 +109,9 @@ def onc_weekly_kpi_job(
 ) -> DataFrame:
     """Build the claims fact and return the stored weekly report per drug."""
     warehouse = Warehouse(spark, output_dir, catalog_prefix)
-    fact = store_facts(warehouse, RAW_CLAIMS_RX.read(spark, data_dir), DRUG_MDM.read(spark, data_dir))
+    fact = store_facts(
+        warehouse, RAW_CLAIMS_RX.read(spark, data_dir), DRUG_MDM.read(spark, data_dir)
+    )
     warehouse.create_layers("rpt")
     return warehouse.write("rpt.weekly_kpis", kpi.weekly_report(fact, Market(target, competitors)))
 
@@ -117,6 +121,8 @@ def approx_rolling_unique_patients(
 ) -> DataFrame:
     """Store a patient sketch per drug and month, and estimate 1, 3 and 6-month reach from them."""
     clean = layers.clean_claims(RAW_CLAIMS_RX.read(spark, data_dir))
-    summaries = sketches.monthly_patient_summaries(layers.fills(clean, DRUG_MDM.read(spark, data_dir)))
+    summaries = sketches.monthly_patient_summaries(
+        layers.fills(clean, DRUG_MDM.read(spark, data_dir))
+    )
     stored = Warehouse(spark, output_dir).write("int.monthly_patient_sketches", summaries)
     return sketches.rolling_patients(stored, windows=(1, 3, 6))

@@ -89,7 +89,7 @@ def cohort_retention(fills: DataFrame) -> DataFrame:
 
 
 def persistence_curve(fills: DataFrame, lapse_days: int) -> DataFrame:
-    """The Kaplan-Meier estimate of the patients still on each drug, at each duration where some stop.
+    """The Kaplan-Meier share of patients still on each drug, at each duration where some stop.
 
     A patient has stopped if their last fill is more than ``lapse_days`` before the last one in the
     data. The others may still be treated and count only as long as they have been observed.

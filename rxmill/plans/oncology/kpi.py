@@ -105,7 +105,11 @@ def monthly_report(
     located = with_geography(claims, geography).withColumn("month_start", month_start("fill_date"))
     claim_order = _claim_order(claims, "claim_id", "provider_id")
     patient_cells = _patient_cells(
-        with_payer_type(located, payers), cell, market, claim_order, *measures.claim_counts_by_payer()
+        with_payer_type(located, payers),
+        cell,
+        market,
+        claim_order,
+        *measures.claim_counts_by_payer(),
     )
     cells = patient_cells.groupBy(cell).agg(*_shared_measures(market), *measures.payer_mix())
     reach = located.groupBy(cell).agg(F.count_distinct("provider_id").alias("providers"))

@@ -47,9 +47,11 @@ def repeated_claims(clean: DataFrame) -> DataFrame:
 
 
 def map_drugs(clean: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Claims with drug and brand name: null for an unknown code, once per listing of a known one."""
+    """Claims with drug and brand name, once per listing of their code; null without one."""
     packages = drugs.select(F.col("ndc_code").alias("drug_ndc"), "drug_name", "brand_name")
-    return clean.join(packages, "drug_ndc", "left").select(*clean.columns, "drug_name", "brand_name")
+    return clean.join(packages, "drug_ndc", "left").select(
+        *clean.columns, "drug_name", "brand_name"
+    )
 
 
 def fills(clean: DataFrame, drugs: DataFrame) -> DataFrame:

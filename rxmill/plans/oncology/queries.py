@@ -26,7 +26,7 @@ def _fills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def onc_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed claims that name a patient, provider and drug code and have a positive quantity."""
+    """The landed claims with a patient, a provider, a drug code and a positive quantity."""
     return layers.clean_claims(RAW_CLAIMS_RX.read(spark, data_dir))
 
 
@@ -107,7 +107,9 @@ def onc_kpi_weekly(
 
 def onc_calendar_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's patients per state and month against the same month a year earlier."""
-    return uptake.yearly_patient_growth(_fills(spark, data_dir), GEOGRAPHY_MDM.read(spark, data_dir))
+    return uptake.yearly_patient_growth(
+        _fills(spark, data_dir), GEOGRAPHY_MDM.read(spark, data_dir)
+    )
 
 
 def onc_provider_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def monthly_patient_summaries(fills: DataFrame) -> DataFrame:
 
 
 def rolling_patients(summaries: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Estimated distinct patients over the last so many calendar months, from the summaries alone."""
+    """Estimated distinct patients over the last so many calendar months, from the summaries."""
     age = F.col("age")
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(F.when(age < months, F.col("patients")))).alias(

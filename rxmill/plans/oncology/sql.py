@@ -305,7 +305,8 @@ EPISODES = f"""
 WITH supply AS ({_SUPPLY}), gaps AS (
     SELECT *, fill_date - (
         SELECT max(e.fill_date + e.days) FROM supply e
-        WHERE e.patient_id = s.patient_id AND e.drug_name = s.drug_name AND e.fill_date < s.fill_date
+        WHERE e.patient_id = s.patient_id AND e.drug_name = s.drug_name
+          AND e.fill_date < s.fill_date
     ) AS gap
     FROM supply s
 ), openers AS (

@@ -105,7 +105,7 @@ def overdue_refills(fills: DataFrame, max_gap_days: int) -> DataFrame:
 
 
 def concurrent_drugs(fills: DataFrame) -> DataFrame:
-    """Pairs of drugs that patients hold at the same time, with the patients and their shared days."""
+    """Pairs of drugs that patients hold at the same time, with the patients and shared days."""
     return (
         overlaps(_spells_by_patient(fills), "patient_id", "drug_name")
         .groupBy("patient_id", F.col("first").alias("drug_a"), F.col("second").alias("drug_b"))
@@ -122,7 +122,8 @@ def active_patients(fills: DataFrame) -> DataFrame:
     depend on how long the spells are.
     """
     first_day, last_day = (
-        F.lit(day).cast("long") for day in _supplied(fills).agg(F.min("start"), F.max("start")).first()
+        F.lit(day).cast("long")
+        for day in _supplied(fills).agg(F.min("start"), F.max("start")).first()
     )
     moves = merge_intervals(_daily_supply(fills), THERAPY).select(
         "drug_name", F.stack(F.lit(2), "start", F.lit(1), "stop", F.lit(-1)).alias("day", "change")
@@ -136,7 +137,9 @@ def active_patients(fills: DataFrame) -> DataFrame:
             "drug_name",
             F.col("day").alias("since"),
             cumulative_sum("change", timeline).alias("level"),
-            F.when(F.row_number().over(timeline) == 1, first_day).otherwise(F.col("day")).alias("from"),
+            F.when(F.row_number().over(timeline) == 1, first_day)
+            .otherwise(F.col("day"))
+            .alias("from"),
             F.coalesce(F.lead("day").over(timeline) - 1, last_day).alias("until"),
         )
     )

@@ -24,7 +24,7 @@ def yearly_patient_growth(fills: DataFrame, geography: DataFrame) -> DataFrame:
 
 
 def provider_adoption(fills: DataFrame, providers: DataFrame) -> DataFrame:
-    """Per drug, specialty and month: providers with their first fill, and the share reached so far."""
+    """Per drug, specialty and month: providers with their first fill, and the share so far."""
     adoptions = (
         fills.groupBy("provider_id", "drug_name")
         .agg(month_start(F.min("fill_date")).alias("month"))

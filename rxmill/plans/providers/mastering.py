@@ -34,7 +34,9 @@ def master_issues(raw: DataFrame, providers: DataFrame, geography: DataFrame) ->
     """One row per provider and disagreement between the claims and the two masters."""
 
     def states(master: DataFrame, name: str) -> DataFrame:
-        return master.select("provider_id", F.struct(normalize_text("state").alias("state")).alias(name))
+        return master.select(
+            "provider_id", F.struct(normalize_text("state").alias("state")).alias(name)
+        )
 
     claims = raw.where(F.col("provider_id").isNotNull()).groupBy("provider_id").count()
     issues = {
@@ -47,5 +49,7 @@ def master_issues(raw: DataFrame, providers: DataFrame, geography: DataFrame) ->
     return (
         claims.join(states(providers, "master"), "provider_id", "full")
         .join(states(geography, "geography"), "provider_id", "full")
-        .select("provider_id", F.explode(found).alias("issue"), F.zeroifnull("count").alias("claims"))
+        .select(
+            "provider_id", F.explode(found).alias("issue"), F.zeroifnull("count").alias("claims")
+        )
     )

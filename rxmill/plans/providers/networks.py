@@ -22,7 +22,7 @@ def care_networks(clean: DataFrame) -> DataFrame:
     """Each provider's network: all providers reached by a chain of shared patients."""
     contacts = checkpoint(clean.select("patient_id", "provider_id").distinct())
     anchors = contacts.groupBy("patient_id").agg(F.min("provider_id").alias("dst"))
-    edges = join_null_safe(contacts, anchors, ["patient_id"]).withColumnRenamed("provider_id", "src")
+    edges = join_null_safe(contacts.toDF("patient_id", "src"), anchors, ["patient_id"])
     networks = connected_components(_providers(contacts), edges)
     return networks.toDF("provider_id", "network_id", "network_size")
 
@@ -45,7 +45,7 @@ def patient_flows(contacts: DataFrame) -> DataFrame:
 
 
 def influence(clean: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each provider's ``inbound_patients`` and ``influence``, their PageRank in the patient flows."""
+    """Each provider's ``inbound_patients``, and as ``influence`` their PageRank in the flows."""
     contacts = checkpoint(first_contacts(clean))
     flows = checkpoint(patient_flows(contacts))
     inbound = flows.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("patients"))

@@ -15,8 +15,10 @@ def onc_provider_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def onc_provider_influence(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Each provider's influence from the flow of patients between providers, to find opinion leaders."""
-    return networks.influence(clean_claims(RAW_CLAIMS_RX.read(spark, data_dir)), iterations, damping)
+    """Each provider's influence, from the flow of patients, to find opinion leaders."""
+    return networks.influence(
+        clean_claims(RAW_CLAIMS_RX.read(spark, data_dir)), iterations, damping
+    )
 
 
 def provider_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:

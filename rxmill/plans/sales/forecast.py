@@ -43,19 +43,21 @@ def _with_trend(months: DataFrame, value: Column, weight: Column) -> DataFrame:
 
 
 def _with_season(months: DataFrame) -> DataFrame:
-    """Add ``season``: the sine wave around 1 that best explains the rate's swings about the trend."""
+    """Add ``season``: the sine wave around 1 that best explains the swings about the trend."""
     angle = F.month("month") * (2 * math.pi / 12)
     season = F.lit(1.0)
     for wave in (F.sin(angle), F.cos(angle)):
         swing = F.col("trend") * wave
         height = ratio(_total(swing * (F.col("rate") - F.col("trend"))), _total(swing * swing))
-        season += wave * F.least(F.greatest(F.zeroifnull(height), F.lit(-_LARGEST_WAVE)), F.lit(_LARGEST_WAVE))
+        season += wave * F.least(
+            F.greatest(F.zeroifnull(height), F.lit(-_LARGEST_WAVE)), F.lit(_LARGEST_WAVE)
+        )
     is_long_enough = _total(F.lit(1)) >= _MONTHS_FOR_A_WAVE
     return months.withColumn("season", F.when(is_long_enough, season).otherwise(1.0))
 
 
 def _monthly_series(clean: DataFrame, first_month: date, horizon: int) -> DataFrame:
-    """Each known drug's ``actual_trx`` without gaps; ``step`` counts months from ``first_month``."""
+    """Each drug's ``actual_trx`` without gaps; ``step`` counts months from ``first_month``."""
     start = F.greatest("first_step", F.lit(-_HISTORY_MONTHS))
     return (
         clean.dropna(subset=["drug_name", "txn_date", "trx"])
@@ -78,7 +80,7 @@ def _monthly_series(clean: DataFrame, first_month: date, horizon: int) -> DataFr
 
 
 def demand_forecast(clean: DataFrame, first_month: date, horizon: int) -> DataFrame:
-    """``forecast_trx`` beside ``actual_trx`` for ``horizon`` months, learnt from earlier months only."""
+    """``forecast_trx`` beside ``actual_trx`` for ``horizon`` months, learnt from earlier ones."""
     if horizon < 1:
         raise ValueError("the horizon must be at least one month")
     days = F.dayofmonth(F.last_day("month"))

@@ -44,7 +44,7 @@ def sales_keyed_landing(
 def sales_date_drug_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the raw sales by month, ordered by date and drug, and return an inventory of the copy."""
+    """Store the raw sales by month, ordered by date and drug, and return an inventory."""
     layout = open_sales_layout(spark, Warehouse(spark, output_dir).path("ldg.sales_by_month"))
     layout.write(RAW_SALES.read(spark, data_dir))
     return reports.inventory(layout.read())
@@ -102,7 +102,10 @@ def sales_kpi_job(
     monthly, providers = facts["fact.monthly_sales"], facts["fact.provider_sales"]
     # The provider fact has every drug, region and provider of the sales, in far fewer rows.
     rolling = warehouse.write_all(
-        {"int.rolling_metrics": layers.rolling_metrics(monthly), **_master_tables(providers, targets)}
+        {
+            "int.rolling_metrics": layers.rolling_metrics(monthly),
+            **_master_tables(providers, targets),
+        }
     )["int.rolling_metrics"]
     return warehouse.write_all(
         {

@@ -23,7 +23,8 @@ def screen_sales(batch: DataFrame, landed: DataFrame) -> DataFrame:
     both within the batch and against earlier loads.
     """
     key = RAW_SALES.key
-    fault = F.when(lacks_required(RAW_SALES), "NULL_KEY").when(exceeds_length(RAW_SALES), "TOO_LONG")
+    is_incomplete, is_too_long = lacks_required(RAW_SALES), exceeds_length(RAW_SALES)
+    fault = F.when(is_incomplete, "NULL_KEY").when(is_too_long, "TOO_LONG")
     contenders = batch.withColumns({"fault": fault, "is_new": F.lit(True)}).unionByName(
         landed.select(*key, F.lit(False).alias("is_new")), allowMissingColumns=True
     )

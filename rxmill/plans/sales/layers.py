@@ -73,7 +73,10 @@ def rolling_metrics(monthly: DataFrame) -> DataFrame:
     timeline = series(TERRITORY, "month")
     year = [*TERRITORY, F.year("month")]
     return monthly.withColumns(
-        {"r3m": moving_mean("total_sales", timeline, 3), "r6m": moving_mean("total_sales", timeline, 6)}
+        {
+            "r3m": moving_mean("total_sales", timeline, 3),
+            "r6m": moving_mean("total_sales", timeline, 6),
+        }
     ).withColumns(
         {
             "ytd": F.sum("total_sales").over(Window.partitionBy(*year)),

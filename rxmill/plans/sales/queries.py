@@ -49,7 +49,7 @@ def sales_outliers(
 def sales_outliers_iterated(
     spark: SparkSession, data_dir: str, deviations: float = OUTLIER_DEVIATIONS, max_passes: int = 10
 ) -> DataFrame:
-    """Each drug's normal range, after repeating the outlier check so that no extreme hides another."""
+    """Each drug's normal range, by repeating the outlier check so no extreme hides another."""
     clean = sales_clean(spark, data_dir)
     ranges = clipped_ranges(clean, ["drug_name"], "sales_value", deviations, max_passes)
     return ranges.withColumnRenamed("passes", "rounds")
@@ -86,7 +86,8 @@ def sales_business_view(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_DRUGS
 ) -> DataFrame:
     """Monthly metrics with the drug's type, repeated for each ranked provider of the territory."""
-    rolling, providers = sales_rolling_metrics(spark, data_dir), sales_provider_rank(spark, data_dir)
+    rolling = sales_rolling_metrics(spark, data_dir)
+    providers = sales_provider_rank(spark, data_dir)
     return reports.business_view(rolling, providers, targets)
 
 
@@ -109,14 +110,16 @@ def sales_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_claims_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescriptions sold against pharmacy claims, per drug and month."""
-    claimed = fills(clean_claims(RAW_CLAIMS_RX.read(spark, data_dir)), DRUG_MDM.read(spark, data_dir))
+    claimed = fills(
+        clean_claims(RAW_CLAIMS_RX.read(spark, data_dir)), DRUG_MDM.read(spark, data_dir)
+    )
     return reports.claims_reconciliation(sales_clean(spark, data_dir), claimed)
 
 
 def sales_prescriber_deciles(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_DRUGS
 ) -> DataFrame:
-    """Providers in ten tiers of about equal volume, with the target drugs' share of each provider."""
+    """Providers in ten tiers of about equal volume, each with the target drugs' share."""
     return targeting.prescriber_deciles(sales_clean(spark, data_dir), targets)
 
 

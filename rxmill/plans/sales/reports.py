@@ -22,7 +22,7 @@ def _drug_type(targets: Sequence[str]) -> Column:
 
 
 def master_lists(drugs: DataFrame, regions: DataFrame, providers: DataFrame) -> DataFrame:
-    """The three masters as one list of ``master`` and ``member``; only drugs have a ``drug_type``."""
+    """The three masters as one list of ``master`` and ``member``; only drugs have a type."""
     no_type = F.lit(None).cast("string")
     return stack(
         members.toDF("master", "member", "drug_type")
@@ -64,7 +64,9 @@ def monthly_kpis(rolling: DataFrame, running_ytd: bool = False) -> DataFrame:
     ``ytd_sales`` is the whole calendar year's total, or the year so far with ``running_ytd``.
     """
     market = Window.partitionBy("region", "month").orderBy(F.desc_nulls_last("total_sales"))
-    growing = rolling.withColumn("mom_growth", period_growth("total_sales", series(TERRITORY, "month")))
+    growing = rolling.withColumn(
+        "mom_growth", period_growth("total_sales", series(TERRITORY, "month"))
+    )
     return growing.select(
         "month",
         *TERRITORY,
@@ -102,7 +104,7 @@ def price_volume_bridge(clean: DataFrame) -> DataFrame:
 
 
 def claims_reconciliation(clean: DataFrame, fills: DataFrame) -> DataFrame:
-    """Prescriptions sold against pharmacy claims per drug and month, to show which source misses volume."""
+    """Prescriptions sold against claims per drug and month, to show which source misses volume."""
     sold = (
         clean.dropna(subset=["drug_name", "txn_date"])
         .groupBy("drug_name", month_start("txn_date").alias("month"))

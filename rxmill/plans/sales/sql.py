@@ -48,8 +48,8 @@ FROM raw_sales GROUP BY ALL
 
 NULL_PROFILE = """
 WITH counts AS (
-    SELECT count(*) - count(COLUMNS(['patient_id', 'drug_name', 'sales_value', 'region', 'txn_date']))
-    FROM raw_sales
+    SELECT count(*) - count(COLUMNS(*))
+    FROM (SELECT patient_id, drug_name, sales_value, region, txn_date FROM raw_sales)
 ), fields AS (
     SELECT *, sum(null_count) OVER () AS total
     FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME field VALUE null_count)

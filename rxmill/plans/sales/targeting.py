@@ -22,7 +22,7 @@ _SHARED_ENTRIES = 16
 
 
 def prescriber_deciles(clean: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Tiers from 10 down to 1 that each hold about a tenth of the volume, heaviest prescribers first.
+    """Tiers from 10 down to 1 that each hold about a tenth of the volume, the heaviest first.
 
     The running total is taken over distinct volumes, so equal prescribers share a tier.
     """
@@ -36,7 +36,10 @@ def prescriber_deciles(clean: DataFrame, targets: Sequence[str]) -> DataFrame:
     )
     levels = providers.groupBy(volume).agg(F.sum((volume * 100).cast("long")).alias("level_trx"))
     levels = with_running_total(levels, [], [volume.desc()], level_volume, "reached").withColumns(
-        {"above": F.col("reached") - level_volume, "total": levels.agg(F.sum(level_volume)).scalar()}
+        {
+            "above": F.col("reached") - level_volume,
+            "total": levels.agg(F.sum(level_volume)).scalar(),
+        }
     )
     deciles = levels.select(volume, F.expr("int(10 - 10 * above div total)").alias("decile"))
     return providers.join(deciles, "provider_trx").select(
@@ -46,14 +49,18 @@ def prescriber_deciles(clean: DataFrame, targets: Sequence[str]) -> DataFrame:
 
 def prescribing_mixes(clean: DataFrame) -> DataFrame:
     """Each provider's ``provider_trx`` and its ``mix``: an array of each drug's share of it."""
-    prescribed = clean.where((F.col("trx") > 0) & F.col("drug_name").isNotNull() & (F.col("npi") != ""))
+    prescribed = clean.where(
+        (F.col("trx") > 0) & F.col("drug_name").isNotNull() & (F.col("npi") != "")
+    )
     leaders = top_groups(prescribed, "drug_name", "trx", "trx", _OWN_ENTRIES).collect()
     entries = ((drug.drug_name, _SHARED_ENTRIES + place) for place, drug in enumerate(leaders))
     own = inline_table(clean.sparkSession, entries, "drug_name string, own_entry int")
     entry = F.coalesce("own_entry", F.pmod(F.hash("drug_name"), F.lit(_SHARED_ENTRIES)))
     all_entries = F.sequence(F.lit(0), F.lit(_SHARED_ENTRIES + len(leaders) - 1))
     # Dividing whole hundredths gives equal mixes exactly equal shares.
-    mix = F.transform(all_entries, lambda i: F.zeroifnull(F.try_element_at("volumes", i)) / F.col("whole"))
+    mix = F.transform(
+        all_entries, lambda i: F.zeroifnull(F.try_element_at("volumes", i)) / F.col("whole")
+    )
     return (
         prescribed.join(own, "drug_name", "left")
         .groupBy("npi", entry.alias("entry"))

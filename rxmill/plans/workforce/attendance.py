@@ -18,7 +18,9 @@ OUT = "OUT"
 
 def inside_now(punches: DataFrame) -> DataFrame:
     """The employees whose latest punch, of any status, is an IN."""
-    latest = first_per_key(punches, ["employee_id"], [F.desc_nulls_last("punch_time"), F.desc("id")])
+    latest = first_per_key(
+        punches, ["employee_id"], [F.desc_nulls_last("punch_time"), F.desc("id")]
+    )
     return latest.where(F.col("status") == IN).select("employee_id", "punch_time", "status")
 
 
@@ -30,12 +32,16 @@ def _with_next_punch(punches: DataFrame) -> DataFrame:
 def visits(punches: DataFrame) -> DataFrame:
     """Each IN that is directly followed by an OUT, as the times ``arrived`` and ``left``.
 
-    Copies of a resent punch are neighbours and only the last can meet the OUT, so they add no visit.
+    Copies of a resent punch are neighbours and only the last meets the OUT, so they add no visit.
     """
     return (
         _with_next_punch(punches)
         .where((F.col("status") == IN) & (F.col("next.status") == OUT))
-        .select("employee_id", F.col("punch_time").alias("arrived"), F.col("next.punch_time").alias("left"))
+        .select(
+            "employee_id",
+            F.col("punch_time").alias("arrived"),
+            F.col("next.punch_time").alias("left"),
+        )
     )
 
 
@@ -86,7 +92,9 @@ def daily_peaks(punches: DataFrame) -> DataFrame:
         .groupBy(moment)
         .agg(F.sum("change").alias("change"))
     )
-    days = changes.agg(F.sequence(F.min(moment).cast("date"), F.max(moment).cast("date")).alias("all"))
+    days = changes.agg(
+        F.sequence(F.min(moment).cast("date"), F.max(moment).cast("date")).alias("all")
+    )
     midnights = days.select(F.explode("all").alias("day")).select(
         F.col("day").cast("timestamp_ntz").alias("moment"), F.lit(0).alias("change")
     )
@@ -96,6 +104,8 @@ def daily_peaks(punches: DataFrame) -> DataFrame:
         with_running_total(readings, [], [moment], F.col("change"), "inside")
         .where(F.col("inside") > 0)
         .groupBy(moment.cast("date").alias("day"))
-        .agg(F.max("inside").alias("peak_inside"), F.min_by(moment, busiest_first).alias("peak_time"))
+        .agg(
+            F.max("inside").alias("peak_inside"), F.min_by(moment, busiest_first).alias("peak_time")
+        )
         .select("day", F.dayname("day").alias("weekday"), "peak_inside", "peak_time")
     )

@@ -19,7 +19,7 @@ def staff_second_salary_below_max(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def staff_salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's share of the department's payroll, with large shares and top earners flagged."""
+    """Each employee's share of the department's payroll, flagging large shares and top earners."""
     return salaries.salary_report(EMPLOYEE.read(spark, data_dir))
 
 

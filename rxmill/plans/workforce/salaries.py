@@ -23,7 +23,7 @@ def nth_salary_earners(employees: DataFrame, n: int) -> DataFrame:
 
 
 def salary_report(employees: DataFrame) -> DataFrame:
-    """Each employee's share of the department's payroll, with flags for large shares and top earners.
+    """Each employee's share of the department's payroll, flagging large shares and top earners.
 
     ``optimization_potential`` is ``NO`` only where the share is known to be below a half.
     """

@@ -84,7 +84,9 @@ class CsvFolder:
             name = entry.name
             if entry.is_folder:
                 if not name.startswith(_PIECES):
-                    raise ValueError(f"{self.path}/{name} is not a CSV file or a folder of its pieces")
+                    raise ValueError(
+                        f"{self.path}/{name} is not a CSV file or a folder of its pieces"
+                    )
                 name = "" if name == _PIECES + _EMPTY_NAME else unquote(name.removeprefix(_PIECES))
             if name in found:
                 raise ValueError(f"{self.path} holds {name} both whole and in pieces")
@@ -135,4 +137,6 @@ class CsvFolder:
         present = entries.keys() & set(names)
         if plain := sorted(name for name in present if entries[name] == name):
             raise FileExistsError(f"{self.path} holds {', '.join(plain)} as a plain file")
-        return {name: files.list_folder(self.spark, f"{self.path}/{entries[name]}") for name in present}
+        return {
+            name: files.list_folder(self.spark, f"{self.path}/{entries[name]}") for name in present
+        }

@@ -13,7 +13,7 @@ from rxmill.sources.tables import Table
 class LandingZone:
     """A typed landing table and its quarantine, in ``table=landed`` and ``table=quarantine``.
 
-    One pass over a load writes both. Each load has a folder of its own, so storing it a second time,
+    One pass over a load writes both. Each load has a folder of its own, so storing it again,
     after a stop for instance, replaces its rows instead of doubling them.
     """
 
@@ -33,7 +33,7 @@ class LandingZone:
         return self._read("landed", "load_name string")
 
     def quarantine(self) -> DataFrame:
-        """The rows set aside, with their ``reason`` and, if they were unreadable, ``raw_record``."""
+        """The rows set aside, with their ``reason`` and, if unreadable, their ``raw_record``."""
         return self._read("quarantine", "reason string, raw_record string, load_name string")
 
     def store(self, rows: DataFrame) -> None:
@@ -69,4 +69,5 @@ class LoadLog:
         last_id = self.read().agg(F.max("load_id")).first()[0] or 0
         numbered = ((load_id, *entry) for load_id, entry in enumerate(entries, last_id + 1))
         rows = inline_table(self.spark, numbered, self._schema)
-        rows.withColumn("load_time", F.localtimestamp()).coalesce(1).write.parquet(self.path, "append")
+        stamped = rows.withColumn("load_time", F.localtimestamp())
+        stamped.coalesce(1).write.parquet(self.path, "append")

@@ -13,7 +13,7 @@ from rxmill.sources.tables import Table
 
 
 class MonthlyLayout:
-    """A table with one folder per month of ``date_column``, each file ordered by date and ``then_by``.
+    """A folder per month of ``date_column``, with each file ordered by date and ``then_by``.
 
     A date filter skips whole folders, and Parquet's statistics skip most of the remaining pages.
     """

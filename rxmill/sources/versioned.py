@@ -80,7 +80,9 @@ class VersionedTable:
         """
         current = self._current()
         rows = self.table.conform(rows)
-        if touched := self._partitions_of(rows if displaced is None else rows.unionByName(displaced)):
+        if touched := self._partitions_of(
+            rows if displaced is None else rows.unionByName(displaced)
+        ):
             kept = join_null_safe(self._read(current, touched), rows, self.table.key, "left_anti")
             self._commit(current, kept.unionByName(rows), touched, batch)
         elif batch is not None:
@@ -150,7 +152,8 @@ class VersionedTable:
         if self._is_partitioned:
             # This gathers a small partition into one file and spreads a large one over tasks.
             lane = F.pmod(F.hash(*self.table.key), F.lit(_LANES_PER_PARTITION))
-            placed = placed.withColumn("_lane", lane).hint("rebalance", _PART, "_lane").drop("_lane")
+            in_lanes = placed.withColumn("_lane", lane)
+            placed = in_lanes.hint("rebalance", _PART, "_lane").drop("_lane")
         placed.write.partitionBy(_PART).parquet(path)
 
         before = current.folder_by_partition

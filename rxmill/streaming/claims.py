@@ -14,18 +14,24 @@ from rxmill.streaming.runner import read_stream, run_stream
 # Totals are kept per code and named only when read, so that the drug master is free to change.
 PAID_BY_CODE = Table(
     "paid_by_code",
-    {"drug_code": "string", "claims": "bigint", "priced_claims": "bigint", "revenue": "decimal(38,0)"},
+    {
+        "drug_code": "string",
+        "claims": "bigint",
+        "priced_claims": "bigint",
+        "revenue": "decimal(38,0)",
+    },
     key=("drug_code",),
 )
 
 
 def _contributions(claims: DataFrame, sign: int) -> DataFrame:
     """What each paid claim adds to its code's totals, or with a ``sign`` of -1 takes back."""
+    revenue = F.col("quantity").cast("decimal(19,0)") * F.col("price")
     return claims.where(F.col("payment_status") == layers.PAID).select(
         "drug_code",
         F.lit(sign).alias("claims"),
         F.when(F.col("price").isNull(), 0).otherwise(sign).alias("priced_claims"),
-        F.zeroifnull(F.col("quantity").cast("decimal(19,0)") * F.col("price") * sign).alias("revenue"),
+        F.zeroifnull(revenue * sign).alias("revenue"),
     )
 
 
@@ -46,14 +52,16 @@ class RevenueLedger:
         before = checkpoint(self.claims.matching(arriving))
         after = checkpoint(layers.latest_versions(before.unionByName(arriving)))
         if self.totals.last_batch != str(batch_id):
-            postings = stack([self.totals.read(), _contributions(after, 1), _contributions(before, -1)])
+            postings = stack(
+                [self.totals.read(), _contributions(after, 1), _contributions(before, -1)]
+            )
             sums = (F.sum(name).alias(name) for name in PAID_BY_CODE.columns_except("drug_code"))
             totals = postings.groupBy("drug_code").agg(*sums).where(F.col("claims") > 0)
             self.totals.replace(totals, batch=str(batch_id))
         self.claims.upsert(after, displaced=before)
 
     def by_drug(self, drugs: DataFrame) -> DataFrame:
-        """The paid claims and revenue of each active drug; the revenue is null without any price."""
+        """The paid claims and revenue of each active drug; the revenue is null without a price."""
         revenue = F.when(F.sum("priced_claims") > 0, F.sum("revenue").cast("long"))
         return (
             layers.add_master(self.totals.read(), drugs, "drug_code")

@@ -58,7 +58,7 @@ class FeedArchive:
 def follow_feed_files(
     spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Append each newly landed feed file's readable records to the history and quarantine the rest."""
+    """Append each new feed file's readable records to the history and quarantine the rest."""
     archive = FeedArchive(spark, output_dir)
     records = feed_folder(spark, landing_dir).stream()
     dated = records.withColumn("delivered_on", delivery_of("file_path")).drop("file_path")

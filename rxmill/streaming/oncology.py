@@ -28,7 +28,12 @@ WEEKLY_MEMBERS = Table(
 
 SWITCH_ALERTS = Table(
     "switch_alerts",
-    {"patient_id": "bigint", "competitor": "string", "competitor_date": "date", "switch_date": "date"},
+    {
+        "patient_id": "bigint",
+        "competitor": "string",
+        "competitor_date": "date",
+        "switch_date": "date",
+    },
     key=("patient_id",),
 )
 
@@ -59,7 +64,9 @@ class WeeklyVolume:
             self.members.read()
             .where(F.col("week_start").isin(weeks))
             .groupBy(*WEEKLY_VOLUME.key)
-            .agg(F.count_if(is_claim).alias("claims"), F.count_if(~is_claim).alias("unique_patients"))
+            .agg(
+                F.count_if(is_claim).alias("claims"), F.count_if(~is_claim).alias("unique_patients")
+            )
         )
         self.counts.upsert(checkpoint(changed))
 
@@ -71,7 +78,9 @@ def switch_alerts(fills: DataFrame, market: Market) -> DataFrame:
     target dates are remembered; the calendar bounds their number. The competitor date only ever
     moves back, so an alert may be corrected but is never withdrawn.
     """
-    fill = F.struct(F.col("fill_date").alias("competitor_date"), F.col("drug_name").alias("competitor"))
+    fill = F.struct(
+        F.col("fill_date").alias("competitor_date"), F.col("drug_name").alias("competitor")
+    )
     after_competitor = F.filter("target_dates", lambda day: day > F.col("first.competitor_date"))
     return (
         fills.where(market.is_target | market.is_competitor)

@@ -21,7 +21,7 @@ HEAD_COUNTS = Table(
 
 
 def whereabouts(punches: DataFrame) -> DataFrame:
-    """Whether each badge's latest timed punch is an IN. An older punch arriving late changes nothing."""
+    """Whether each badge's latest timed punch is an IN, in whatever order the punches arrive."""
     latest = F.max_by("status", F.struct("punch_time", "id"))
     timed = punches.dropna(subset=["employee_id", "punch_time"])
     return timed.groupBy("employee_id").agg(latest.eqNullSafe(IN).alias("is_inside"))

@@ -9,7 +9,7 @@ from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import Table
 from rxmill.sources.versioned import VersionedTable
 
-# State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# State that never expires outgrows the heap, so by default it is kept in RocksDB.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +21,9 @@ _STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need last only that long."""
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    unset = {
+        key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None
+    }
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

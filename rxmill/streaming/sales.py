@@ -26,7 +26,7 @@ MONTHLY_SALES = Table(
 def follow_monthly_sales(
     spark: SparkSession, inbox_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Clean arriving sales and keep the monthly fact current, restating months that get late rows."""
+    """Clean arriving sales and keep the monthly fact current, restating months with late rows."""
     table = VersionedTable(spark, f"{output_dir}/monthly_sales", MONTHLY_SALES, F.year("month"))
     totals = monthly_fact(clean_sales(read_stream(spark, RAW_SALES, inbox_dir)))
     return keep_current(table, totals, output_dir, every)

@@ -7,7 +7,9 @@ from fractions import Fraction
 from statistics import fmean, mean, stdev, variance
 
 
-def components(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> list[tuple[int, int, int]]:
+def components(
+    nodes: Iterable[int], edges: Iterable[tuple[int, int]]
+) -> list[tuple[int, int, int]]:
     """Each node with the smallest node that it can reach, and how many it can reach."""
     reach = {node: {node} for node in nodes}
     for one, other in edges:

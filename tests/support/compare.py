@@ -31,7 +31,7 @@ def _agree(got: object, wanted: object) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Both hold the same rows equally often, in any order; doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order and up to noise in the doubles."""
     got, wanted = (sorted(rows_of(result), key=_sort_key) for result in (actual, expected))
     for one, other in zip(got, wanted, strict=False):
         assert len(one) == len(other), f"got {one}, expected {other}"

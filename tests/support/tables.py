@@ -175,11 +175,46 @@ def _pharmacy_claims(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         ("Unclaimed", None),
     ]
     drugs = [
-        {"drug_id": n, "drug_name": name, "brand_name": rng.choice(["A", "B", None]), "ndc_code": code}
+        {
+            "drug_id": n,
+            "drug_name": name,
+            "brand_name": rng.choice(["A", "B", None]),
+            "ndc_code": code,
+        }
         for n, (name, code) in enumerate(packages)
     ]
-    misspelt = ["1-1-1", " 00003-0003-03 ", "00002000202", "8-8-8", "1-1-1\n", "", "٣-3-3", "9" * 21]
-    offsets = [0, 1, 2, 28, 29, 30, 57, 58, 89, 90, 91, 179, 180, 365, 366, 395, 740, 820, 910, 1000]
+    misspelt = [
+        "1-1-1",
+        " 00003-0003-03 ",
+        "00002000202",
+        "8-8-8",
+        "1-1-1\n",
+        "",
+        "٣-3-3",
+        "9" * 21,
+    ]
+    offsets = [
+        0,
+        1,
+        2,
+        28,
+        29,
+        30,
+        57,
+        58,
+        89,
+        90,
+        91,
+        179,
+        180,
+        365,
+        366,
+        395,
+        740,
+        820,
+        910,
+        1000,
+    ]
     providers = [*range(1, 40), -(2**63), 2**63 - 1]
     claims = _draw(
         rng,
@@ -206,16 +241,35 @@ def _pharmacy_claims(rng: random.Random) -> list[tuple[Table, list[dict]]]:
     payer_types = ["Commercial", "Medicare", "Medicaid", "medicare", "Cash", None]
     payers = [{"payer_id": n, "payer_type": kind} for n, kind in enumerate(payer_types)]
     states = ["North", "north ", "South", ""]
-    names = ["a", "b", "ab", "ba", " AB", "abc", "acb", "xyz", "xyé", "xyzw", " ", "n" * 256, "n" * 255]
+    names = [
+        "a",
+        "b",
+        "ab",
+        "ba",
+        " AB",
+        "abc",
+        "acb",
+        "xyz",
+        "xyé",
+        "xyzw",
+        " ",
+        "n" * 256,
+        "n" * 255,
+    ]
     return [
         (tables.RAW_CLAIMS_RX, _with_copies(rng, claims)),
         (tables.DRUG_MDM, drugs),
         (tables.PAYER_MDM, payers),
         (
             tables.PROVIDER_MDM,
-            _keyed(rng, "provider_id", range(3, 60), provider_name=names, specialty="XYx", state=states),
+            _keyed(
+                rng, "provider_id", range(3, 60), provider_name=names, specialty="XYx", state=states
+            ),
+        ),
+        (
+            tables.GEOGRAPHY_MDM,
+            _keyed(rng, "provider_id", range(-2, 34), state=states, region="EW"),
         ),
-        (tables.GEOGRAPHY_MDM, _keyed(rng, "provider_id", range(-2, 34), state=states, region="EW")),
     ]
 
 
@@ -226,7 +280,9 @@ def _sales(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         rng,
         900,
         patient_id=_hot(["p1", "P1", " p1", "p2", "p3", "", "p" * 50, "p" * 51]),
-        drug_name=_hot(["Quelvatra", " quelvatra ", "OMBRIXEL", "Ombrixel\t", "é", "É", "", "d" * 101]),
+        drug_name=_hot(
+            ["Quelvatra", " quelvatra ", "OMBRIXEL", "Ombrixel\t", "é", "É", "", "d" * 101]
+        ),
         trx=counts * 20 + _money("99999999.99"),
         nrx=counts,
         cbnrx=counts,
@@ -248,8 +304,24 @@ def _feed(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         "age": integers,
         "no_of_patients": integers,
         "years_experience": integers,
-        "avg_lines_treated": ["2", "2.45", "-2.45", " 99.94 ", ".5", "2.", "+0.04999999999999999999", ""],
-        "treatment_start": ["2024-02-29", " 2/9/2024", "02/09/2024", "9-fEB-2024", "1582-10-10", ""],
+        "avg_lines_treated": [
+            "2",
+            "2.45",
+            "-2.45",
+            " 99.94 ",
+            ".5",
+            "2.",
+            "+0.04999999999999999999",
+            "",
+        ],
+        "treatment_start": [
+            "2024-02-29",
+            " 2/9/2024",
+            "02/09/2024",
+            "9-fEB-2024",
+            "1582-10-10",
+            "",
+        ],
     }
     bad_integers = ["64.5", "1,204", "2147483648", "1e3", "7\t", "7\n", "٣", "-", "- 7", "7L"]
     bad_dates = ["2023-02-29", "31/12/2023", "2024-2-9", "9-February-2024", "2/9/24", "0000-01-01"]
@@ -282,7 +354,9 @@ def _feed(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         place = {"file_name": names, "delivered_on": [delivered_on]}
         records += _draw(rng, 90, filled=list(place), **free_text | typed | place)
         unchanged = {"patient_id": "Same", "line_of_therapy": "1L"}
-        records += [{"file_name": "a.csv", "delivered_on": delivered_on} | row for row in ({}, unchanged)]
+        records += [
+            {"file_name": "a.csv", "delivered_on": delivered_on} | row for row in ({}, unchanged)
+        ]
     return [(tables.PATIENT_FEED, _with_copies(rng, records))]
 
 
@@ -302,7 +376,7 @@ def _workforce(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         "id",
         range(600),
         employee_id=_hot(range(40)),
-        punch_time=[*times, datetime(2024, 3, 9, 11, 59, 59, 999999)] + [datetime(2024, 3, 16)] * 20,
+        punch_time=[*times, times[24] - timedelta(microseconds=1)] + [datetime(2024, 3, 16)] * 20,
         status=["IN", "OUT"] * 5 + ["in", " OUT", "DENIED"],
     )
     return [(tables.EMPLOYEE, staff), (tables.PUNCH_LOG, _with_copies(rng, punches))]

@@ -103,7 +103,9 @@ def test_a_failure_to_land_is_logged_and_later_deliveries_still_load(spark, deli
     assert "wrong number of fields" in failure.error
 
 
-@pytest.mark.parametrize("point", [(files, "publish_text"), (LoadLog, "append")], ids=["target", "log"])
+@pytest.mark.parametrize(
+    "point", [(files, "publish_text"), (LoadLog, "append")], ids=["target", "log"]
+)
 def test_a_rerun_after_a_stop_ends_with_the_same_target(spark, deliver, folders, point):
     deliver(JANUARY, "a.csv", {"patient_id": "same"}, {"patient_id": "same"})
     with stopped_at(*point):
@@ -123,7 +125,9 @@ def test_publishing_twice_equals_publishing_once(spark, deliver, folders):
 
 def test_absence_breaks_no_run_and_a_returning_profile_opens_one(spark, tmp_path):
     sightings = [(JANUARY, "H", "x"), (FEBRUARY, "", "y"), (MARCH, "H", None), (APRIL, "H", "x")]
-    records = [dict(zip(("delivered_on", "hcp_id", "location"), row, strict=True)) for row in sightings]
+    records = [
+        dict(zip(("delivered_on", "hcp_id", "location"), row, strict=True)) for row in sightings
+    ]
     history = provider_history.open_history(spark, str(tmp_path))
     provider_history.merge_feed(history, frame(spark, PATIENT_FEED, records))
     expected = [(JANUARY, MARCH, "x"), (MARCH, APRIL, None), (APRIL, None, "x")]

@@ -93,12 +93,16 @@ def test_growth_from_nothing_is_unknown(spark):
         ),
         (
             "date",
-            dict.fromkeys(["2024-02-09", "2/9/2024", "02/09/2024", " 9-fEb-2024"], date(2024, 2, 9)),
+            dict.fromkeys(
+                ["2024-02-09", "2/9/2024", "02/09/2024", " 9-fEb-2024"], date(2024, 2, 9)
+            ),
             ["2024-02-30", "31/12/2023", "2024-2-9", "2/9/24", "9-February-2024", "0000-01-01"],
         ),
         (
             "timestamp_ntz",
-            dict.fromkeys(["2024-03-10 02:30:00.000", "2024-03-10T02:30"], datetime(2024, 3, 10, 2, 30)),
+            dict.fromkeys(
+                ["2024-03-10 02:30:00.000", "2024-03-10T02:30"], datetime(2024, 3, 10, 2, 30)
+            ),
             ["2024", "now", "2024-03-10 25:00", "2024-03-10 02:30:00Z"],
         ),
     ],

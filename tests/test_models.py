@@ -87,7 +87,9 @@ def test_every_row_gets_a_usable_prediction(spark, data_dir, model):
     ("model", "least_area", "most_bias"),
     [(claims_rejection_model, 0.68, 0.05), (oncology.onc_discontinuation_model, 0.70, 0.08)],
 )
-def test_risks_rank_and_match_the_held_out_outcomes(spark, medium_dir, model, least_area, most_bias):
+def test_risks_rank_and_match_the_held_out_outcomes(
+    spark, medium_dir, model, least_area, most_bias
+):
     scored = [row[-2:] for row in rows_of(model(spark, medium_dir))]
     assert area_under_roc(scored) >= least_area
     assert abs(fmean(probability - outcome for outcome, probability in scored)) <= most_bias
@@ -99,7 +101,9 @@ def test_expected_costs_are_close_to_the_held_out_costs(spark, medium_dir):
 
 
 def test_forecasts_are_close_to_the_held_out_quarter(spark, large_dir):
-    months = [(float(row[2]), row[3]) for row in rows_of(sales.sales_demand_forecast(spark, large_dir))]
+    months = [
+        (float(row[2]), row[3]) for row in rows_of(sales.sales_demand_forecast(spark, large_dir))
+    ]
     error = sum(abs(actual - forecast) for actual, forecast in months)
     assert error <= 0.2 * sum(abs(actual) for actual, _ in months)
 
@@ -108,14 +112,21 @@ def test_segments_explain_the_prescribing_mixes(spark, medium_dir):
     volumes = run_sql(f"SELECT npi, drug_name, trx::DOUBLE AS trx {PRESCRIBED}", medium_dir)
     mixes = volumes.to_pandas().pivot_table("trx", "npi", "drug_name", "sum", fill_value=0)
     mixes = mixes.div(mixes.sum(axis="columns"), axis="index")
-    segments = sales.sales_prescriber_segments(spark, medium_dir).toPandas().set_index("npi").segment
+    providers = sales.sales_prescriber_segments(spark, medium_dir).toPandas()
+    segments = providers.set_index("npi").segment
     within = (mixes - mixes.groupby(segments).transform("mean")).pow(2).to_numpy().sum()
     assert set(segments) == set(range(6))
     assert within <= 0.8 * (mixes - mixes.mean()).pow(2).to_numpy().sum()
 
 
 def test_equal_mixes_share_a_segment_whatever_their_volume(spark):
-    volumes = [("1", "A", "0.10"), ("1", "B", "0.20"), ("2", "A", "7"), ("2", "B", "14"), ("3", "A", "1")]
+    volumes = [
+        ("1", "A", "0.10"),
+        ("1", "B", "0.20"),
+        ("2", "A", "7"),
+        ("2", "B", "14"),
+        ("3", "A", "1"),
+    ]
     records = [{"npi": npi, "drug_name": drug, "trx": Decimal(trx)} for npi, drug, trx in volumes]
     result = prescriber_segments(frame(spark, tables.RAW_SALES, records), 6)
     segment = dict(rows_of(result.select("npi", "segment")))
@@ -136,7 +147,8 @@ def test_later_statuses_do_not_affect_the_rejection_risk(spark, small_dir):
 
 
 def test_later_fills_do_not_affect_what_is_known_at_a_start(spark, awkward_dir):
-    clean, payers = oncology.onc_clean(spark, awkward_dir), tables.PAYER_MDM.read(spark, awkward_dir)
+    clean = oncology.onc_clean(spark, awkward_dir)
+    payers = tables.PAYER_MDM.read(spark, awkward_dir)
     fills, today = layers.fills(clean, tables.DRUG_MDM.read(spark, awkward_dir)), date(2022, 3, 1)
     in_hindsight = therapy_starts(fills, payers).where(F.col("start_date") <= today)
     at_the_time = therapy_starts(fills.where(F.col("fill_date") <= today), payers)
@@ -147,13 +159,17 @@ def test_later_costs_do_not_affect_the_expected_cost(spark, small_dir):
     clean = oncology.onc_clean(spark, small_dir)
     masters = tables.DRUG_MDM.read(spark, small_dir), tables.PAYER_MDM.read(spark, small_dir)
     altered = changed_from(clean, "fill_date", JULY, "cost", 1)
-    assert_same_rows(*(expected_costs(rows, *masters, JULY).drop("cost") for rows in (clean, altered)))
+    assert_same_rows(
+        *(expected_costs(rows, *masters, JULY).drop("cost") for rows in (clean, altered))
+    )
 
 
 def test_later_sales_do_not_affect_the_forecast(spark, small_dir):
     clean = sales.sales_clean(spark, small_dir)
     past = clean.where(F.col("txn_date") < OCTOBER)
-    assert_same_rows(*(demand_forecast(rows, OCTOBER, 3).drop("actual_trx") for rows in (clean, past)))
+    assert_same_rows(
+        *(demand_forecast(rows, OCTOBER, 3).drop("actual_trx") for rows in (clean, past))
+    )
 
 
 def test_models_score_in_a_session_that_has_observed_metrics(spark, small_dir):

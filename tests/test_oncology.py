@@ -24,7 +24,9 @@ def day(number):
 def fills(spark, *rows):
     """Fills from (patient, drug, day number, days of supply)."""
     dated = [(patient, drug, day(number), days) for patient, drug, number, days in rows]
-    return inline_table(spark, dated, "patient_id int, drug_name string, fill_date date, days_supply int")
+    return inline_table(
+        spark, dated, "patient_id int, drug_name string, fill_date date, days_supply int"
+    )
 
 
 def test_simple_adherence_is_uncapped_and_persistence_takes_90_days(spark):
@@ -99,7 +101,9 @@ def test_a_rerun_after_a_stop_replaces_every_layer(spark, small_dir, awkward_dir
 
 
 def test_the_market_is_the_callers_choice(spark, awkward_dir):
-    report = jobs.onc_weekly_kpi_job(spark, awkward_dir, target="Hexbriva", competitors=["Quelvatra"])
+    report = jobs.onc_weekly_kpi_job(
+        spark, awkward_dir, target="Hexbriva", competitors=["Quelvatra"]
+    )
     definition = sql.WEEKLY_KPIS.replace("= 'Quelvatra'", "= 'Hexbriva'")
     definition = definition.replace("('Dorzumel', 'Hexbriva')", "('Quelvatra')")
     assert_matches_sql(report, definition, awkward_dir)
@@ -156,7 +160,9 @@ def test_files_land_once_even_after_a_stop(spark, inbox, tmp_path):
     loaded = (1, "00001-0001-01", datetime(2024, 3, 10, 2, 30, 0, 1))
     landed = landing.zone.landed().select("claim_id", "drug_ndc", "created_at")
     assert_same_rows(landed, [loaded] * 5 + [(2, "", None)] * 2)
-    set_aside = landing.zone.quarantine().selectExpr("load_name", "reason", "raw_record LIKE '%much%'")
+    set_aside = landing.zone.quarantine().selectExpr(
+        "load_name", "reason", "raw_record LIKE '%much%'"
+    )
     reasons = [("TOO_LONG", None), ("UNREADABLE", True), ("UNREADABLE", False)]
     assert_same_rows(set_aside, [("faulty.csv", *reason) for reason in reasons])
 

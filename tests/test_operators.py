@@ -26,7 +26,8 @@ def groups():
     rng = random.Random(1)
     sizes = {"hot": 300, None: 60, "pair": 2, "single": 1}
     drawn = {key: rng.choices([None, *range(40)], k=size) for key, size in sizes.items()}
-    return {key: sorted(values, key=nulls_last) for key, values in drawn.items()} | {"same": [5] * 90}
+    drawn["same"] = [5] * 90
+    return {key: sorted(values, key=nulls_last) for key, values in drawn.items()}
 
 
 @pytest.fixture
@@ -61,7 +62,9 @@ def test_exactly_one_row_per_key_is_flagged(any_route, table, groups):
 def test_next_row_is_found_across_slices(any_route, table, groups):
     result = ordered.with_next(table, ["key"], firsts.ascending("value"), ["value"])
     expected = [(key, values[-1], None) for key, values in groups.items()]
-    expected += [(key, a, {"value": b}) for key, values in groups.items() for a, b in pairwise(values)]
+    expected += [
+        (key, a, {"value": b}) for key, values in groups.items() for a, b in pairwise(values)
+    ]
     assert_same_rows(result, expected)
 
 
@@ -94,7 +97,8 @@ def test_group_totals_reach_the_null_group(any_route, table, groups):
 def test_factorials_are_exact(spark):
     arguments = [0, 1, 20, 21, 21, 1000]
     table = inline_table(spark, zip([*arguments, -1, 1001, None]), "n bigint")
-    expected = [(n, str(math.factorial(n))) for n in arguments] + [(n, None) for n in (-1, 1001, None)]
+    expected = [(n, str(math.factorial(n))) for n in arguments]
+    expected += [(n, None) for n in (-1, 1001, None)]
     assert_same_rows(with_factorial(table, "n"), expected)
 
 
@@ -115,14 +119,18 @@ def test_overlaps_count_each_shared_day_once(spark):
     }
 
     table = inline_table(spark, rows, "owner int, label string, start bigint, stop bigint")
-    found = intervals.overlaps(intervals.merge_intervals(table, ["owner", "label"]), "owner", "label")
+    found = intervals.overlaps(
+        intervals.merge_intervals(table, ["owner", "label"]), "owner", "label"
+    )
     totals = found.groupBy("owner", "first", "second").sum("days")
     assert_same_rows(totals, [(*pair, count) for pair, count in shared.items() if count])
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = random.Random(5).sample(range(1000, 9000), 1500)
-    edges = [*pairwise(chain), *((-1, spoke) for spoke in range(200)), (500, 501), (501, 500), (7, 7)]
+    edges = [
+        *pairwise(chain), *((-1, spoke) for spoke in range(200)), (500, 501), (501, 500), (7, 7)
+    ]
     nodes = {node for edge in edges for node in edge} | {-(2**63), 2**63 - 1}
     result = graph.connected_components(
         inline_table(spark, zip(nodes), "node bigint"),
@@ -141,7 +149,9 @@ def test_one_edit_links_give_the_same_groups_as_all_pairs(spark):
 
     links = rows_of(similarity.one_edit_links(table))
     nodes = range(len(texts))
-    pairs = [(a, b) for a, b in combinations(nodes, 2) if brute_force.within_one_edit(texts[a], texts[b])]
+    pairs = [
+        (a, b) for a, b in combinations(nodes, 2) if brute_force.within_one_edit(texts[a], texts[b])
+    ]
     assert {tuple(sorted(link)) for link in links} <= set(pairs)
     assert brute_force.components(nodes, links) == brute_force.components(nodes, pairs)
 

@@ -62,7 +62,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(oncology.onc_rolling_claims(spark, small_dir))
     assert "GreaterThan(quantity,0)" in plan
     assert "cost" not in plan
-    assert "ReadSchema: struct<region:string>" in plan_of(sales.sales_region_coverage(spark, small_dir))
+    assert "ReadSchema: struct<region:string>" in plan_of(
+        sales.sales_region_coverage(spark, small_dir)
+    )
 
 
 def test_an_aggregate_is_broadcast_only_within_the_limit(spark, configure, plan_of):

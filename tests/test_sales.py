@@ -46,7 +46,9 @@ def test_trends_skip_months_without_sales(spark):
 def test_providers_repeat_the_business_view_but_not_the_portfolio(spark):
     clean = layers.clean_sales(sales(spark, {"npi": "1"}, {"npi": "2"}, {"npi": None}))
     monthly = layers.monthly_fact(clean)
-    view = reports.business_view(layers.rolling_metrics(monthly), layers.provider_fact(clean), [" d"])
+    view = reports.business_view(
+        layers.rolling_metrics(monthly), layers.provider_fact(clean), [" d"]
+    )
     assert rows_of(view.select("drug_type", "total_sales")) == [("TARGET", 30)] * 3
     portfolio = reports.portfolio(monthly, []).select("drug_type", "total_sales")
     assert rows_of(portfolio) == [("COMPETITOR", 30)]
@@ -107,7 +109,9 @@ def test_the_key_holds_across_loads_and_replays_add_nothing(spark, tmp_path):
     )
 
 
-def test_the_layout_orders_its_files_and_skips_other_months(spark, small_dir, awkward_dir, tmp_path):
+def test_the_layout_orders_its_files_and_skips_other_months(
+    spark, small_dir, awkward_dir, tmp_path
+):
     layout = jobs.open_sales_layout(spark, str(tmp_path))
     layout.write(RAW_SALES.read(spark, awkward_dir))
     layout.write(RAW_SALES.read(spark, small_dir))

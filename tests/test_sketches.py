@@ -23,13 +23,17 @@ def keyed(result):
 
 
 def patients_by_drug_and_month(data_dir):
-    groups = run_sql(f"SELECT drug_name, month, list(patient_id) FROM ({FILLS}) GROUP BY ALL", data_dir)
+    groups = run_sql(
+        f"SELECT drug_name, month, list(patient_id) FROM ({FILLS}) GROUP BY ALL", data_dir
+    )
     return {(drug, month): set(patients) for drug, month, patients in rows_of(groups)}
 
 
 def test_rolling_patients(spark, data_dir):
     exact = patients_by_drug_and_month(data_dir)
-    by_number = {(drug, month.year * 12 + month.month): seen for (drug, month), seen in exact.items()}
+    by_number = {
+        (drug, month.year * 12 + month.month): seen for (drug, month), seen in exact.items()
+    }
     estimates = keyed(jobs.approx_rolling_unique_patients(spark, data_dir))
     assert estimates.keys() == exact.keys()
     for (drug, month), counts in estimates.items():

@@ -156,8 +156,12 @@ def test_a_failed_refresh_keeps_the_catalog_table(spark):
 def test_a_database_table_is_truncated_rather_than_dropped(spark, monkeypatch):
     load, options = Mock(), {}
     monkeypatch.setattr(DataFrameWriter, "jdbc", load)
-    monkeypatch.setattr(DataFrameWriter, "option", lambda self, *pair: options.update([pair]) or self)
+    monkeypatch.setattr(
+        DataFrameWriter, "option", lambda self, *pair: options.update([pair]) or self
+    )
     # The address and user are made up for the test.
     catalog.refresh_jdbc_table(spark.range(2), "jdbc:example", "staff", {"user": "nobody"})
-    load.assert_called_once_with("jdbc:example", "staff", mode="overwrite", properties={"user": "nobody"})
+    load.assert_called_once_with(
+        "jdbc:example", "staff", mode="overwrite", properties={"user": "nobody"}
+    )
     assert options == {"truncate": True}

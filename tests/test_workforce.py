@@ -17,7 +17,9 @@ def staff(spark, *departments):
 
 def punches(spark, *rows):
     """A log from (employee, hours since Monday midnight, status)."""
-    timed = [(employee, MONDAY + timedelta(hours=hours), status) for employee, hours, status in rows]
+    timed = [
+        (employee, MONDAY + timedelta(hours=hours), status) for employee, hours, status in rows
+    ]
     return inline_table(spark, [(i, *row) for i, row in enumerate(timed)], PUNCH_LOG.schema)
 
 
@@ -43,7 +45,8 @@ def test_second_salaries_come_highest_first(spark):
 
 
 def test_both_second_salary_reports_agree_on_known_values(spark, awkward_dir):
-    known = queries.staff_second_salary(spark, awkward_dir).dropna(subset=["department_id", "salary"])
+    everyone = queries.staff_second_salary(spark, awkward_dir)
+    known = everyone.dropna(subset=["department_id", "salary"])
     assert_same_rows(known, queries.staff_second_salary_below_max(spark, awkward_dir))
 
 
