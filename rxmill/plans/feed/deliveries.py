@@ -29,9 +29,12 @@ def delivery_folder(spark: SparkSession, root: str, delivered_on: date) -> CsvFo
 
 
 def listed_deliveries(spark: SparkSession, root: str) -> list[date]:
-    """The dates of the deliveries in a feed folder, oldest first."""
-    names = (entry.name for entry in files.list_folder(spark, root))
-    return sorted(date.fromisoformat(name.removeprefix(_DELIVERY)) for name in names)
+    """The dates of the deliveries in a feed folder, oldest first. Other entries are ignored."""
+    return sorted(
+        date.fromisoformat(entry.name.removeprefix(_DELIVERY))
+        for entry in files.list_folder(spark, root)
+        if entry.name.startswith(_DELIVERY)
+    )
 
 
 def delivery_of(path: str) -> Column:

@@ -37,6 +37,7 @@ def sales_keyed_landing(
 ) -> DataFrame:
     """Land the raw sales that keep the table's rules, quarantine the others, and return both."""
     zone = LandingZone(spark, output_dir or scratch_path(spark, "sales"), RAW_SALES)
+    # Read with the files' own columns, since only a column that they omit gets its default.
     landing.load_sales(zone, spark.read.parquet(RAW_SALES.path(data_dir)))
     return landing.dispositions(zone)
 

@@ -41,7 +41,6 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def _pieces_folder(name: str) -> str:
@@ -105,7 +104,7 @@ class CsvFolder:
             raise FileNotFoundError(f"{self.path} has no file {', '.join(sorted(missing))}")
         if not names:
             return inline_table(self.spark, [], f"{self._schema}, file_name string")
-        paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", f"{self.path}/{entries[name]}") for name in names]
+        paths = [files.literal(f"{self.path}/{entries[name]}") for name in names]
         records = self.spark.read.schema(self._schema).options(**_READ_OPTIONS).csv(paths)
         return records.select("*", _file_name())
 

@@ -1,10 +1,14 @@
-"""Folder listings and small marker files, on any file system that Spark can read."""
+"""Paths, folder listings and small marker files, on any file system that Spark can read."""
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 @dataclass(frozen=True, order=True)
@@ -20,6 +24,22 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """Keep Spark's readers from taking a path for a glob pattern."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The rows stored at exactly these paths."""
+    return spark.read.schema(schema).parquet(*map(literal, paths))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -25,8 +25,8 @@ class LandingZone:
             files.make_folder(spark, f"{path}/table={part}")
 
     def _read(self, part: str, extra_columns: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.table.schema}, {extra_columns}")
-        return reader.parquet(f"{self.path}/table={part}")
+        schema = f"{self.table.schema}, {extra_columns}"
+        return files.read_parquet(self.spark, schema, f"{self.path}/table={part}")
 
     def landed(self) -> DataFrame:
         """The accepted rows, with the ``load_name`` that brought each."""
@@ -62,7 +62,7 @@ class LoadLog:
 
     def read(self) -> DataFrame:
         """All entries so far."""
-        return self.spark.read.schema(f"{self._schema}, load_time timestamp_ntz").parquet(self.path)
+        return files.read_parquet(self.spark, f"{self._schema}, load_time timestamp_ntz", self.path)
 
     def append(self, entries: Sequence[tuple]) -> None:
         """Add entries, one per file of a load. They form a single file and so appear together."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rxmill.functions.dates import month_start
 from rxmill.operators.firsts import ascending
 from rxmill.operators.skew import spread_in_order
+from rxmill.sources import files
 from rxmill.sources.tables import Table
 
 
@@ -40,7 +41,7 @@ class MonthlyLayout:
 
     def read(self) -> DataFrame:
         """All stored rows with their ``month``, which is null for undated ones."""
-        return self.spark.read.schema(f"{self.table.schema}, month date").parquet(self.path)
+        return files.read_parquet(self.spark, f"{self.table.schema}, month date", self.path)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows dated from ``first`` to ``last``, touching only the folders of those months."""

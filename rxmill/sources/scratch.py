@@ -49,4 +49,4 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return files.read_parquet(spark, rows.schema, path)

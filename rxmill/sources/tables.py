@@ -1,4 +1,4 @@
-"""The declared input tables. No schema is ever inferred from the data."""
+"""The declared input tables: their columns, and the rules their rows should keep."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field

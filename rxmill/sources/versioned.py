@@ -135,7 +135,7 @@ class VersionedTable:
 
     def _read(self, manifest: _Manifest, partitions: Collection[str]) -> DataFrame:
         if folders := self._folders(manifest, partitions):
-            return self.spark.read.schema(self.table.schema).parquet(*folders)
+            return files.read_parquet(self.spark, self.table.schema, *folders)
         return inline_table(self.spark, [], self.table.schema)
 
     def _commit(

@@ -24,7 +24,7 @@ class Warehouse:
         self, spark: SparkSession, root: str | None = None, catalog_prefix: str | None = None
     ):
         self.spark = spark
-        self.root = root or scratch_path(spark, "warehouse")
+        self.root = files.qualified(spark, root or scratch_path(spark, "warehouse"))
         self.catalog_prefix = catalog_prefix
 
     def path(self, name: str) -> str:
@@ -41,7 +41,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table that this or an earlier run stored."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(files.literal(self.path(name)))
 
     def write(self, name: str, rows: DataFrame, replace: bool = True) -> DataFrame:
         """Store a table and return it as stored. Unless ``replace``, it must not exist yet."""
@@ -51,7 +51,7 @@ class Warehouse:
             writer.saveAsTable(f"{self.catalog_prefix}_{name}")
         else:
             writer.save()
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return files.read_parquet(self.spark, rows.schema, self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store tables that do not depend on each other side by side, to keep the cluster busy."""

@@ -30,7 +30,7 @@ class FeedArchive:
             files.make_folder(spark, f"{path}/{table}")
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.path}/{table}").drop("batch")
+        return files.read_parquet(self.spark, _SCHEMAS[table], f"{self.path}/{table}").drop("batch")
 
     def history(self) -> DataFrame:
         """Every readable record with its file and delivery."""

@@ -116,7 +116,8 @@ def test_a_rerun_after_a_stop_ends_with_the_same_target(spark, deliver, folders,
 def test_publishing_twice_equals_publishing_once(spark, deliver, folders):
     with pytest.raises(FileNotFoundError):
         jobs.feed_publish_job(spark, folders[2], "treatments")
-    deliver(JANUARY, "a.csv", {"patient_id": "one"})
+    source = deliver(JANUARY, "a.csv", {"patient_id": "one"}).parents[1]
+    (source / "note.txt").write_text("not a delivery")
     target = jobs.feed_refresh_job(spark, *folders)
     for _ in range(2):
         jobs.feed_publish_job(spark, folders[2], "treatments")

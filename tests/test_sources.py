@@ -1,5 +1,6 @@
 """Reading and storing: declared tables, CSV folders, versioned tables, layers and the catalog."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -30,7 +31,7 @@ def notes(spark, *rows):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), NOTES, partition_by=F.col("day"))
+    table = VersionedTable(spark, str(tmp_path / "a [1]"), NOTES, partition_by=F.col("day"))
     table.replace(notes(spark, (1, MONDAY, "a"), (2, TUESDAY, "b"), (None, None, "c")))
     return table
 
@@ -120,7 +121,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_warehouse_tables_can_be_queried_from_sql(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="spark_catalog.trial")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), catalog_prefix="spark_catalog.trial")
     warehouse.create_layers("gold", "gold")
     warehouse.write("gold.numbers", spark.range(5))
     warehouse.write("gold.numbers", spark.range(2))
