@@ -1,11 +1,18 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxmill.functions import ColumnOrName, as_column
 
 
+def date_literal(day: date | None) -> Column:
+    """Any date that the data may hold; ``F.lit`` rejects or shifts those before the year 1583."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

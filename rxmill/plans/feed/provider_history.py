@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmill.functions.dates import date_literal
 from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.plans.feed.deliveries import blank_as_null, delivery_dates
 from rxmill.sources.scratch import checkpoint
@@ -54,7 +55,7 @@ def merge_delivery(history: VersionedTable, delivery: DataFrame, delivered_on: d
         .join(open_rows.select("hcp_id", "valid_from", profile.alias("old")), "hcp_id", "left")
         .where(~F.col("new").eqNullSafe(F.col("old")))
     )
-    today, still_open = F.lit(delivered_on), F.lit(None).cast("date").alias("valid_to")
+    today, still_open = date_literal(delivered_on), F.lit(None).cast("date").alias("valid_to")
     opened = changes.select("hcp_id", today.alias("valid_from"), still_open, "new.*")
     ended = changes.where(F.col("old").isNotNull()).select(
         "hcp_id", "valid_from", still_open, "old.*"
@@ -66,4 +67,5 @@ def merge_delivery(history: VersionedTable, delivery: DataFrame, delivered_on: d
 def merge_feed(history: VersionedTable, feed: DataFrame) -> None:
     """Merge all deliveries in a table of feed records, oldest first."""
     for delivered_on in delivery_dates(feed):
-        merge_delivery(history, feed.where(F.col("delivered_on") == delivered_on), delivered_on)
+        delivery = feed.where(F.col("delivered_on") == date_literal(delivered_on))
+        merge_delivery(history, delivery, delivered_on)

@@ -22,6 +22,9 @@ _LOG_ENTRY = (
     "status string, error string"
 )
 
+# The number of records and of bad records by file name; unknown if the files could not be read.
+_Counts = dict[str, tuple[int | None, int | None]]
+
 
 class DeliveryFailed(Exception):
     """A delivery could not be loaded. The target keeps the rows it had."""
@@ -35,12 +38,23 @@ class Outcome:
     error: str | None = None
 
 
-def _count_records(records: DataFrame) -> dict[str, tuple[int, int]]:
-    """The number of records and of bad records in each file that has any."""
+def _count_records(records: DataFrame) -> _Counts:
     counts = records.groupBy("file_name").agg(F.count("*"), F.count_if("is_bad"))
     return {name: (rows, bad) for name, rows, bad in counts.collect()}
 
 
+def _require_readable(counts: _Counts) -> None:
+    if faulty := {name: bad for name, (_, bad) in counts.items() if bad}:
+        raise DeliveryFailed(
+            f"{sum(faulty.values())} unreadable record(s) in {len(faulty)} file(s), "
+            f"first in {min(faulty)}"
+        )
+
+
+def _without_stack_trace(failure: Exception) -> str:
+    return str(failure).partition("\n\tat ")[0]
+
+
 class FeedRefresh:
     """Loads deliveries from a source folder, by way of a landing folder, into the ``target``."""
 
@@ -67,25 +81,18 @@ class FeedRefresh:
         if not names:
             raise DeliveryFailed(f"the delivery of {delivered_on} has no files")
 
-        counts, error, cause = dict.fromkeys(names, (None, None)), None, None
+        counts = dict.fromkeys(names, (None, None))
         try:
-            deliveries.land_files(source, landing, dict(zip(names, names, strict=True)))
+            deliveries.land_files(source, landing, {name: name for name in names})
             records = parse_records(deliveries.blank_as_null(landing.read(names)), TREATMENTS)
             counts = dict.fromkeys(names, (0, 0)) | _count_records(records)
-            if faulty := {name: bad for name, (_, bad) in counts.items() if bad}:
-                error = (
-                    f"{sum(faulty.values())} unreadable record(s) in {len(faulty)} file(s), "
-                    f"first in {min(faulty)}"
-                )
-            else:
-                self.target.replace(records.select("typed.*"))
-        except (PySparkException, Py4JJavaError, OSError) as failure:
-            error, cause = str(failure).partition("\n\tat ")[0], failure
-
-        status = LOADED if error is None else FAILED
-        self.log.append([(delivered_on, name, *counts[name], status, error) for name in names])
-        if error is not None:
-            raise DeliveryFailed(f"the delivery of {delivered_on} failed: {error}") from cause
+            _require_readable(counts)
+            self.target.replace(records.select("typed.*"))
+        except (DeliveryFailed, PySparkException, Py4JJavaError, OSError) as failure:
+            error = _without_stack_trace(failure)
+            self._log_attempt(delivered_on, counts, FAILED, error)
+            raise DeliveryFailed(f"the delivery of {delivered_on} failed: {error}") from failure
+        self._log_attempt(delivered_on, counts, LOADED, None)
 
     def load_new(self) -> list[Outcome]:
         """Offer every delivery newer than the last loaded one, oldest first.
@@ -106,3 +113,8 @@ class FeedRefresh:
             else:
                 outcomes.append(Outcome(delivered_on))
         return outcomes
+
+    def _log_attempt(
+        self, delivered_on: date, counts: _Counts, status: str, error: str | None
+    ) -> None:
+        self.log.append([(delivered_on, name, *counts[name], status, error) for name in counts])

@@ -1,13 +1,13 @@
 """Where and by whom each drug is used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.functions.dates import month_start
 from rxmill.functions.numbers import growth, ratio
 from rxmill.operators.joins import join_null_safe
 from rxmill.operators.trends import cumulative_sum, series, year_earlier
-from rxmill.plans.oncology.layers import with_geography, with_payer_type
+from rxmill.plans.oncology.layers import THERAPY, with_geography, with_payer_type
 from rxmill.plans.oncology.measures import claim_counts_by_payer, payer_mix
 
 
@@ -44,23 +44,35 @@ def provider_adoption(fills: DataFrame, providers: DataFrame) -> DataFrame:
 def state_utilization(claims: DataFrame, geography: DataFrame, payers: DataFrame) -> DataFrame:
     """Each drug's claims, patients, cost and payer mix at state, region and national ``level``.
 
-    Claims are reduced to one row per patient and state before being counted at three levels.
+    A patient seen in several states is counted for the region and for the nation in only one of
+    them. All counts then simply add up, and the claims need not be copied once per level.
     """
     state, region, nation = ["drug_name", "region", "state"], ["drug_name", "region"], ["drug_name"]
-    level = (
-        F.when(F.grouping("region") == 1, "national")
-        .when(F.grouping("state") == 1, "region")
-        .otherwise("state")
-    )
+    places = Window.partitionBy(*THERAPY).orderBy("region")
+
+    def by_level(
+        of_state: Column | str, of_region: Column | str, of_nation: Column | str
+    ) -> Column:
+        return (
+            F.when(F.grouping("region") == 1, of_nation)
+            .when(F.grouping("state") == 1, of_region)
+            .otherwise(of_state)
+        )
+
+    place = F.col("place")
+    patients = F.count("*"), F.count_if(place == F.col("first_in_region")), F.count_if(place == 1)
     report = (
         with_geography(with_payer_type(claims, payers), geography)
         .groupBy(*state, "patient_id")
         .agg(F.count("*").alias("claims"), F.sum("cost").alias("cost"), *claim_counts_by_payer())
+        .withColumns(
+            {"place": F.row_number().over(places), "first_in_region": F.rank().over(places)}
+        )
         .groupingSets([state, region, nation], *state)
         .agg(
-            level.alias("level"),
+            by_level("state", "region", "national").alias("level"),
             F.sum("claims").alias("total_claims"),
-            F.count_distinct("patient_id").alias("unique_patients"),
+            by_level(*patients).alias("unique_patients"),
             F.sum("cost").cast("decimal(28,2)").alias("total_cost"),
             *payer_mix(),
         )

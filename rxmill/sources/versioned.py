@@ -29,6 +29,10 @@ class _Manifest:
     folder_by_partition: dict[str, str] = field(default_factory=dict)
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010}.json"
+
+
 class VersionedTable:
     """A stored table that is empty until its first write.
 
@@ -48,6 +52,7 @@ class VersionedTable:
         self._partition = F.coalesce(value, F.lit("none")).alias(_PART)
         self._is_partitioned = partition_by is not None
         self._manifests = f"{path}/manifests"
+        self._last_seen = _Manifest()
         files.make_folder(spark, self._manifests)
 
     @property
@@ -117,11 +122,17 @@ class VersionedTable:
         return [folder for folder in stored if folder not in in_use]
 
     def _current(self) -> _Manifest:
-        manifests = files.list_folder(self.spark, self._manifests)
-        if not manifests:
-            return _Manifest()
-        newest = files.read_text(self.spark, f"{self._manifests}/{manifests[-1].name}")
-        return _Manifest(**json.loads(newest))
+        """The newest manifest. Versions have no gaps, so a few probes find it among any number."""
+        version, stride = self._last_seen.version, 1
+        while stride:
+            if files.exists(self.spark, f"{self._manifests}/{_file_name(version + stride)}"):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._last_seen.version:
+            text = files.read_text(self.spark, f"{self._manifests}/{_file_name(version)}")
+            self._last_seen = _Manifest(**json.loads(text))
+        return self._last_seen
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return set(rows.agg(F.collect_set(self._partition)).first()[0])
@@ -162,5 +173,5 @@ class VersionedTable:
         self._publish(_Manifest(version, batch, kept | dict.fromkeys(written, folder)))
 
     def _publish(self, manifest: _Manifest) -> None:
-        name = f"{manifest.version:010}.json"
+        name = _file_name(manifest.version)
         files.publish_text(self.spark, self._manifests, name, json.dumps(asdict(manifest)))

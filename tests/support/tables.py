@@ -53,6 +53,9 @@ TRICKY_TEXT = [
     "\U0001f600",
 ]
 
+# Placeholder dates, as some systems write for "unknown" and "never".
+_FAR_DATES = [date(1, 1, 1), date(9999, 12, 31)]
+
 Record = Mapping[str, object]
 
 
@@ -133,7 +136,7 @@ def _medical_claims(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         700,
         patient_id=[*(f"P{n}" for n in range(12)), "", "é", "～", "\U0001f600"],
         claim_id=_hot([*(f"C{n}" for n in range(200)), "", "c1", " C1"]),
-        claim_date=_days(date(2024, 1, 31), [0, 1, 29, 30, 151, 152, 200]),
+        claim_date=_days(date(2024, 1, 31), [0, 1, 29, 30, 151, 152, 200]) * 3 + _FAR_DATES,
         drug_code=[*drug_codes, "d1", " D1", ""],
         icd_code=[*icd_codes, "x1"],
         quantity=[-1, 0, 1, 1, 2, 20, 21, 1000, 1001],
@@ -236,6 +239,8 @@ def _pharmacy_claims(rng: random.Random) -> list[tuple[Table, list[dict]]]:
             datetime(2022, 3, 13, 2, 30),
             datetime(2022, 3, 13, 3, 15),
             datetime(2024, 11, 3, 1, 30),
+            datetime.min,
+            datetime.max,
         ],
     )
     payer_types = ["Commercial", "Medicare", "Medicaid", "medicare", "Cash", None]
@@ -276,6 +281,7 @@ def _pharmacy_claims(rng: random.Random) -> list[tuple[Table, list[dict]]]:
 def _sales(rng: random.Random) -> list[tuple[Table, list[dict]]]:
     counts = _money("-1.00", "0.00", "0.50", "1.00", "1.00", "2.00")
     values = _money("-10.00", "0.00", "10.00", "10.00", "20.00") * 20
+    days = _days(date(2022, 12, 31), [0, 1, 32, 60, 91, 160, 200, 365, 366, 640, 700])
     sales = _draw(
         rng,
         900,
@@ -287,7 +293,7 @@ def _sales(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         nrx=counts,
         cbnrx=counts,
         sales_value=values + _money("70.00", "200.00", "-5000.00", "9999999999.99"),
-        txn_date=_days(date(2022, 12, 31), [0, 1, 32, 60, 91, 160, 200, 365, 366, 640, 700]),
+        txn_date=days * 3 + _FAR_DATES,
         npi=_hot(["n1", "N1 ", "", "～", "\U0001f600", "9" * 21, *map(str, range(30))]),
         region=["Côte", "CÔTE ", "Delta", ""] * 15 + ["Outpost", "r" * 51],
     )
