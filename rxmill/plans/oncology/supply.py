@@ -8,6 +8,7 @@ from rxmill.functions.numbers import ratio
 from rxmill.operators.intervals import merge_intervals, overlaps, queue_intervals
 from rxmill.operators.trends import cumulative_sum, series, share_within
 from rxmill.plans.oncology.layers import THERAPY
+from rxmill.sources.scratch import checkpoint
 
 
 def _supplied(fills: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def _daily_supply(fills: DataFrame) -> DataFrame:
 
 
 def _spells_by_patient(fills: DataFrame, max_gap_days: int = 0) -> DataFrame:
-    """Each therapy's spells, shuffled so that a patient's drugs can be compared without another."""
+    """Each therapy's spells, partitioned by patient so that comparing drugs needs no shuffle."""
     return merge_intervals(_daily_supply(fills).repartition("patient_id"), THERAPY, max_gap_days)
 
 
@@ -121,30 +122,16 @@ def active_patients(fills: DataFrame) -> DataFrame:
     A spell adds one patient when it starts and takes one away when it stops, so the work does not
     depend on how long the spells are.
     """
-    first_day, last_day = (
-        F.lit(day).cast("long")
-        for day in _supplied(fills).agg(F.min("start"), F.max("start")).first()
-    )
     moves = merge_intervals(_daily_supply(fills), THERAPY).select(
         "drug_name", F.stack(F.lit(2), "start", F.lit(1), "stop", F.lit(-1)).alias("day", "change")
     )
-    timeline = series(["drug_name"], "day")
-    levels = (
-        moves.where(F.col("day") <= last_day)
-        .groupBy("drug_name", "day")
-        .agg(F.sum("change").alias("change"))
-        .select(
-            "drug_name",
-            F.col("day").alias("since"),
-            cumulative_sum("change", timeline).alias("level"),
-            F.when(F.row_number().over(timeline) == 1, first_day)
-            .otherwise(F.col("day"))
-            .alias("from"),
-            F.coalesce(F.lead("day").over(timeline) - 1, last_day).alias("until"),
-        )
-    )
-    return levels.withColumn("day", F.explode(F.sequence("from", "until"))).select(
-        "drug_name",
-        F.date_from_unix_date("day").alias("day"),
-        F.when(F.col("day") < F.col("since"), 0).otherwise(F.col("level")).alias("active_patients"),
+    calendar = _supplied(fills).agg(F.sequence(F.min("start"), F.max("start"))).scalar()
+    changes = checkpoint(moves.groupBy("drug_name", "day").agg(F.sum("change").alias("change")))
+    every_day = changes.select("drug_name").distinct().withColumn("days", calendar)
+    active = cumulative_sum(F.zeroifnull("change"), series(["drug_name"], "day"))
+    return (
+        every_day.select("drug_name", F.explode("days").alias("day"))
+        .join(changes, ["drug_name", "day"], "left")
+        .withColumn("active_patients", active)
+        .select("drug_name", F.date_from_unix_date("day").alias("day"), "active_patients")
     )

@@ -1,7 +1,7 @@
 """A keyed Parquet table that a stopped job can never leave half written.
 
-Each write goes to a new folder, and then one small manifest file says which folder holds each
-partition. Readers follow the newest manifest. Only partitions that gain or lose a row are written
+Each write goes to a new folder, and then one small manifest file says which folders hold each
+partition. Readers follow the newest manifest. Only partitions in which a row changes are written
 again. A table takes one writer at a time.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.operators.joins import join_null_safe
+from rxmill.operators.quality import stack
 from rxmill.sources import files
 from rxmill.sources.inline import inline_table
 from rxmill.sources.tables import Table
@@ -21,12 +22,15 @@ from rxmill.sources.tables import Table
 _PART = "part"
 _LANES_PER_PARTITION = 16
 
+# A partition that appends have spread over this many folders is gathered into one again.
+MOST_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     batch: str | None = None
-    folder_by_partition: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
 
 
 def _file_name(version: int) -> str:
@@ -46,14 +50,14 @@ class VersionedTable:
         self, spark: SparkSession, path: str, table: Table, partition_by: Column | None = None
     ):
         self.spark = spark
-        self.path = path
         self.table = table
         value = F.lit("all") if partition_by is None else partition_by.cast("string")
         self._partition = F.coalesce(value, F.lit("none")).alias(_PART)
         self._is_partitioned = partition_by is not None
-        self._manifests = f"{path}/manifests"
+        self._data, self._manifests = f"{path}/data", f"{path}/manifests"
         self._last_seen = _Manifest()
-        files.make_folder(spark, self._manifests)
+        for folder in (self._data, self._manifests):
+            files.make_folder(spark, folder)
 
     @property
     def last_batch(self) -> str | None:
@@ -63,17 +67,23 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current rows. The DataFrame stays valid, and unchanged, after later writes."""
         current = self._current()
-        return self._read(current, current.folder_by_partition)
+        return self._read(current, current.partitions)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        keys = rows.select(*self.table.key).distinct()
-        return join_null_safe(self.read(), keys, self.table.key, "left_semi")
+        return self._by_key(self.read(), rows, "left_semi")
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows. The table keeps its declared columns and types."""
         current = self._current()
-        self._commit(current, self.table.conform(rows), current.folder_by_partition, batch)
+        self._commit(current, self.table.conform(rows), current.partitions, batch)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at their keys, and without rewriting what is stored."""
+        current = self._current()
+        scattered = {name for name, held in current.partitions.items() if len(held) >= MOST_FOLDERS}
+        gathered = self._read(current, scattered)
+        self._commit(current, gathered.unionByName(self.table.conform(rows)), scattered)
 
     def upsert(
         self, rows: DataFrame, displaced: DataFrame | None = None, batch: str | None = None
@@ -81,17 +91,16 @@ class VersionedTable:
         """Store ``rows``, one per key, in place of any stored rows with the same keys.
 
         If an update can move a row to another partition, pass the stored rows that give way as
-        ``displaced`` (see `matching`). Both are read several times, so checkpoint them first.
+        ``displaced``. Both are read several times, so checkpoint them first.
         """
         current = self._current()
         rows = self.table.conform(rows)
-        if touched := self._partitions_of(
-            rows if displaced is None else rows.unionByName(displaced)
-        ):
-            kept = join_null_safe(self._read(current, touched), rows, self.table.key, "left_anti")
+        affected = rows if displaced is None else rows.unionByName(displaced)
+        if touched := self._partitions_of(affected):
+            kept = self._by_key(self._read(current, touched), rows, "left_anti")
             self._commit(current, kept.unionByName(rows), touched, batch)
         elif batch is not None:
-            self._publish(_Manifest(current.version + 1, batch, current.folder_by_partition))
+            self._publish(_Manifest(current.version + 1, batch, current.partitions))
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Insert new keys, and let ``resolve`` choose between stored and arriving versions.
@@ -101,23 +110,24 @@ class VersionedTable:
         """
         current = self._current()
         rows = self.table.conform(rows)
-        if touched := self._partitions_of(rows.unionByName(self.matching(rows))):
-            self._commit(current, resolve(self._read(current, touched).unionByName(rows)), touched)
+        if touched := self._partitions_of(rows, self.matching(rows)):
+            stored = self._read(current, touched)
+            winners = resolve(self._by_key(stored, rows, "left_semi").unionByName(rows))
+            kept = self._by_key(stored, rows, "left_anti")
+            self._commit(current, kept.unionByName(winners), touched)
 
     def superseded_folders(self) -> list[str]:
-        """Data that the current version does not use, for a retention job to clear.
+        """Data of earlier versions that the current one does not use, for a retention job to clear.
 
         Nothing is removed here, since a reader may still be on an older version.
         """
-        data = f"{self.path}/data"
-        if not files.exists(self.spark, data):
-            return []
         current = self._current()
-        in_use = set(self._folders(current, current.folder_by_partition))
+        in_use = set(self._folders(current, current.partitions))
         stored = (
-            f"{data}/{write.name}/{part.name}"
-            for write in files.list_folder(self.spark, data)
-            for part in files.list_folder(self.spark, f"{data}/{write.name}")
+            f"{self._data}/{write.name}/{part.name}"
+            for write in files.list_folder(self.spark, self._data)
+            if int(write.name.partition("-")[0]) <= current.version
+            for part in files.list_folder(self.spark, f"{self._data}/{write.name}")
         )
         return [folder for folder in stored if folder not in in_use]
 
@@ -134,14 +144,18 @@ class VersionedTable:
             self._last_seen = _Manifest(**json.loads(text))
         return self._last_seen
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return set(rows.agg(F.collect_set(self._partition)).first()[0])
+    def _by_key(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(stored, rows.select(*self.table.key).distinct(), self.table.key, how)
+
+    def _partitions_of(self, *tables: DataFrame) -> set[str]:
+        names = stack(rows.select(self._partition).distinct() for rows in tables)
+        return {name for (name,) in names.collect()}
 
     def _folders(self, manifest: _Manifest, partitions: Collection[str]) -> list[str]:
         return [
-            f"{self.path}/data/{folder}/{_PART}={partition}"
-            for partition, folder in manifest.folder_by_partition.items()
-            if partition in partitions
+            f"{self._data}/{folder}/{_PART}={name}"
+            for name in partitions
+            for folder in manifest.partitions.get(name, [])
         ]
 
     def _read(self, manifest: _Manifest, partitions: Collection[str]) -> DataFrame:
@@ -156,21 +170,24 @@ class VersionedTable:
         replaced: Collection[str],
         batch: str | None = None,
     ) -> None:
+        """Publish a version with the ``rows`` and without what the ``replaced`` partitions held."""
         version = current.version + 1
         folder = f"{version:010}-{uuid4().hex[:8]}"
-        path = f"{self.path}/data/{folder}"
         placed = rows.select(*self.table.columns, self._partition)
         if self._is_partitioned:
             # This gathers a small partition into one file and spreads a large one over tasks.
             lane = F.pmod(F.hash(*self.table.key), F.lit(_LANES_PER_PARTITION))
             in_lanes = placed.withColumn("_lane", lane)
             placed = in_lanes.hint("rebalance", _PART, "_lane").drop("_lane")
-        placed.write.partitionBy(_PART).parquet(path)
-
-        before = current.folder_by_partition
-        kept = {partition: before[partition] for partition in before if partition not in replaced}
-        written = (entry.name.partition("=")[2] for entry in files.list_folder(self.spark, path))
-        self._publish(_Manifest(version, batch, kept | dict.fromkeys(written, folder)))
+        placed.write.partitionBy(_PART).parquet(f"{self._data}/{folder}")
+
+        partitions = {
+            name: held for name, held in current.partitions.items() if name not in replaced
+        }
+        for entry in files.list_folder(self.spark, f"{self._data}/{folder}"):
+            name = entry.name.removeprefix(f"{_PART}=")
+            partitions[name] = [*partitions.get(name, []), folder]
+        self._publish(_Manifest(version, batch, partitions))
 
     def _publish(self, manifest: _Manifest) -> None:
         name = _file_name(manifest.version)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rxmill.operators.quality import stack
 from rxmill.plans.claims import layers
-from rxmill.plans.claims.upsert import open_claims_table
 from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import DRUG_MASTER, RAW_CLAIMS, Table
 from rxmill.sources.versioned import VersionedTable
@@ -36,20 +35,24 @@ def _contributions(claims: DataFrame, sign: int) -> DataFrame:
 
 
 class RevenueLedger:
-    """The latest version of every claim, and the running totals of those that are paid."""
+    """The running totals of paid claims, and every version that has ever been a claim's latest.
+
+    The versions are only appended to, so a batch writes no more than its own rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.claims = open_claims_table(spark, f"{path}/latest_claims")
+        quarter = F.trunc("claim_date", "quarter")
+        self.versions = VersionedTable(spark, f"{path}/claim_versions", RAW_CLAIMS, quarter)
         self.totals = VersionedTable(spark, f"{path}/paid_by_code", PAID_BY_CODE)
 
     def post(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's winning versions to the totals and withdraw the versions they displace.
 
-        The totals are written first, labelled with the batch. If the job stops before the claims
-        are written too, the replay sees the label and only catches up on the claims.
+        The totals are written first, labelled with the batch. If the job stops before the versions
+        are written too, the replay sees the label and only catches up on the versions.
         """
         arriving = layers.stage_claims(batch)
-        before = checkpoint(self.claims.matching(arriving))
+        before = checkpoint(layers.latest_versions(self.versions.matching(arriving)))
         after = checkpoint(layers.latest_versions(before.unionByName(arriving)))
         if self.totals.last_batch != str(batch_id):
             postings = stack(
@@ -58,7 +61,7 @@ class RevenueLedger:
             sums = (F.sum(name).alias(name) for name in PAID_BY_CODE.columns_except("drug_code"))
             totals = postings.groupBy("drug_code").agg(*sums).where(F.col("claims") > 0)
             self.totals.replace(totals, batch=str(batch_id))
-        self.claims.upsert(after, displaced=before)
+        self.versions.append(after)
 
     def by_drug(self, drugs: DataFrame) -> DataFrame:
         """The paid claims and revenue of each active drug; the revenue is null without a price."""

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill.functions.dates import week_start
+from rxmill.functions.dates import date_literal, week_start
+from rxmill.operators.joins import sized
 from rxmill.plans.oncology import layers
 from rxmill.plans.oncology.switching import COMPETITOR_DRUGS, TARGET_DRUG, Market
-from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
+from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import DRUG_MDM, RAW_CLAIMS_RX, Table
 from rxmill.sources.versioned import VersionedTable
 from rxmill.streaming.runner import keep_current, read_stream, run_stream
@@ -23,7 +24,7 @@ WEEKLY_VOLUME = Table(
 WEEKLY_MEMBERS = Table(
     "weekly_members",
     {"week_start": "date", "drug_name": "string", "is_claim": "boolean", "id": "bigint"},
-    key=("week_start", "drug_name", "is_claim", "id"),
+    key=("id", "is_claim", "week_start", "drug_name"),
 )
 
 SWITCH_ALERTS = Table(
@@ -41,9 +42,8 @@ SWITCH_ALERTS = Table(
 class WeeklyVolume:
     """Distinct claims and patients per week and drug.
 
-    The ids seen so far are kept in a table rather than in the stream's state. A batch is then
-    deduplicated before its shuffle, so a flood of copies does not reach a single task, and only the
-    quarters that it touches are read.
+    The ids seen so far are appended to a table rather than kept in the stream's state. A batch is
+    then deduplicated before its shuffle, so a flood of copies does not reach a single task.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,14 +55,17 @@ class WeeklyVolume:
         """Remember a batch's ids and count its weeks anew. Doing so twice changes nothing."""
         both_ids = F.stack(F.lit(2), F.lit(True), "claim_id", F.lit(False), "patient_id")
         week, is_claim = week_start("fill_date").alias("week_start"), F.col("is_claim")
-        arrived, weeks = checkpoint_and_measure(
-            fills.select(week, "drug_name", "claim_id", "patient_id"), F.collect_set("week_start")
-        )
-        members = arrived.select(*WEEKLY_VOLUME.key, both_ids.alias("is_claim", "id"))
-        self.members.merge(members, lambda rows: rows.distinct())
+        members = fills.select(week, "drug_name", both_ids.alias("is_claim", "id")).distinct()
+        arrived = sized(members)
+        weeks = arrived.rows.agg(F.collect_set("week_start")).first()[0]
+        in_weeks = F.col("week_start").isin([date_literal(day) for day in weeks])
+        key = list(WEEKLY_MEMBERS.key)
+        # A small batch is broadcast to pick out its known ids, so the stored ones need no shuffle.
+        known = self.members.read().where(in_weeks).join(arrived.for_join(), key, "left_semi")
+        self.members.append(arrived.rows.join(known, key, "left_anti"))
         changed = (
             self.members.read()
-            .where(F.col("week_start").isin(weeks))
+            .where(in_weeks)
             .groupBy(*WEEKLY_VOLUME.key)
             .agg(
                 F.count_if(is_claim).alias("claims"), F.count_if(~is_claim).alias("unique_patients")

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rxmill.sources import catalog, files, scratch
+from rxmill.sources import catalog, files, scratch, versioned
 from rxmill.sources.csv_files import MALFORMED, CsvFolder
 from rxmill.sources.inline import inline_table
 from rxmill.sources.tables import EMPLOYEE, RAW_CLAIMS_RX, RAW_SALES, Table
@@ -91,10 +91,19 @@ def test_a_row_can_move_and_leave_its_partition_empty(spark, stored):
     assert_same_rows(stored.read(), [(1, FRIDAY, "moved"), (2, TUESDAY, "b"), (None, None, "c")])
 
 
+def test_appends_leave_stored_files_alone_until_they_are_too_scattered(spark, stored, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
+    stored.append(notes(spark, (3, MONDAY, "d")))
+    assert (stored.read().count(), stored.superseded_folders()) == (4, [])
+    stored.append(notes(spark, (4, MONDAY, "e")))
+    assert (stored.read().count(), len(stored.superseded_folders())) == (5, 2)
+
+
 def test_a_stopped_write_changes_nothing(spark, stored):
     with stopped_at(files, "publish_text"):
         stored.replace(notes(spark, (9, MONDAY, "lost")), batch="1")
     assert (stored.read().count(), stored.last_batch) == (3, None)
+    assert stored.superseded_folders() == []
     stored.upsert(notes(spark), batch="2")
     assert (stored.read().count(), stored.last_batch) == (3, "2")
 

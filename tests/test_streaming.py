@@ -62,7 +62,9 @@ def test_a_resubmission_is_withdrawn_once_even_if_its_batch_is_replayed(spark, a
     assert rows_of(follow_drug_revenue(spark, *folders)) == [("a", 2, 30)]
 
     arrive(tables.RAW_CLAIMS, claim("1", 9, "B", None), claim(None, 1, "B", 99))
-    with stopped_at(files, "publish_text", writing("latest_claims")):
+    with stopped_at(files, "publish_text", writing("claim_versions")):
+        follow_drug_revenue(spark, *folders)
+    with stopped_after(VersionedTable, "append"):
         follow_drug_revenue(spark, *folders)
     assert_same_rows(follow_drug_revenue(spark, *folders), [("a", 1, 10), ("b", 1, None)])
 
