@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.operators.joins import join_null_safe
+from rxmill.operators.joins import join_null_safe, sized
 from rxmill.operators.skew import by_group_size, spread_by, spread_in_order
 from rxmill.sources.scratch import checkpoint
 
@@ -66,10 +66,9 @@ def with_running_total(
     so_far = (
         Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
+    within_slices = sliced.withColumn(name, F.sum(amount).over(so_far))
     return (
-        join_null_safe(
-            sliced.withColumn(name, F.sum(amount).over(so_far)), carried, [*keys, _SLICE]
-        )
+        join_null_safe(within_slices, sized(carried).for_join(), [*keys, _SLICE])
         .withColumn(name, F.col(name) + F.col("_carried"))
         .drop(_SLICE, "_carried")
     )
@@ -104,7 +103,7 @@ def with_ranks(
             ties = part.groupBy(*keys, measure).agg(F.count("*").alias("_tied"))
             reached = with_running_total(ties, keys, [F.desc(measure)], F.col("_tied"), name)
             places = reached.withColumn(name, F.col(name) - F.col("_tied") + 1).drop("_tied")
-            ranked = join_null_safe(ranked, places, [*keys, measure])
+            ranked = join_null_safe(ranked, sized(places).for_join(), [*keys, measure])
         return ranked.withColumns(
             {name: F.col(name).cast("int") for name in (*ranks, *row_numbers)}
         )

@@ -107,13 +107,16 @@ def onc_weekly_kpi_job(
     competitors: Sequence[str] = COMPETITOR_DRUGS,
     catalog_prefix: str | None = None,
 ) -> DataFrame:
-    """Build the claims fact and return the stored weekly report per drug."""
+    """Take the landed claims to the weekly report per drug, and return it as stored.
+
+    The claims are cleaned and mapped on the way, so a weekly run rewrites none of the large tables.
+    """
+    clean = layers.clean_claims(RAW_CLAIMS_RX.read(spark, data_dir))
+    claims = layers.map_drugs(clean, DRUG_MDM.read(spark, data_dir))
+    report = kpi.weekly_report(claims, Market(target, competitors))
     warehouse = Warehouse(spark, output_dir, catalog_prefix)
-    fact = store_facts(
-        warehouse, RAW_CLAIMS_RX.read(spark, data_dir), DRUG_MDM.read(spark, data_dir)
-    )
     warehouse.create_layers("rpt")
-    return warehouse.write("rpt.weekly_kpis", kpi.weekly_report(fact, Market(target, competitors)))
+    return warehouse.write("rpt.weekly_kpis", report)
 
 
 def approx_rolling_unique_patients(

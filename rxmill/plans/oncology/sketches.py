@@ -16,7 +16,7 @@ from rxmill.plans.oncology.layers import with_payer_type
 # Summary sizes, and the error that each gives.
 _HLL_BITS = 14  # standard error of 0.8% of the count
 _THETA_BITS = 15  # standard error of 0.55% of the union
-_KLL_SIZE = 8192  # rank error below 0.04% of the rows
+_KLL_SIZE = 4096  # rank error below 0.07% of the rows
 
 
 def monthly_patient_summaries(fills: DataFrame) -> DataFrame:

@@ -99,13 +99,11 @@ def daily_peaks(punches: DataFrame) -> DataFrame:
         F.col("day").cast("timestamp_ntz").alias("moment"), F.lit(0).alias("change")
     )
     readings = changes.unionByName(midnights).groupBy(moment).agg(F.sum("change").alias("change"))
-    busiest_first = F.struct(-F.col("inside"), moment)
-    return (
-        with_running_total(readings, [], [moment], F.col("change"), "inside")
-        .where(F.col("inside") > 0)
-        .groupBy(moment.cast("date").alias("day"))
-        .agg(
-            F.max("inside").alias("peak_inside"), F.min_by(moment, busiest_first).alias("peak_time")
-        )
-        .select("day", F.dayname("day").alias("weekday"), "peak_inside", "peak_time")
+    head_counts = with_running_total(readings, [], [moment], F.col("change"), "inside")
+    occupied = head_counts.where(F.col("inside") > 0).withColumn("day", moment.cast("date"))
+    return first_per_key(occupied, ["day"], [F.desc("inside"), moment]).select(
+        "day",
+        F.dayname("day").alias("weekday"),
+        F.col("inside").alias("peak_inside"),
+        moment.alias("peak_time"),
     )

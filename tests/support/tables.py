@@ -151,7 +151,7 @@ def _medical_claims(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         drug_codes,
         drug_name=["Alfa", "Beta", "beta", "Gamma", "", None],
         ndc_code=["1", "2"],
-        active_flag=[1, 1, 1, 1, 0, 2],
+        active_flag=[1] * 8 + [0, 2],
         pdrp_flag=[0, 1],
     )
     diagnoses = _keyed(rng, "icd_code", icd_codes, disease_name=["A", "B"], oncology_flag=[0, 1, 7])
@@ -298,10 +298,12 @@ def _sales(rng: random.Random) -> list[tuple[Table, list[dict]]]:
         region=["Côte", "CÔTE ", "Delta", ""] * 15 + ["Outpost", "r" * 51],
     )
     constant = {"drug_name": "Flat", "sales_value": Decimal("0.10"), "region": "Ten rows"}
+    unvalued = {"drug_name": "Free", "region": "Nine rows"}
     lone = {"drug_name": "Lone", "sales_value": Decimal("5.00")}
     # These have a mean of 0 and a deviation of 1/3, so the extremes lie exactly 3 deviations out.
     edge = [{"drug_name": "Edge", "sales_value": Decimal(value)} for value in [1, -1] + [0] * 17]
-    return [(tables.RAW_SALES, _with_copies(rng, sales) + [constant] * 10 + [lone] + edge)]
+    special = [constant] * 10 + [unvalued] * 9 + [lone] + edge
+    return [(tables.RAW_SALES, _with_copies(rng, sales) + special)]
 
 
 def _feed(rng: random.Random) -> list[tuple[Table, list[dict]]]:

@@ -100,6 +100,14 @@ def test_a_rerun_after_a_stop_replaces_every_layer(spark, small_dir, awkward_dir
         assert_matches_sql(Warehouse(spark, str(tmp_path)).read(table), definition, awkward_dir)
 
 
+def test_the_weekly_report_adds_up_to_the_fact_table(spark, small_dir, awkward_dir, tmp_path):
+    fact = jobs.onc_claims_fact_job(spark, awkward_dir, str(tmp_path))
+    jobs.onc_weekly_kpi_job(spark, small_dir, str(tmp_path))
+    report = jobs.onc_weekly_kpi_job(spark, awkward_dir, str(tmp_path))
+    totals = report.groupBy().sum("total_claims", "new_patient_starts")
+    assert rows_of(totals) == [(fact.count(), fact.where("claim_type = 'New'").count())]
+
+
 def test_the_market_is_the_callers_choice(spark, awkward_dir):
     report = jobs.onc_weekly_kpi_job(
         spark, awkward_dir, target="Hexbriva", competitors=["Quelvatra"]
