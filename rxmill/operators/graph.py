@@ -6,7 +6,7 @@ touch any share of the edges. Every iteration is saved to shared storage.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.operators.joins import Sized, sized, with_group_totals
@@ -25,15 +25,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours has the smallest hash."""
-
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    favoured = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), favoured.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+def _favourite_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with, as its ``leader``, the neighbour that has the smallest hash."""
+    both_ways = edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "leader"))
+    favourite = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+    return both_ways.groupBy("node").agg(favourite.alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -43,23 +39,33 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _choose_leaders(edges: DataFrame, seed: int) -> Sized:
+    """Give each node a ``leader`` in its component, the same for many nodes near each other.
+
+    A walk from favourite to favourite soon ends up going to and fro between two nodes, and the
+    smaller of those leads everyone whose walk got there.
+    """
+    favourites = sized(_favourite_neighbours(edges, seed))
+    walks = favourites.rows
+    for _ in range(_EXTRA_HOPS):
+        walks = _follow(
+            walks.withColumn("previous", F.col("leader")), "leader", favourites.for_join()
+        )
+    return sized(walks.select("node", F.least("leader", "previous").alias("leader")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by its smallest node, and that one's ``size``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): nodes with the same leader merge, and the graph shrinks by a constant factor
-    in expectation. Even a single long chain takes only logarithmically many steps.
+    As in Borůvka's algorithm, nodes with the same leader merge until no edge is left. The graph
+    shrinks by a constant factor each time, so even a long chain takes logarithmically many steps.
     """
     steps = [nodes.select("node", F.col("node").alias("leader"))]
     for seed in count():
         edges = stage(_simple(edges))
         if edges.isEmpty():
             break
-        neighbours = sized(_choose_leaders(edges, seed))
-        distant = neighbours.rows
-        for _ in range(_EXTRA_HOPS):
-            distant = _follow(distant, "leader", neighbours.for_join())
-        leaders = sized(distant)
+        leaders = _choose_leaders(edges, seed)
         steps.append(leaders.rows)
         edges = _follow(_follow(edges, "src", leaders.for_join()), "dst", leaders.for_join())
 
@@ -84,18 +90,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
     outgoing = with_group_totals(edges, ["src"], F.sum("weight").alias("total"))
     share = damping * F.col("weight") / F.col("total")
-    links = checkpoint(outgoing.select(F.col("src").alias("node"), "dst", share.alias("share")))
-
-    def with_scores(rows: DataFrame, received: DataFrame, base: float) -> DataFrame:
-        lookup = Sized(received, node_count * _SCORE_BYTES).for_join()
-        return rows.join(lookup, "node", "left").withColumn("score", F.zeroifnull("score") + base)
+    links = stage(outgoing.select(F.col("src").alias("node"), "dst", share.alias("share")))
 
-    received, base = nodes.withColumn("score", F.lit(0.0)).where(F.lit(False)), 1 / node_count
+    received, base = nodes.withColumn("score", F.lit(0.0)).limit(0), 1 / node_count
     for _ in range(iterations):
-        flows = with_scores(links, received, base).groupBy(F.col("dst").alias("node"))
-        received, passed_on = checkpoint_and_measure(
-            flows.agg(F.sum(F.col("score") * F.col("share")).alias("score")),
-            F.zeroifnull(F.sum("score")),
+        inflow = F.sum(F.zeroifnull("score") * F.col("share")) + base * F.sum("share")
+        by_target = links.join(received, "node", "left").groupBy(F.col("dst").alias("node"))
+        scores, passed_on = checkpoint_and_measure(
+            by_target.agg(inflow.alias("score")), F.zeroifnull(F.sum("score"))
         )
+        received = Sized(scores, node_count * _SCORE_BYTES).for_join()
         base = (1 - passed_on) / node_count
-    return with_scores(nodes, received, base)
+    return nodes.join(received, "node", "left").withColumn("score", F.zeroifnull("score") + base)

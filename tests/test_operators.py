@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate, combinations, pairwise, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,15 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert_same_rows(result, brute_force.components(nodes, edges))
 
 
+def test_a_hub_and_its_spokes_merge_in_one_step(spark, monkeypatch):
+    saved_edges = Mock(wraps=graph.stage)
+    monkeypatch.setattr(graph, "stage", saved_edges)
+    nodes = spark.range(5000).toDF("node")
+    components = graph.connected_components(nodes, nodes.selectExpr("77L AS src", "node AS dst"))
+    assert rows_of(components.drop("node").distinct()) == [(0, 5000)]
+    assert saved_edges.call_count == 2
+
+
 def test_one_edit_links_give_the_same_groups_as_all_pairs(spark):
     rng = random.Random(6)
     short = {"".join(rng.choices("ab😀é", k=rng.randint(1, 6))) for _ in range(150)}
