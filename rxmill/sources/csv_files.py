@@ -110,8 +110,8 @@ class CsvFolder:
 
     def stream(self) -> DataFrame:
         """Like `read`, for files that arrive at any depth; ``file_path`` tells where each lay."""
-        records = self.spark.readStream.schema(self._schema).options(**_READ_OPTIONS).csv(self.path)
-        return records.select("*", _file_name(), "_metadata.file_path")
+        reader = files.stream_reader(self.spark, self._schema).options(**_READ_OPTIONS)
+        return reader.csv(self.path).select("*", _file_name(), "_metadata.file_path")
 
     def write(self, records: DataFrame, names: Collection[str]) -> None:
         """Replace the named files by the records with that ``file_name``; other files stay.

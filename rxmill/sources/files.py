@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
@@ -40,6 +41,14 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
     return spark.read.schema(schema).parquet(*map(literal, paths))
 
 
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of every file that arrives in a folder or below it.
+
+    By default Spark would silently skip a file that is stamped a week earlier than the newest one.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

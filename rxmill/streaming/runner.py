@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmill.sources import files
 from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import Table
 from rxmill.sources.versioned import VersionedTable
@@ -35,7 +36,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 def read_stream(spark: SparkSession, table: Table, inbox_dir: str) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder or below it."""
-    return spark.readStream.schema(table.schema).parquet(inbox_dir, recursiveFileLookup=True)
+    return files.stream_reader(spark, table.schema).parquet(inbox_dir)
 
 
 def run_stream(

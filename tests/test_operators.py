@@ -69,6 +69,28 @@ def test_next_row_is_found_across_slices(any_route, table, groups):
     assert_same_rows(result, expected)
 
 
+def test_hot_routes_give_the_same_rows_after_losing_shuffle_output(spark, table, configure):
+    configure({skew.HOT_GROUP_SETTING: "8"})
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def shuffles():
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    order = firsts.ascending("value")
+    for result in (
+        firsts.flag_first(table, ["key"], order, "is_first"),
+        ordered.with_next(table, ["key"], order, ["value"]),
+    ):
+        earlier = shuffles()
+        undisturbed = result.collect()
+        # As when an executor dies, some map tasks of every stage must be run again.
+        for shuffle in shuffles() - earlier:
+            outputs = list(tracker.shuffleStatuses().apply(shuffle).mapStatuses())
+            for task in range(0, len(outputs), 2):
+                tracker.unregisterMapOutput(shuffle, task, outputs[task].location())
+        assert_same_rows(result.collect(), undisturbed)
+
+
 def test_ranks_share_ties_and_row_numbers_do_not(any_route, spark, groups):
     rows = [(key, v, i) for key, values in groups.items() for i, v in enumerate(values)]
     table = inline_table(spark, rows, "key string, value int, id int")

@@ -1,6 +1,7 @@
 """Reading and storing: declared tables, CSV folders, versioned tables, layers and the catalog."""
 
 import os
+import random
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -53,6 +54,16 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path):
     assert_same_rows(folder.read().drop(MALFORMED), rows)
 
 
+def test_csv_round_trip_of_random_text(spark, tmp_path):
+    # Deliberately garbled fields, made up for the test.
+    rng, characters = random.Random(0), 'a ,""\\#\n\r\t\x00\x01\x1f\x85\u2028é😀'
+    fields = ["".join(rng.choices(characters, k=rng.randrange(6))) for _ in range(40_000)]
+    rows = [(first, last, "f") for first, last in zip(fields[::2], fields[1::2], strict=True)]
+    folder = CsvFolder(spark, str(tmp_path), ["first", "last"])
+    folder.write(inline_table(spark, rows, "first string, last string, file_name string"), ["f"])
+    assert_same_rows(folder.read().drop(MALFORMED), rows)
+
+
 def test_plain_files_are_read_by_position(spark, tmp_path):
     (tmp_path / "a+b 1%.csv").write_bytes(b"Other,Names\r\n1,2\r\nshort\r\n3,4,5\r\n")
     folder = CsvFolder(spark, str(tmp_path), ["x", "y"])

@@ -1,5 +1,6 @@
 """Streams: late and repeated rows, and restarts in the middle of a batch."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -106,6 +107,15 @@ def test_late_sales_restate_their_month_exactly_once(spark, arrive, folders):
     assert_same_rows(stored, [(date(2020, 5, 1), 2, None), (None, 1, None)])
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, arrive, folders):
+    inbox, _, output = folders
+    arrive(tables.RAW_SALES, {"trx": Decimal(1)})
+    follow_monthly_sales(spark, inbox, output)
+    arrive(tables.RAW_SALES, {"trx": Decimal(2)})
+    os.utime(f"{inbox}/1.parquet", (1, 1))
+    assert rows_of(follow_monthly_sales(spark, inbox, output).select("total_trx")) == [(3,)]
+
+
 def test_an_older_punch_overrides_nothing(spark, arrive, folders):
     arrive(tables.PUNCH_LOG, punch(5, 1, 9, "IN"), punch(6, 2, 9, "IN"), punch(7, 99, 9, "in"))
     assert_same_rows(follow_presence(spark, *folders), [(10, 2, 2), (None, 1, 0)])
@@ -123,6 +133,7 @@ def test_each_feed_file_is_archived_once(spark, tmp_path, folders):
     with stopped_after(FeedArchive, "append"):
         follow_feed_files(spark, inbox, output)
     write_feed_file(tmp_path / "inbox/delivered_on=2024-02-01/site 1.csv", records[:1])
+    os.utime(tmp_path / "inbox/delivered_on=2024-02-01/site 1.csv", (1, 1))
 
     history = follow_feed_files(spark, inbox, output).select("age", "file_name", "delivered_on")
     assert_same_rows(history, [(7, "site 1.csv", date(2024, month, 1)) for month in (1, 2)])
