@@ -1,25 +1,24 @@
-"""Regularised linear models over categories and numbers, trained and applied by MLlib.
-
-Categories are hashed into a fixed number of slots. The model's size therefore never grows with the
-data, and a null or unseen category needs no special care. Training rows with equal inputs are first
-merged into one weighted case, so the table is read once however many passes the optimiser makes.
-"""
+"""Regression and clustering, trained and applied by MLlib."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxmill.session import side_by_side
 from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
 
+_FULL_WEIGHT = 100
+
 
-def apply_model(model: Model, rows: DataFrame) -> DataFrame:
+def _apply(model: Model, rows: DataFrame) -> DataFrame:
     """Score rows with a freshly fitted model, after discarding its training summary.
 
     The summary would travel to every task, and it holds the session, which Spark cannot serialise
@@ -31,7 +30,11 @@ def apply_model(model: Model, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _LinearModel:
-    """What a model predicts, and from what.
+    """A regularised linear model over categories and numbers.
+
+    Categories are hashed into a fixed number of slots, so the model never grows with the data and a
+    null or unseen category needs no special care. Training rows with equal inputs are first merged
+    into one weighted case, so the table is read once however many passes the optimiser makes.
 
     Attributes:
         categories: Columns whose values each get an effect of their own.
@@ -84,14 +87,15 @@ class RiskModel(_LinearModel):
             standardization=False,
             tol=1e-4,
         ).fit(self._with_features(cases))
-        scored = apply_model(model, self._with_features(scoring))
+        scored = _apply(model, self._with_features(scoring))
         return scored.select(*scoring.columns, vector_to_array("_chances")[1].alias("probability"))
 
 
 class TrendModel(_LinearModel):
     """Linear regression of a label on a logarithmic scale, fitted to the median of each case.
 
-    Medians keep a few wild values from moving the fit.
+    Medians keep a few wild values from moving the fit. A case's weight stops growing once its
+    median is well known, so that a flood of copies of one row cannot outweigh all the other cases.
     """
 
     def _medians(self, training: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ class TrendModel(_LinearModel):
             counts.withColumn("weight", F.sum("count").over(case))
             .withColumn("reached", F.sum("count").over(case.orderBy(self.label)))
             .where(F.col("reached") * 2 >= F.col("weight"))
-            .groupBy(*self.inputs, "weight")
+            .groupBy(*self.inputs, F.least("weight", F.lit(_FULL_WEIGHT)).alias("weight"))
             .agg(F.min(self.label).alias(self.label))
         )
 
@@ -122,5 +126,26 @@ class TrendModel(_LinearModel):
             standardization=False,
             tol=1e-4,
         ).fit(self._with_features(cases))
-        scored = apply_model(model, self._with_features(scoring))
+        scored = _apply(model, self._with_features(scoring))
         return scored.select(*scoring.columns, "prediction")
+
+
+def with_cluster(rows: DataFrame, point: str, clusters: int, starts: int = 4) -> DataFrame:
+    """Add each row's k-means ``cluster``, numbered from 0, by the array of numbers in ``point``.
+
+    K-means can settle on a poor split, so the best of several ``starts`` is kept. There are never
+    more clusters than distinct points.
+    """
+    rows, distinct_points = checkpoint_and_measure(rows, F.count_distinct(F.xxhash64(point)))
+    k = min(clusters, distinct_points)
+    if k < 2:
+        return rows.withColumn("cluster", F.lit(0))
+    vectors = rows.withColumn("features", array_to_vector(point))
+
+    def fit(seed: int) -> KMeansModel:
+        # MLlib fails if it starts with too few centres, and each seeding step finds at least one.
+        return KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster").fit(vectors)
+
+    models = side_by_side(rows.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return _apply(best, vectors).drop("features")

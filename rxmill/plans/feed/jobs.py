@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxmill.plans.feed import deliveries, provider_history, reports
 from rxmill.plans.feed.refresh import DeliveryFailed, FeedRefresh
-from rxmill.sources import catalog, files
+from rxmill.sources import catalog
 from rxmill.sources.scratch import scratch_path
 from rxmill.sources.tables import PATIENT_FEED, TREATMENTS
 from rxmill.sources.versioned import VersionedTable
@@ -56,9 +56,10 @@ def feed_publish_job(
     spark: SparkSession, target_dir: str, table: str, jdbc_url: str | None = None
 ) -> DataFrame:
     """Copy the refreshed treatments over a catalog table, or over a table in a JDBC warehouse."""
-    if not files.exists(spark, target_dir):
-        raise FileNotFoundError(f"no refreshed table in {target_dir}")
-    treatments = VersionedTable(spark, target_dir, TREATMENTS).read()
+    target = VersionedTable(spark, target_dir, TREATMENTS)
+    if target.version == 0:
+        raise FileNotFoundError(f"no delivery has been loaded into {target_dir}")
+    treatments = target.read()
     if jdbc_url:
         catalog.refresh_jdbc_table(treatments, jdbc_url, table)
     else:

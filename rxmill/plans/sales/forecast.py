@@ -29,6 +29,13 @@ def _total(value: Column) -> Column:
     return F.sum(F.when(F.col("step") < 0, value)).over(Window.partitionBy("drug_name"))
 
 
+def _without_spikes(months: DataFrame) -> DataFrame:
+    """Hold the ``rate`` to twice that of a strong month; more is a data fault, not demand."""
+    past_rate = F.when(F.col("step") < 0, F.col("rate"))
+    strong = F.percentile(past_rate, 0.9).over(Window.partitionBy("drug_name"))
+    return months.withColumn("rate", F.least(F.greatest("rate", F.lit(0.0)), 2 * F.abs(strong)))
+
+
 def _with_trend(months: DataFrame, value: Column, weight: Column) -> DataFrame:
     """Add ``trend``: the weighted least-squares line through the past values, floored at zero."""
     lag, level = F.col("lag"), F.col("level")
@@ -85,7 +92,7 @@ def demand_forecast(clean: DataFrame, first_month: date, horizon: int) -> DataFr
         raise ValueError("the horizon must be at least one month")
     days = F.dayofmonth(F.last_day("month"))
     months = _monthly_series(clean, first_month.replace(day=1), horizon)
-    months = months.withColumn("rate", ratio("actual_trx", days))
+    months = _without_spikes(months.withColumn("rate", ratio("actual_trx", days)))
     seasonal = _with_season(_with_trend(months, F.col("rate"), F.lit(1.0)))
     recency = F.pow(F.lit(_MONTHLY_DISCOUNT), -F.col("step"))
     fitted = _with_trend(seasonal, F.col("rate") / F.col("season"), recency)

@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions.numbers import ratio
 from rxmill.operators.firsts import top_groups
-from rxmill.operators.learning import apply_model
+from rxmill.operators.learning import with_cluster
 from rxmill.operators.ordered import with_running_total
 from rxmill.plans.sales.layers import is_target
 from rxmill.sources.inline import inline_table
-from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
+from rxmill.sources.scratch import checkpoint
 
 # A mix has an entry of its own for each of the most prescribed drugs. The long tail of rare drugs
 # and misspellings is hashed into a few shared entries, so the vectors stay the same size.
@@ -21,29 +19,31 @@ _OWN_ENTRIES = 256
 _SHARED_ENTRIES = 16
 
 
+def _decile_by_volume(providers: DataFrame) -> DataFrame:
+    """The tier of each distinct ``provider_trx``, decided in whole hundredths to be exact."""
+    hundredths = F.sum((F.col("provider_trx") * 100).cast("long"))
+    levels = providers.groupBy("provider_trx").agg(hundredths.alias("own"))
+    return (
+        with_running_total(levels, [], [F.desc("provider_trx")], F.col("own"), "reached")
+        .withColumn("total", providers.agg(hundredths).scalar())
+        .selectExpr("provider_trx", "int(10 - 10 * (reached - own) div total) AS decile")
+    )
+
+
 def prescriber_deciles(clean: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Tiers from 10 down to 1 that each hold about a tenth of the volume, the heaviest first.
 
-    The running total is taken over distinct volumes, so equal prescribers share a tier.
+    A provider's tier follows from the volume of all heavier ones, so equal providers share a tier.
     """
-    volume, level_volume = F.col("provider_trx"), F.col("level_trx")
     target_trx = F.zeroifnull(F.sum(F.when(is_target(targets), F.col("trx"))))
     providers = checkpoint(
         clean.where(F.col("npi") != "")
         .groupBy("npi")
         .agg(F.sum("trx").alias("provider_trx"), target_trx.alias("target_trx"))
-        .where(volume > 0)
-    )
-    levels = providers.groupBy(volume).agg(F.sum((volume * 100).cast("long")).alias("level_trx"))
-    levels = with_running_total(levels, [], [volume.desc()], level_volume, "reached").withColumns(
-        {
-            "above": F.col("reached") - level_volume,
-            "total": levels.agg(F.sum(level_volume)).scalar(),
-        }
+        .where(F.col("provider_trx") > 0)
     )
-    deciles = levels.select(volume, F.expr("int(10 - 10 * above div total)").alias("decile"))
-    return providers.join(deciles, "provider_trx").select(
-        "npi", volume, "decile", ratio("target_trx", volume).alias("target_share")
+    return providers.join(_decile_by_volume(providers), "provider_trx").select(
+        "npi", "provider_trx", "decile", ratio("target_trx", "provider_trx").alias("target_share")
     )
 
 
@@ -76,15 +76,8 @@ def prescribing_mixes(clean: DataFrame) -> DataFrame:
     )
 
 
-def prescriber_segments(clean: DataFrame, segments: int, seed: int = 0) -> DataFrame:
+def prescriber_segments(clean: DataFrame, segments: int) -> DataFrame:
     """Each provider's ``segment``, numbered from 0, by k-means on their prescribing mixes."""
-    mixes, distinct_mixes = checkpoint_and_measure(
-        prescribing_mixes(clean).sortWithinPartitions("npi"), F.count_distinct(F.xxhash64("mix"))
-    )
-    segments = min(segments, distinct_mixes)
-    if segments < 2:
-        return mixes.select("npi", "provider_trx", F.lit(0).alias("segment"))
-    points = mixes.withColumn("features", array_to_vector("mix"))
-    # MLlib fails if it starts with too few centres, and each seeding step finds at least one more.
-    model = KMeans(k=segments, initSteps=segments, seed=seed, predictionCol="segment").fit(points)
-    return apply_model(model, points).select("npi", "provider_trx", "segment")
+    # The seeding depends on the order of the rows, so a fixed order makes a rerun repeatable.
+    clustered = with_cluster(prescribing_mixes(clean).sortWithinPartitions("npi"), "mix", segments)
+    return clustered.select("npi", "provider_trx", F.col("cluster").alias("segment"))

@@ -3,10 +3,16 @@
 The jobs return the same results under any session; these settings only help them along.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Fixed when the application starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,3 +41,12 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run a few independent Spark actions at once, so that no executor waits for the next one."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

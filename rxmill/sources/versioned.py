@@ -59,6 +59,11 @@ class VersionedTable:
         for folder in (self._data, self._manifests):
             files.make_folder(spark, folder)
 
+    @property
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._current().version
+
     @property
     def last_batch(self) -> str | None:
         """The label given to the newest write, by which a restarted job finds its place."""

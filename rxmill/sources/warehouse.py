@@ -1,11 +1,10 @@
 """Layers of Parquet tables under one root folder."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmill.session import side_by_side
 from rxmill.sources import files
 from rxmill.sources.scratch import scratch_path
 
@@ -54,10 +53,6 @@ class Warehouse:
         return files.read_parquet(self.spark, rows.schema, self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store tables that do not depend on each other side by side, to keep the cluster busy."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows)
-                for name, rows in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+        """`write` tables that do not depend on each other, side by side."""
+        stored = side_by_side(self.spark, lambda name: self.write(name, tables[name]), list(tables))
+        return dict(zip(tables, stored, strict=True))

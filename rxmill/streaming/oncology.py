@@ -39,6 +39,19 @@ SWITCH_ALERTS = Table(
 )
 
 
+def _members(fills: DataFrame) -> DataFrame:
+    both_ids = F.stack(F.lit(2), F.lit(True), "claim_id", F.lit(False), "patient_id")
+    week = week_start("fill_date").alias("week_start")
+    return fills.select(week, "drug_name", both_ids.alias("is_claim", "id")).distinct()
+
+
+def _count_members(members: DataFrame) -> DataFrame:
+    is_claim = F.col("is_claim")
+    return members.groupBy(*WEEKLY_VOLUME.key).agg(
+        F.count_if(is_claim).alias("claims"), F.count_if(~is_claim).alias("unique_patients")
+    )
+
+
 class WeeklyVolume:
     """Distinct claims and patients per week and drug.
 
@@ -53,25 +66,14 @@ class WeeklyVolume:
 
     def add(self, fills: DataFrame, _batch_id: int) -> None:
         """Remember a batch's ids and count its weeks anew. Doing so twice changes nothing."""
-        both_ids = F.stack(F.lit(2), F.lit(True), "claim_id", F.lit(False), "patient_id")
-        week, is_claim = week_start("fill_date").alias("week_start"), F.col("is_claim")
-        members = fills.select(week, "drug_name", both_ids.alias("is_claim", "id")).distinct()
-        arrived = sized(members)
+        arrived = sized(_members(fills))
         weeks = arrived.rows.agg(F.collect_set("week_start")).first()[0]
         in_weeks = F.col("week_start").isin([date_literal(day) for day in weeks])
         key = list(WEEKLY_MEMBERS.key)
         # A small batch is broadcast to pick out its known ids, so the stored ones need no shuffle.
         known = self.members.read().where(in_weeks).join(arrived.for_join(), key, "left_semi")
         self.members.append(arrived.rows.join(known, key, "left_anti"))
-        changed = (
-            self.members.read()
-            .where(in_weeks)
-            .groupBy(*WEEKLY_VOLUME.key)
-            .agg(
-                F.count_if(is_claim).alias("claims"), F.count_if(~is_claim).alias("unique_patients")
-            )
-        )
-        self.counts.upsert(checkpoint(changed))
+        self.counts.upsert(checkpoint(_count_members(self.members.read().where(in_weeks))))
 
 
 def switch_alerts(fills: DataFrame, market: Market) -> DataFrame:

@@ -113,9 +113,14 @@ def test_a_rerun_after_a_stop_ends_with_the_same_target(spark, deliver, folders,
     assert patients(jobs.feed_refresh_job(spark, *folders)) == ["same", "same"]
 
 
-def test_publishing_twice_equals_publishing_once(spark, deliver, folders):
+def test_nothing_is_published_before_a_delivery_has_loaded(spark, deliver, folders):
+    deliver(JANUARY, "a.csv", {"age": "old"})
+    assert jobs.feed_refresh_job(spark, *folders, allow_stale=True).isEmpty()
     with pytest.raises(FileNotFoundError):
         jobs.feed_publish_job(spark, folders[2], "treatments")
+
+
+def test_publishing_twice_equals_publishing_once(spark, deliver, folders):
     source = deliver(JANUARY, "a.csv", {"patient_id": "one"}).parents[1]
     (source / "note.txt").write_text("not a delivery")
     target = jobs.feed_refresh_job(spark, *folders)

@@ -133,6 +133,25 @@ def test_equal_mixes_share_a_segment_whatever_their_volume(spark):
     assert segment["1"] == segment["2"] != segment["3"]
 
 
+def test_a_flood_of_copies_does_not_throw_the_forecast(spark):
+    def sale(month):
+        return {"drug_name": "A", "txn_date": month, "trx": Decimal(100)}
+
+    steady = [sale(date(year, month, 1)) for year in (2022, 2023, 2024) for month in range(1, 13)]
+    flooded = frame(spark, tables.RAW_SALES, steady + [sale(date(2024, 5, 1))] * 500)
+    forecasts = [row[-1] for row in rows_of(demand_forecast(flooded, OCTOBER, 3))]
+    assert forecasts == pytest.approx([100] * 3, rel=0.2)
+
+
+def test_a_flood_of_copies_does_not_throw_the_expected_cost(spark, small_dir):
+    clean = oncology.onc_clean(spark, small_dir)
+    masters = tables.DRUG_MDM.read(spark, small_dir), tables.PAYER_MDM.read(spark, small_dir)
+    claim = clean.dropna().where("year(fill_date) = 2022 AND cost > 0").first().asDict()
+    flood = frame(spark, tables.RAW_CLAIMS_RX, [claim | {"cost": claim["cost"] * 3}] * 1200)
+    scored = rows_of(expected_costs(clean.union(flood), *masters, JULY).where("cost > 0"))
+    assert median(abs(expected / float(cost) - 1) for _, cost, expected in scored) <= 0.13
+
+
 def changed_from(rows, day_column, first_day, column, value):
     is_future = F.col(day_column) >= first_day
     return rows.withColumn(column, F.when(is_future, value).otherwise(F.col(column)))
