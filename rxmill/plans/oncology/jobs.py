@@ -41,11 +41,15 @@ def store_facts(warehouse: Warehouse, raw: DataFrame, drugs: DataFrame) -> DataF
 
 
 def onc_landing_job(
-    spark: SparkSession, inbox_dir: str, output_dir: str, has_created_at: bool = True
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str,
+    has_created_at: bool = True,
+    splittable: bool = False,
 ) -> DataFrame:
     """Load the new CSV files of pharmacy claims in a folder, and return the whole load log."""
     landing = ClaimsLanding(spark, output_dir)
-    landing.load(inbox_dir, has_created_at)
+    landing.load(inbox_dir, has_created_at, splittable)
     return landing.log.read()
 
 

@@ -38,14 +38,17 @@ class ClaimsLanding:
         self.zone = LandingZone(spark, f"{path}/claims", RAW_CLAIMS_RX)
         self.log = LoadLog(spark, f"{path}/load_log", _LOG_ENTRY)
 
-    def load(self, inbox_dir: str, has_created_at: bool = True) -> list[str]:
+    def load(
+        self, inbox_dir: str, has_created_at: bool = True, splittable: bool = False
+    ) -> list[str]:
         """Load the CSV files of a folder that are not logged yet, and return their names.
 
         Args:
             has_created_at: False for files that omit the last column; it then gets the load time.
+            splittable: True if no field holds a line break; many tasks can then share a file.
         """
         omitted = [] if has_created_at else ["created_at"]
-        inbox = CsvFolder(self.spark, inbox_dir, RAW_CLAIMS_RX.columns_except(*omitted))
+        inbox = CsvFolder(self.spark, inbox_dir, RAW_CLAIMS_RX.columns_except(*omitted), splittable)
         names = self._not_logged(inbox.names())
         if not names:
             return []

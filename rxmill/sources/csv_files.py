@@ -1,7 +1,6 @@
 """Folders of headed CSV files, read by position as text.
 
 A file is either a plain file or a folder ``file_name=<name>`` of pieces that each have the header.
-Fields may hold line breaks, so Spark cannot split a piece; send a large file in several.
 """
 
 import re
@@ -28,11 +27,12 @@ CSV_FORMAT = {
 }
 
 # With a non-character as the null marker, a missing field is null and a quoted empty one is empty.
+# Without pruning, a record's fields are counted whichever of them a query uses.
 _READ_OPTIONS = {
     **CSV_FORMAT,
-    "multiLine": "true",
     "nullValue": "\uffff",
     "columnNameOfCorruptRecord": MALFORMED,
+    "columnPruning": "false",
     "recursiveFileLookup": "true",
 }
 
@@ -67,16 +67,26 @@ def _file_name() -> Column:
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A folder whose files all have the same ``columns``. Their header lines are skipped."""
+    """A folder whose files all have the same ``columns``. Their header lines are skipped.
+
+    Attributes:
+        splittable: Promises that no field holds a line break, so that many tasks can share a file.
+            Otherwise one task reads each, and a large file should be sent in pieces.
+    """
 
     spark: SparkSession
     path: str
     columns: Sequence[str]
+    splittable: bool = False
 
     @property
     def _schema(self) -> str:
         return ", ".join(f"{name} string" for name in (*self.columns, MALFORMED))
 
+    @property
+    def _options(self) -> dict[str, str | bool]:
+        return {**_READ_OPTIONS, "multiLine": not self.splittable}
+
     def _entry_by_name(self) -> dict[str, str]:
         found = {}
         for entry in files.list_folder(self.spark, self.path):
@@ -105,12 +115,12 @@ class CsvFolder:
         if not names:
             return inline_table(self.spark, [], f"{self._schema}, file_name string")
         paths = [files.literal(f"{self.path}/{entries[name]}") for name in names]
-        records = self.spark.read.schema(self._schema).options(**_READ_OPTIONS).csv(paths)
+        records = self.spark.read.schema(self._schema).options(**self._options).csv(paths)
         return records.select("*", _file_name())
 
     def stream(self) -> DataFrame:
         """Like `read`, for files that arrive at any depth; ``file_path`` tells where each lay."""
-        reader = files.stream_reader(self.spark, self._schema).options(**_READ_OPTIONS)
+        reader = files.stream_reader(self.spark, self._schema).options(**self._options)
         return reader.csv(self.path).select("*", _file_name(), "_metadata.file_path")
 
     def write(self, records: DataFrame, names: Collection[str]) -> None:

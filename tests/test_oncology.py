@@ -157,7 +157,7 @@ def test_files_land_once_even_after_a_stop(spark, inbox, tmp_path):
     assert landing.load(str(inbox)) == ["empty.csv", "faulty.csv", "sound.csv"]
     assert landing.load(str(inbox)) == []
     (inbox / "again.csv").write_text((inbox / "sound.csv").read_text())
-    log = jobs.onc_landing_job(spark, str(inbox), str(tmp_path / "out"))
+    log = jobs.onc_landing_job(spark, str(inbox), str(tmp_path / "out"), splittable=True)
 
     assert sorted(rows_of(log.dropna().drop("load_time"))) == [
         (1, "empty.csv", 0, 0, "LOADED"),

@@ -72,6 +72,16 @@ def test_plain_files_are_read_by_position(spark, tmp_path):
     assert_same_rows(records, [(*row, "a+b 1%.csv") for row in expected])
 
 
+def test_a_splittable_file_is_shared_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    lines = ["x,y", *(f'{number},"a,b"' for number in range(2000)), "1,2,3"]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    records = CsvFolder(spark, str(tmp_path), ["x", "y"], splittable=True).read()
+    sound = records.where(F.col(MALFORMED).isNull())
+    assert_same_rows(sound.select("x"), zip(map(str, range(2000))))
+    assert len(set(rows_of(records.select(F.spark_partition_id())))) > 10
+
+
 def test_a_file_without_records_still_replaces_its_predecessor(spark, tmp_path):
     folder, schema = CsvFolder(spark, str(tmp_path), ["x"]), "x string, file_name string"
     folder.write(inline_table(spark, [("old", "a:1"), ("kept", "b")], schema), ["a:1", "b"])
