@@ -91,6 +91,10 @@ def totalled(rows):
     return joins.with_group_totals(rows, ["provider_id"], F.count("*").alias("size"))
 
 
+def looked_up(rows):
+    return rows.join(joins.sized(rows.groupBy("provider_id").count()).for_join(), "provider_id")
+
+
 def located(rows):
     geography = rows.sparkSession.range(ROWS).selectExpr("id - 1 AS provider_id", "id AS state")
     return layers.with_geography(rows, geography)
@@ -110,7 +114,7 @@ def busiest_task_share(spark, step, hot_value):
     return max(tasks.value_counts().field("counts").to_pylist()) / ROWS
 
 
-@pytest.mark.parametrize("step", [flagged, followed, numbered, totalled, located])
+@pytest.mark.parametrize("step", [flagged, followed, numbered, totalled, looked_up, located])
 def test_a_hot_key_is_spread(spark, configure, step):
     configure(MINIATURE_CLUSTER)
     assert busiest_task_share(spark, step, F.xxhash64("id")) < 1 / 7
