@@ -1,4 +1,4 @@
-"""Quotients that are null, never an error, when the divisor is zero."""
+"""Arithmetic. A quotient is null, never an error, when its divisor is zero."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from rxmill.functions import ColumnOrName, as_column
 
 
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    """The value held within bounds; null gives the lower bound."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The quotient as a double; decimal division would keep as few as six places."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rxmill.session import side_by_side
 from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
 
+# The rows from which a case's median counts as well known.
 _FULL_WEIGHT = 100
 
 

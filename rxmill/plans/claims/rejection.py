@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmill.functions.numbers import clamp
 from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.operators.learning import RiskModel
 from rxmill.plans.claims.layers import PAID, REJECTED, TIE_BREAKERS, enrich
@@ -42,7 +43,7 @@ def rejection_risk(
     magnitude is crossed with the oncology flag.
     """
     price_band = F.floor(F.log10("price"))
-    units = F.least(F.greatest("quantity", F.lit(1)), F.lit(_UNUSUAL_QUANTITY))
+    units = clamp("quantity", 1, _UNUSUAL_QUANTITY)
     claims = enrich(first_decisions(raw), drugs, diagnoses).withColumns(
         {
             "price_band_by_diagnosis": F.struct(price_band, "oncology_flag").cast("string"),

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxmill.functions.numbers import clamp
 from rxmill.operators.learning import RiskModel
 from rxmill.plans.oncology.layers import THERAPY, with_payer_type
 from rxmill.plans.oncology.measures import is_persistent
@@ -32,13 +33,13 @@ def therapy_starts(fills: DataFrame, payers: DataFrame) -> DataFrame:
     history = Window.partitionBy("patient_id").orderBy("fill_date")
     earlier = F.rank().over(history) - 1
     started_together = F.count("*").over(history) - earlier
-    weeks = F.greatest(F.floor(F.col("days_supply") / 7), F.lit(0))
+    weeks = F.floor(F.col("days_supply") / 7)
     return with_payer_type(starts, payers).select(
         *THERAPY,
         F.col("fill_date").alias("start_date"),
         (~is_persistent(F.datediff("last_date", "fill_date"))).cast("int").alias("stopped_early"),
         F.lower("payer_type").alias("payer_type"),
-        F.least(weeks, F.lit(_LONG_SUPPLY_WEEKS)).alias("supply_weeks"),
+        clamp(weeks, 0, _LONG_SUPPLY_WEEKS).alias("supply_weeks"),
         F.least(earlier, F.lit(_MANY_DRUGS)).alias("earlier_drugs"),
         F.least(started_together, F.lit(_MANY_DRUGS)).alias("drugs_started"),
     )

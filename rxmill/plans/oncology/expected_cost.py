@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmill.functions.numbers import clamp
 from rxmill.functions.text import standard_ndc
 from rxmill.operators.learning import TrendModel
 from rxmill.plans.oncology.data_quality import name_by_code
@@ -35,7 +36,7 @@ def _with_price_factors(
         {
             "product": F.coalesce("drug_name", "likely_name", "respelt", "drug_ndc"),
             "payer_type": F.lower("payer_type"),
-            "years": F.greatest(F.least(years, F.lit(_TREND_YEARS)), F.lit(-_TREND_YEARS)),
+            "years": clamp(years, -_TREND_YEARS, _TREND_YEARS),
         }
     )
 

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.functions.dates import months_apart
-from rxmill.functions.numbers import ratio
+from rxmill.functions.numbers import clamp, ratio
 
+# Older months are not fitted, so that one mistyped year cannot add centuries without sales.
 _HISTORY_MONTHS = 60
+
+# The history that a yearly wave needs, and the largest share of the trend that a wave may have.
 _MONTHS_FOR_A_WAVE = 18
 _LARGEST_WAVE = 0.5
 
@@ -33,7 +36,7 @@ def _without_spikes(months: DataFrame) -> DataFrame:
     """Hold the ``rate`` to twice that of a strong month; more is a data fault, not demand."""
     past_rate = F.when(F.col("step") < 0, F.col("rate"))
     strong = F.percentile(past_rate, 0.9).over(Window.partitionBy("drug_name"))
-    return months.withColumn("rate", F.least(F.greatest("rate", F.lit(0.0)), 2 * F.abs(strong)))
+    return months.withColumn("rate", clamp("rate", 0.0, 2 * F.abs(strong)))
 
 
 def _with_trend(months: DataFrame, value: Column, weight: Column) -> DataFrame:
@@ -56,9 +59,7 @@ def _with_season(months: DataFrame) -> DataFrame:
     for wave in (F.sin(angle), F.cos(angle)):
         swing = F.col("trend") * wave
         height = ratio(_total(swing * (F.col("rate") - F.col("trend"))), _total(swing * swing))
-        season += wave * F.least(
-            F.greatest(F.zeroifnull(height), F.lit(-_LARGEST_WAVE)), F.lit(_LARGEST_WAVE)
-        )
+        season += wave * clamp(F.zeroifnull(height), -_LARGEST_WAVE, _LARGEST_WAVE)
     is_long_enough = _total(F.lit(1)) >= _MONTHS_FOR_A_WAVE
     return months.withColumn("season", F.when(is_long_enough, season).otherwise(1.0))
 
