@@ -4,11 +4,12 @@ import re
 from dataclasses import dataclass
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from rxmill.jvm import hadoop_path
+
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -20,14 +21,9 @@ class Entry:
     is_folder: bool
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -51,29 +47,20 @@ def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.mkdirs(location):
         raise OSError(f"cannot create the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder that is removed again when the application ends."""
-    path = f"{parent}/rxmill-{uuid4().hex}"
-    make_folder(spark, path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """A folder's children by name, without those Spark treats as hidden (``_`` or ``.`` first)."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"no such folder: {path}")
     entries = (
@@ -85,7 +72,7 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -95,8 +82,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. It must be new."""
-    file_system, draft = _locate(spark, f"{folder}/_{uuid4().hex}")
-    _, final = _locate(spark, f"{folder}/{name}")
+    file_system, draft = hadoop_path(spark, f"{folder}/_{uuid4().hex}")
+    _, final = hadoop_path(spark, f"{folder}/{name}")
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))

@@ -1,37 +1,78 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
-They outlive any executor, so losing one never restarts a job from the beginning.
+They outlive any executor, so losing one never restarts a job from the beginning. Each is removed
+when it is released, when its `scratch_scope` ends, or at the latest when the application ends.
+Nothing is ever removed that this module did not create.
 """
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from rxmill import jvm
+from rxmill.session import setting
 from rxmill.sources import files
 
+_DISCARD_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    file_system, location = jvm.hadoop_path(spark, folder)
+    file_system.deleteOnExit(location)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = jvm.hadoop_path(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/rxmill-{uuid4().hex}"
+    files.make_folder(spark, folder)
+    _remove_at_exit(spark, folder)
+    return folder
+
 
 def _shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Where that is unset, the SQL warehouse is the shared place."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rxmill-")
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
+
+
+def _tracked(rows: DataFrame, folder: str) -> DataFrame:
+    _folder_of[rows] = folder
+    _made_in_scope.get([]).append(folder)
+    return rows
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach. It lasts until the application ends."""
-    return f"{files.make_temporary_folder(spark, _shared_folder(spark))}/{purpose}"
+    return f"{_new_folder(spark, _shared_folder(spark))}/{purpose}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Suits narrow or aggregated rows."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    folder = jvm.checkpoint_folder(kept)
+    _remove_at_exit(rows.sparkSession, folder)
+    return _tracked(kept, folder)
 
 
 def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -41,12 +82,33 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table.
+    """Compute rows once into a Parquet table, and free the shuffle files that this took.
 
     This takes longer to start than `checkpoint`, but later steps read only the columns they need
     and Spark plans their joins from the table's true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return files.read_parquet(spark, rows.schema, path)
+    folder = _new_folder(spark, _shared_folder(spark))
+    with setting(spark, _DISCARD_SHUFFLE_FILES, "true"):
+        rows.write.parquet(f"{folder}/stage")
+    return _tracked(files.read_parquet(spark, rows.schema, f"{folder}/stage"), folder)
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the files of results of `checkpoint` or `stage` that nothing will read again."""
+    for rows in results:
+        if folder := _folder_of.pop(rows, None):
+            _remove(rows.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release everything that this thread checkpoints or stages inside the block, when it ends."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            _remove(spark, folder)
