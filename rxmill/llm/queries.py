@@ -1,11 +1,20 @@
 """Reports over a folder of corpus tables, each made by one operator."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill.llm import licenses, personal_data, quality
+from rxmill.llm import licenses, near_duplicates, packing, passages, personal_data, quality, search
+from rxmill.llm.byte_pairs import BytePairEncoder, tokenizer_file
 from rxmill.llm.license_rules import RULES
-from rxmill.llm.tables import DOCUMENTS, LABELS
+from rxmill.llm.minhash import Similarity
+from rxmill.llm.pages.extraction import extract_main_text
+from rxmill.llm.sentence_pieces import encode_texts, parse_model
+from rxmill.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+
+BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # The wordings whose places the licence report counts, whether or not a longer match covers them.
 _TRACKED_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -16,6 +25,33 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return LABELS.read(spark, data_dir).where(F.col("quality") == 1).select("doc_id")
 
 
+def document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = parse_model(Path(tokenizer_file(PIECE_MODEL, tokenizer_dir)).read_bytes())
+    documents = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return encode_texts(documents, model).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one holds."""
+    documents = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return passages.remove_repeated_passages(documents)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links share 85% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, min_percent=85)
+    return near_duplicates.near_duplicate_groups(DOCUMENTS.read(spark, data_dir), similarity)
+
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    encoder = BytePairEncoder(tokenizer_file(BYTE_PAIR_VOCABULARY, tokenizer_dir))
+    return packing.pack_documents(DOCUMENTS.read(spark, data_dir), encoder, with_ids=False)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, its likeness to the good ones, and whether it is kept."""
     documents = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
@@ -23,6 +59,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(documents, log_ratios).drop("text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    pages = extract_main_text(PAGES.read(spark, data_dir))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts of the core kinds.
 
@@ -60,3 +102,9 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    rows = EMBEDDINGS.read(spark, data_dir).withColumn("vector", search.quantize(F.col("embedding")))
+    return search.top_k_search(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
