@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from rxmill.operators.skew import HOT_GROUP_SETTING
 from rxmill.session import build_session
+from tests.support.clinic import write_clinic
 from tests.support.tables import awkward_tables, write_table
 
 # Sends small tables down the routes meant for huge ones, in a time zone with daylight saving.
@@ -87,6 +88,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def clinic_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("clinic")
+    write_clinic(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")

@@ -59,6 +59,11 @@ _FAR_DATES = [date(1, 1, 1), date(9999, 12, 31)]
 Record = Mapping[str, object]
 
 
+def records_of(names: str, *rows: Sequence) -> list[Record]:
+    """Records from their values, given in the order of the space-separated column names."""
+    return [dict(zip(names.split(), row, strict=True)) for row in rows]
+
+
 def frame(spark: SparkSession, table: Table, records: Iterable[Record]) -> DataFrame:
     """Rows of a declared table; a column that a record leaves out is null."""
     rows = ([record.get(name) for name in table.columns] for record in records)

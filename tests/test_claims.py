@@ -3,8 +3,6 @@
 import math
 from datetime import date
 
-import pytest
-
 from rxmill.plans.claims import jobs, queries, sql
 from rxmill.plans.claims.upsert import merge_claims, open_claims_table
 from rxmill.sources import files
@@ -15,27 +13,45 @@ from tests.support.faults import stopped_at
 from tests.support.tables import frame, read_records
 
 
-@pytest.fixture(scope="module")
-def sample_dir(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("sample"))
-    jobs.claims_sample_job(spark, folder)
-    return folder
+def test_each_layer_loses_what_it_should(spark, clinic_dir):
+    assert queries.claims_stage(spark, clinic_dir).count() == 13
+    quality = queries.claims_quality_job(spark, clinic_dir)
+    assert_same_rows(quality, [(15, 10, 4, 3, 0, 4, 100 * 11 / 15)])
+    shares = queries.claims_status_share(spark, clinic_dir)
+    assert_same_rows(shares, [("PAID", 70.0), ("paid", 10.0), ("REJECTED", 10.0), (None, 10.0)])
+
+
+def test_revenue_is_earned_by_latest_paid_versions_of_active_drugs(spark, clinic_dir):
+    report = queries.claims_drug_kpi(spark, clinic_dir)
+    expected = [("Alder", 2, 500, 250.0, 83.33, 1), ("Birch", 2, 100, 100.0, 16.67, 2)]
+    assert_same_rows(report, expected)
+    assert_same_rows(queries.claims_revenue_totals(spark, clinic_dir), [(4, 600, 200.0)])
+    split = queries.claims_oncology_split(spark, clinic_dir)
+    assert_same_rows(split, [(1, 200), (0, 300), (None, 100)])
+    prices = queries.claims_avg_price(spark, clinic_dir)
+    assert_same_rows(prices, [("Alder", 200.0), ("Birch", 25.0)])
 
 
-def test_the_sample_loses_its_planted_faults(spark, sample_dir):
-    assert queries.claims_stage(spark, sample_dir).count() == 1400
-    quality = queries.claims_quality_job(spark, sample_dir)
-    assert_same_rows(quality, [(1500, 1120, 960, 0, 0, 300, 36.0)])
-    shares = queries.claims_status_share(spark, sample_dir)
-    assert_same_rows(shares, [("PAID", 600 / 7), ("REJECTED", 100 / 7)])
+def test_ranked_and_dated_reports_come_in_order(spark, clinic_dir):
+    patients = queries.claims_top_patients(spark, clinic_dir, top=2)
+    assert rows_of(patients) == [("ana", 300), ("ben", 300)]
+    hospitals = queries.claims_top_hospitals(spark, clinic_dir)
+    assert rows_of(hospitals) == [("south", 400), ("north", 200)]
+    trend = queries.claims_monthly_trend(spark, clinic_dir)
+    assert rows_of(trend) == [(date(2024, 1, 1), 1, 200), (date(2024, 3, 1), 3, 400)]
 
 
-def test_the_sample_reports_come_in_order(spark, sample_dir):
-    top = rows_of(queries.claims_top_patients(spark, sample_dir, top=3))
-    assert top == [("P1459", 32295), ("P1454", 32270), ("P1419", 32095)]
-    months = [row[0] for row in rows_of(queries.claims_monthly_trend(spark, sample_dir))]
-    assert months == [date(2023, month, 1) for month in range(1, 13)]
-    assert queries.claims_drug_kpi(spark, sample_dir).count() == 50
+def test_every_lost_claim_has_one_cause(spark, clinic_dir):
+    expected = [
+        ("EARNED", 3, 600),
+        ("NO_PRICE", 1, None),
+        ("NOT_PAID", 2, 81),
+        ("INACTIVE_DRUG", 1, 60),
+        ("UNKNOWN_DRUG", 1, 7),
+        ("MISSPELT_DRUG_CODE", 1, 8),
+        ("MISSPELT_STATUS", 1, 9),
+    ]
+    assert_same_rows(queries.claims_revenue_leakage(spark, clinic_dir), expected)
 
 
 def test_every_submission_gets_its_factorial(spark, data_dir):
@@ -47,9 +63,9 @@ def test_every_submission_gets_its_factorial(spark, data_dir):
     assert_same_rows(queries.claims_quantity_factorial(spark, data_dir), expected)
 
 
-def test_a_rerun_after_a_stop_replaces_every_layer(spark, sample_dir, awkward_dir, tmp_path):
+def test_a_rerun_after_a_stop_replaces_every_layer(spark, clinic_dir, awkward_dir, tmp_path):
     with stopped_at(Warehouse, "write", lambda _, name, rows: name.startswith("gold")):
-        jobs.claims_revenue_job(spark, sample_dir, str(tmp_path))
+        jobs.claims_revenue_job(spark, clinic_dir, str(tmp_path))
     jobs.claims_revenue_job(spark, awkward_dir, str(tmp_path), catalog_prefix="claims")
     for table, definition in {
         "ref.drug_master": "FROM drug_master",

@@ -20,12 +20,11 @@ def test_a_missing_folder_option_is_refused(capsys):
     assert "--data-dir" in capsys.readouterr().err
 
 
-def test_a_report_is_printed(spark, tmp_path, capsys):
-    main(["claims_sample_job", "--output-dir", str(tmp_path), "--show", "0"])
-    main(["claims_top_patients", "--data-dir", str(tmp_path), "--top", "1"])
+def test_a_report_is_printed(spark, clinic_dir, capsys):
+    main(["claims_top_hospitals", "--data-dir", clinic_dir, "--top", "1"])
     printed = capsys.readouterr().out
-    assert "P1459" in printed
-    assert "P1454" not in printed
+    assert "south" in printed
+    assert "north" not in printed
 
 
 def test_lists_and_dates_reach_the_command(spark, small_dir, tmp_path):
