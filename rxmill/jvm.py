@@ -4,6 +4,7 @@ No other module uses that link, so this is the one to check when Spark is upgrad
 """
 
 from py4j.java_gateway import JavaObject
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,3 +17,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 def checkpoint_folder(rows: DataFrame) -> str:
     """Where Spark keeps the result of ``DataFrame.checkpoint``."""
     return rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+
+def discard_summary(spark: SparkSession, model: Model) -> None:
+    """Drop a freshly fitted model's training summary.
+
+    The summary would travel to every task, and it holds the session, which Spark cannot serialise
+    once anything in the application has used an ``Observation``.
+    """
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())

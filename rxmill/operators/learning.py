@@ -3,66 +3,76 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rxmill.jvm import discard_summary
 from rxmill.session import side_by_side
 from rxmill.sources.scratch import checkpoint, checkpoint_and_measure
 
-# The rows from which a case's median counts as well known.
-_FULL_WEIGHT = 100
-
 
 def _apply(model: Model, rows: DataFrame) -> DataFrame:
-    """Score rows with a freshly fitted model, after discarding its training summary.
+    discard_summary(rows.sparkSession, model)
+    return model.transform(rows)
+
 
-    The summary would travel to every task, and it holds the session, which Spark cannot serialise
-    once anything in the application has used an ``Observation``.
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from rising indices and their values.
+
+    No SQL function builds one, but Spark reads a vector's fields from JSON, which spares a UDF.
     """
-    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-    return model.transform(rows)
+    is_dense, length = F.lit(0).alias("type"), F.lit(size).alias("size")
+    fields = F.struct(is_dense, length, indices.alias("indices"), values.alias("values"))
+    record = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(record, StructType().add("vector", VectorUDT()))["vector"]
 
 
 @dataclass(frozen=True)
 class _LinearModel:
     """A regularised linear model over categories and numbers.
 
-    Categories are hashed into a fixed number of slots, so the model never grows with the data and a
-    null or unseen category needs no special care. Training rows with equal inputs are first merged
-    into one weighted case, so the table is read once however many passes the optimiser makes.
+    Every value of a category that occurs in training has an effect of its own, null included, and
+    an unseen value has none. Training rows with equal inputs are first merged into one weighted
+    case, so the table is read once however many passes the optimiser makes.
 
     Attributes:
         categories: Columns whose values each get an effect of their own.
         numbers: Columns with a linear effect; null counts as 0.
         shrinkage: How strongly effects are pulled to zero. It does not grow with the training rows,
             so it fades for values that are seen often.
-        slots: Size of the hash space.
     """
 
     label: str
     categories: Sequence[str]
     numbers: Sequence[str] = ()
     shrinkage: float = 0.0
-    slots: int = 1 << 15
 
     @property
     def inputs(self) -> list[str]:
         """All the columns that a prediction is made from."""
         return [*self.categories, *self.numbers]
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        inputs = {
-            f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("unknown"))
-            for name in self.categories
-        } | {f"_{name}": F.zeroifnull(F.col(name).cast("double")) for name in self.numbers}
-        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=self.slots)
-        return hasher.transform(rows.withColumns(inputs))
+    def _with_features(self, cases: DataFrame, scoring: DataFrame) -> list[DataFrame]:
+        """Add ``features`` to both tables, with one entry for each value among the ``cases``."""
+        names = {f"_{name}": F.struct(name).cast("string") for name in self.categories}
+        numbers = {f"_{name}": F.zeroifnull(F.col(name).cast("double")) for name in self.numbers}
+        indices, flags = ([name + suffix for name in names] for suffix in ("_index", "_flags"))
+        indexer = StringIndexer(stringOrderType="alphabetAsc", handleInvalid="keep")
+        steps = [
+            indexer.setParams(inputCols=list(names), outputCols=indices),
+            OneHotEncoder(inputCols=indices, outputCols=flags),
+            VectorAssembler(inputCols=[*flags, *numbers], outputCol="features"),
+        ]
+        tables = [rows.withColumns(names | numbers) for rows in (cases, scoring)]
+        return list(map(Pipeline(stages=steps).fit(tables[0]).transform, tables))
 
 
 class RiskModel(_LinearModel):
@@ -80,6 +90,7 @@ class RiskModel(_LinearModel):
         if positives in (0, rows):
             return scoring.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
 
+        cases, featured = self._with_features(cases, scoring)
         model = LogisticRegression(
             labelCol=self.label,
             weightCol="weight",
@@ -87,16 +98,15 @@ class RiskModel(_LinearModel):
             regParam=self.shrinkage / rows,
             standardization=False,
             tol=1e-4,
-        ).fit(self._with_features(cases))
-        scored = _apply(model, self._with_features(scoring))
+        ).fit(cases)
+        scored = _apply(model, featured)
         return scored.select(*scoring.columns, vector_to_array("_chances")[1].alias("probability"))
 
 
 class TrendModel(_LinearModel):
     """Linear regression of a label on a logarithmic scale, fitted to the median of each case.
 
-    Medians keep a few wild values from moving the fit. A case's weight stops growing once its
-    median is well known, so that a flood of copies of one row cannot outweigh all the other cases.
+    Medians keep a few wild values from moving the fit. A case weighs as much as it has rows.
     """
 
     def _medians(self, training: DataFrame) -> DataFrame:
@@ -107,7 +117,7 @@ class TrendModel(_LinearModel):
             counts.withColumn("weight", F.sum("count").over(case))
             .withColumn("reached", F.sum("count").over(case.orderBy(self.label)))
             .where(F.col("reached") * 2 >= F.col("weight"))
-            .groupBy(*self.inputs, F.least("weight", F.lit(_FULL_WEIGHT)).alias("weight"))
+            .groupBy(*self.inputs, "weight")
             .agg(F.min(self.label).alias(self.label))
         )
 
@@ -120,19 +130,21 @@ class TrendModel(_LinearModel):
         if not rows:
             return scoring.withColumn("prediction", F.lit(0.0))
 
+        cases, featured = self._with_features(cases, scoring)
         model = LinearRegression(
+            solver="l-bfgs",
             labelCol=self.label,
             weightCol="weight",
             regParam=self.shrinkage / rows,
             standardization=False,
             tol=1e-4,
-        ).fit(self._with_features(cases))
-        scored = _apply(model, self._with_features(scoring))
+        ).fit(cases)
+        scored = _apply(model, featured)
         return scored.select(*scoring.columns, "prediction")
 
 
 def with_cluster(rows: DataFrame, point: str, clusters: int, starts: int = 4) -> DataFrame:
-    """Add each row's k-means ``cluster``, numbered from 0, by the array of numbers in ``point``.
+    """Add each row's k-means ``cluster``, numbered from 0, by the vector in ``point``.
 
     K-means can settle on a poor split, so the best of several ``starts`` is kept. There are never
     more clusters than distinct points.
@@ -141,12 +153,12 @@ def with_cluster(rows: DataFrame, point: str, clusters: int, starts: int = 4) ->
     k = min(clusters, distinct_points)
     if k < 2:
         return rows.withColumn("cluster", F.lit(0))
-    vectors = rows.withColumn("features", array_to_vector(point))
 
     def fit(seed: int) -> KMeansModel:
         # MLlib fails if it starts with too few centres, and each seeding step finds at least one.
-        return KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster").fit(vectors)
+        means = KMeans(k=k, initSteps=k, seed=seed, featuresCol=point, predictionCol="cluster")
+        return means.fit(rows)
 
     models = side_by_side(rows.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return _apply(best, vectors).drop("features")
+    return _apply(best, rows)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.functions.numbers import clamp
 from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.operators.learning import RiskModel
 from rxmill.plans.claims.layers import PAID, REJECTED, TIE_BREAKERS, enrich
@@ -18,9 +17,6 @@ _MODEL = RiskModel(
     shrinkage=8.0,
 )
 
-# Beyond this many units a claim looks no more unusual, and typing errors should not steer the fit.
-_UNUSUAL_QUANTITY = 64
-
 
 def first_decisions(raw: DataFrame) -> DataFrame:
     """Each claim's earliest submission that was either paid or ``rejected``."""
@@ -43,12 +39,11 @@ def rejection_risk(
     magnitude is crossed with the oncology flag.
     """
     price_band = F.floor(F.log10("price"))
-    units = clamp("quantity", 1, _UNUSUAL_QUANTITY)
     claims = enrich(first_decisions(raw), drugs, diagnoses).withColumns(
         {
             "price_band_by_diagnosis": F.struct(price_band, "oncology_flag").cast("string"),
             "quantity_unknown": F.col("quantity").isNull(),
-            "log_quantity": F.log(units),
+            "log_quantity": F.log("quantity"),
         }
     )
     claims = checkpoint(claims.select("claim_id", "claim_date", _MODEL.label, *_MODEL.inputs))

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.functions.numbers import clamp
 from rxmill.operators.learning import RiskModel
 from rxmill.plans.oncology.layers import THERAPY, with_payer_type
 from rxmill.plans.oncology.measures import is_persistent
@@ -17,10 +16,6 @@ _MODEL = RiskModel(
     shrinkage=2.0,
 )
 
-# Counts of drugs from this one up, and supplies of this many weeks or more, are one category each.
-_MANY_DRUGS = 3
-_LONG_SUPPLY_WEEKS = 13
-
 
 def therapy_starts(fills: DataFrame, payers: DataFrame) -> DataFrame:
     """Whether each therapy ``stopped_early``, and what was known on its ``start_date``."""
@@ -39,9 +34,9 @@ def therapy_starts(fills: DataFrame, payers: DataFrame) -> DataFrame:
         F.col("fill_date").alias("start_date"),
         (~is_persistent(F.datediff("last_date", "fill_date"))).cast("int").alias("stopped_early"),
         F.lower("payer_type").alias("payer_type"),
-        clamp(weeks, 0, _LONG_SUPPLY_WEEKS).alias("supply_weeks"),
-        F.least(earlier, F.lit(_MANY_DRUGS)).alias("earlier_drugs"),
-        F.least(started_together, F.lit(_MANY_DRUGS)).alias("drugs_started"),
+        weeks.alias("supply_weeks"),
+        earlier.alias("earlier_drugs"),
+        started_together.alias("drugs_started"),
     )
 
 

@@ -44,11 +44,16 @@ def _with_price_factors(
 def expected_costs(
     clean: DataFrame, drugs: DataFrame, payers: DataFrame, cutoff: date
 ) -> DataFrame:
-    """The ``expected_cost`` of each claim filled from ``cutoff`` on, learnt from earlier ones."""
-    claims = _with_price_factors(clean, drugs, payers, cutoff)
-    history = claims.where((F.col("fill_date") < cutoff) & (F.col("cost") > 0)).withColumn(
-        "log_unit_cost", F.log(F.col("cost").cast("double") / F.col("quantity"))
+    """The ``expected_cost`` of each claim filled from ``cutoff`` on, learnt from earlier ones.
+
+    A claim that was delivered several times is learnt from once.
+    """
+    priced = clean.where((F.col("fill_date") < cutoff) & (F.col("cost") > 0)).distinct()
+    history, recent = (
+        _with_price_factors(claims, drugs, payers, cutoff)
+        for claims in (priced, clean.where(F.col("fill_date") >= cutoff))
     )
-    scored = _MODEL.fit_and_score(history, claims.where(F.col("fill_date") >= cutoff))
+    unit_cost = F.col("cost").cast("double") / F.col("quantity")
+    scored = _MODEL.fit_and_score(history.withColumn("log_unit_cost", F.log(unit_cost)), recent)
     expected = F.exp("prediction") * F.col("quantity")
     return scored.select("claim_id", "cost", expected.alias("expected_cost"))

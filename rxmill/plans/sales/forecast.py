@@ -1,7 +1,9 @@
-"""Forecasting each drug's monthly prescriptions as a trend times a yearly wave.
+"""Forecasting each drug's monthly prescriptions from its whole history.
 
-The sales are reduced to one row per drug and month. The fit is then a few least-squares formulas
-written as windows over each drug's months, so any number of drugs is fitted in parallel.
+As in Croston's method for intermittent demand, how much a drug sells and whether it sells at all
+are estimated apart, so months without sales cannot drag down a launch. The amount is a trend times
+a yearly wave. Both are least-squares formulas written as windows over each drug's months, so any
+number of drugs is fitted in parallel.
 """
 
 import math
@@ -10,42 +12,51 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmill.functions.dates import months_apart
+from rxmill.functions.dates import date_literal, months_apart
 from rxmill.functions.numbers import clamp, ratio
 
-# Older months are not fitted, so that one mistyped year cannot add centuries without sales.
-_HISTORY_MONTHS = 60
-
-# The history that a yearly wave needs, and the largest share of the trend that a wave may have.
+# The history that a yearly wave needs, and the largest share of the trend that each of its two
+# components may have, which keeps the season positive.
 _MONTHS_FOR_A_WAVE = 18
 _LARGEST_WAVE = 0.5
 
-# A month counts this much less than the next when the final trend is fitted.
-_MONTHLY_DISCOUNT = 0.9
+# A month counts this much less than the next: for the final trend, and for the yearly wave.
+_TREND_DISCOUNT = 0.9
+_WAVE_DISCOUNT = 0.99
 
 # Flattens the slope of a short history, which is mostly noise.
 _SLOPE_SHRINKAGE = 20.0
 
 
 def _total(value: Column) -> Column:
-    """A sum over the drug's past months."""
+    """A sum over the drug's past months with sales."""
     return F.sum(F.when(F.col("step") < 0, value)).over(Window.partitionBy("drug_name"))
 
 
-def _without_spikes(months: DataFrame) -> DataFrame:
-    """Hold the ``rate`` to twice that of a strong month; more is a data fault, not demand."""
-    past_rate = F.when(F.col("step") < 0, F.col("rate"))
-    strong = F.percentile(past_rate, 0.9).over(Window.partitionBy("drug_name"))
-    return months.withColumn("rate", clamp("rate", 0.0, 2 * F.abs(strong)))
+def _recency(discount: float) -> Column:
+    """A weight that is 1 for the drug's last month with sales, and fades before it."""
+    return F.pow(F.lit(discount), F.abs(F.col("last_step") - F.col("step")))
+
+
+def _with_trust(months: DataFrame) -> DataFrame:
+    """Add ``trust``: a weight that falls for a lone spike but not for a lasting rise.
 
+    A month is compared with the median of itself and its two nearest months with sales.
+    """
+    past = Window.partitionBy("drug_name", F.col("step") < 0).orderBy("step")
+    before = F.coalesce(F.lag("rate").over(past), F.lead("rate", 2).over(past), "rate")
+    after = F.coalesce(F.lead("rate").over(past), F.lag("rate", 2).over(past), "rate")
+    usual = F.sort_array(F.array(before, "rate", after))[1]
+    return months.withColumn("trust", F.least(ratio(2 * usual, "rate") ** 2, F.lit(1.0)))
 
-def _with_trend(months: DataFrame, value: Column, weight: Column) -> DataFrame:
+
+def _with_trend(months: DataFrame, value: Column, discount: float) -> DataFrame:
     """Add ``trend``: the weighted least-squares line through the past values, floored at zero."""
-    lag, level = F.col("lag"), F.col("level")
+    lag, level, weight = F.col("lag"), F.col("level"), F.col("trust") * _recency(discount)
     centred = months.withColumns(
         {
-            "lag": F.col("step") - _total(weight * F.col("step")) / _total(weight),
-            "level": _total(weight * value) / _total(weight),
+            "lag": F.col("step") - ratio(_total(weight * F.col("step")), _total(weight)),
+            "level": ratio(_total(weight * value), _total(weight)),
         }
     )
     slope = _total(weight * lag * value) / (_total(weight * lag * lag) + _SLOPE_SHRINKAGE)
@@ -54,34 +65,55 @@ def _with_trend(months: DataFrame, value: Column, weight: Column) -> DataFrame:
 
 def _with_season(months: DataFrame) -> DataFrame:
     """Add ``season``: the sine wave around 1 that best explains the swings about the trend."""
-    angle = F.month("month") * (2 * math.pi / 12)
+    angle, weight = F.month("month") * (2 * math.pi / 12), F.col("trust") * _recency(_WAVE_DISCOUNT)
     season = F.lit(1.0)
     for wave in (F.sin(angle), F.cos(angle)):
         swing = F.col("trend") * wave
-        height = ratio(_total(swing * (F.col("rate") - F.col("trend"))), _total(swing * swing))
+        explained = _total(weight * swing * (F.col("rate") - F.col("trend")))
+        height = ratio(explained, _total(weight * swing * swing))
         season += wave * clamp(F.zeroifnull(height), -_LARGEST_WAVE, _LARGEST_WAVE)
     is_long_enough = _total(F.lit(1)) >= _MONTHS_FOR_A_WAVE
     return months.withColumn("season", F.when(is_long_enough, season).otherwise(1.0))
 
 
+def _with_chance(months: DataFrame) -> DataFrame:
+    """Add the ``chance`` of any sales: how often they followed a month like the latest one."""
+    step, timeline = F.col("step"), Window.partitionBy("drug_name").orderBy("step")
+    weight, pause = F.pow(F.lit(_TREND_DISCOUNT), -step - 1), F.col("pause")
+    # Each month after the first is a trial that follows either a month with sales or one without.
+    trials = (1 - F.pow(F.lit(_TREND_DISCOUNT), -F.col("first_step") - 1)) / (1 - _TREND_DISCOUNT)
+    after_sales = _total(F.when(step < -1, weight / _TREND_DISCOUNT).otherwise(0.0))
+    # One success is assumed, so a drug that has only just begun to sell is expected to go on.
+    goes_on = (_total(F.when(pause == 0, weight).otherwise(0.0)) + 1) / (after_sales + 1)
+    resumes = ratio(_total(F.when(pause > 0, weight).otherwise(0.0)), trials - after_sales)
+    chance = F.when(F.col("last_step") == -1, goes_on).otherwise(resumes)
+    paused = months.withColumn("pause", step - F.lag(step).over(timeline) - 1)
+    return paused.withColumn("chance", F.zeroifnull(chance))
+
+
 def _monthly_series(clean: DataFrame, first_month: date, horizon: int) -> DataFrame:
-    """Each drug's ``actual_trx`` without gaps; ``step`` counts months from ``first_month``."""
-    start = F.greatest("first_step", F.lit(-_HISTORY_MONTHS))
+    """Each drug's past months with sales and its coming ones; ``step`` is 0 at ``first_month``."""
+    start, step = date_literal(first_month), F.col("step")
+    sold = F.when((step < 0) & (F.col("trx") > 0), step)
     return (
         clean.dropna(subset=["drug_name", "txn_date", "trx"])
-        .groupBy("drug_name", months_apart(F.lit(first_month), "txn_date").alias("step"))
+        .groupBy("drug_name", months_apart(start, "txn_date").alias("step"))
         .agg(F.sum("trx").alias("trx"))
         .groupBy("drug_name")
         .agg(
-            F.min("step").alias("first_step"),
+            F.bool_or(step < 0).alias("has_history"),
+            F.collect_list(sold).alias("sold"),
             F.map_from_entries(F.collect_list(F.struct("step", "trx"))).alias("trx_by_step"),
         )
-        .where(F.col("first_step") < 0)
-        .withColumn("step", F.explode(F.sequence(start, F.lit(horizon - 1))))
+        .where("has_history")
+        .withColumns({"first_step": F.array_min("sold"), "last_step": F.array_max("sold")})
+        .withColumn("step", F.explode(F.concat("sold", F.sequence(F.lit(0), F.lit(horizon - 1)))))
         .select(
             "drug_name",
             "step",
-            F.add_months(F.lit(first_month), "step").alias("month"),
+            "first_step",
+            "last_step",
+            F.add_months(start, "step").alias("month"),
             F.zeroifnull(F.try_element_at("trx_by_step", "step")).alias("actual_trx"),
         )
     )
@@ -93,11 +125,10 @@ def demand_forecast(clean: DataFrame, first_month: date, horizon: int) -> DataFr
         raise ValueError("the horizon must be at least one month")
     days = F.dayofmonth(F.last_day("month"))
     months = _monthly_series(clean, first_month.replace(day=1), horizon)
-    months = _without_spikes(months.withColumn("rate", ratio("actual_trx", days)))
-    seasonal = _with_season(_with_trend(months, F.col("rate"), F.lit(1.0)))
-    recency = F.pow(F.lit(_MONTHLY_DISCOUNT), -F.col("step"))
-    fitted = _with_trend(seasonal, F.col("rate") / F.col("season"), recency)
-    forecast = F.col("trend") * F.col("season") * days
+    months = _with_chance(_with_trust(months.withColumn("rate", ratio("actual_trx", days))))
+    seasonal = _with_season(_with_trend(months, F.col("rate"), _WAVE_DISCOUNT))
+    fitted = _with_trend(seasonal, F.col("rate") / F.col("season"), _TREND_DISCOUNT)
+    forecast = F.col("chance") * F.col("trend") * F.col("season") * days
     return fitted.where(F.col("step") >= 0).select(
         "drug_name", "month", "actual_trx", forecast.alias("forecast_trx")
     )

@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmill.functions.numbers import ratio
-from rxmill.operators.firsts import top_groups
-from rxmill.operators.learning import with_cluster
+from rxmill.operators.joins import sized
+from rxmill.operators.learning import sparse_vector, with_cluster
 from rxmill.operators.ordered import with_running_total
 from rxmill.plans.sales.layers import is_target
-from rxmill.sources.inline import inline_table
 from rxmill.sources.scratch import checkpoint
 
-# A mix has an entry of its own for each of the most prescribed drugs. The long tail of rare drugs
-# and misspellings is hashed into a few shared entries, so the vectors stay the same size.
-_OWN_ENTRIES = 256
-_SHARED_ENTRIES = 16
-
 
 def _decile_by_volume(providers: DataFrame) -> DataFrame:
     """The tier of each distinct ``provider_trx``, decided in whole hundredths to be exact."""
@@ -48,29 +42,24 @@ def prescriber_deciles(clean: DataFrame, targets: Sequence[str]) -> DataFrame:
 
 
 def prescribing_mixes(clean: DataFrame) -> DataFrame:
-    """Each provider's ``provider_trx`` and its ``mix``: an array of each drug's share of it."""
+    """Each provider's ``provider_trx`` and its ``mix``: a sparse vector of each drug's share."""
     prescribed = clean.where(
         (F.col("trx") > 0) & F.col("drug_name").isNotNull() & (F.col("npi") != "")
     )
-    leaders = top_groups(prescribed, "drug_name", "trx", "trx", _OWN_ENTRIES).collect()
-    entries = ((drug.drug_name, _SHARED_ENTRIES + place) for place, drug in enumerate(leaders))
-    own = inline_table(clean.sparkSession, entries, "drug_name string, own_entry int")
-    entry = F.coalesce("own_entry", F.pmod(F.hash("drug_name"), F.lit(_SHARED_ENTRIES)))
-    all_entries = F.sequence(F.lit(0), F.lit(_SHARED_ENTRIES + len(leaders) - 1))
+    volumes = checkpoint(prescribed.groupBy("npi", "drug_name").agg(F.sum("trx").alias("trx")))
+    drugs = volumes.select("drug_name").distinct()
+    places = sized(with_running_total(drugs, [], [F.col("drug_name")], F.lit(1), "place"))
     # Dividing whole hundredths gives equal mixes exactly equal shares.
-    mix = F.transform(
-        all_entries, lambda i: F.zeroifnull(F.try_element_at("volumes", i)) / F.col("whole")
-    )
+    shares = F.transform("entries.hundredths", lambda part: part / F.col("whole"))
+    mix = sparse_vector(places.rows.count(), F.col("entries.index"), shares)
     return (
-        prescribed.join(own, "drug_name", "left")
-        .groupBy("npi", entry.alias("entry"))
-        .agg(F.sum("trx").alias("trx"))
-        .withColumn("hundredths", (F.col("trx") * 100).cast("long"))
+        volumes.join(places.for_join(), "drug_name")
+        .withColumns({"index": F.col("place") - 1, "hundredths": (F.col("trx") * 100).cast("long")})
         .groupBy("npi")
         .agg(
             F.sum("trx").cast("decimal(20,2)").alias("provider_trx"),
             F.sum("hundredths").alias("whole"),
-            F.map_from_entries(F.collect_list(F.struct("entry", "hundredths"))).alias("volumes"),
+            F.sort_array(F.collect_list(F.struct("index", "hundredths"))).alias("entries"),
         )
         .select("npi", "provider_trx", mix.alias("mix"))
     )

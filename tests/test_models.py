@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from rxmill.operators.learning import RiskModel
 from rxmill.plans.claims.queries import claims_rejection_model
 from rxmill.plans.claims.rejection import rejection_risk
 from rxmill.plans.oncology import layers
@@ -133,6 +134,46 @@ def test_equal_mixes_share_a_segment_whatever_their_volume(spark):
     assert segment["1"] == segment["2"] != segment["3"]
 
 
+def test_providers_who_differ_only_in_rare_drugs_are_told_apart(spark):
+    common = [{"npi": "big", "drug_name": f"D{n}", "trx": Decimal(900)} for n in range(1200)]
+    rare = [{"npi": str(n), "drug_name": f"R{n % 6}", "trx": Decimal(1)} for n in range(600)]
+    result = prescriber_segments(frame(spark, tables.RAW_SALES, common + rare), 6)
+    pairs = rows_of(result.where("npi != 'big'").selectExpr("int(npi) % 6", "segment").distinct())
+    assert sorted(segment for _, segment in pairs) == list(range(6))
+
+
+def test_every_one_of_very_many_categories_has_its_own_effect(spark):
+    cases = spark.range(40_000).selectExpr("id AS hospital", "int(id % 2) AS rejected")
+    scored = RiskModel("rejected", ["hospital"], shrinkage=0.01).fit_and_score(cases, cases)
+    assert scored.where("abs(probability - rejected) > 0.25").isEmpty()
+
+
+def october_forecast(spark, trx_by_month):
+    records = [{"drug_name": "A", "txn_date": day, "trx": Decimal(n)} for day, n in trx_by_month]
+    return demand_forecast(frame(spark, tables.RAW_SALES, records), OCTOBER, 1).first().forecast_trx
+
+
+@pytest.mark.parametrize("stray_year", [1, 2022])
+def test_a_stray_old_sale_does_not_wipe_out_a_launch(spark, stray_year):
+    launch = [(date(2024, month, 1), 1000) for month in (7, 8, 9)]
+    forecast = october_forecast(spark, [(date(stray_year, 1, 1), 1), *launch])
+    assert forecast == pytest.approx(1000, rel=0.1)
+
+
+def test_a_yearly_wave_is_learnt_from_sales_of_long_ago(spark):
+    def wave(month):
+        return round(100 + 40 * math.cos((month - 10) * math.pi / 6))
+
+    old = [(date(year, n, 1), wave(n)) for year in range(2012, 2019) for n in range(1, 13)]
+    recent = [(date(2024, month, 1), wave(month)) for month in (4, 5, 6, 7, 8, 9)]
+    assert october_forecast(spark, old + recent) == pytest.approx(140, rel=0.03)
+    assert october_forecast(spark, recent) < 125
+
+
+def test_a_drug_that_stopped_selling_is_not_expected_back(spark):
+    assert october_forecast(spark, [(date(2023, month, 1), 500) for month in range(1, 13)]) == 0
+
+
 def test_a_flood_of_copies_does_not_throw_the_forecast(spark):
     def sale(month):
         return {"drug_name": "A", "txn_date": month, "trx": Decimal(100)}
