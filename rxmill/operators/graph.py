@@ -4,13 +4,13 @@ A node's neighbours are only ever aggregated or joined, never gathered into a li
 touch any share of the edges. Every iteration is saved to shared storage.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.operators.joins import Sized, sized, with_group_totals
-from rxmill.sources.scratch import checkpoint, checkpoint_and_measure, stage
+from rxmill.operators.joins import Sized, broadcast_limit, sized, with_group_totals
+from rxmill.operators.skew import spread_by
+from rxmill.session import setting
+from rxmill.sources.scratch import checkpoint, checkpoint_and_measure, release, stage
 
 _SCORE_BYTES = 16
 
@@ -51,7 +51,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Sized:
         walks = _follow(
             walks.withColumn("previous", F.col("leader")), "leader", favourites.for_join()
         )
-    return sized(walks.select("node", F.least("leader", "previous").alias("leader")))
+    leaders = sized(walks.select("node", F.least("leader", "previous").alias("leader")))
+    release(favourites.rows)
+    return leaders
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -61,20 +63,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     shrinks by a constant factor each time, so even a long chain takes logarithmically many steps.
     """
     steps = [nodes.select("node", F.col("node").alias("leader"))]
-    for seed in count():
-        edges = stage(_simple(edges))
-        if edges.isEmpty():
-            break
-        leaders = _choose_leaders(edges, seed)
+    edges = stage(_simple(edges))
+    while not edges.isEmpty():
+        leaders = _choose_leaders(edges, seed=len(steps))
         steps.append(leaders.rows)
-        edges = _follow(_follow(edges, "src", leaders.for_join()), "dst", leaders.for_join())
+        merged = _follow(_follow(edges, "src", leaders.for_join()), "dst", leaders.for_join())
+        earlier, edges = edges, stage(_simple(merged))
+        release(earlier)
+    release(edges)
 
     # Going from the last and smallest step to the first joins each large table only once.
-    labels = steps.pop()
-    while steps:
-        labels = _follow(steps.pop(), "leader", labels)
+    labels = steps[-1]
+    for step in reversed(steps[:-1]):
+        labels = _follow(step, "leader", labels)
+    labels = checkpoint(labels)
+    release(*steps)
     summary = F.min("node").alias("component"), F.count("*").alias("size")
-    return with_group_totals(checkpoint(labels), ["leader"], *summary).drop("leader")
+    return with_group_totals(labels, ["leader"], *summary).drop("leader")
+
+
+def _arranged_by_node(links: DataFrame) -> DataFrame:
+    """Store staged links partitioned and sorted, so that no join on ``node`` moves them again."""
+    # A checkpoint remembers its partitioning only if adaptive execution cannot change it.
+    with setting(links.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        arranged = checkpoint(spread_by(links, "node").sortWithinPartitions("node"))
+    release(links)
+    return arranged
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -82,7 +96,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
     Scores start equal and always add up to 1. A node without outgoing edges spreads its score over
     all nodes. What every node gets alike is carried as one number, ``base``, so an iteration is one
-    join and one aggregation that involve only the edges.
+    join and one aggregation that involve only the edges. The edges are never shuffled for it.
     """
     nodes, node_count = checkpoint_and_measure(nodes, F.count("*"))
     if node_count == 0:
@@ -91,14 +105,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     outgoing = with_group_totals(edges, ["src"], F.sum("weight").alias("total"))
     share = damping * F.col("weight") / F.col("total")
     links = stage(outgoing.select(F.col("src").alias("node"), "dst", share.alias("share")))
+    scores_fit = node_count * _SCORE_BYTES <= broadcast_limit(nodes.sparkSession)
+    if not scores_fit:
+        links = _arranged_by_node(links)
 
-    received, base = nodes.withColumn("score", F.lit(0.0)).limit(0), 1 / node_count
+    scores, base = nodes.withColumn("score", F.lit(0.0)).limit(0), 1 / node_count
     for _ in range(iterations):
         inflow = F.sum(F.zeroifnull("score") * F.col("share")) + base * F.sum("share")
-        by_target = links.join(received, "node", "left").groupBy(F.col("dst").alias("node"))
-        scores, passed_on = checkpoint_and_measure(
-            by_target.agg(inflow.alias("score")), F.zeroifnull(F.sum("score"))
+        scored = links.join(F.broadcast(scores) if scores_fit else scores, "node", "left")
+        earlier, (scores, passed_on) = scores, checkpoint_and_measure(
+            scored.groupBy(F.col("dst").alias("node")).agg(inflow.alias("score")),
+            F.zeroifnull(F.sum("score")),
         )
-        received = Sized(scores, node_count * _SCORE_BYTES).for_join()
+        release(earlier)
         base = (1 - passed_on) / node_count
-    return nodes.join(received, "node", "left").withColumn("score", F.zeroifnull("score") + base)
+    release(links)
+    return nodes.join(scores, "node", "left").withColumn("score", F.zeroifnull("score") + base)

@@ -5,10 +5,11 @@ key's shuffle partition. It cannot know the size of an aggregate before running
 would shuffle the large side just in case. The helpers here measure the aggregate first.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -29,6 +30,13 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _field_bytes(column: StructField) -> Column:
     if isinstance(column.dataType, StringType | BinaryType):
         return F.coalesce(F.octet_length(column.name).cast("long"), F.lit(0)) + _BYTES_PER_FIELD
@@ -45,12 +53,12 @@ class Sized:
     size: int
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
+        """The rows, marked for broadcast if they fit the `broadcast_limit`.
 
         Larger ones are joined by shuffle, where adaptive execution splits any hot key.
         """
-        limit = self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-        return F.broadcast(self.rows) if self.size <= limit else self.rows
+        fits = self.size <= broadcast_limit(self.rows.sparkSession)
+        return F.broadcast(self.rows) if fits else self.rows
 
 
 def sized(rows: DataFrame) -> Sized:

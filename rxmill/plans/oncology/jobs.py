@@ -92,14 +92,14 @@ def onc_monthly_kpi_job(
     fact = store_facts(warehouse, RAW_CLAIMS_RX.read(spark, data_dir), drugs)
 
     warehouse.create_layers("int", "bus", "rpt")
-    rolling = warehouse.write_all(
+    warehouse.write_all(
         {
             "int.rolling_claims": measures.rolling_claims(fact),
             "int.adherence_persistence": measures.adherence(fact),
             "bus.switch_flags": switch_flags(fact, market),
         }
-    )["int.rolling_claims"]
-    report = kpi.monthly_report(fact, rolling, payers, geography, providers, market)
+    )
+    report = kpi.monthly_report(fact, payers, geography, providers, market)
     return warehouse.write("rpt.monthly_kpis", report)
 
 

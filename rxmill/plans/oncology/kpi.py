@@ -85,9 +85,15 @@ def weekly_report(claims: DataFrame, market: Market) -> DataFrame:
     return patient_cells.groupBy(cell).agg(*_shared_measures(market))
 
 
+def _mean_monthly_claims(months: int) -> Column:
+    """The drug's claims in all states, averaged over its last so many ``observed`` months."""
+    recent = Window.partitionBy("drug_name").orderBy("observed").rangeBetween(1 - months, 0)
+    mean = ratio(F.sum("total_claims").over(recent), F.least("observed", F.lit(months)))
+    return F.when(F.col("drug_name").isNotNull() & F.col("month_start").isNotNull(), mean)
+
+
 def monthly_report(
     claims: DataFrame,
-    rolling: DataFrame,
     payers: DataFrame,
     geography: DataFrame,
     providers: DataFrame,
@@ -97,22 +103,23 @@ def monthly_report(
     """The weekly measures plus payer mix, trends and adoption, per month, drug and provider state.
 
     Args:
-        rolling: The result of `rxmill.plans.oncology.measures.rolling_claims`.
         calendar_yoy: Despite its customary name, ``yoy_patient_growth`` compares with the previous
             observed month. Set this to compare with the same month a year earlier.
     """
     cell = ["month_start", "drug_name", "state"]
-    located = with_geography(claims, geography).withColumn("month_start", month_start("fill_date"))
+    dated = claims.withColumn("month_start", month_start("fill_date"))
     claim_order = _claim_order(claims, "claim_id", "provider_id")
     patient_cells = _patient_cells(
-        with_payer_type(located, payers),
+        with_payer_type(with_geography(dated, geography), payers),
         cell,
         market,
         claim_order,
         *measures.claim_counts_by_payer(),
     )
     cells = patient_cells.groupBy(cell).agg(*_shared_measures(market), *measures.payer_mix())
-    reach = located.groupBy(cell).agg(F.count_distinct("provider_id").alias("providers"))
+    # Reduced before the join, even the busiest provider has only one row per month and drug.
+    prescribers = dated.select("month_start", "drug_name", "provider_id").distinct()
+    reach = with_geography(prescribers, geography).groupBy(cell).count()
     known_providers = providers.agg(F.count("*")).scalar()
     if calendar_yoy:
         earlier_patients = year_earlier("unique_patients", ["drug_name", "state"], "month_start")
@@ -121,7 +128,7 @@ def monthly_report(
         earlier_patients = F.lag("unique_patients").over(timeline)
     return (
         join_null_safe(cells, reach, cell)
-        .join(rolling, ["drug_name", "month_start"], "left")
+        .withColumn("observed", F.dense_rank().over(series(["drug_name"], "month_start")))
         .select(
             F.year("month_start").alias("year"),
             F.month("month_start").alias("month"),
@@ -139,10 +146,10 @@ def monthly_report(
             "payer_medicare_pct",
             "payer_medicaid_pct",
             F.col("total_claims").alias("state_total_claims"),
-            F.col("rolling_r3m_avg").alias("r3m_claims_avg"),
-            F.col("rolling_r6m_avg").alias("r6m_claims_avg"),
+            _mean_monthly_claims(3).alias("r3m_claims_avg"),
+            _mean_monthly_claims(6).alias("r6m_claims_avg"),
             growth("unique_patients", earlier_patients).alias("yoy_patient_growth"),
-            ratio("providers", known_providers).alias("provider_adoption_rate"),
+            ratio("count", known_providers).alias("provider_adoption_rate"),
             "switch_rate",
         )
     )

@@ -91,8 +91,7 @@ def onc_kpi_monthly(
     """The monthly report per drug and state, without storing any layer."""
     claims = onc_drug_mapping(spark, data_dir)
     masters = (table.read(spark, data_dir) for table in (PAYER_MDM, GEOGRAPHY_MDM, PROVIDER_MDM))
-    rolling = measures.rolling_claims(claims)
-    return kpi.monthly_report(claims, rolling, *masters, Market(target, competitors), calendar_yoy)
+    return kpi.monthly_report(claims, *masters, Market(target, competitors), calendar_yoy)
 
 
 def onc_kpi_weekly(

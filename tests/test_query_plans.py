@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rxmill.operators import firsts, joins, ordered
+from rxmill.operators import firsts, graph, joins, ordered
 from rxmill.plans.claims import queries as claims
 from rxmill.plans.oncology import layers
 from rxmill.plans.oncology import queries as oncology
+from rxmill.plans.oncology.kpi import monthly_report
+from rxmill.plans.oncology.switching import Market
 from rxmill.plans.sales import queries as sales
 from rxmill.plans.workforce import queries as workforce
 
@@ -124,3 +126,34 @@ def test_a_hot_key_is_spread(spark, configure, step):
 def test_copies_stay_spread_however_well_they_compress(spark, configure, step):
     configure({"spark.sql.shuffle.partitions": "32"})
     assert busiest_task_share(spark, step, F.lit(0)) < 1 / 7
+
+
+def test_the_monthly_report_spreads_a_hot_provider_in_a_plain_session(spark, configure, capsys):
+    configure(MINIATURE_CLUSTER | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    claims = spark.range(ROWS, numPartitions=16).selectExpr(
+        "id AS claim_id",
+        "id AS patient_id",
+        "if(id % 3 = 0, 0, id) AS provider_id",
+        "id % 50 AS payer_id",
+        "string(id % 5) AS drug_name",
+        "date_from_unix_date(int(id % 400)) AS fill_date",
+        "30 AS days_supply",
+    )
+    payers = spark.range(50).selectExpr("id AS payer_id", "string(id) AS payer_type")
+    geography = spark.range(ROWS + 1).selectExpr("id AS provider_id", "id % 30 AS state")
+    report = monthly_report(claims, payers, geography, geography, Market("1", ["2"]))
+    assert sum(row.total_claims for row in report.collect()) == ROWS
+    report.explain()
+    plan = capsys.readouterr().out
+    plan = plan[: plan.rindex("== Initial Plan ==")]
+    assert plan.count(f"Range (0, {ROWS},") == 2
+    # One join on the provider is split, and the other gets each provider's claims already reduced.
+    assert re.search(r"Join\(skew=true\) \[provider_id", plan)
+    assert re.search(r"keys=\[month_start#\d+, drug_name#\d+, provider_id#\d+L\]", plan)
+
+
+def test_arranged_links_are_joined_without_moving_them(spark, configure, plan_of):
+    configure(MINIATURE_CLUSTER)
+    links = graph._arranged_by_node(spark.range(99).selectExpr("id % 9 AS node", "id AS dst"))
+    plan = plan_of(links.join(spark.range(9).selectExpr("id + 1 AS node"), "node", "left"))
+    assert len(re.findall(r"\d\) Exchange", plan)) == 1
