@@ -7,12 +7,26 @@ from pyspark.sql import functions as F
 
 from rxmill.functions import ColumnOrName, as_column
 
+_CALENDAR_REFORM = 1582
+
 
 def date_literal(day: date | None) -> Column:
     """Any date that the data may hold; ``F.lit`` rejects or shifts those before the year 1583."""
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def between_days(day: ColumnOrName, first: date | None, last: date | None) -> Column:
+    """Whether a date lies in a period, ends included, for any dates that the data may hold.
+
+    Spark hands filters to Parquet in the old mixed calendar, which lacks ten days of 1582. Earlier
+    periods are therefore compared as day numbers, which it does not hand down.
+    """
+    values = [as_column(day), date_literal(first), date_literal(last)]
+    if first and first.year <= _CALENDAR_REFORM:
+        values = list(map(F.unix_date, values))
+    return values[0].between(*values[1:])
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

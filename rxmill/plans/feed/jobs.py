@@ -1,20 +1,16 @@
 """Feed jobs that store files or tables."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmill.plans.feed import deliveries, provider_history, reports
-from rxmill.plans.feed.refresh import DeliveryFailed, FeedRefresh
-from rxmill.sources import catalog
+from rxmill.plans.feed.refresh import DeliveryFailed, FeedRefresh, publish
 from rxmill.sources.scratch import scratch_path
 from rxmill.sources.tables import PATIENT_FEED, TREATMENTS
 from rxmill.sources.versioned import VersionedTable
 from rxmill.sources.warehouse import Warehouse
 
-_logger = logging.getLogger(__name__)
-
 
 def feed_land_job(
     spark: SparkSession,
@@ -36,19 +32,18 @@ def feed_refresh_job(
     landing_dir: str,
     target_dir: str,
     log_dir: str,
-    allow_stale: bool = False,
+    table: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Land, validate and load each new delivery of the feed, and return the target table.
 
-    Every failed delivery is logged. If the newest one fails the target is left stale, which raises
-    `DeliveryFailed` unless ``allow_stale`` is set.
+    Given a ``table``, each load also replaces its rows, in Spark's catalog or behind ``jdbc_url``.
+    Every attempt is logged. If any delivery fails, the later ones are still offered, and
+    `DeliveryFailed` then reports all the failures.
     """
-    refresh = FeedRefresh(spark, source_dir, landing_dir, target_dir, log_dir)
-    errors = [outcome.error for outcome in refresh.load_new()]
-    for error in filter(None, errors):
-        _logger.warning(error)
-    if errors and errors[-1] and not allow_stale:
-        raise DeliveryFailed(errors[-1])
+    refresh = FeedRefresh(spark, source_dir, landing_dir, target_dir, log_dir, table, jdbc_url)
+    if errors := [outcome.error for outcome in refresh.load_new() if outcome.error]:
+        raise DeliveryFailed("\n".join(errors))
     return refresh.target.read()
 
 
@@ -59,13 +54,8 @@ def feed_publish_job(
     target = VersionedTable(spark, target_dir, TREATMENTS)
     if target.version == 0:
         raise FileNotFoundError(f"no delivery has been loaded into {target_dir}")
-    treatments = target.read()
-    if jdbc_url:
-        catalog.refresh_jdbc_table(treatments, jdbc_url, table)
-    else:
-        catalog.create_table(spark, table, TREATMENTS)
-        catalog.refresh_table(treatments, table)
-    return treatments
+    publish(target.read(), table, jdbc_url)
+    return target.read()
 
 
 def feed_rejected_fields(

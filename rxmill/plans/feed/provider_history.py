@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill.functions.dates import date_literal
+from rxmill.functions.dates import between_days, date_literal
 from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.plans.feed.deliveries import blank_as_null, delivery_dates
 from rxmill.sources.scratch import checkpoint
@@ -67,5 +67,5 @@ def merge_delivery(history: VersionedTable, delivery: DataFrame, delivered_on: d
 def merge_feed(history: VersionedTable, feed: DataFrame) -> None:
     """Merge all deliveries in a table of feed records, oldest first."""
     for delivered_on in delivery_dates(feed):
-        delivery = feed.where(F.col("delivered_on") == date_literal(delivered_on))
+        delivery = feed.where(between_days("delivered_on", delivered_on, delivered_on))
         merge_delivery(history, delivery, delivered_on)

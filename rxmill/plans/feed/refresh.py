@@ -8,26 +8,35 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmill.functions.dates import date_literal
 from rxmill.operators.records import parse_records
 from rxmill.plans.feed import deliveries
-from rxmill.sources.landing import LoadLog
+from rxmill.sources import catalog
+from rxmill.sources.csv_files import CsvFolder, UnreadableFolder
+from rxmill.sources.landing import LoadLog, counts_per_file, file_table
+from rxmill.sources.scratch import scratch_scope, stage
 from rxmill.sources.tables import TREATMENTS
 from rxmill.sources.versioned import VersionedTable
 
 LOADED = "LOADED"
 FAILED = "FAILED"
 
-_LOG_ENTRY = (
-    "delivered_on date, file_name string, row_count bigint, bad_rows bigint, "
-    "status string, error string"
-)
-
-# The number of records and of bad records by file name; unknown if the files could not be read.
-_Counts = dict[str, tuple[int | None, int | None]]
+_LOG_ENTRY = {
+    "delivered_on": "date",
+    "file_name": "string",
+    "row_count": "bigint",
+    "bad_rows": "bigint",
+    "status": "string",
+    "error": "string",
+    "published_to": "string",
+}
 
 
 class DeliveryFailed(Exception):
-    """A delivery could not be loaded. The target keeps the rows it had."""
+    """One or more deliveries could not be loaded. None of them has changed the target."""
+
+
+_LOAD_FAILURES = (DeliveryFailed, UnreadableFolder, PySparkException, Py4JJavaError, OSError)
 
 
 @dataclass(frozen=True)
@@ -38,17 +47,27 @@ class Outcome:
     error: str | None = None
 
 
-def _count_records(records: DataFrame) -> _Counts:
-    counts = records.groupBy("file_name").agg(F.count("*"), F.count_if("is_bad"))
-    return {name: (rows, bad) for name, rows, bad in counts.collect()}
+def publish(treatments: DataFrame, table: str, jdbc_url: str | None = None) -> None:
+    """Replace the rows of a catalog table, created if missing, or of a table behind a JDBC URL."""
+    if jdbc_url:
+        catalog.refresh_jdbc_table(treatments, jdbc_url, table)
+    else:
+        catalog.create_table(treatments.sparkSession, table, TREATMENTS)
+        catalog.refresh_table(treatments, table)
+
 
+def _typed(folder: CsvFolder, names: list[str]) -> DataFrame:
+    """Read and type the files once, for everything that follows."""
+    records = parse_records(deliveries.blank_as_null(folder.read(names)), TREATMENTS)
+    return stage(records.select("typed.*", "file_name", "is_bad"))
 
-def _require_readable(counts: _Counts) -> None:
-    if faulty := {name: bad for name, (_, bad) in counts.items() if bad}:
-        raise DeliveryFailed(
-            f"{sum(faulty.values())} unreadable record(s) in {len(faulty)} file(s), "
-            f"first in {min(faulty)}"
-        )
+
+def _require_readable(records: DataFrame) -> None:
+    bad = records.where("is_bad")
+    if not bad.isEmpty():
+        summary = F.count("*"), F.count_distinct("file_name"), F.min("file_name")
+        count, files, first = bad.agg(*summary).first()
+        raise DeliveryFailed(f"{count} unreadable record(s) in {files} file(s), first in {first}")
 
 
 def _without_stack_trace(failure: Exception) -> str:
@@ -56,43 +75,59 @@ def _without_stack_trace(failure: Exception) -> str:
 
 
 class FeedRefresh:
-    """Loads deliveries from a source folder, by way of a landing folder, into the ``target``."""
+    """Loads deliveries from a source folder, by way of a landing folder, into the ``target``.
+
+    Args:
+        table: If given, each load is also published to this table, and fails if that fails.
+        jdbc_url: Where that table is, unless it is in Spark's catalog.
+    """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, landing_dir: str, target_dir: str, log_dir: str
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        landing_dir: str,
+        target_dir: str,
+        log_dir: str,
+        table: str | None = None,
+        jdbc_url: str | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.landing_dir = landing_dir
         self.target = VersionedTable(spark, target_dir, TREATMENTS)
         self.log = LoadLog(spark, log_dir, _LOG_ENTRY)
+        self._table, self._jdbc_url = table, jdbc_url
 
     def load(self, delivered_on: date) -> None:
         """Land one delivery, validate all of it and only then replace the target's rows.
 
-        Each of its files gets a log entry, whatever the outcome.
+        Each of its files gets a log entry, whatever the outcome, and a delivery without files gets
+        one without a name. Counts are null only if the files could not be read at all.
 
         Raises:
             DeliveryFailed: If it has no files or a bad record, or cannot be read or written.
         """
         source = deliveries.delivery_folder(self.spark, self.source_dir, delivered_on)
         landing = deliveries.delivery_folder(self.spark, self.landing_dir, delivered_on)
-        names = source.names()
-        if not names:
-            raise DeliveryFailed(f"the delivery of {delivered_on} has no files")
-
-        counts = dict.fromkeys(names, (None, None))
-        try:
-            deliveries.land_files(source, landing, {name: name for name in names})
-            records = parse_records(deliveries.blank_as_null(landing.read(names)), TREATMENTS)
-            counts = dict.fromkeys(names, (0, 0)) | _count_records(records)
-            _require_readable(counts)
-            self.target.replace(records.select("typed.*"))
-        except (DeliveryFailed, PySparkException, Py4JJavaError, OSError) as failure:
-            error = _without_stack_trace(failure)
-            self._log_attempt(delivered_on, counts, FAILED, error)
-            raise DeliveryFailed(f"the delivery of {delivered_on} failed: {error}") from failure
-        self._log_attempt(delivered_on, counts, LOADED, None)
+        names, records = [], None
+        with scratch_scope(self.spark):
+            try:
+                if not (names := source.names()):
+                    raise DeliveryFailed("it has no files")
+                try:
+                    deliveries.land_files(source, landing, dict(zip(names, names, strict=True)))
+                except _LOAD_FAILURES:
+                    records = _typed(source, names)
+                    raise
+                records = _typed(landing, names)
+                _require_readable(records)
+                self._store(records.select(*TREATMENTS.columns))
+            except _LOAD_FAILURES as failure:
+                error = _without_stack_trace(failure)
+                self._log_attempt(delivered_on, names, records, status=FAILED, error=error)
+                raise DeliveryFailed(f"the delivery of {delivered_on} failed: {error}") from failure
+            self._log_attempt(delivered_on, names, records, status=LOADED, published_to=self._table)
 
     def load_new(self) -> list[Outcome]:
         """Offer every delivery newer than the last loaded one, oldest first.
@@ -114,7 +149,17 @@ class FeedRefresh:
                 outcomes.append(Outcome(delivered_on))
         return outcomes
 
+    def _store(self, treatments: DataFrame) -> None:
+        if self._table:
+            publish(treatments, self._table, self._jdbc_url)
+        self.target.replace(treatments)
+
     def _log_attempt(
-        self, delivered_on: date, counts: _Counts, status: str, error: str | None
+        self, delivered_on: date, names: list[str], records: DataFrame | None, **outcome: str | None
     ) -> None:
-        self.log.append([(delivered_on, name, *counts[name], status, error) for name in counts])
+        entries = file_table(self.spark, names or [None])
+        if records is not None:
+            tallies = {"row_count": F.lit(True), "bad_rows": F.col("is_bad")}
+            entries = counts_per_file(entries, records, tallies)
+        shared = {name: F.lit(value) for name, value in outcome.items()}
+        self.log.append(entries.withColumns(shared | {"delivered_on": date_literal(delivered_on)}))

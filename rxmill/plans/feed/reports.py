@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.functions.dates import date_literal
+from rxmill.functions.dates import between_days
 from rxmill.functions.text import empty_to_null, normalize_text
 from rxmill.operators.records import unreadable_values
 from rxmill.operators.trends import share_within
@@ -61,7 +61,7 @@ def outcome_report(feed: DataFrame) -> DataFrame:
         empty_to_null(normalize_text(name)).alias(name) for name in (*cell, "patient_id", "hcp_id")
     )
     return (
-        feed.where(F.col("delivered_on") == date_literal(newest))
+        feed.where(between_days("delivered_on", newest, newest))
         .select(*cleaned)
         .where(F.col("patient_id").isNotNull())
         .groupBy(*cell)

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from rxmill.operators.constraints import exceeds_length
 from rxmill.operators.records import parse_records
 from rxmill.sources.csv_files import MALFORMED, CsvFolder
-from rxmill.sources.inline import inline_table
-from rxmill.sources.landing import LandingZone, LoadLog
+from rxmill.sources.landing import LandingZone, LoadLog, counts_per_file, file_table
+from rxmill.sources.scratch import scratch_scope, stage
 from rxmill.sources.tables import RAW_CLAIMS_RX
 
-_LOG_ENTRY = "file_name string, row_count bigint, rejected_rows bigint, status string"
+_LOG_ENTRY = {
+    "file_name": "string",
+    "row_count": "bigint",
+    "rejected_rows": "bigint",
+    "status": "string",
+}
 
 
 def _screen(records: DataFrame) -> DataFrame:
@@ -26,6 +31,13 @@ def _screen(records: DataFrame) -> DataFrame:
     )
 
 
+def _log_entries(loaded: DataFrame, claims: DataFrame) -> DataFrame:
+    tallies = {"row_count": F.col("reason").isNull(), "rejected_rows": F.col("reason").isNotNull()}
+    counts = counts_per_file(loaded, claims.withColumnRenamed("load_name", "file_name"), tallies)
+    status = F.when(F.col("rejected_rows") > 0, "PARTIAL").otherwise("LOADED")
+    return counts.withColumn("status", status)
+
+
 class ClaimsLanding:
     """The landing table for pharmacy claims, with its quarantine and load log.
 
@@ -53,24 +65,13 @@ class ClaimsLanding:
         if not names:
             return []
         defaults = {name: F.expr(RAW_CLAIMS_RX.defaults[name]).cast("string") for name in omitted}
-        self.zone.store(_screen(inbox.read(names).withColumns(defaults)))
-        self.log.append(self._entries(names))
+        with scratch_scope(self.spark):
+            claims = stage(_screen(inbox.read(names).withColumns(defaults)))
+            self.zone.store(claims)
+            self.log.append(_log_entries(file_table(self.spark, names), claims))
         return names
 
     def _not_logged(self, names: list[str]) -> list[str]:
-        offered = inline_table(self.spark, zip(names), "file_name string")
-        new = offered.join(self.log.read(), "file_name", "left_anti")
+        """Spark's readers take their paths from the driver, so these names do come back to it."""
+        new = file_table(self.spark, names).join(self.log.read(), "file_name", "left_anti")
         return sorted(row.file_name for row in new.collect())
-
-    def _entries(self, names: list[str]) -> list[tuple]:
-        """Log entries that count each file's rows as they were stored."""
-
-        def rows_by_file(rows: DataFrame) -> dict[str, int]:
-            stored = rows.where(F.col("load_name").isin(names)).groupBy("load_name").count()
-            return dict.fromkeys(names, 0) | dict(stored.collect())
-
-        landed, rejected = rows_by_file(self.zone.landed()), rows_by_file(self.zone.quarantine())
-        return [
-            (name, landed[name], rejected[name], "PARTIAL" if rejected[name] else "LOADED")
-            for name in names
-        ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.functions.dates import date_literal
+from rxmill.functions.dates import between_days
 from rxmill.operators.constraints import exceeds_length, lacks_required
 from rxmill.operators.firsts import ascending, flag_first
 from rxmill.sources.landing import LandingZone
@@ -46,7 +46,7 @@ def load_sales(zone: LandingZone, batch: DataFrame) -> None:
     batch = RAW_SALES.conform(batch)
     day = F.col("txn_date")
     name, first_day, last_day = batch.agg(_fingerprint(), F.min(day), F.max(day)).first()
-    in_period = day.between(date_literal(first_day), date_literal(last_day))
+    in_period = between_days(day, first_day, last_day)
     rivals = zone.landed().where((F.col("load_name") != name) & in_period)
     zone.store(screen_sales(batch, rivals).withColumn("load_name", F.lit(name)))
 

@@ -7,6 +7,7 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,11 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# With a non-character as the null marker, a missing field is null and a quoted empty one is empty.
+# With a null marker that no file can hold, a missing field is null and a quoted empty one is empty.
 # Without pruning, a record's fields are counted whichever of them a query uses.
 _READ_OPTIONS = {
     **CSV_FORMAT,
-    "nullValue": "\uffff",
+    "nullValue": uuid4().hex,
     "columnNameOfCorruptRecord": MALFORMED,
     "columnPruning": "false",
     "recursiveFileLookup": "true",
@@ -43,6 +44,10 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+class UnreadableFolder(ValueError):
+    """A folder holds something that cannot be read as one of its files."""
+
+
 def _pieces_folder(name: str) -> str:
     encoded = _ENCODED_IN_FOLDERS.sub(lambda found: quote(found[0], safe=""), name)
     return _PIECES + (encoded or _EMPTY_NAME)
@@ -93,12 +98,12 @@ class CsvFolder:
             name = entry.name
             if entry.is_folder:
                 if not name.startswith(_PIECES):
-                    raise ValueError(
+                    raise UnreadableFolder(
                         f"{self.path}/{name} is not a CSV file or a folder of its pieces"
                     )
                 name = "" if name == _PIECES + _EMPTY_NAME else unquote(name.removeprefix(_PIECES))
             if name in found:
-                raise ValueError(f"{self.path} holds {name} both whole and in pieces")
+                raise UnreadableFolder(f"{self.path} holds {name} both whole and in pieces")
             found[name] = entry.name
         return found
 
@@ -107,11 +112,18 @@ class CsvFolder:
         return sorted(self._entry_by_name())
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
-        """The records of the named files, or of all, with `MALFORMED` and their ``file_name``."""
+        """The records of the named files, or of all, with `MALFORMED` and their ``file_name``.
+
+        Raises:
+            UnreadableFolder: For a plain file whose name starts with ``_`` or ``.``, since Spark
+                would pass over it in silence.
+        """
         entries = self._entry_by_name()
         names = entries.keys() if names is None else set(names)
         if missing := names - entries.keys():
             raise FileNotFoundError(f"{self.path} has no file {', '.join(sorted(missing))}")
+        if hidden := sorted(name for name in names if entries[name].startswith(("_", "."))):
+            raise UnreadableFolder(f"rename {', '.join(hidden)}: Spark cannot read hidden files")
         if not names:
             return inline_table(self.spark, [], f"{self._schema}, file_name string")
         paths = [files.literal(f"{self.path}/{entries[name]}") for name in names]
@@ -129,23 +141,25 @@ class CsvFolder:
         The files are written in pieces, so none of them may lie in the folder as a plain file.
         """
         files.make_folder(self.spark, self.path)
-        before = self._pieces(names)
+        entries = self._entry_by_name()
+        replaced = entries.keys() & set(names)
+        if plain := sorted(name for name in replaced if entries[name] == name):
+            raise FileExistsError(f"{self.path} holds {', '.join(plain)} as a plain file")
+        old_pieces = self._pieces(replaced) if replaced else None
         writer = records.select(*self.columns, "file_name").write.partitionBy("file_name")
         writer.options(**CSV_FORMAT, partitionOverwriteMode="dynamic").csv(self.path, "overwrite")
 
         # Spark writes nothing for a file without records, and would leave its old version in place.
-        after = self._pieces(before)
-        stale = {name for name in before if after[name] == before[name]}
-        for name in stale | (set(names) - set(self.names())):
+        without_records = set(names) - set(self.names())
+        if replaced:
+            stale = self._pieces(replaced).intersect(old_pieces).select("file_name").distinct()
+            without_records.update(name for (name,) in stale.collect())
+        for name in without_records:
             header_only = records.select(*self.columns).limit(0).write.options(**CSV_FORMAT)
             header_only.csv(f"{self.path}/{_pieces_folder(name)}", "overwrite")
 
-    def _pieces(self, names: Collection[str]) -> dict[str, list[files.Entry]]:
-        """The pieces of those of the named files that exist."""
-        entries = self._entry_by_name()
-        present = entries.keys() & set(names)
-        if plain := sorted(name for name in present if entries[name] == name):
-            raise FileExistsError(f"{self.path} holds {', '.join(plain)} as a plain file")
-        return {
-            name: files.list_folder(self.spark, f"{self.path}/{entries[name]}") for name in present
-        }
+    def _pieces(self, names: Collection[str]) -> DataFrame:
+        """The ``path`` and ``file_name`` of the named files' present pieces, while they last."""
+        folders = [files.literal(f"{self.path}/{_pieces_folder(name)}") for name in names]
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+        return self.spark.read.load(folders, "binaryFile", **options).select("path", _file_name())

@@ -12,6 +12,9 @@ from rxmill.jvm import hadoop_path
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
+# What Spark, Hadoop and desktops leave in folders beside the data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_draft-\w+|\.spark-staging-.*|\..*\.crc|\.DS_Store")
+
 
 @dataclass(frozen=True, order=True)
 class Entry:
@@ -58,8 +61,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds. Only for one that the caller made in this run."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's children by name, without those Spark treats as hidden (``_`` or ``.`` first)."""
+    """A folder's children by name, without markers such as ``_SUCCESS``."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"no such folder: {path}")
@@ -67,7 +77,7 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
         Entry(status.getPath().getName(), status.isDirectory())
         for status in file_system.listStatus(location)
     )
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    return sorted(entry for entry in entries if not _MARKER.fullmatch(entry.name))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -82,7 +92,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. It must be new."""
-    file_system, draft = hadoop_path(spark, f"{folder}/_{uuid4().hex}")
+    file_system, draft = hadoop_path(spark, f"{folder}/_draft-{uuid4().hex}")
     _, final = hadoop_path(spark, f"{folder}/{name}")
     stream = file_system.create(draft, False)
     try:

@@ -1,8 +1,8 @@
 """Append-only tables for loaded rows, the rows set aside, and the record of each load."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxmill.sources import files
@@ -47,27 +47,39 @@ class LandingZone:
         )
 
 
+def file_table(spark: SparkSession, names: Iterable[str | None]) -> DataFrame:
+    """A folder's listing as a table of ``file_name``."""
+    return inline_table(spark, zip(names), "file_name string")
+
+
+def counts_per_file(listed: DataFrame, rows: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
+    """For each listed ``file_name``, how many of its rows meet each condition; 0 if it has none."""
+    marks = rows.select("file_name", *(test.alias(name) for name, test in tallies.items()))
+    both = marks.unionByName(listed, allowMissingColumns=True)
+    return both.groupBy("file_name").agg(*(F.count_if(name).alias(name) for name in tallies))
+
+
 class LoadLog:
     """A log whose entries get a rising ``load_id`` and their ``load_time``. It takes one writer.
 
     Args:
-        entry_schema: The other columns of an entry, as DDL.
+        columns: The other columns of an entry with their types, ``file_name`` among them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, entry_schema: str):
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         self.spark = spark
         self.path = path
-        self._schema = f"load_id bigint, {entry_schema}"
+        self._table = Table("log", {"load_id": "bigint", **columns, "load_time": "timestamp_ntz"})
         files.make_folder(spark, path)
 
     def read(self) -> DataFrame:
         """All entries so far."""
-        return files.read_parquet(self.spark, f"{self._schema}, load_time timestamp_ntz", self.path)
+        return files.read_parquet(self.spark, self._table.schema, self.path)
 
-    def append(self, entries: Sequence[tuple]) -> None:
+    def append(self, entries: DataFrame) -> None:
         """Add entries, one per file of a load. They form a single file and so appear together."""
-        last_id = self.read().agg(F.max("load_id")).first()[0] or 0
-        numbered = ((load_id, *entry) for load_id, entry in enumerate(entries, last_id + 1))
-        rows = inline_table(self.spark, numbered, self._schema)
-        stamped = rows.withColumn("load_time", F.localtimestamp())
-        stamped.coalesce(1).write.parquet(self.path, "append")
+        last_id = F.zeroifnull(self.read().agg(F.max("load_id")).scalar())
+        load_id = last_id + F.row_number().over(Window.orderBy("file_name"))
+        stamps = {"load_id": load_id, "load_time": F.localtimestamp()}
+        stamped = entries.coalesce(1).withColumns(stamps)
+        self._table.conform(stamped).write.parquet(self.path, "append")

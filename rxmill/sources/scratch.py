@@ -5,7 +5,7 @@ when it is released, when its `scratch_scope` ends, or at the latest when the ap
 Nothing is ever removed that this module did not create.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -29,12 +29,6 @@ def _remove_at_exit(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    file_system, location = jvm.hadoop_path(spark, folder)
-    file_system.cancelDeleteOnExit(location)
-    file_system.delete(location, True)
-
-
 def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/rxmill-{uuid4().hex}"
     files.make_folder(spark, folder)
@@ -81,16 +75,16 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
     return kept, kept.agg(aggregate).collect()[0][0]
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a Parquet table, and free the shuffle files that this took.
 
-    This takes longer to start than `checkpoint`, but later steps read only the columns they need
-    and Spark plans their joins from the table's true size.
+    This takes longer to start than `checkpoint`, but later steps read only the columns and
+    partitions they need, and Spark plans their joins from the table's true size.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark, _shared_folder(spark))
     with setting(spark, _DISCARD_SHUFFLE_FILES, "true"):
-        rows.write.parquet(f"{folder}/stage")
+        rows.write.parquet(f"{folder}/stage", partitionBy=list(partition_by) or None)
     return _tracked(files.read_parquet(spark, rows.schema, f"{folder}/stage"), folder)
 
 
@@ -98,7 +92,7 @@ def release(*results: DataFrame) -> None:
     """Remove the files of results of `checkpoint` or `stage` that nothing will read again."""
     for rows in results:
         if folder := _folder_of.pop(rows, None):
-            _remove(rows.sparkSession, folder)
+            files.remove_own_folder(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -111,4 +105,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            _remove(spark, folder)
+            files.remove_own_folder(spark, folder)

@@ -7,16 +7,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from rxmill.plans.feed import jobs, provider_history, sql
+from rxmill.plans.feed import jobs, provider_history, queries, sql
 from rxmill.plans.feed.refresh import DeliveryFailed, FeedRefresh
 from rxmill.sources import files
 from rxmill.sources.landing import LoadLog
 from rxmill.sources.tables import PATIENT_FEED
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import stopped_at
-from tests.support.tables import frame, write_feed_file
+from tests.support.tables import frame, write_feed_file, write_table
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
 
@@ -82,7 +81,8 @@ def test_a_bad_delivery_keeps_the_old_rows_until_it_is_repaired(spark, deliver,
     assert refresh.load_new() == []
     log = refresh.log.read()
     assert set(first_entries) < set(rows_of(log))
-    assert sorted(rows_of(log.withColumn("error", log.error.isNotNull()).drop("load_time"))) == [
+    entries = log.withColumn("error", log.error.isNotNull()).drop("published_to", "load_time")
+    assert sorted(rows_of(entries)) == [
         (1, JANUARY, "a.csv", 1, 0, "LOADED", False),
         (2, FEBRUARY, "a.csv", 1, 0, "FAILED", True),
         (3, FEBRUARY, "b.csv", 2, 1, "FAILED", True),
@@ -93,14 +93,50 @@ def test_a_bad_delivery_keeps_the_old_rows_until_it_is_repaired(spark, deliver,
     ]
 
 
-def test_a_failure_to_land_is_logged_and_later_deliveries_still_load(spark, deliver, folders):
-    deliver(JANUARY, "a.csv").write_text("header\ntoo,short\n")
-    deliver(FEBRUARY, "a.csv", {"patient_id": "loaded"})
-    refresh = FeedRefresh(spark, *folders)
-    assert [outcome.error is None for outcome in refresh.load_new()] == [False, True]
-    assert patients(refresh.target.read()) == ["loaded"]
-    failure = refresh.log.read().where(F.col("status") == "FAILED").first()
-    assert "wrong number of fields" in failure.error
+def logged(spark, folders):
+    log = FeedRefresh(spark, *folders).log.read().orderBy("load_id")
+    return rows_of(log.select("delivered_on", "file_name", "row_count", "bad_rows", "status"))
+
+
+def test_every_failure_is_logged_and_reported_while_later_deliveries_load(spark, deliver, folders):
+    with deliver(JANUARY, "a.csv", {"patient_id": "whole"}).open("a", newline="") as broken:
+        broken.write("too,short\r\n")
+    source = deliver(JANUARY, "b.csv", {"patient_id": "sound"}).parents[1]
+    (source / f"delivered_on={FEBRUARY}").mkdir()
+    deliver(MARCH, "a.csv", {"patient_id": "half"})
+    deliver(MARCH, "_b.csv", {"patient_id": "hidden"})
+    deliver(APRIL, "a.csv", {"patient_id": "\uffff"}).with_name("_SUCCESS").touch()
+
+    with pytest.raises(DeliveryFailed, match="(?s)wrong number of fields.*no files.*rename _b.csv"):
+        jobs.feed_refresh_job(spark, *folders)
+    assert patients(jobs.feed_refresh_job(spark, *folders)) == ["\uffff"]
+    assert logged(spark, folders) == [
+        (JANUARY, "a.csv", 2, 1, "FAILED"),
+        (JANUARY, "b.csv", 1, 0, "FAILED"),
+        (FEBRUARY, None, None, None, "FAILED"),
+        (MARCH, "_b.csv", None, None, "FAILED"),
+        (MARCH, "a.csv", None, None, "FAILED"),
+        (APRIL, "a.csv", 1, 0, "LOADED"),
+    ]
+
+
+def test_a_delivery_of_hundreds_of_files_is_counted_file_by_file(spark, deliver, folders):
+    sizes = {f"{number:03}.csv": number % 3 + 1 for number in range(300)}
+    for name, size in sizes.items():
+        deliver(JANUARY, name, *[{"patient_id": name}] * size)
+    assert jobs.feed_refresh_job(spark, *folders).count() == 600
+    assert logged(spark, folders) == [(JANUARY, *file, 0, "LOADED") for file in sizes.items()]
+
+
+def test_a_load_into_a_catalog_table_is_logged_whatever_its_outcome(spark, deliver, folders):
+    deliver(JANUARY, "a.csv", {"patient_id": "one"})
+    with pytest.raises(DeliveryFailed, match="nowhere"):
+        jobs.feed_refresh_job(spark, *folders, table="nowhere.refreshed")
+    assert FeedRefresh(spark, *folders).target.version == 0
+    jobs.feed_refresh_job(spark, *folders, table="refreshed")
+    assert patients(spark.table("refreshed")) == ["one"]
+    log = FeedRefresh(spark, *folders).log.read().select("status", "published_to")
+    assert_same_rows(log, [("FAILED", None), ("LOADED", "refreshed")])
 
 
 @pytest.mark.parametrize(
@@ -115,7 +151,8 @@ def test_a_rerun_after_a_stop_ends_with_the_same_target(spark, deliver, folders,
 
 def test_nothing_is_published_before_a_delivery_has_loaded(spark, deliver, folders):
     deliver(JANUARY, "a.csv", {"age": "old"})
-    assert jobs.feed_refresh_job(spark, *folders, allow_stale=True).isEmpty()
+    with pytest.raises(DeliveryFailed):
+        jobs.feed_refresh_job(spark, *folders)
     with pytest.raises(FileNotFoundError):
         jobs.feed_publish_job(spark, folders[2], "treatments")
 
@@ -140,6 +177,14 @@ def test_absence_breaks_no_run_and_a_returning_profile_opens_one(spark, tmp_path
     assert_same_rows(history.read().select("valid_from", "valid_to", "location"), expected)
 
 
+def test_a_delivery_dated_in_the_calendar_gap_of_1582_is_not_lost(spark, tmp_path):
+    day = date(1582, 10, 10)
+    write_table(tmp_path, PATIENT_FEED, [{"delivered_on": day, "hcp_id": "H", "patient_id": "P"}])
+    history = jobs.feed_provider_history(spark, str(tmp_path))
+    assert rows_of(history.select("valid_from")) == [(day,)]
+    assert queries.feed_outcome_report(spark, str(tmp_path)).count() == 1
+
+
 def test_the_provider_history_resumes_and_ignores_replays(spark, awkward_dir, tmp_path):
     with stopped_at(files, "publish_text", lambda _, folder, name, text: name.endswith("3.json")):
         jobs.feed_provider_history(spark, awkward_dir, str(tmp_path))
