@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmill.sources.scratch import release, stage
 from rxmill.sources.tables import RAW_CLAIMS_RX
 from rxmill.sources.versioned import VersionedTable
 
@@ -46,10 +47,11 @@ def merge_corrections(table: VersionedTable, batch: DataFrame) -> None:
 
 
 def merge_by_load_year(table: VersionedTable, raw: DataFrame) -> None:
-    """Merge a backlog one year of loading at a time, the rows without a load time first."""
-    year = F.year("created_at")
-    years, undated = raw.agg(F.sort_array(F.collect_set(year)), F.bool_or(year.isNull())).first()
-    if undated:
-        merge_corrections(table, raw.where(F.col("created_at").isNull()))
-    for value in years:
-        merge_corrections(table, raw.where(year == value))
+    """Merge a backlog one year of loading at a time, the rows without a load time first.
+
+    The backlog is read once and split into years, so that each batch reads only its own rows.
+    """
+    by_year = stage(raw.withColumn("year", F.year("created_at")), partition_by=["year"])
+    for (year,) in by_year.select("year").distinct().orderBy("year").collect():
+        merge_corrections(table, by_year.where(F.col("year").eqNullSafe(year)).drop("year"))
+    release(by_year)

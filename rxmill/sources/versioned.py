@@ -6,6 +6,7 @@ again. A table takes one writer at a time.
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -14,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmill.operators.joins import join_null_safe
-from rxmill.operators.quality import stack
 from rxmill.sources import files
 from rxmill.sources.inline import inline_table
+from rxmill.sources.scratch import scratch_scope, stage
 from rxmill.sources.tables import Table
 
 _PART = "part"
@@ -25,6 +26,9 @@ _LANES_PER_PARTITION = 16
 # A partition that appends have spread over this many folders is gathered into one again.
 MOST_FOLDERS = 32
 
+# Reduces any rows to one per key, in a way that depends on neither their order nor their repeats.
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -44,10 +48,20 @@ class VersionedTable:
         table: Its columns and key. Null is a key value like any other.
         partition_by: A date or whole number computed from a row. Choose one that puts rows which
             change together, such as those of one month, in the same partition.
+        keys_stay_put: Promises that ``partition_by`` depends on the key alone, so that a key is
+            only looked for in its own partition.
+        kept_versions: If given, data that this object wrote is removed once it belongs to none of
+            so many newest versions. What earlier runs wrote is never removed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, table: Table, partition_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        table: Table,
+        partition_by: Column | None = None,
+        keys_stay_put: bool = False,
+        kept_versions: int | None = None,
     ):
         self.spark = spark
         self.table = table
@@ -55,6 +69,9 @@ class VersionedTable:
         self._partition = F.coalesce(value, F.lit("none")).alias(_PART)
         self._is_partitioned = partition_by is not None
         self._data, self._manifests = f"{path}/data", f"{path}/manifests"
+        self._keys_stay_put, self._kept_versions = keys_stay_put, kept_versions
+        self._written: set[str] = set()
+        self._retired: deque[set[str]] = deque()
         self._last_seen = _Manifest()
         for folder in (self._data, self._manifests):
             files.make_folder(spark, folder)
@@ -70,24 +87,46 @@ class VersionedTable:
         return self._current().batch
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays valid, and unchanged, after later writes."""
+        """The current rows. They stay readable, and unchanged, while their version is kept."""
         current = self._current()
         return self._read(current, current.partitions)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return self._by_key(self.read(), rows, "left_semi")
+        current = self._current()
+        searched = self._partitions_of(rows) if self._keys_stay_put else current.partitions
+        return self._by_key(self._read(current, searched), rows, "left_semi")
+
+    def changes(self, rows: DataFrame, resolve: Resolve) -> tuple[DataFrame, DataFrame]:
+        """What a batch would change: its keys' new versions, and the stored ones that give way.
+
+        The batch is read once. A key that ends up as it is stored is in neither result.
+        """
+        arriving = stage(resolve(self.table.conform(rows)))
+        if not self._current().partitions:
+            return arriving, arriving.limit(0)
+        stored = stage(resolve(self.matching(arriving)))
+        key, row = self.table.key, F.struct(*self.table.columns)
+        winners = resolve(stored.unionByName(arriving)).select(*key, row.alias("new"))
+        both = join_null_safe(winners, stored.select(*key, row.alias("old")), key, "left")
+        changed = stage(both.where(~F.col("new").eqNullSafe(F.col("old"))).select("new", "old"))
+        return changed.select("new.*"), changed.where(F.col("old").isNotNull()).select("old.*")
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows. The table keeps its declared columns and types."""
         current = self._current()
         self._commit(current, self.table.conform(rows), current.partitions, batch)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at their keys, and without rewriting what is stored."""
+    def append(self, rows: DataFrame, resolve: Resolve | None = None) -> None:
+        """Add rows without looking at their keys, and without rewriting what is stored.
+
+        If the rows are versions that readers ``resolve``, pass that too. Outdated ones are then
+        dropped whenever a partition is gathered.
+        """
         current = self._current()
         scattered = {name for name, held in current.partitions.items() if len(held) >= MOST_FOLDERS}
         gathered = self._read(current, scattered)
+        gathered = resolve(gathered) if resolve else gathered
         self._commit(current, gathered.unionByName(self.table.conform(rows)), scattered)
 
     def upsert(
@@ -107,19 +146,13 @@ class VersionedTable:
         elif batch is not None:
             self._publish(_Manifest(current.version + 1, batch, current.partitions))
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, resolve: Resolve) -> None:
         """Insert new keys, and let ``resolve`` choose between stored and arriving versions.
 
-        ``resolve`` reduces any rows to one per key. If its choice depends on neither the order nor
-        the repeats of the rows, batches can be merged in any order and any number of times.
+        Batches can be merged in any order, and merging one again writes nothing.
         """
-        current = self._current()
-        rows = self.table.conform(rows)
-        if touched := self._partitions_of(rows, self.matching(rows)):
-            stored = self._read(current, touched)
-            winners = resolve(self._by_key(stored, rows, "left_semi").unionByName(rows))
-            kept = self._by_key(stored, rows, "left_anti")
-            self._commit(current, kept.unionByName(winners), touched)
+        with scratch_scope(self.spark):
+            self.upsert(*self.changes(rows, resolve))
 
     def superseded_folders(self) -> list[str]:
         """Data of earlier versions that the current one does not use, for a retention job to clear.
@@ -152,9 +185,8 @@ class VersionedTable:
     def _by_key(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         return join_null_safe(stored, rows.select(*self.table.key).distinct(), self.table.key, how)
 
-    def _partitions_of(self, *tables: DataFrame) -> set[str]:
-        names = stack(rows.select(self._partition).distinct() for rows in tables)
-        return {name for (name,) in names.collect()}
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
     def _folders(self, manifest: _Manifest, partitions: Collection[str]) -> list[str]:
         return [
@@ -192,7 +224,21 @@ class VersionedTable:
         for entry in files.list_folder(self.spark, f"{self._data}/{folder}"):
             name = entry.name.removeprefix(f"{_PART}=")
             partitions[name] = [*partitions.get(name, []), folder]
-        self._publish(_Manifest(version, batch, partitions))
+        published = _Manifest(version, batch, partitions)
+        self._publish(published)
+        if self._kept_versions:
+            self._expire(current, published)
+
+    def _expire(self, previous: _Manifest, newest: _Manifest) -> None:
+        before, after = (set(self._folders(each, each.partitions)) for each in (previous, newest))
+        self._retired.append(self._written - after)
+        self._written = (self._written & after) | (after - before)
+        if len(self._retired) >= self._kept_versions:
+            for folder in self._retired.popleft():
+                files.remove_own_folder(self.spark, folder)
+                write = folder.rpartition("/")[0]
+                if not files.list_folder(self.spark, write):
+                    files.remove_own_folder(self.spark, write)
 
     def _publish(self, manifest: _Manifest) -> None:
         name = _file_name(manifest.version)

@@ -1,14 +1,16 @@
 """Paid claims and revenue per drug, kept current from a stream of submissions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill.operators.quality import stack
 from rxmill.plans.claims import layers
-from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import DRUG_MASTER, RAW_CLAIMS, Table
-from rxmill.sources.versioned import VersionedTable
-from rxmill.streaming.runner import read_stream, run_stream
+from rxmill.streaming.ledger import Ledger
+from rxmill.streaming.runner import growing_table, read_stream, run_stream, stream_table
+
+LATEST_CLAIMS = replace(RAW_CLAIMS, name="latest_claims")
 
 # Totals are kept per code and named only when read, so that the drug master is free to change.
 PAID_BY_CODE = Table(
@@ -23,61 +25,40 @@ PAID_BY_CODE = Table(
 )
 
 
-def _contributions(claims: DataFrame, sign: int) -> DataFrame:
-    """What each paid claim adds to its code's totals, or with a ``sign`` of -1 takes back."""
+def _contributions(claims: DataFrame) -> DataFrame:
+    """What each paid claim adds to its code's totals."""
     revenue = F.col("quantity").cast("decimal(19,0)") * F.col("price")
     return claims.where(F.col("payment_status") == layers.PAID).select(
         "drug_code",
-        F.lit(sign).alias("claims"),
-        F.when(F.col("price").isNull(), 0).otherwise(sign).alias("priced_claims"),
-        F.zeroifnull(revenue * sign).alias("revenue"),
+        F.lit(1).alias("claims"),
+        F.col("price").isNotNull().cast("int").alias("priced_claims"),
+        F.zeroifnull(revenue).alias("revenue"),
     )
 
 
-class RevenueLedger:
-    """The running totals of paid claims, and every version that has ever been a claim's latest.
-
-    The versions are only appended to, so a batch writes no more than its own rows.
-    """
+def revenue_ledger(spark: SparkSession, output_dir: str) -> Ledger:
+    """The running totals of paid claims, and the versions of the claims behind them."""
+    versions = growing_table(spark, output_dir, LATEST_CLAIMS)
+    totals = stream_table(spark, output_dir, PAID_BY_CODE)
+    return Ledger(versions, totals, layers.latest_versions, _contributions)
 
-    def __init__(self, spark: SparkSession, path: str):
-        quarter = F.trunc("claim_date", "quarter")
-        self.versions = VersionedTable(spark, f"{path}/claim_versions", RAW_CLAIMS, quarter)
-        self.totals = VersionedTable(spark, f"{path}/paid_by_code", PAID_BY_CODE)
 
-    def post(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch's winning versions to the totals and withdraw the versions they displace.
-
-        The totals are written first, labelled with the batch. If the job stops before the versions
-        are written too, the replay sees the label and only catches up on the versions.
-        """
-        arriving = layers.stage_claims(batch)
-        before = checkpoint(layers.latest_versions(self.versions.matching(arriving)))
-        after = checkpoint(layers.latest_versions(before.unionByName(arriving)))
-        if self.totals.last_batch != str(batch_id):
-            postings = stack(
-                [self.totals.read(), _contributions(after, 1), _contributions(before, -1)]
-            )
-            sums = (F.sum(name).alias(name) for name in PAID_BY_CODE.columns_except("drug_code"))
-            totals = postings.groupBy("drug_code").agg(*sums).where(F.col("claims") > 0)
-            self.totals.replace(totals, batch=str(batch_id))
-        self.versions.append(after)
-
-    def by_drug(self, drugs: DataFrame) -> DataFrame:
-        """The paid claims and revenue of each active drug; the revenue is null without a price."""
-        revenue = F.when(F.sum("priced_claims") > 0, F.sum("revenue").cast("long"))
-        return (
-            layers.add_master(self.totals.read(), drugs, "drug_code")
-            .where(F.col("active_flag") == 1)
-            .groupBy("drug_name")
-            .agg(F.sum("claims").alias("total_claims"), revenue.alias("total_revenue"))
-        )
+def _by_drug(totals: DataFrame, drugs: DataFrame) -> DataFrame:
+    """The paid claims and revenue of each active drug; the revenue is null without a price."""
+    revenue = F.when(F.sum("priced_claims") > 0, F.sum("revenue").cast("long"))
+    return (
+        layers.add_master(totals, drugs, "drug_code")
+        .where(F.col("active_flag") == 1)
+        .groupBy("drug_name")
+        .agg(F.sum("claims").alias("total_claims"), revenue.alias("total_revenue"))
+    )
 
 
 def follow_drug_revenue(
     spark: SparkSession, inbox_dir: str, data_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep paid claims and revenue per drug current as claims and their resubmissions arrive."""
-    ledger = RevenueLedger(spark, output_dir)
-    run_stream(read_stream(spark, RAW_CLAIMS, inbox_dir), output_dir, ledger.post, every)
-    return ledger.by_drug(DRUG_MASTER.read(spark, data_dir))
+    ledger = revenue_ledger(spark, output_dir)
+    submissions = layers.stage_claims(read_stream(spark, RAW_CLAIMS, inbox_dir))
+    run_stream(submissions, output_dir, ledger.post, every)
+    return _by_drug(ledger.totals.read(), DRUG_MASTER.read(spark, data_dir))

@@ -5,24 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill.functions.dates import date_literal, week_start
+from rxmill.functions.dates import between_days, week_start
+from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.operators.joins import sized
 from rxmill.plans.oncology import layers
 from rxmill.plans.oncology.switching import COMPETITOR_DRUGS, TARGET_DRUG, Market
 from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import DRUG_MDM, RAW_CLAIMS_RX, Table
-from rxmill.sources.versioned import VersionedTable
-from rxmill.streaming.runner import keep_current, read_stream, run_stream
+from rxmill.streaming.runner import growing_table, read_stream, run_stream, stream_table
 
 WEEKLY_VOLUME = Table(
-    "weekly_volume",
+    "counts",
     {"week_start": "date", "drug_name": "string", "claims": "bigint", "unique_patients": "bigint"},
     key=("week_start", "drug_name"),
 )
 
 # Each claim id and each patient id that a week and drug has had.
 WEEKLY_MEMBERS = Table(
-    "weekly_members",
+    "members",
     {"week_start": "date", "drug_name": "string", "is_claim": "boolean", "id": "bigint"},
     key=("id", "is_claim", "week_start", "drug_name"),
 )
@@ -61,14 +61,16 @@ class WeeklyVolume:
 
     def __init__(self, spark: SparkSession, path: str):
         quarter = F.trunc("week_start", "quarter")
-        self.members = VersionedTable(spark, f"{path}/members", WEEKLY_MEMBERS, quarter)
-        self.counts = VersionedTable(spark, f"{path}/counts", WEEKLY_VOLUME)
+        self.members = stream_table(spark, path, WEEKLY_MEMBERS, quarter)
+        self.counts = stream_table(spark, path, WEEKLY_VOLUME)
 
     def add(self, fills: DataFrame, _batch_id: int) -> None:
         """Remember a batch's ids and count its weeks anew. Doing so twice changes nothing."""
         arrived = sized(_members(fills))
-        weeks = arrived.rows.agg(F.collect_set("week_start")).first()[0]
-        in_weeks = F.col("week_start").isin([date_literal(day) for day in weeks])
+        week = F.col("week_start")
+        spans = F.min(week), F.max(week), F.collect_set(F.unix_date(week))
+        first, last, numbers = arrived.rows.agg(*spans).first()
+        in_weeks = between_days(week, first, last) & F.unix_date(week).isin(numbers)
         key = list(WEEKLY_MEMBERS.key)
         # A small batch is broadcast to pick out its known ids, so the stored ones need no shuffle.
         known = self.members.read().where(in_weeks).join(arrived.for_join(), key, "left_semi")
@@ -99,6 +101,12 @@ def switch_alerts(fills: DataFrame, market: Market) -> DataFrame:
     )
 
 
+def current_alerts(alerts: DataFrame) -> DataFrame:
+    """The newest version of each patient's alert, which is the one with the earliest dates."""
+    order = ascending("competitor_date", "competitor", "switch_date")
+    return first_per_key(alerts, ["patient_id"], order)
+
+
 def _fills(spark: SparkSession, inbox_dir: str, data_dir: str) -> DataFrame:
     clean = layers.clean_claims(read_stream(spark, RAW_CLAIMS_RX, inbox_dir))
     return layers.fills(clean, DRUG_MDM.read(spark, data_dir))
@@ -123,6 +131,13 @@ def follow_switch_alerts(
     every: str | None = None,
 ) -> DataFrame:
     """Keep an alert for each patient who moves from a competitor to the target drug."""
-    table = VersionedTable(spark, f"{output_dir}/switch_alerts", SWITCH_ALERTS)
+    table = growing_table(spark, output_dir, SWITCH_ALERTS)
+
+    def store(updated: DataFrame, _batch_id: int) -> None:
+        changed, _ = table.changes(updated, current_alerts)
+        if not changed.isEmpty():
+            table.append(changed, current_alerts)
+
     alerts = switch_alerts(_fills(spark, inbox_dir, data_dir), Market(target, competitors))
-    return keep_current(table, alerts, output_dir, every)
+    run_stream(alerts, output_dir, store, every)
+    return current_alerts(table.read())

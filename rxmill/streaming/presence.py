@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmill.operators.firsts import ascending, first_per_key
 from rxmill.plans.workforce.attendance import IN
-from rxmill.sources.scratch import checkpoint
 from rxmill.sources.tables import EMPLOYEE, PUNCH_LOG, Table
-from rxmill.sources.versioned import VersionedTable
-from rxmill.streaming.runner import read_stream, run_stream
+from rxmill.streaming.ledger import Ledger
+from rxmill.streaming.runner import growing_table, read_stream, run_stream, stream_table
 
-WHEREABOUTS = Table(
-    "whereabouts", {"employee_id": "bigint", "is_inside": "boolean"}, key=("employee_id",)
+# The department is stored with the punch, so that it is withdrawn from where it was counted.
+LATEST_PUNCHES = Table(
+    "latest_punches", {**PUNCH_LOG.columns, "department_id": "bigint"}, key=("employee_id",)
 )
 
 HEAD_COUNTS = Table(
@@ -20,32 +21,35 @@ HEAD_COUNTS = Table(
 )
 
 
-def whereabouts(punches: DataFrame) -> DataFrame:
-    """Whether each badge's latest timed punch is an IN, in whatever order the punches arrive."""
-    latest = F.max_by("status", F.struct("punch_time", "id"))
-    timed = punches.dropna(subset=["employee_id", "punch_time"])
-    return timed.groupBy("employee_id").agg(latest.eqNullSafe(IN).alias("is_inside"))
+def _latest(punches: DataFrame) -> DataFrame:
+    order = [F.desc("punch_time"), F.desc("id"), *ascending(*punches.columns)]
+    return first_per_key(punches, ["employee_id"], order)
 
 
-def head_counts(badges: DataFrame, employees: DataFrame) -> DataFrame:
-    """The badges seen and those inside per department; unknown badges form the null department."""
-    return (
-        badges.join(employees, F.col("employee_id") == F.col("s_no"), "left")
-        .groupBy("department_id")
-        .agg(F.count("*").alias("employees_seen"), F.count_if("is_inside").alias("inside_now"))
-    )
+def _heads(latest: DataFrame) -> DataFrame:
+    is_inside = F.col("status").eqNullSafe(IN).cast("int").alias("inside_now")
+    return latest.select("department_id", F.lit(1).alias("employees_seen"), is_inside)
 
 
 def follow_presence(
     spark: SparkSession, inbox_dir: str, data_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Keep a live count per department of the people inside the office."""
-    badges = VersionedTable(spark, f"{output_dir}/whereabouts", WHEREABOUTS)
-    counts = VersionedTable(spark, f"{output_dir}/head_counts", HEAD_COUNTS)
+    """Keep a live count per department of the people inside the office.
+
+    A badge is inside if its latest timed punch is an IN, in whatever order the punches arrive.
+    Unknown badges form the null department.
+    """
+    ledger = Ledger(
+        growing_table(spark, output_dir, LATEST_PUNCHES),
+        stream_table(spark, output_dir, HEAD_COUNTS),
+        _latest,
+        _heads,
+    )
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        badges.upsert(checkpoint(changed))
-        counts.replace(head_counts(badges.read(), EMPLOYEE.read(spark, data_dir)))
+    def store(punches: DataFrame, batch_id: int) -> None:
+        staff = EMPLOYEE.read(spark, data_dir).selectExpr("s_no AS employee_id", "department_id")
+        ledger.post(_latest(punches).join(staff, "employee_id", "left"), batch_id)
 
-    run_stream(whereabouts(read_stream(spark, PUNCH_LOG, inbox_dir)), output_dir, store, every)
-    return counts.read()
+    timed = read_stream(spark, PUNCH_LOG, inbox_dir).dropna(subset=["employee_id", "punch_time"])
+    run_stream(timed, output_dir, store, every)
+    return ledger.totals.read()

@@ -3,13 +3,20 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxmill.sources import files
-from rxmill.sources.scratch import checkpoint
+from rxmill.sources.scratch import checkpoint, scratch_scope
 from rxmill.sources.tables import Table
 from rxmill.sources.versioned import VersionedTable
 
+# A reader may take so many batches to finish before a running stream removes the version it is on.
+KEPT_VERSIONS = 10
+
+# Stored tables depend on this number, so it must not change.
+_KEY_BUCKETS = 16
+
 # State that never expires outgrows the heap, so by default it is kept in RocksDB.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,15 +46,37 @@ def read_stream(spark: SparkSession, table: Table, inbox_dir: str) -> DataFrame:
     return files.stream_reader(spark, table.schema).parquet(inbox_dir)
 
 
+def stream_table(
+    spark: SparkSession, output_dir: str, table: Table, partition_by: Column | None = None
+) -> VersionedTable:
+    """One of a stream's tables, in the folder of its name."""
+    path = f"{output_dir}/{table.name}"
+    return VersionedTable(spark, path, table, partition_by, kept_versions=KEPT_VERSIONS)
+
+
+def growing_table(spark: SparkSession, output_dir: str, table: Table) -> VersionedTable:
+    """A `stream_table` with ever more keys, in buckets so that a batch reads only its own."""
+    path, bucket = f"{output_dir}/{table.name}", F.pmod(F.xxhash64(*table.key), _KEY_BUCKETS)
+    return VersionedTable(
+        spark, path, table, bucket, keys_stay_put=True, kept_versions=KEPT_VERSIONS
+    )
+
+
 def run_stream(
     rows: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], every: str | None
 ) -> None:
     """Hand each batch's new or changed rows, and the batch's number, to ``store``.
 
     After a stop the last batch may be handed over a second time, with the same rows and number.
+    Whatever ``store`` puts in scratch space is removed when the batch is done.
     """
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
     with _state_defaults(rows.sparkSession):
         stream = writer.start(checkpointLocation=f"{output_dir}/progress")
     try:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rxmill.plans.sales.layers import clean_sales, monthly_fact
 from rxmill.sources.tables import RAW_SALES, Table
-from rxmill.sources.versioned import VersionedTable
-from rxmill.streaming.runner import keep_current, read_stream
+from rxmill.streaming.runner import keep_current, read_stream, stream_table
 
 MONTHLY_SALES = Table(
     "monthly_sales",
@@ -27,6 +26,6 @@ def follow_monthly_sales(
     spark: SparkSession, inbox_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Clean arriving sales and keep the monthly fact current, restating months with late rows."""
-    table = VersionedTable(spark, f"{output_dir}/monthly_sales", MONTHLY_SALES, F.year("month"))
+    table = stream_table(spark, output_dir, MONTHLY_SALES, F.year("month"))
     totals = monthly_fact(clean_sales(read_stream(spark, RAW_SALES, inbox_dir)))
     return keep_current(table, totals, output_dir, every)

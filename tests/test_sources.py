@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rxmill.operators.firsts import first_per_key
 from rxmill.sources import catalog, files, scratch, versioned
 from rxmill.sources.csv_files import MALFORMED, CsvFolder
 from rxmill.sources.inline import inline_table
@@ -47,7 +48,7 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
     names = ["plain.csv", "with space.csv", "_50%+[é]*{1}=a:b/c.csv", "007", ""]
-    rows = [(text, text, name) for text in [*TRICKY_TEXT, None] for name in names]
+    rows = [(text, text, name) for text in [*TRICKY_TEXT, "\uffff", None] for name in names]
     folder = CsvFolder(spark, str(tmp_path / "a [1]"), ["first", "last"])
     folder.write(inline_table(spark, rows, "first string, last string, file_name string"), names)
     assert folder.names() == sorted(names)
@@ -120,6 +121,35 @@ def test_appends_leave_stored_files_alone_until_they_are_too_scattered(spark, st
     assert (stored.read().count(), len(stored.superseded_folders())) == (5, 2)
 
 
+def newest_notes(rows):
+    return first_per_key(rows, ["id"], [F.desc("day"), F.asc("note")])
+
+
+def test_a_merge_rewrites_only_partitions_in_which_a_row_changes(spark, stored):
+    before = set(stored.read().inputFiles())
+    stored.merge(notes(spark, (1, MONDAY, "a"), (2, MONDAY, "late")), newest_notes)
+    assert (stored.version, set(stored.read().inputFiles())) == (1, before)
+    stored.merge(notes(spark, (1, MONDAY, "a"), (2, FRIDAY, "new")), newest_notes)
+    assert_same_rows(stored.read(), [(1, MONDAY, "a"), (2, FRIDAY, "new"), (None, None, "c")])
+    assert [Path(folder).name for folder in stored.superseded_folders()] == [f"part={TUESDAY}"]
+
+
+def test_a_merge_reads_its_batch_once(spark, stored):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda note: reads.add(1) or note).asNondeterministic()
+    stored.merge(notes(spark, (1, FRIDAY, "new")).where(counted("note") != ""), newest_notes)
+    assert reads.value == 1
+
+
+def test_a_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), NOTES).replace(notes(spark, (0, MONDAY, "earlier run")))
+    table = VersionedTable(spark, str(tmp_path), NOTES, kept_versions=2)
+    for number in range(4):
+        table.replace(notes(spark, (number, MONDAY, "a")))
+    versions = sorted(int(write.name[:10]) for write in (tmp_path / "data").iterdir())
+    assert versions == [1, 4, 5]
+
+
 def test_a_stopped_write_changes_nothing(spark, stored):
     with stopped_at(files, "publish_text"):
         stored.replace(notes(spark, (9, MONDAY, "lost")), batch="1")
@@ -142,12 +172,21 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_path(cluster, "anything")
+def test_without_a_checkpoint_folder_the_warehouse_is_the_shared_place(spark, tmp_path):
+    bare = Mock(_jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
+    bare.conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+    bare.sparkContext.getCheckpointDir.return_value = None
+    assert Path(scratch.scratch_path(bare, "anything")).is_relative_to(tmp_path)
+
+
+def test_scratch_results_are_removed_when_released_or_out_of_scope(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, lasting = set(shared.rglob("part-*")), scratch.stage(spark.range(3))
+    with scratch.scratch_scope(spark):
+        assert scratch.checkpoint(scratch.stage(lasting)).count() == 3
+    assert lasting.count() == 3
+    scratch.release(lasting, spark.range(1))
+    assert set(shared.rglob("part-*")) <= before
 
 
 def test_warehouse_tables_can_be_queried_from_sql(spark, tmp_path):

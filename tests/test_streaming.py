@@ -4,7 +4,9 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rxmill.sources import files, tables
@@ -63,7 +65,7 @@ def test_a_resubmission_is_withdrawn_once_even_if_its_batch_is_replayed(spark, a
     assert rows_of(follow_drug_revenue(spark, *folders)) == [("a", 2, 30)]
 
     arrive(tables.RAW_CLAIMS, claim("1", 9, "B", None), claim(None, 1, "B", 99))
-    with stopped_at(files, "publish_text", writing("claim_versions")):
+    with stopped_at(files, "publish_text", writing("latest_claims")):
         follow_drug_revenue(spark, *folders)
     with stopped_after(VersionedTable, "append"):
         follow_drug_revenue(spark, *folders)
@@ -125,6 +127,49 @@ def test_an_older_punch_overrides_nothing(spark, arrive, folders):
     assert_same_rows(follow_presence(spark, *folders), [(10, 2, 1), (None, 1, 0)])
 
 
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
+def switcher(patient, month):
+    return [fill(1, patient, "D", date(2024, 1, 1)), fill(2, patient, "Q", date(2024, month, 1))]
+
+
+@pytest.mark.parametrize(
+    ("follow", "source", "table", "rows_of_key"),
+    [
+        (
+            follow_drug_revenue,
+            tables.RAW_CLAIMS,
+            "latest_claims",
+            lambda key, version: [claim(str(key), version, "A", 1)],
+        ),
+        (
+            follow_presence,
+            tables.PUNCH_LOG,
+            "latest_punches",
+            lambda key, version: [punch(key, key, version, "IN")],
+        ),
+        (
+            follow_switch_alerts,
+            tables.RAW_CLAIMS_RX,
+            "switch_alerts",
+            lambda key, version: switcher(key, 9 - version),
+        ),
+    ],
+    ids=["revenue", "presence", "alerts"],
+)
+def test_a_batch_stores_only_changes(spark, arrive, folders, follow, source, table, rows_of_key):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("part-*"))
+    everything = [row for key in range(100) for row in rows_of_key(key, 1)]
+    for batch, written_so_far in ((everything, 100), (everything, 100), (rows_of_key(7, 2), 101)):
+        arrive(source, *batch)
+        follow(spark, *folders)
+        assert stored_rows(f"{folders[2]}/{table}") == written_so_far
+    assert set(scratch.rglob("part-*")) <= before
+
+
 def test_each_feed_file_is_archived_once(spark, tmp_path, folders):
     inbox, _, output = folders
     # The unreadable age is made up for the test.
