@@ -17,7 +17,7 @@ ROW_BYTES = 64
 
 
 class PerWorker(Generic[Value]):
-    """A model that is broadcast, and then loaded once by each Python worker for all of its tasks."""
+    """A broadcast model that each Python worker loads once for all of its tasks."""
 
     MAX_BYTES = 256 << 20
 

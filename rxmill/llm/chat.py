@@ -75,7 +75,8 @@ class ChatTemplate:
 
     @cached_property
     def _in_text(self) -> re.Pattern[str]:
-        return re.compile("|".join(rf"{re.escape(m[0])}\\*+{re.escape(m[1:])}" for m in self.markers))
+        shapes = (rf"{re.escape(marker[0])}\\*+{re.escape(marker[1:])}" for marker in self.markers)
+        return re.compile("|".join(shapes))
 
     def escape(self, text: str) -> str:
         r"""Put a backslash after the first character of each marker: ``</s>`` becomes ``<\/s>``.
@@ -113,13 +114,14 @@ class ChatCodec:
     def assemble(self, turns: pa.RecordBatch, firsts: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The ids and the loss mask of each run of turns, given the rows at which runs begin."""
         escape, markers = self._template.escape, self._template.markers
-        roles = turns["role"].to_pylist()
+        roles, positions = turns["role"].to_pylist(), turns["position"].to_pylist()
         names = list(set(roles) - set(self._template.frames))
         encoded = self._encoder.encode(
             pa.array(map(escape, (*names, *turns["text"].to_pylist())), pa.string())
         )
         # Segments are rows of this table: the markers, then the role names, then the texts.
-        table = pa.concat_arrays([pa.array([[n] for n in self.reserved.values()], encoded.type), encoded])
+        reserved = pa.array([[number] for number in self.reserved.values()], encoded.type)
+        table = pa.concat_arrays([reserved, encoded])
         frames = {
             role: [[markers.index(marker) for marker in side] for side in frame]
             for role, frame in self._template.frames.items()
@@ -129,12 +131,13 @@ class ChatCodec:
             frames[name] = [[before_name, segment, after_name], [end]]
 
         segments, turn_starts, trained = [], [], []
-        for row, (role, position) in enumerate(zip(roles, turns["position"].to_pylist(), strict=True)):
+        for row, (role, position) in enumerate(zip(roles, positions, strict=True)):
             opening, closing = frames[role]
             turn_starts.append(len(segments))
             segments += [markers.index(self._template.start)] * (position == 1) + opening
             if role in self._trained_roles:
-                trained.append((len(segments), len(segments) + 1 + len(closing) * self._train_on_end))
+                length = 1 + len(closing) if self._train_on_end else 1
+                trained.append((len(segments), len(segments) + length))
             segments += [len(markers) + len(names) + row, *closing]
 
         ids, offsets = flat(table.take(segments))
@@ -143,7 +146,7 @@ class ChatCodec:
         return lists(ids, bounds), lists(mask, bounds)
 
     def read(self, ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple[str, str]], str, str]:
-        """From ids alone: the turns as (role, text), the text under the mask, and the whole text."""
+        """The turns as (role, text), the text under the mask, and the whole text."""
         data, offsets = utf8(self._surfaces.take(ids))
         whole, template = data.tobytes(), self._template
         first_reserved = self.reserved[template.start]
@@ -157,7 +160,8 @@ class ChatCodec:
             elif marker in role_ended_by:
                 turns.append((role_ended_by[marker], template.unescape(whole[content].decode())))
             if mask[start:end].any():
-                masked = data[content][np.repeat(mask[start:end], np.diff(offsets[start : end + 1]))]
+                sizes = np.diff(offsets[start : end + 1])
+                masked = data[content][np.repeat(mask[start:end], sizes)]
                 learned.append(template.unescape(masked.tobytes().decode(errors="replace")))
             start = end + 1
         return turns, "".join(learned), whole.decode()
@@ -236,7 +240,8 @@ def audit_conversations(formatted: DataFrame, codec: ChatCodec, part_turns: int
     line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and the
     ``formatted_chars`` of the whole. Only conversations of several parts have their text shuffled.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
     transcript = F.array_join(lines, "")
     figures = {
         "conv_id": F.col("conv_id"),

@@ -15,7 +15,7 @@ def sorted_evenly(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def may_collide(keys: np.ndarray) -> np.ndarray:
-    """In a batch of sorted keys, those equal to a neighbour, and the two whose neighbour is unseen."""
+    """In a batch of sorted keys, those equal to a neighbour, and the two at its ends."""
     same = np.concatenate(([True], keys[1:] == keys[:-1], [True]))
     return same[:-1] | same[1:]
 

@@ -41,7 +41,7 @@ def unused_name() -> str:
 
 
 def listed(characters: Iterable[str]) -> str:
-    """ASCII characters for a pattern's class. Java looks these up far faster than it tries ranges."""
+    """ASCII characters for a pattern's class. Java looks these up faster than it tries ranges."""
     return "".join(f"\\x{ord(character):02x}" for character in characters)
 
 

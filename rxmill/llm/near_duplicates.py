@@ -54,7 +54,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _leaves(originals: DataFrame) -> DataFrame:
-    """The members of shared regions, each with its ``neighbour`` and their common ``depth`` in it."""
+    """The members of shared regions, each with its ``neighbour`` and their common ``depth``."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +72,7 @@ def _leaves(originals: DataFrame) -> DataFrame:
 
 
 def _neighbour_tiles(leaves: DataFrame) -> DataFrame:
-    """Pair each document with its deepest neighbour, and with its shallowest to bridge subgroups."""
+    """Pair each document with its deepest neighbour, and its shallowest to bridge subgroups."""
     met = F.struct("depth", F.xxhash64("region", "doc_id").alias("lot"), "neighbour")
     chosen = F.array(F.max(met)["neighbour"], F.min(met)["neighbour"])
     pairs = (

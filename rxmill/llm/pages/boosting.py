@@ -25,7 +25,8 @@ class BoostedTrees:
         count, width = matrix.shape[1], self.leaves.shape[1]
         values, firsts = np.ascontiguousarray(matrix.T).ravel(), np.arange(count) * len(matrix)
         total = np.zeros(count)
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves, strict=True):
+        trees = zip(self.features, self.thresholds, self.leaves, strict=True)
+        for features, thresholds, leaves in trees:
             at = np.ones(count, np.int64)
             for _ in range(width.bit_length() - 1):
                 at = 2 * at + (values[firsts + features[at]] > thresholds[at])
@@ -34,7 +35,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, matrix: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 6, rate: float = 0.3
+        cls,
+        matrix: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 6,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Minimise the logistic loss by Newton steps, with splits found from histograms."""
         edges = np.quantile(matrix, np.linspace(0, 1, _BINS), axis=1, method="lower").T

@@ -88,13 +88,19 @@ class _PageReader:
         self._text(next(parts))
         for _, slash, tag, attributes, text in zip(*[parts] * 5, strict=True):
             if tag:
-                tag = tag.lower()
-                if not (self._hider and self._is_unseen(tag, bool(slash))):
-                    self._end(tag) if slash else self._start(tag, attributes)
+                self._tag(tag.lower(), bool(slash), attributes)
             if text and not self._hider:
                 self._text(text)
         self._flush()
 
+    def _tag(self, tag: str, is_end: bool, attributes: str) -> None:
+        if self._hider and self._is_unseen(tag, is_end):
+            return
+        if is_end:
+            self._end(tag)
+        else:
+            self._start(tag, attributes)
+
     def _is_unseen(self, tag: str, is_end: bool) -> bool:
         """Follow a tag inside a hidden element; false if it belongs to what comes after that."""
         if is_end:
@@ -119,7 +125,8 @@ class _PageReader:
     def _flush(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self._nodes.append((self._open[-1], TEXT, "", text, min(self._link_chars, len(text))))
+                link_chars = min(self._link_chars, len(text))
+                self._nodes.append((self._open[-1], TEXT, "", text, link_chars))
             self._run, self._link_chars = [], 0
 
     def _innermost(self, tags: Iterable[str]) -> int:

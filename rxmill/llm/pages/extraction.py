@@ -1,4 +1,4 @@
-"""The main text of web pages: boosted trees score every node, and the page's tree settles conflicts.
+"""The main text of web pages: boosted trees score each node, and the page's tree settles conflicts.
 
 Pages are handled where they are read, a bounded batch at a time, so nothing is shuffled.
 """
@@ -25,8 +25,12 @@ def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
     """Learn whether a node holds any line of its page's main text."""
     forest = Forest(html for html, _ in examples)
     tree = Tree(forest)
-    lines = {root: set(text.split("\n")) for root, (_, text) in zip(forest.roots, examples, strict=True)}
-    is_main = [bool(run) and run in lines[root] for run, root in zip(forest.texts, tree.root, strict=True)]
+    blocks = {
+        (root, line)
+        for root, (_, text) in zip(forest.roots, examples, strict=True)
+        for line in filter(None, text.split("\n"))
+    }
+    is_main = [block in blocks for block in zip(tree.root.tolist(), forest.texts, strict=True)]
     return BoostedTrees.fit(node_features(forest, tree), tree.below(np.array(is_main)) > 0)
 
 

@@ -34,7 +34,8 @@ _CUES = {
         |pagination|pager|cookies?|consent|gdpr|notices?|banner|popup|modal|overlay|alert|disclaimer
         |ads?|advert\w*|adsense|adslot|sponsor\w*|promo\w*|newsletter|subscri\w*|signup|login|search
         |form|byline|meta|skip|links""",
-    "comments": r"comments?|commentlist|repl(?:y|ies)|respon(?:d|ses)|discussion|disqus|thread|feedback",
+    "comments": r"""comments?|commentlist|repl(?:y|ies)|respon(?:d|ses)|discussion|disqus|thread
+        |feedback""",
 }
 _CUE_PATTERNS = [re.compile(pattern, re.VERBOSE) for pattern in _CUES.values()]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

@@ -55,7 +55,8 @@ class _Composer:
         return f"<{tag}>{self._filler(least, most)}</{tag}>"
 
     def _links(self, most_words: int = 3) -> str:
-        shape, item = self._chance.choice((("<ul>{}</ul>", "<li><a>{}</a>"), ("{}", "<a>{}</a> | ")))
+        styles = ("<ul>{}</ul>", "<li><a>{}</a>"), ("{}", "<a>{}</a> | ")
+        shape, item = self._chance.choice(styles)
         return shape.format(self._several(2, 10, lambda: item.format(self._filler(1, most_words))))
 
     def _menu(self) -> str:
@@ -67,14 +68,15 @@ class _Composer:
             return self._sidebar()
         endings = ["<a>more of this</a>", "<button>ok</button>", *[""] * (2 * (self._named == 1))]
         inner = self._block(3, 80 if self._named == 1 else 20) + self._chance.choice(endings)
-        special = {"share": self._links(), "form": self._block(2, 20) + "<input><button>go</button>"}
+        special = {"share": self._links(), "form": self._block(2, 20) + "<input><input>"}
         return self._part(kind, special.get(kind, inner))
 
     def _sidebar(self) -> str:
         def box() -> str:
             heading = self._maybe(0.7, lambda: self._block(1, 4, "h2 h3 h4"))
             teaser = self._several(1, 2, lambda: self._block(8, 120, "p div"))
-            return heading + self._chance.choice((self._links(10), self._links(10) + teaser, teaser))
+            links = self._links(10)
+            return heading + self._chance.choice((links, links + teaser, teaser))
 
         return self._part("sidebar", self._several(1, 3, box))
 
@@ -142,7 +144,8 @@ class _Composer:
         brand = self._block(1, 4, "a div h1 h2 p") + self._maybe(0.4, lambda: self._block(3, 30))
         top = self._maybe(0.6, lambda: self._part("masthead", brand + self._maybe(0.6, self._menu)))
         top += self._maybe(0.6, self._menu) + self._maybe(0.4, self._interruption)
-        whole = top + middle + self._maybe(0.85, self._footer) + self._maybe(0.2, self._interruption)
+        whole = top + middle + self._maybe(0.85, self._footer)
+        whole += self._maybe(0.2, self._interruption)
         for _ in range(self._chance.choice((0, 0, 0, 1, 2, 5))):
             whole = self._part("wrapper", whole)
         return self._maybe(0.03, lambda: f"<form>{whole}</form>") or whole

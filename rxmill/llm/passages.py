@@ -56,7 +56,8 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 names=["signature", "doc_id", "first", "last", "anchor"],
             )
 
-    return texts.mapInArrow(describe, "signature long, doc_id long, first int, last int, anchor int")
+    columns = "signature long, doc_id long, first int, last int, anchor int"
+    return texts.mapInArrow(describe, columns)
 
 
 def _matches(windows: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def _matches(windows: DataFrame) -> DataFrame:
 
 
 def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Stretches of a ``source``, from word ``begin`` to ``end``, that a later document may repeat."""
+    """Stretches of a ``source``, from word ``begin`` to ``end``, that a document may repeat."""
     begin = F.greatest(F.min("first") + F.col("shift") - rule.min_words, F.lit(0))
     end = F.max("last") + F.col("shift") + 2 * rule.min_words
     return (
@@ -251,7 +252,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     stay. Rows that share an id are one document and never each other's source. A null or short
     text is unchanged, and so is a row without an id, which is no source either.
     """
-    note = unused_name()
+    note, cut = unused_name(), unused_name()
     notes = (
         repeated_passages(documents, rule)
         .groupBy("doc_id", "version")
@@ -261,13 +262,13 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
         )
         .select(F.struct("*").alias(note))
     )
-    is_about = [F.col("doc_id") == notes[note]["doc_id"], F.xxhash64("text") == notes[note]["version"]]
-    cut = unused_name()
+    is_same_text = F.xxhash64("text") == F.col(note)["version"]
+    is_about = (F.col("doc_id") == F.col(note)["doc_id"]) & is_same_text
     rows = documents.join(notes.hint("shuffle_hash"), is_about, "left").withColumn(
         cut, _without(F.col("text"), F.col(note)["passages"])
     )
-    spans = F.coalesce(F.col(cut)["spans"], F.array())
-    total = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    spans, zero = F.coalesce(F.col(cut)["spans"], F.array()), F.lit(0).cast("long")
+    total = F.aggregate(spans, zero, lambda words, span: words + span["end"] - span["start"])
     summary = F.struct(
         total.alias("removed_words"),
         spans.alias("removed_spans"),

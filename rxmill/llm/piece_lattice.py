@@ -74,7 +74,8 @@ class PieceLattice:
             symbols, turn, lowest = list(piece), [0, 0], [np.inf, np.inf]
             while True:
                 for side in (0, -1):
-                    self._edges[side, number, turn[side]] = pieces.get(symbols[side], self._unknown_id)
+                    symbol = pieces.get(symbols[side], self._unknown_id)
+                    self._edges[side, number, turn[side]] = symbol
                 offers = [score_of.get(left + right, -np.inf) for left, right in pairwise(symbols)]
                 best = max(offers, default=-np.inf)
                 if best == -np.inf:

@@ -147,8 +147,9 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_repeat_words": _repeated_words(F.col(words), F.col(tags)),
     }
+    split = documents.withColumn(words, _words(text))
     # In a projection of its own the sort is compiled, while inside a lambda it is interpreted.
-    prepared = documents.withColumn(words, _words(text)).withColumn(tags, _window_tags(F.col(words)))
+    prepared = split.withColumn(tags, _window_tags(F.col(words)))
     record = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
     return with_fields(prepared, record).drop(words, tags)
 

@@ -16,7 +16,7 @@ from rxmill.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# The wordings whose places the licence report counts, whether or not a longer match covers them.
+# The wordings that the licence report counts and labels, even where a longer match covers them.
 _TRACKED_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
@@ -99,12 +99,13 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(base["start"]).cast("long").alias("first_word"),
         F.array_max(base["start"]).cast("long").alias("last_word"),
         F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
-        F.array_join("labels", ",").alias("labels"),
+        F.array_join(F.sort_array(F.array_union("labels", base["label"])), ",").alias("labels"),
         "score",
     )
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantized inner product."""
-    rows = EMBEDDINGS.read(spark, data_dir).withColumn("vector", search.quantize(F.col("embedding")))
+    vector = search.quantize(F.col("embedding"))
+    rows = EMBEDDINGS.read(spark, data_dir).withColumn("vector", vector)
     return search.top_k_search(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)

@@ -53,7 +53,8 @@ class Shard:
         # The fastest type in which every sum is still exact.
         exact = np.float32 if magnitude < 2**23 else np.float64 if magnitude < 2**52 else object
         queries = queries.astype(exact)
-        bounds = np.maximum(queries * self._lowest.astype(exact), queries * self._highest.astype(exact))
+        lowest, highest = self._lowest.astype(exact), self._highest.astype(exact)
+        bounds = np.maximum(queries * lowest, queries * highest)
         terms = np.argsort(bounds, axis=1)
         slack = np.zeros((len(queries), queries.shape[1] + 1), exact)
         slack[:, 1:] = np.cumsum(np.take_along_axis(bounds, terms, axis=1), axis=1)

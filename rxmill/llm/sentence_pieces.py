@@ -158,7 +158,8 @@ def encode_texts(documents: DataFrame, model: PieceModel) -> DataFrame:
                 ids = shared.get().encode(batch[part])
                 counts = pc.list_value_length(ids).cast(pa.int64())
                 same = pc.equal(shared.get().decode(ids), batch[part].fill_null(""))
-                yield pa.StructArray.from_arrays([ids, counts, same], ["ids", "n_tokens", "round_trips"])
+                fields = {"ids": ids, "n_tokens": counts, "round_trips": same}
+                yield pa.record_batch(fields).to_struct_array()
 
     return with_fields(documents, encode("text"))
 

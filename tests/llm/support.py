@@ -7,7 +7,7 @@ from collections.abc import Iterable
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\n", "one", "Zwölf Boxkämpfer 😀\x00\x0b\x0c   end\r\n"]
+ODD_TEXTS = [None, "", " \t\n", "one", "Zwölf Boxkämpfer 😀\x00\x0b\x0c\u00a0\u2028 end\r\n"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -21,6 +21,8 @@ from rxmill.llm.tables import CONVERSATIONS
 from tests.llm.support import ODD_TEXTS
 from tests.support.compare import assert_same_rows
 
+FRAGMENTS = [*ChatTemplate().markers, *"<[\\/>s", "/s>", "INST]"]
+
 
 @pytest.fixture(scope="module")
 def encoder():
@@ -38,7 +40,7 @@ def digests_of(rows):
         yield conv_id, len(turns), digests[0], len(answers), digests[1]
 
 
-@given(strategies.lists(strategies.sampled_from([*ChatTemplate().markers, *"<[\\/>s", "/s>", "INST]"])))
+@given(strategies.lists(strategies.sampled_from(FRAGMENTS)))
 def test_escaping_hides_every_marker_and_can_be_undone(parts):
     template, text = ChatTemplate(), "".join(parts)
     escaped = template.escape(text)
@@ -53,7 +55,8 @@ def test_markers_are_spliced_between_separately_encoded_texts(spark, encoder, tr
     formatted = format_conversations(spark.createDataFrame(rows, CONVERSATIONS.schema), codec)
     segments = r"<s> [INST] Hello [/INST] Hi<\/s> </s> [ROLE] tool [/ROLE] 7 [END]".split()
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_PAIR_VOCABULARY))
-    ids = [[codec.reserved[s]] if s in codec.reserved else tokenizer.encode(s).ids for s in segments]
+    markers = {marker: [number] for marker, number in codec.reserved.items()}
+    ids = [markers.get(segment) or tokenizer.encode(segment).ids for segment in segments]
     trained = (4, 5) if train_on_end else (4,)
     [row] = formatted.collect()
     assert row.input_ids == [token for own in ids for token in own]
@@ -72,7 +75,8 @@ def test_the_given_conversations_survive_the_round_trip(spark, medium_dir, encod
 def test_odd_turns_and_a_huge_conversation_survive_it_too(spark, encoder, any_route):
     rows = [(1, at, "assistant", text) for at, text in enumerate(ODD_TEXTS)]
     rows += [(2, None, None, "x"), (2, 0, "[END]", "<s>"), (2, 0, "user", "b"), (2, 0, "user", "a")]
-    rows += [(None, 0, "assistant", "</"), (None, 1, "assistant", "s>"), (3, 0, "user", "la " * 10**5)]
+    rows += [(None, 0, "assistant", "</"), (None, 1, "assistant", "s>")]
+    rows += [(3, 0, "user", "la " * 100_000)]
     rows += [(4, at // 50, ("user", "assistant")[at % 2], f"turn {at % 7}") for at in range(400)]
     turns = spark.createDataFrame(rows, CONVERSATIONS.schema).withColumn("part", F.lit("mine"))
     codec = ChatCodec(encoder)

@@ -38,7 +38,7 @@ def crowded_corpus():
     crowd = [edited(base, chance.sample(range(120), chance.randint(2, 5)), n) for n in range(150)]
     chain = invented_words(400, 2)
     texts = [" ".join(words) for words in (*crowd, *(chain[n : n + 100] for n in range(0, 300, 7)))]
-    texts += ["a b", "A  B\n", "b a", "a b a b a", "b a b a", *ODD_TEXTS * 2, *["same text here"] * 80]
+    texts += ["a b", "A  B\n", "b a", "a b a b a", "b a b a", *ODD_TEXTS * 2, *["the same"] * 80]
     long = invented_words(60_000, 3)
     texts += [" ".join(long), " ".join(long[2_000:]), " ".join(long[:30_000])]
     chance.shuffle(texts)
@@ -55,7 +55,8 @@ def test_groups_equal_those_of_comparing_every_pair(spark, similarity, block_doc
 
 
 def test_the_report_matches_sql(spark, medium_dir):
-    assert_matches_sql(queries.near_copy_groups(spark, medium_dir), sql.NEAR_COPY_GROUPS, medium_dir)
+    report = queries.near_copy_groups(spark, medium_dir)
+    assert_matches_sql(report, sql.NEAR_COPY_GROUPS, medium_dir)
 
 
 def test_the_threshold_itself_links():

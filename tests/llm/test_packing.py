@@ -16,7 +16,7 @@ from rxmill.llm.packing import PackingRule, assemble_sequences, best_cuts, pack_
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents
 
-TRICKY = [*" \n\t\r'.,a Z1é 　\x1c😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r'.,a Z1é\u00a0\u3000\x1c😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

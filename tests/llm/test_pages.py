@@ -28,6 +28,7 @@ SECOND = "Spring tides follow the new and the full moon by a day or two. " * 3 +
 CHATTER = "I have sailed for forty years and never needed any of this, to be honest. " * 9
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "Boats", "Shop"))
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+STORY_TEXT = f"{TITLE}\n{FIRST}\nYes.\n{SECOND}"
 LAYOUTS = {
     "semantic": f"""<header><h1>Harbour News</h1><nav><ul>{LINKS}</ul></nav></header>
         <main><article>{STORY}</article><section id="comments"><h2>Comments</h2>
@@ -46,6 +47,7 @@ LAYOUTS = {
     "one big form": f"<form><nav><ul>{LINKS}</ul></nav><div id=content>{STORY}</div></form>",
     "bare": STORY,
 }
+SOUP = sorted({*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<p hidden>", *'<>"=&! a'})
 
 
 def block_f1(found, wanted):
@@ -74,7 +76,7 @@ def test_markup_is_read_as_a_browser_shows_it(html, runs):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_hand_written_layouts(layout):
-    assert main_texts([LAYOUTS[layout]], default_extractor()) == [f"{TITLE}\n{FIRST}\nYes.\n{SECOND}"]
+    assert main_texts([LAYOUTS[layout]], default_extractor()) == [STORY_TEXT]
 
 
 def test_accuracy_on_held_out_layouts():
@@ -104,7 +106,7 @@ def test_decoding_never_keeps_a_node_without_its_parent():
 
 
 @settings(deadline=None)
-@given(strategies.lists(strategies.sampled_from(re.findall("<[^>]*>|.", LAYOUTS["table"] + "<>\"=&!"))))
+@given(strategies.lists(strategies.sampled_from(SOUP)))
 def test_no_tag_soup_raises(parts):
     assert len(main_texts(["".join(parts), None], default_extractor())) == 2
 
@@ -115,7 +117,8 @@ def test_the_report_holds_each_given_article(spark, large_dir):
         lines = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
-    pages = [(p["page_id"], p["url"], article_of(p["html"])) for p in support.given(large_dir, "pages")]
+    rows = support.given(large_dir, "pages")
+    pages = [(row["page_id"], row["url"], article_of(row["html"])) for row in rows]
     assert_same_rows(queries.page_texts(spark, large_dir), [(*row, len(row[2])) for row in pages])
 
 
@@ -126,9 +129,10 @@ def test_odd_pages_and_clashing_columns(spark):
         "": "",
         f"<nav><ul>{LINKS}</ul></nav><footer>Bye</footer>": "",
         long: "\n".join([TITLE, *[FIRST] * 20_000]),
-        "<div>" * 20_000 + f"<article>{STORY}": f"{TITLE}\n{FIRST}\nYes.\n{SECOND}",
+        "<div>" * 20_000 + f"<article>{STORY}": STORY_TEXT,
     }
-    pages = spark.createDataFrame([(None, html) for html in [*texts] * 2], "page_id long, html string")
+    rows = [(None, html) for html in texts] * 2
+    pages = spark.createDataFrame(rows, "page_id long, html string")
     result = extract_main_text(pages.withColumn("text", F.lit(7))).select("text")
     assert_same_rows(result, [(text,) for text in [*texts.values()] * 2])
     assert extract_main_text(pages.limit(0)).isEmpty()

@@ -1,5 +1,7 @@
 """Top-k search, against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ def best_by_brute_force(rows, asked, k):
     best = []
     for query_id, query in asked:
         others = [row for row in rows if row[0] != query_id]
-        scored = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in others)
+        scored = sorted((-sum(map(mul, query, vector)), vec_id) for vec_id, vector in others)
         best += [(query_id, at + 1, vec_id, -loss) for at, (loss, vec_id) in enumerate(scored[:k])]
     return best
 
@@ -23,7 +25,8 @@ def best_by_brute_force(rows, asked, k):
 def test_pruning_loses_nothing(largest, filled):
     chance = np.random.default_rng(1)
     scales = np.maximum(largest >> np.arange(12) // 2, 1)
-    vectors = chance.integers(-scales, scales + 1, (3_000, 12)) * (chance.random((3_000, 12)) < filled)
+    vectors = chance.integers(-scales, scales + 1, (3_000, 12))
+    vectors *= chance.random((3_000, 12)) < filled
     ids = chance.permutation(3_000)
     rows = list(zip(ids.tolist(), vectors.tolist(), strict=True))
     askers, matches, scores = Shard(ids, vectors).search(ids[:25], vectors[:25], 7)
@@ -35,7 +38,8 @@ def test_many_shards_and_blocks_with_a_flood_of_ties(spark):
     vectors = np.random.default_rng(2).integers(-3, 4, (300, 4)).tolist()
     rows = [(at - 40, [3, 3, 3, 3] if at % 3 == 0 else own) for at, own in enumerate(vectors)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<int>")
-    found = top_k_search(table, table.where("vec_id % 5 = 0"), 6, shard_weights=80, block_weights=90)
+    asked = table.where("vec_id % 5 = 0")
+    found = top_k_search(table, asked, 6, shard_weights=80, block_weights=90)
     assert_same_rows(found, best_by_brute_force(rows, rows[::5], 6))
 
 

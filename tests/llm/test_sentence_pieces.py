@@ -76,7 +76,8 @@ def test_the_report_has_the_library_s_ids(spark, medium_dir, library):
 
 
 def test_odd_rows_survive_the_round_trip(spark, model):
-    rows = [*enumerate(ODD_TEXTS), (None, "x"), (None, "x"), (9, "long text " * 600_000 + "a" * 999)]
+    long = "long text " * 600_000 + "a" * 999
+    rows = [*enumerate(ODD_TEXTS), (None, "x"), (None, "x"), (9, long)]
     encoded = encode_texts(documents(spark, rows).withColumn("ids", F.lit("mine")), model)
     decoded = decode_ids(encoded.drop("text"), model).select("doc_id", "text", "round_trips")
     assert_same_rows(decoded, [(doc_id, text or "", True) for doc_id, text in rows])
@@ -84,7 +85,8 @@ def test_odd_rows_survive_the_round_trip(spark, model):
 
 
 def test_the_space_symbol_is_reported_as_lossy(spark, model):
-    assert not encode_texts(documents(spark, [(1, "a\N{LOWER ONE EIGHTH BLOCK}b")]), model).first().round_trips
+    table = documents(spark, [(1, "a\N{LOWER ONE EIGHTH BLOCK}b")])
+    assert not encode_texts(table, model).first().round_trips
 
 
 def test_impossible_ids_decode_to_placeholders(model):
