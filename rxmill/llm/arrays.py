@@ -123,7 +123,7 @@ def rebatched(
     the same value in the column ``together``.
     """
     held, weight = [], 0
-    for batch in batches:
+    for batch in filter(len, batches):
         totals = np.cumsum(_weights(batch["text"])) + weight
         may_start = np.ones(len(batch), bool)
         if together:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from rxmill.llm.arrays import flat, ranges
 
-# Two vectors below this squared length have an inner product that fits a 64-bit integer.
-_MAX_SQUARED_NORM = 2.0**62
+_LONG = np.iinfo(np.int64)
+# Number types from the fastest to the slowest, and up to where their integers are exact.
+_EXACT_BELOW = {np.float32: 2**24, np.float64: 2**53, np.int64: 2**63, object: math.inf}
 _QUERIES_PER_PASS = 128
 _FIRST_RANGE, _LONGEST_RANGE = 256, 4096
 
@@ -25,11 +26,11 @@ _NON_ESSENTIAL_SHARE = 0.25
 
 
 def quantize(vector: Column, steps: int = 64) -> Column:
-    """Each component x as floor(steps * x), or as null if it is null, not finite or too large."""
+    """Each component x as floor(steps * x), or as null if it is null, not finite or beyond 64 bits."""
 
     def weight(component: Column) -> Column:
         scaled = component.cast("double") * steps
-        return F.when(F.abs(scaled) < _MAX_SQUARED_NORM, F.floor(scaled))
+        return F.when(F.abs(scaled) < float(_LONG.max), F.floor(scaled))
 
     return F.transform(vector, weight)
 
@@ -49,9 +50,8 @@ class Shard:
         The postings are walked in ranges of rows. After each one the k-th best score has risen,
         and more terms become non-essential. A later row has a larger id, so it must beat that.
         """
-        magnitude = (np.abs(queries) @ np.maximum(self._highest, -self._lowest).astype(float)).max()
-        # The fastest type in which every sum is still exact.
-        exact = np.float32 if magnitude < 2**23 else np.float64 if magnitude < 2**52 else object
+        largest = (np.abs(queries) @ np.maximum(self._highest, -self._lowest).astype(float)).max()
+        exact = next(kind for kind, limit in _EXACT_BELOW.items() if 4 * largest < limit)
         queries = queries.astype(exact)
         lowest, highest = self._lowest.astype(exact), self._highest.astype(exact)
         bounds = np.maximum(queries * lowest, queries * highest)
@@ -60,12 +60,14 @@ class Shard:
         slack[:, 1:] = np.cumsum(np.take_along_axis(bounds, terms, axis=1), axis=1)
 
         best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, exact))
-        to_beat = np.full(len(queries), -np.inf, exact)
+        to_beat = np.full(len(queries), -2 * int(largest) - 1, exact)
         start = 0
         while start < len(self._ids):
             end = start + min(max(start, _FIRST_RANGE), _LONGEST_RANGE)
             postings = self._postings[:, start:end].astype(exact)
             askers, rows, scores = _competitive(postings, queries, terms, slack, to_beat)
+            if exact is object:
+                scores = scores.clip(_LONG.min + 1, _LONG.max)
             others = self._ids[start + rows] != own_ids[askers]
             found = askers[others], start + rows[others], scores[others]
             askers, rows, scores = map(np.concatenate, zip(best, found, strict=True))
@@ -90,9 +92,10 @@ def _competitive(
     first n of them can add.
     """
     left = (slack[:, 1:] < _NON_ESSENTIAL_SHARE * to_beat[:, None]).sum(axis=1)
-    is_essential = np.argsort(terms, axis=1) >= left[:, None]
+    essential = queries * (np.argsort(terms, axis=1) >= left[:, None])
     # One product traverses the essential postings of all queries together.
-    partial = (queries * is_essential) @ postings
+    traversed = np.flatnonzero((essential != 0).any(axis=0))
+    partial = essential[:, traversed] @ postings[traversed]
     needed = to_beat - slack[np.arange(len(queries)), left]
     askers, rows = np.nonzero(partial > needed[:, None])
     scores, left = partial[askers, rows], left[askers]
@@ -109,9 +112,8 @@ def _competitive(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return vectors.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+    return vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,10 +135,10 @@ def top_k_search(
     Both inputs have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. The
     result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long
-    that scores could overflow. Missing trailing components count as 0. Repeated rows are separate
-    candidates, but none is offered to a query with its id. Of queries that share an id, the one
-    with the smallest vector is answered.
+    A row takes no part if its id, its vector or a component is null. Missing trailing components
+    count as 0, and a score beyond 64 bits counts as the largest of its sign. Repeated rows are
+    separate candidates, but none is offered to a query with its id. Of queries that share an id,
+    the one with the smallest vector is answered.
 
     ``shard_weights`` and ``block_weights`` bound the components in a task, not the result.
     """

@@ -20,7 +20,7 @@ def best_by_brute_force(rows, asked, k):
     return best
 
 
-@pytest.mark.parametrize("largest", [1, 20, 10**5, 3 * 10**8])
+@pytest.mark.parametrize("largest", [1, 20, 10**5, 3 * 10**8, 15 * 10**8])
 @pytest.mark.parametrize("filled", [0.2, 1.0])
 def test_pruning_loses_nothing(largest, filled):
     chance = np.random.default_rng(1)
@@ -34,6 +34,13 @@ def test_pruning_loses_nothing(largest, filled):
     assert list(zip(ids[askers], matches, scores, strict=True)) == expected
 
 
+def test_scores_beyond_64_bits_saturate():
+    vectors = np.array([[2**40], [2**50], [1], [-(2**60)]])
+    _, matches, scores = Shard(np.arange(4), vectors).search(np.array([9]), vectors[:1], 4)
+    assert matches.tolist() == [0, 1, 2, 3]
+    assert scores.tolist() == [2**63 - 1, 2**63 - 1, 2**40, 1 - 2**63]
+
+
 def test_many_shards_and_blocks_with_a_flood_of_ties(spark):
     vectors = np.random.default_rng(2).integers(-3, 4, (300, 4)).tolist()
     rows = [(at - 40, [3, 3, 3, 3] if at % 3 == 0 else own) for at, own in enumerate(vectors)]
@@ -44,13 +51,14 @@ def test_many_shards_and_blocks_with_a_flood_of_ties(spark):
 
 
 def test_odd_vectors_and_clashing_columns(spark):
-    usable = [(0, [1.0, -0.01]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 1.0])]
-    unusable = [None, [None, 1.0], [float("nan")], [float("-inf")], [1e30], [1e9]]
+    usable = [(0, [1.0, -0.01]), (1, [0.5]), (1, [0.5]), (2, [])]
+    usable += [(3, [0.0, 1.0, 1.0]), (4, [2.0**30])]
+    unusable = [None, [None, 1.0], [float("nan")], [float("-inf")], [1e30]]
     rows = [*usable, (None, [1.0]), *enumerate(unusable, start=10)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumns(
         {"vector": quantize(F.col("embedding")), "score": F.lit("mine"), "shard": F.lit("mine")}
     )
-    weights = [(0, [64, -1]), (1, [32]), (1, [32]), (2, []), (3, [0, 64, 64])]
+    weights = [(0, [64, -1]), (1, [32]), (1, [32]), (2, []), (3, [0, 64, 64]), (4, [2**36])]
     expected = best_by_brute_force(weights, dict(weights).items(), 20)
     assert_same_rows(top_k_search(table, table), expected)
     assert top_k_search(table.limit(0), table).isEmpty()
