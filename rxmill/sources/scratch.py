@@ -5,9 +5,9 @@ when it is released, when its `scratch_scope` ends, or at the latest when the ap
 Nothing is ever removed that this module did not create.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -106,3 +106,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             files.remove_own_folder(spark, folder)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what a computation returns, and release all that it needed on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(stage, compute())

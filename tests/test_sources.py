@@ -181,7 +181,8 @@ def test_without_a_checkpoint_folder_the_warehouse_is_the_shared_place(spark, tm
 
 def test_scratch_results_are_removed_when_released_or_out_of_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before, lasting = set(shared.rglob("part-*")), scratch.stage(spark.range(3))
+    before = set(shared.rglob("part-*"))
+    lasting = scratch.stage_result(spark, lambda: scratch.checkpoint(spark.range(3)))
     with scratch.scratch_scope(spark):
         assert scratch.checkpoint(scratch.stage(lasting)).count() == 3
     assert lasting.count() == 3
