@@ -5,6 +5,8 @@ tables. Cheap filters come first. Masking follows deduplication, since masks wou
 texts look alike, and packing comes last.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from rxmill.llm.personal_data import mask_personal_data
 from rxmill.llm.quality import assess_quality, fit_log_ratios
 from rxmill.llm.queries import BYTE_PAIR_VOCABULARY, trusted_ids
 from rxmill.llm.tables import DOCUMENTS
-from rxmill.sources.scratch import release, stage
+from rxmill.sources.scratch import release, stage_result
 
 
 def _edited(docs: DataFrame) -> DataFrame:
@@ -69,6 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, through Parquet tables in shared storage."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, step in STAGES:
-        earlier, docs = docs, stage(step(spark, docs, sf_dir))
+        earlier, docs = docs, stage_result(spark, partial(step, spark, docs, sf_dir))
         release(earlier)
     return docs
