@@ -3,72 +3,89 @@
 MLlib's trees would score in the JVM, which means sending every node of every page there and back.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 _BINS = 32
 _RIDGE = 2.0
-_FEATURE_SHARE = 0.4
+_FEATURE_SHARE = 0.5
+_CASES_PER_TREE = 12_000
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Complete binary trees in heap order, one per row: node n has children 2n and 2n + 1."""
+class _Tree(NamedTuple):
+    """A complete binary tree in heap order: node n has the children 2n and 2n + 1."""
 
     features: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        cases, rows = np.arange(matrix.shape[1]), self.features * matrix.shape[1]
+        at = np.ones(len(cases), np.int64)
+        for _ in range(len(self.leaves).bit_length() - 1):
+            at = 2 * at + (matrix.take(rows[at] + cases) > self.thresholds[at])
+        return self.leaves[at - len(self.leaves)]
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Trees whose predictions add up. Matrices have one row per feature and one column per case."""
+
+    trees: Sequence[_Tree]
+
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
-        """Score the columns of a matrix with one row per feature."""
-        count, width = matrix.shape[1], self.leaves.shape[1]
-        values, firsts = np.ascontiguousarray(matrix.T).ravel(), np.arange(count) * len(matrix)
-        total = np.zeros(count)
-        trees = zip(self.features, self.thresholds, self.leaves, strict=True)
-        for features, thresholds, leaves in trees:
-            at = np.ones(count, np.int64)
-            for _ in range(width.bit_length() - 1):
-                at = 2 * at + (values[firsts + features[at]] > thresholds[at])
-            total += leaves[at - width]
-        return total
+        """Score each case."""
+        return sum(tree.predict(matrix) for tree in self.trees)
 
     @classmethod
     def fit(
         cls,
         matrix: np.ndarray,
         labels: np.ndarray,
-        trees: int = 60,
+        rounds: int = 100,
         depth: int = 6,
-        rate: float = 0.3,
+        rate: float = 0.2,
     ) -> "BoostedTrees":
-        """Minimise the logistic loss by Newton steps, with splits found from histograms."""
+        """Minimise the logistic loss by Newton steps.
+
+        Each tree is grown on cases drawn in proportion to their error and weighted to make up for
+        that, so that the many easy ones cost little.
+        """
         edges = np.quantile(matrix, np.linspace(0, 1, _BINS), axis=1, method="lower").T
-        bins = np.array([np.searchsorted(*pair) for pair in zip(edges, matrix, strict=True)])
-        width, chance, columns = 1 << depth, np.random.default_rng(0), np.arange(len(labels))
-        model = cls(*(np.zeros((trees, width), kind) for kind in (np.int64, np.float32, float)))
-        scores = np.zeros(len(labels))
-        for tree in range(trees):
+        bins = np.array([found.astype(np.uint8) for found in map(np.searchsorted, edges, matrix)])
+        chance, scores, trees = np.random.default_rng(0), np.zeros(len(labels)), []
+        for _ in range(rounds):
             belief = 1 / (1 + np.exp(-scores))
-            slopes = labels - belief, belief * (1 - belief)
+            error = labels - belief
+            odds = np.minimum(np.abs(error) * _CASES_PER_TREE / np.abs(error).sum(), 1)
+            drawn = np.flatnonzero(chance.random(len(labels)) < odds)
+            slopes = tuple(each[drawn] / odds[drawn] for each in (error, belief * (1 - belief)))
             offered = chance.permutation(len(matrix))[: max(int(len(matrix) * _FEATURE_SHARE), 1)]
-            at = np.ones(len(labels), np.int64)
-            for level in range(depth):
-                nodes = slice(1 << level, 2 << level)
-                cells = (at - nodes.start) * _BINS
-                gains = [_gains(cells + bins[feature], nodes.start, slopes) for feature in offered]
-                choice, cut = np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
-                model.features[tree, nodes] = offered[choice]
-                model.thresholds[tree, nodes] = edges[offered[choice], cut]
-                goes_right = matrix[model.features[tree, at], columns] > model.thresholds[tree, at]
-                at = 2 * at + goes_right
-            gradient, curvature = (np.bincount(at - width, each, width) for each in slopes)
-            model.leaves[tree] = rate * gradient / (curvature + _RIDGE)
-            scores += model.leaves[tree, at - width]
-        return model
-
-
-def _gains(cells: np.ndarray, nodes: int, slopes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+            choices, cuts, steps = _grow(bins[np.ix_(offered, drawn)], slopes, depth)
+            trees.append(_Tree(offered[choices], edges[offered[choices], cuts], rate * steps))
+            scores += trees[-1].predict(matrix)
+        return cls(trees)
+
+
+def _grow(bins: np.ndarray, slopes: tuple[np.ndarray, ...], depth: int) -> tuple[np.ndarray, ...]:
+    """Each inner node's feature and last bin to the left, and each leaf's Newton step."""
+    width, cases = 1 << depth, np.arange(bins.shape[1])
+    choices, cuts = np.zeros((2, width), np.int64)
+    at = np.ones(len(cases), np.int64)
+    for level in range(depth):
+        nodes = slice(1 << level, 2 << level)
+        cells = (at - nodes.start) * _BINS
+        gains = np.hstack([_gains(cells + feature, nodes.start, slopes) for feature in bins])
+        choices[nodes], cuts[nodes] = np.divmod(gains.argmax(axis=1), _BINS)
+        at = 2 * at + (bins[choices[at], cases] > cuts[at])
+    gradient, curvature = (np.bincount(at - width, each, width) for each in slopes)
+    return choices, cuts, gradient / (curvature + _RIDGE)
+
+
+def _gains(cells: np.ndarray, nodes: int, slopes: tuple[np.ndarray, ...]) -> np.ndarray:
     """For each node and bin of one feature, the worth of splitting after that bin."""
     gradient, curvature = (
         np.bincount(cells, each, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1)

@@ -48,7 +48,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2_000) -> BoostedTrees:
 
 
 @cache
-def default_extractor(pages: int = 1_000) -> BoostedTrees:
+def default_extractor(pages: int = 2_500) -> BoostedTrees:
     """A model trained on so many composed pages, for when no labelled ones are at hand."""
     return _fit([composed_page(seed) for seed in range(pages)])
 

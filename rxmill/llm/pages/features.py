@@ -39,10 +39,12 @@ _CUES = {
 }
 _CUE_PATTERNS = [re.compile(pattern, re.VERBOSE) for pattern in _CUES.values()]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Blog systems list a post's topics among its classes, where they say nothing about the layout.
+_TOPIC = re.compile(r"(?<!\S)(?:tag|category|topic)-\S+")
 
 
 def _cues(name: str) -> list[bool]:
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    words = [word.lower() for word in _NAME_WORD.findall(_TOPIC.sub("", name))]
     return [any(map(pattern.fullmatch, words)) for pattern in _CUE_PATTERNS]
 
 
@@ -108,11 +110,15 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     own_prose = (own_chars - own_links) * (suspect == 0)
     prose = tree.below(own_prose)
 
-    # Text in a node's own runs and paragraphs. Where most of it sits is likely the article's body.
-    direct = tree.of_children(prose * (tag["text"] + tag["paragraph"])) * (1 - tag["paragraph"])
+    # Any block of nothing but text is a paragraph. Where most of them sit is likely the article.
+    is_paragraph = tree.below(ones) - 1 == tree.of_children(tag["text"])
+    direct = tree.of_children(prose * is_paragraph) * (runs > 1)
     peak = np.maximum.reduceat(direct, forest.roots)[np.searchsorted(forest.roots, tree.root)]
     is_peak = ((direct == peak) & (peak > 0)).astype(float)
     heads_section = np.minimum(tree.of_children(tag["title"]), 1)
+    # Where the page itself says that its article is.
+    is_declared = content * (suspect == 0) * (titles + tree.below(is_peak) > 0)
+    strays = (tree.below(is_declared)[tree.root] > 0) & (tree.above(is_declared) == 0)
     link_density = _ratio(tree.below(own_links), chars)
     controls = tree.below(np.bincount(forest.controls, minlength=len(ones)))
 
@@ -129,9 +135,13 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
         controls,
         tree.of_children(ones),
         tree.of_children(tag["paragraph"]),
+        _ratio(tree.of_children(is_paragraph), tree.of_children(ones)),
+        heads_section,
     ]
     ancestry = [
         suspect,
+        tree.above(is_declared),
+        strays & (tree.below(is_declared) == 0),
         *map(tree.above, (ones, header, content, is_peak, heads_section, tag["title"])),
         *map(tree.above, (tag["article"], tag["main"], tag["list"], tag["quote"])),
         tree.above(((link_density > 0.5) & (titles == 0) & (runs > 1)).astype(float)),

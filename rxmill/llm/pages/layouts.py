@@ -19,11 +19,18 @@ _PARTS = {
     "form": ("form", "newsletter search-form signup subscribe-box login"),
     "comments": ("section", "comments comment-list discussion replies responses post-comments"),
     "comment": ("article", "comment comment-body reply comment-text item entry"),
+    "teaser": ("article", "teaser card item related-story"),
     "article": ("article", "post article story entry content article-content main-content news"),
     "body": ("section", "entry-content article-body text post-body prose section"),
     "main": ("main", "main content page-content primary col-main"),
     "wrapper": ("div", "wrapper container page row layout-with-sidebar site inner has-comments"),
 }
+_INSETS = (
+    "<blockquote>{}</blockquote>",
+    "<blockquote><p>{}</p></blockquote>",
+    "<figure><img><figcaption>{}</figcaption></figure>",
+    "<pre>{}</pre>",
+)
 
 
 class _Composer:
@@ -43,10 +50,10 @@ class _Composer:
         count = round(least * (most / least) ** self._chance.random())
         return self._chance.randbytes(3 * count).hex(" ", 3)
 
-    def _part(self, kind: str, inner: str) -> str:
+    def _part(self, kind: str, inner: str, is_named: bool = False) -> str:
         semantic, names = _PARTS[kind]
         tag = semantic if self._chance.random() < self._semantic else "div"
-        is_named = self._chance.random() < self._named * (0.5 if tag != "div" else 1)
+        is_named |= self._chance.random() < self._named * (0.5 if tag != "div" else 1)
         name = self._chance.choice(names.split()) if is_named else f"x{self._chance.randrange(99)}"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -62,14 +69,23 @@ class _Composer:
     def _menu(self) -> str:
         return self._part("menu", self._links())
 
-    def _interruption(self) -> str:
+    def _interruption(self, in_article: bool = False) -> str:
+        """Furniture between other things. Inside an article, only a name tells it from the text."""
         kind = self._chance.choice(("advert", "advert", "notice", "share", "form", "sidebar"))
-        if kind == "sidebar":
-            return self._sidebar()
-        endings = ["<a>more of this</a>", "<button>ok</button>", *[""] * (2 * (self._named == 1))]
-        inner = self._block(3, 80 if self._named == 1 else 20) + self._chance.choice(endings)
+        ending = self._chance.choice(("<a>more of this</a>", "<button>ok</button>", "", ""))
+        inner = self._block(3, 90) + self._maybe(0.25, lambda: self._block(20, 120) * 2) + ending
         special = {"share": self._links(), "form": self._block(2, 20) + "<input><input>"}
-        return self._part(kind, special.get(kind, inner))
+        part = self._part(kind, special.get(kind, inner))
+        if in_article and part.startswith('<div class="x'):
+            return self._part(kind, special.get(kind, inner), is_named=True)
+        return part
+
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            heading = f"<h3><a>{self._filler(2, 10)}</a></h3>"
+            return self._part("teaser", heading + self._block(8, 40, "p div"))
+
+        return f"<div>{self._several(1, 5, teaser)}</div>"
 
     def _sidebar(self) -> str:
         def box() -> str:
@@ -95,53 +111,63 @@ class _Composer:
         """Text that belongs to the article, now and then with a link in it."""
         self.main_blocks.append(self._filler(least, most))
         words = self.main_blocks[-1].split()
-        linked = self._chance.choice((0, 0, 0, 0, 1, 2, 5))
+        linked = self._chance.choice((0, 0, 0, 0, 0, 0, 1, 2, 5, 12))
         return f"<a>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
 
     def _passage(self, paragraph: str) -> str:
         def row() -> str:
             return "<tr>" + self._several(2, 3, lambda: f"<td>{self._main(1, 6)}")
 
+        def table() -> str:
+            head = self._maybe(0.5, lambda: f"<thead>{row()}</thead><tbody>")
+            return f"<table>{head}{self._several(1, 3, row)}</table>"
+
+        def subsection() -> str:
+            tag, heading = self._chance.choice(("section", "div")), self._main(1, 8)
+            return f"<{tag}><h3>{heading}</h3>{paragraph.format(self._main(4, 200))}</{tag}>"
+
         makers = {
             lambda: paragraph.format(self._main(8, 300)): 24,
-            lambda: paragraph.format(self._main(1, 8)): 4,
+            lambda: paragraph.format(self._main(1, 12)): 5,
             lambda: f"<h2>{self._main(1, 10)}</h2>": 3,
-            lambda: f"<ul>{self._several(2, 5, lambda: '<li>' + self._main(1, 30))}</ul>": 1,
-            lambda: f"<blockquote><p>{self._main(4, 60)}</p></blockquote>": 1,
-            lambda: f"<pre>{self._main(2, 40)}</pre>": 0.5,
-            lambda: f"<table>{self._several(1, 3, row)}</table>": 0.5,
-            self._interruption: 1 + 2 * self._named,
+            lambda: f"<ul>{self._several(2, 5, lambda: '<li>' + self._main(1, 30))}</ul>": 2,
+            lambda: self._chance.choice(_INSETS).format(self._main(2, 120)): 3,
+            table: 1,
+            subsection: 2,
+            lambda: self._interruption(in_article=True): 3,
         }
         return self._chance.choices(list(makers), list(makers.values()))[0]()
 
     def _article(self) -> str:
         shapes = ("<h1>{}</h1>",) * 6 + ("<h2>{}</h2>", "<header><h1>{}</h1></header>")
-        title = self._maybe(0.9, lambda: self._chance.choice(shapes).format(self._main(1, 16)))
-        paragraph = self._chance.choice(("<p>{}</p>",) * 6 + ("<div>{}</div>", "{}<br><br>"))
+        title = self._maybe(0.85, lambda: self._chance.choice(shapes).format(self._main(1, 16)))
+        paragraph = self._chance.choice(("<p>{}</p>",) * 4 + ("<div>{}</div>", "{}<br><br>"))
 
         def section() -> str:
             most = self._chance.choice((0, 2, 5, 10, 25))
-            lead = paragraph.format(self._main(2, 300))
-            text = lead + self._several(0, most, lambda: self._passage(paragraph))
+            text = self._several(0, most, lambda: self._passage(paragraph))
+            text += paragraph.format(self._main(2, 300))
+            text += self._several(0, 1, lambda: self._passage(paragraph))
             return self._maybe(0.35, lambda: self._part("body", text)) or text
 
         body = section() + self._maybe(0.2, section) + self._maybe(0.2 * self._named, self._footer)
         body += self._maybe(0.15 * self._named, self._comments)
         if self._chance.random() < 0.15:
             return title + self._part("article", body)
-        return self._maybe(0.95, lambda: self._part("article", title + body)) or title + body
+        return self._maybe(0.9, lambda: self._part("article", title + body)) or title + body
 
     def page(self) -> str:
         """The HTML of a whole page."""
         middle = self._maybe(0.3, self._interruption) + self._article()
         middle += self._maybe(0.3, self._interruption) + self._maybe(0.45, self._comments)
+        middle += self._maybe(0.15, self._teasers)
         columns = [self._maybe(0.5, lambda: self._part("main", middle)) or middle]
         columns.insert(self._chance.randint(0, 1), self._maybe(0.5, self._sidebar))
         cells = self._maybe(0.08, lambda: "<table><tr><td>{}<td>{}</table>".format(*columns))
         middle = cells or "".join(columns)
         middle = self._maybe(0.4, lambda: self._part("wrapper", middle)) or middle
 
-        brand = self._block(1, 4, "a div h1 h2 p") + self._maybe(0.4, lambda: self._block(3, 30))
+        brand = self._block(1, 6, "a b div h1 h2 p") + self._maybe(0.4, lambda: self._block(3, 30))
         top = self._maybe(0.6, lambda: self._part("masthead", brand + self._maybe(0.6, self._menu)))
         top += self._maybe(0.6, self._menu) + self._maybe(0.4, self._interruption)
         whole = top + middle + self._maybe(0.85, self._footer)
