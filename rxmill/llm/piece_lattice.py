@@ -11,15 +11,20 @@ search serves it once steps between other neighbours are forbidden, which leaves
 """
 
 from collections.abc import Mapping
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from rxmill.llm.arrays import mix
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN_PENALTY = 10.0
 
+# A longer word is searched in overlapping chunks, which advance together like separate words.
+_CHUNK, _CHUNK_STRIDE = 128, 96
+
 
 def code_points(text: str) -> np.ndarray:
     """A text as an array."""
@@ -125,6 +130,34 @@ class PieceLattice:
 
     def segment(self, words: np.ndarray) -> np.ndarray:
         """For a matrix of code points, the id of the piece that ends at each one, or else -1."""
+        if self._by_merges and words.shape[1] > _CHUNK:
+            return np.array([self._search_in_chunks(word) for word in words])
+        return self._search(words)
+
+    def _search_in_chunks(self, word: np.ndarray) -> np.ndarray:
+        """Join the chunks' paths at pieces that they share.
+
+        All neighbours then come from one valid path or the other, so the whole is the BPE path.
+        Where periodic text leaves a chunk out of step, it is redone from an earlier piece.
+        """
+
+        @lru_cache
+        def redone(chunk: bytes) -> np.ndarray:
+            return self._search(np.frombuffer(chunk, word.dtype)[None])[0]
+
+        guesses = iter(self._search(sliding_window_view(word, _CHUNK)[::_CHUNK_STRIDE]))
+        path = np.full(len(word), -1)
+        for start in range(0, len(word) - _CHUNK + _CHUNK_STRIDE, _CHUNK_STRIDE):
+            end = start + _CHUNK
+            guess = next(guesses) if end <= len(word) else redone(word[start:].tobytes())
+            while start and not (shared := (guess >= 0) & (guess == path[start:end])).any():
+                start = next(at for at in reversed(range(start)) if at == 0 or path[at - 1] >= 0)
+                guess = redone(word[start:end].tobytes())
+            joint = shared.argmax() if start else 0
+            path[start + joint : end] = guess[joint:]
+        return path
+
+    def _search(self, words: np.ndarray) -> np.ndarray:
         count, length = words.shape
         prefixes, rows = self._prefix_hashes(words), np.arange(count)
         best = np.zeros((count, length + 1))

@@ -45,6 +45,13 @@ def test_competing_merges_end_as_in_the_library(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_endless_words_end_as_in_the_library(model, library):
+    chance = random.Random(3)
+    texts = [unit * count for unit in ("a", " ", "the", "=-", "x") for count in (129, 225, 100_001)]
+    texts += ["".join(chance.choices(letters, k=60_000)) for letters in ("ACGT", "aaaaaaaaaaaab")]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @settings(deadline=None)
 @given(strategies.lists(strategies.text(), min_size=1))
 def test_any_text_is_encoded_and_decoded_as_in_the_library(model, library, texts):
