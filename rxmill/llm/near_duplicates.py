@@ -6,8 +6,9 @@
 3. In sorted order, a document's neighbour has the longest common prefix with it, so the depth at
    which it finds a candidate adapts to the region: deep in a crowd, shallow where there are few.
    Checking two such neighbours per document connects a group of any size in linear work.
-4. Only regions that still hold several components are opened to their full width, and compared
-   exactly in tiles of bounded size. No link inside a region is lost, and no pair list is made.
+4. Only regions that still hold several components are opened to their full width. Crowds that
+   merely share boilerplate are ruled out by counting, and the rest is compared exactly in tiles of
+   bounded size. No link inside a region is lost, and no list of pairs is made.
 
 Every link is confirmed on the full shingle sets, and every step ends in shared storage.
 """
@@ -18,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmill.llm.arrays import differs_from_previous, lists, rebatched
@@ -31,6 +32,7 @@ from rxmill.sources.scratch import release, stage
 
 _BATCH_BYTES = 1 << 19
 _BLOCK_SHINGLES = 1 << 19
+_MEMBER = ["core", "node", "doc_id", "n_shingles"]
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -86,12 +88,11 @@ def _neighbour_tiles(leaves: DataFrame) -> DataFrame:
     return members.distinct().withColumn("node", F.col("doc_id"))
 
 
-def _region_tiles(leaves: DataFrame, components: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles in which any two documents of one region and different components meet.
+def _open_regions(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of regions with several components, each with its component as ``node``.
 
-    A region's largest component is its core. Regions with the same core are united, so that a
-    document is sent once and not once per tree. The members are dealt into blocks, and a tile is
-    two blocks of which at most one belongs to the core.
+    A region's largest component is its ``core``. Regions with the same core are united, so that a
+    document is compared once and not once per tree.
     """
     members = _with_component(leaves, "doc_id", components, "node")
     cores = (
@@ -101,21 +102,64 @@ def _region_tiles(leaves: DataFrame, components: DataFrame, block_documents: int
         .agg(F.min(F.struct("rank", "node"))["node"].alias("core"), F.count("*").alias("parts"))
         .where(F.col("parts") > 1)
     )
-    united = members.join(cores, "region").select("core", "node", "doc_id", "n_shingles")
-    united = stage(united.distinct())
+    return members.join(cores, "region").select(*_MEMBER).distinct()
+
+
+def _block_counts(members: DataFrame, block_documents: int) -> DataFrame:
+    """How many blocks the members inside and outside of each core fill."""
+    weight = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // block_documents))
+
+    def blocks(chosen: Column) -> Column:
+        return F.coalesce(F.ceil(F.sum(F.when(chosen, weight)) / _BLOCK_SHINGLES), F.lit(1))
 
     in_core = F.col("node") == F.col("core")
-    share = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_documents))
-    counts = united.groupBy("core").agg(
-        F.ceil(F.sum(F.when(~in_core, share))).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(in_core, share))).alias("core_blocks"),
+    counts = blocks(in_core).alias("inner"), blocks(~in_core).alias("outer")
+    return members.groupBy("core").agg(*counts)
+
+
+def _thinned(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int
+) -> DataFrame:
+    """Leave out the members of crowds who provably have no further link there.
+
+    A link needs ``min_percent`` of a document's shingles to occur in another component. Counting
+    those takes linear work, where comparing a crowd's blocks takes quadratic work.
+    """
+    crowds = stage(_block_counts(members, block_documents).where(F.col("outer") > 1))
+    if crowds.isEmpty():
+        return members
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, _BATCH_BYTES):
+            sets = similarity.shingle_sets(batch["text"])
+            rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            hashes = pa.array(np.concatenate(sets).view(np.int64))
+            yield batch.select(_MEMBER).take(rows).append_column("shingle", hashes)
+
+    crowded = texts.join(members.join(crowds, "core", "left_semi"), "doc_id")
+    columns = ", ".join(f"{name} long" for name in (*_MEMBER, "shingle"))
+    shingles = stage(crowded.mapInArrow(spell_out, columns))
+    holders = shingles.groupBy("core", "shingle").agg((F.min("node") < F.max("node")).alias("many"))
+    hopeful = (
+        shingles.join(holders.where("many"), ["core", "shingle"], "left_semi")
+        .groupBy(*_MEMBER)
+        .count()
+        .where(100 * F.col("count") >= similarity.min_percent * F.col("n_shingles"))
     )
-    outer, inner, lot = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("doc_id")
+    remaining = stage(members.join(crowds, "core", "left_anti").unionByName(hopeful.drop("count")))
+    release(shingles)
+    return remaining
+
+
+def _block_tiles(members: DataFrame, block_documents: int) -> DataFrame:
+    """Deal members into blocks, and make a tile of every two that are not both the core's."""
+    in_core, lot = F.col("node") == F.col("core"), F.xxhash64("doc_id")
+    inner, outer = F.col("inner"), F.col("outer")
     block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     tile = F.xxhash64("core", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        united.join(counts, "core")
+        members.join(_block_counts(members, block_documents), "core")
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != block)
         .select(tile.alias("tile"), "doc_id", "node")
@@ -179,7 +223,8 @@ def near_duplicate_groups(
 
     near = _confirmed_links(_neighbour_tiles(leaves), involved, similarity)
     parts = stage(_components(near.union(copies.select("src", "dst").where("src != dst"))))
-    tiles = _region_tiles(leaves, parts, block_documents)
+    members = _thinned(stage(_open_regions(leaves, parts)), involved, similarity, block_documents)
+    tiles = _block_tiles(members, block_documents)
     wholes = _components(_confirmed_links(tiles, involved, similarity))
     release(originals, leaves, involved)
 

@@ -2,13 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rxmill.llm import queries, sql
+from rxmill.llm import near_duplicates, queries, sql
 from rxmill.llm.minhash import Similarity
 from rxmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, edited, invented_words, lower_ascii, words_of
@@ -54,6 +55,18 @@ def test_groups_equal_those_of_comparing_every_pair(spark, similarity, block_doc
     assert_same_rows(groups, groups_by_brute_force(texts, similarity))
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    boilerplate = invented_words(140, 0)
+    texts = [" ".join(boilerplate + invented_words(60, seed)) for seed in range(1, 300)]
+    texts.append(texts[7] + " more")
+    deal = Mock(wraps=near_duplicates._block_tiles)
+    monkeypatch.setattr(near_duplicates, "_block_tiles", deal)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), block_documents=4)
+    assert_same_rows(groups, groups_by_brute_force(texts, Similarity()))
+    compared = deal.call_args.args[0]
+    assert compared.where("node != core").groupBy("core").count().where("count > 4").isEmpty()
+
+
 def test_the_report_matches_sql(spark, medium_dir):
     report = queries.near_copy_groups(spark, medium_dir)
     assert_matches_sql(report, sql.NEAR_COPY_GROUPS, medium_dir)
