@@ -45,7 +45,7 @@ class BoostedTrees:
         cls,
         matrix: np.ndarray,
         labels: np.ndarray,
-        rounds: int = 100,
+        n_trees: int = 100,
         depth: int = 6,
         rate: float = 0.2,
     ) -> "BoostedTrees":
@@ -57,7 +57,7 @@ class BoostedTrees:
         edges = np.quantile(matrix, np.linspace(0, 1, _BINS), axis=1, method="lower").T
         bins = np.array([found.astype(np.uint8) for found in map(np.searchsorted, edges, matrix)])
         chance, scores, trees = np.random.default_rng(0), np.zeros(len(labels)), []
-        for _ in range(rounds):
+        for _ in range(n_trees):
             belief = 1 / (1 + np.exp(-scores))
             error = labels - belief
             odds = np.minimum(np.abs(error) * _CASES_PER_TREE / np.abs(error).sum(), 1)

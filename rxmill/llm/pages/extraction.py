@@ -37,7 +37,7 @@ def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
 def fit_extractor(labelled: DataFrame, max_pages: int = 2_000) -> BoostedTrees:
     """Train on pages with their ``html`` and main ``text``, one block per line.
 
-    At most ``max_pages`` pages, chosen by hash, are brought to the driver. Rows with a null and
+    At most ``max_pages`` pages, chosen by hash, are collected and fitted on. Rows with a null and
     repeated rows are left out, and it is an error if none remains.
     """
     sample = labelled.select("html", "text").dropna().distinct().orderBy(F.xxhash64("html"))

@@ -26,7 +26,7 @@ _NON_ESSENTIAL_SHARE = 0.25
 
 
 def quantize(vector: Column, steps: int = 64) -> Column:
-    """Each component x as floor(steps * x), or as null if it is null, not finite or beyond 64 bits."""
+    """Each component x as floor(steps * x); null if that is null, not finite or beyond 64 bits."""
 
     def weight(component: Column) -> Column:
         scaled = component.cast("double") * steps
