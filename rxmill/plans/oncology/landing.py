@@ -72,6 +72,6 @@ class ClaimsLanding:
         return names
 
     def _not_logged(self, names: list[str]) -> list[str]:
-        """Spark's readers take their paths from the driver, so these names do come back to it."""
+        """Spark's readers take a list of paths, so these names do have to be collected."""
         new = file_table(self.spark, names).join(self.log.read(), "file_name", "left_anti")
         return sorted(row.file_name for row in new.collect())
