@@ -68,10 +68,10 @@ class Similarity:
         return regions.T.astype(np.int64), tails.T.astype(np.int32)
 
     def links(self, sets: list[np.ndarray]) -> np.ndarray:
-        """For every two non-empty sets, whether they are similar enough."""
+        """For every two sets, whether they are similar enough. An empty one never is."""
         sizes = np.array([len(shingles) for shingles in sets])
         needed = -(-self.min_percent * (sizes[:, None] + sizes) // (100 + self.min_percent))
-        return _overlaps(sets) >= needed
+        return _overlaps(sets) >= np.maximum(needed, 1)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:

@@ -72,9 +72,10 @@ def test_the_report_matches_sql(spark, medium_dir):
     assert_matches_sql(report, sql.NEAR_COPY_GROUPS, medium_dir)
 
 
-def test_the_threshold_itself_links():
-    sets = [np.arange(size, dtype=np.uint64) for size in (100, 85, 84)]
-    assert Similarity(3, 85).links(sets)[0].tolist()[1:] == [True, False]
+def test_the_threshold_itself_links_and_empty_sets_do_not():
+    sets = [np.arange(size, dtype=np.uint64) for size in (100, 85, 84, 0, 0)]
+    links = Similarity(3, 85).links(sets)
+    assert links[0, 1:].tolist() == [True, False, False, False] and not links[3, 4]
 
 
 def test_signatures_agree_as_often_as_sets_overlap():
