@@ -10,7 +10,8 @@
    merely share boilerplate are ruled out by counting, and the rest is compared exactly in tiles of
    bounded size. No link inside a region is lost, and no list of pairs is made.
 
-Every link is confirmed on the full shingle sets, and every step ends in shared storage.
+Every link is confirmed on the full shingle sets, and every step ends in shared storage. That
+includes aggregates that are joined back, since only then can Spark split a hot key.
 """
 
 from collections.abc import Iterator
@@ -55,6 +56,12 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, f"doc_id long, n_shingles long, fingerprint binary, {paths}")
 
 
+def _links_to_originals(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    targets = originals.select("fingerprint", F.col("doc_id").alias("dst"))
+    links = sketches.join(targets, "fingerprint").select(F.col("doc_id").alias("src"), "dst")
+    return links.where(F.col("src") != F.col("dst"))
+
+
 def _leaves(originals: DataFrame) -> DataFrame:
     """The members of shared regions, each with its ``neighbour`` and their common ``depth``."""
 
@@ -102,7 +109,7 @@ def _open_regions(leaves: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("rank", "node"))["node"].alias("core"), F.count("*").alias("parts"))
         .where(F.col("parts") > 1)
     )
-    return members.join(cores, "region").select(*_MEMBER).distinct()
+    return members.join(stage(cores), "region").select(*_MEMBER).distinct()
 
 
 def _block_counts(members: DataFrame, block_documents: int) -> DataFrame:
@@ -114,20 +121,17 @@ def _block_counts(members: DataFrame, block_documents: int) -> DataFrame:
 
     in_core = F.col("node") == F.col("core")
     counts = blocks(in_core).alias("inner"), blocks(~in_core).alias("outer")
-    return members.groupBy("core").agg(*counts)
+    return stage(members.groupBy("core").agg(*counts))
 
 
 def _thinned(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int
+    members: DataFrame, crowds: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Leave out the members of crowds who provably have no further link there.
 
     A link needs ``min_percent`` of a document's shingles to occur in another component. Counting
     those takes linear work, where comparing a crowd's blocks takes quadratic work.
     """
-    crowds = stage(_block_counts(members, block_documents).where(F.col("outer") > 1))
-    if crowds.isEmpty():
-        return members
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, _BATCH_BYTES):
@@ -141,7 +145,7 @@ def _thinned(
     shingles = stage(crowded.mapInArrow(spell_out, columns))
     holders = shingles.groupBy("core", "shingle").agg((F.min("node") < F.max("node")).alias("many"))
     hopeful = (
-        shingles.join(holders.where("many"), ["core", "shingle"], "left_semi")
+        shingles.join(stage(holders.where("many")), ["core", "shingle"], "left_semi")
         .groupBy(*_MEMBER)
         .count()
         .where(100 * F.col("count") >= similarity.min_percent * F.col("n_shingles"))
@@ -151,7 +155,7 @@ def _thinned(
     return remaining
 
 
-def _block_tiles(members: DataFrame, block_documents: int) -> DataFrame:
+def _block_tiles(members: DataFrame, counts: DataFrame) -> DataFrame:
     """Deal members into blocks, and make a tile of every two that are not both the core's."""
     in_core, lot = F.col("node") == F.col("core"), F.xxhash64("doc_id")
     inner, outer = F.col("inner"), F.col("outer")
@@ -159,7 +163,7 @@ def _block_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     tile = F.xxhash64("core", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        members.join(_block_counts(members, block_documents), "core")
+        members.join(counts, "core")
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != block)
         .select(tile.alias("tile"), "doc_id", "node")
@@ -213,20 +217,22 @@ def near_duplicate_groups(
     sketches = stage(_sketches(texts, similarity))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals = stage(first_per_key(linkable, ["fingerprint"], [F.col("doc_id")]))
-    copies = linkable.select("fingerprint", F.col("doc_id").alias("src")).join(
-        originals.select("fingerprint", F.col("doc_id").alias("dst")), "fingerprint"
-    )
+    copies = stage(_links_to_originals(linkable, originals))
 
     leaves = stage(_leaves(originals))
     candidates = leaves.select("doc_id").distinct().hint("shuffle_hash")
     involved = stage(texts.join(candidates, "doc_id", "left_semi").distinct())
 
     near = _confirmed_links(_neighbour_tiles(leaves), involved, similarity)
-    parts = stage(_components(near.union(copies.select("src", "dst").where("src != dst"))))
-    members = _thinned(stage(_open_regions(leaves, parts)), involved, similarity, block_documents)
-    tiles = _block_tiles(members, block_documents)
-    wholes = _components(_confirmed_links(tiles, involved, similarity))
-    release(originals, leaves, involved)
+    parts = stage(_components(near.union(copies)))
+
+    members = stage(_open_regions(leaves, parts))
+    counts = _block_counts(members, block_documents)
+    if not (crowds := counts.where(F.col("outer") > 1)).isEmpty():
+        members = _thinned(members, crowds, involved, similarity)
+        counts = _block_counts(members, block_documents)
+    wholes = _components(_confirmed_links(_block_tiles(members, counts), involved, similarity))
+    release(originals, copies, leaves, involved)
 
     in_parts = _with_component(sketches.select("doc_id", "n_shingles"), "doc_id", parts, "part")
     return _with_component(in_parts, "part", wholes, "component_id").select(
