@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxmill.sources import files
 from rxmill.sources.inline import inline_table
+from rxmill.sources.scratch import checkpoint, release
 
 # Holds the text of a record with too few or too many fields; null for a sound record.
 MALFORMED = "malformed_record"
@@ -145,7 +146,8 @@ class CsvFolder:
         replaced = entries.keys() & set(names)
         if plain := sorted(name for name in replaced if entries[name] == name):
             raise FileExistsError(f"{self.path} holds {', '.join(plain)} as a plain file")
-        old_pieces = self._pieces(replaced) if replaced else None
+        # Stored, because Spark takes two listings of the same folders for one and the same.
+        old_pieces = checkpoint(self._pieces(replaced)) if replaced else None
         writer = records.select(*self.columns, "file_name").write.partitionBy("file_name")
         writer.options(**CSV_FORMAT, partitionOverwriteMode="dynamic").csv(self.path, "overwrite")
 
@@ -154,12 +156,13 @@ class CsvFolder:
         if replaced:
             stale = self._pieces(replaced).intersect(old_pieces).select("file_name").distinct()
             without_records.update(name for (name,) in stale.collect())
+            release(old_pieces)
         for name in without_records:
             header_only = records.select(*self.columns).limit(0).write.options(**CSV_FORMAT)
             header_only.csv(f"{self.path}/{_pieces_folder(name)}", "overwrite")
 
     def _pieces(self, names: Collection[str]) -> DataFrame:
-        """The ``path`` and ``file_name`` of the named files' present pieces, while they last."""
+        """The ``path`` and ``file_name`` of the named files' present pieces."""
         folders = [files.literal(f"{self.path}/{_pieces_folder(name)}") for name in names]
-        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
-        return self.spark.read.load(folders, "binaryFile", **options).select("path", _file_name())
+        pieces = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return pieces.select("path", _file_name())

@@ -83,12 +83,14 @@ def test_a_splittable_file_is_shared_by_many_tasks(spark, tmp_path, configure):
     assert len(set(rows_of(records.select(F.spark_partition_id())))) > 10
 
 
-def test_a_file_without_records_still_replaces_its_predecessor(spark, tmp_path):
+def test_a_file_without_records_still_replaces_its_predecessor(any_route, spark, tmp_path):
     folder, schema = CsvFolder(spark, str(tmp_path), ["x"]), "x string, file_name string"
     folder.write(inline_table(spark, [("old", "a:1"), ("kept", "b")], schema), ["a:1", "b"])
     folder.write(inline_table(spark, [], schema), ["a:1", "c"])
     assert folder.names() == ["a:1", "b", "c"]
     assert rows_of(folder.read().drop(MALFORMED)) == [("kept", "b")]
+    folder.write(inline_table(spark, [("new", "b")], schema), ["b", "c"])
+    assert rows_of(folder.read().drop(MALFORMED)) == [("new", "b")]
 
 
 def test_a_stray_folder_is_not_silently_skipped(spark, tmp_path):
