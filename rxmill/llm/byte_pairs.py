@@ -2,18 +2,25 @@
 
 import os
 import string
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rxmill.llm.arrays import bounded_slices, lists, offsets_of
-from rxmill.llm.word_cache import WordCache
+from rxmill.llm.word_cache import CUT_BEFORE, CUT_BETWEEN, WordCache
 
 _BYTES_PER_CALL = 1 << 18
 
+# Latin and Cyrillic words, which the split pattern leaves whole.
+_PLAIN_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}]+$"
+
+# The bytes with which a white-space character can begin.
+_BLANK_STARTS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary, by default in the folder named by ``TOKENIZER_DIR``."""
@@ -24,18 +31,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _safe_cuts() -> np.ndarray:
-    """Byte pairs between which the byte-level split pattern cuts, whatever stands around them."""
-    letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-    visible = np.isin(np.arange(256), range(0x21, 0x7F))
-    cuts = np.outer(letter, ~letter & (np.arange(256) < 0x80))
-    cuts[np.ix_(visible, list(b" \n"))] = True
+    """For every two bytes, where the byte-level split pattern cuts whatever stands around them."""
+    byte = np.arange(256)
+    letter = np.isin(byte, list(string.ascii_letters.encode()))
+    solid = ~np.isin(byte, _BLANK_STARTS)
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(letter, ~letter & (byte < 0x80))] = CUT_BETWEEN
+    cuts[ord(" "), solid] = CUT_BEFORE
+    cuts[ord("\n"), solid] = CUT_BEFORE | CUT_BETWEEN
     return cuts
 
 
-def _byte_of_character() -> dict[int, int]:
+def _stand_ins() -> dict[int, int]:
     """Vocabularies write visible bytes as themselves and the others as the code points from 256."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    return dict(enumerate((byte for byte in range(256) if byte not in visible), start=256))
+    others = (byte for byte in range(256) if byte not in visible)
+    return {byte: byte for byte in visible} | dict(zip(others, count(256)))
+
+
+def _id_lists(ids: list[list[int]]) -> pa.Array:
+    return lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
 
 
 class BytePairEncoder:
@@ -53,7 +68,7 @@ class BytePairEncoder:
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for."""
-        table = _byte_of_character()
+        table = {stand_in: byte for byte, stand_in in _stand_ins().items()}
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         return [token.translate(table).encode("latin-1") for token in tokens]
 
@@ -62,14 +77,24 @@ class BytePairEncoder:
         return self._cache.encode(texts, self._cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        parts = [
+            _id_lists(encode(some[part].to_numpy(zero_copy_only=False).tolist()))
+            for some, encode in ((others, self._split_and_merge), (plain, self._merge))
+            for part in bounded_slices(some, _BYTES_PER_CALL)
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _merge(self, words: list[str]) -> list[list[int]]:
+        """Going straight to the merges takes a third of the time of the whole pipeline."""
+        stand_ins, merge = _stand_ins(), self._tokenizer.model.tokenize
+        spelled = ",".join(words).encode().decode("latin-1").translate(stand_ins).split(",")
+        return [[token.id for token in merge(word)] for word in spelled]
+
+    def _split_and_merge(self, words: list[str]) -> list[list[int]]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer.encode_special_tokens = True
-        parts = []
-        for part in bounded_slices(words, _BYTES_PER_CALL):
-            some = words[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            values = np.fromiter(chain.from_iterable(ids), np.int32)
-            parts.append(lists(values, offsets_of([len(each) for each in ids])))
-        return pa.concat_arrays(parts)
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]

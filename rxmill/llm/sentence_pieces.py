@@ -28,7 +28,7 @@ from rxmill.llm.arrays import (
 )
 from rxmill.llm.expressions import with_fields
 from rxmill.llm.piece_lattice import PieceLattice, code_points
-from rxmill.llm.word_cache import WordCache
+from rxmill.llm.word_cache import CUT_BETWEEN, WordCache
 
 _BATCH_BYTES = 4 << 20
 _BATCH_IDS = 1 << 20
@@ -43,7 +43,7 @@ class PieceModel:
 
     Attributes:
         normalizer: The library's own form of the model.
-        may_cut: For every two bytes, whether no piece could span them. Texts fall into words there.
+        may_cut: Marks every two bytes that no piece could span. Texts fall into words there.
         byte_ids: The id of each byte, if unknown characters are spelled in bytes.
         surfaces: The bytes that each id decodes to.
         has_added_space: For each id, whether it loses its leading space at the start of a text.
@@ -124,10 +124,10 @@ def parse_model(serialized: bytes) -> PieceModel:
     library = SentencePieceProcessor(model_proto=serialized)
     pieces = {p.piece: number for number, p in enumerate(model.pieces) if p.type == _Kind.NORMAL}
     scores = np.array([piece.score for piece in model.pieces])
-    may_cut = np.ones((256, 256), bool)
-    may_cut[:, _CONTINUATION_BYTES] = False
+    may_cut = np.full((256, 256), CUT_BETWEEN, np.uint8)
+    may_cut[:, _CONTINUATION_BYTES] = 0
     for left, right in {pair for piece in pieces for pair in pairwise(piece.encode())}:
-        may_cut[left, right] = False
+        may_cut[left, right] = 0
     byte_ids = np.array([library[f"<0x{byte:02X}>"] for byte in range(256)])
     is_spaced = np.array([piece.piece.startswith(_SPACE) for piece in model.pieces])
     return PieceModel(

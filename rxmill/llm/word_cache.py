@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from rxmill.llm.arrays import binaries, flat, lists, utf8
 
+# Flags for two neighbouring bytes: where a text may be cut without changing its tokens.
+CUT_BETWEEN, CUT_BEFORE = 1, 2
+
 _MAX_BYTES = 48 << 20
 
 
@@ -30,15 +33,14 @@ class WordCache:
         """Each text's ids; none for a null text.
 
         Args:
-            may_cut: For every two bytes, whether a text may be cut between them without changing
-                its tokens. What lies between two cuts is a word.
+            may_cut: The flags of every two bytes. What lies between two cuts is a word.
             encode_words: Gives the ids of words that are not known yet.
         """
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        flags = np.zeros(len(data) + 2, np.uint8)
+        flags[1:-2] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        flags[offsets] = CUT_BETWEEN
+        cuts = np.flatnonzero((flags[:-1] & CUT_BETWEEN) | (flags[1:] & CUT_BEFORE) > 0)
         words = binaries(data, cuts).dictionary_encode()
         ids, id_offsets = flat(self._look_up(words.dictionary, encode_words).take(words.indices))
         return lists(ids, id_offsets[np.searchsorted(cuts, offsets)])
