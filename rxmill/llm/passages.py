@@ -8,6 +8,8 @@
 4. That first occurrence may share a signature by chance and hide the true source. So passages
    whose signatures all have other occurrences too, and that step 3 did not find equal, are
    settled by a hash of all their words. No word-for-word repeat is ever missed.
+
+Aggregates are stored before they are joined back, since only then can Spark split a hot key.
 """
 
 from collections.abc import Iterator
@@ -76,7 +78,7 @@ def _matches(windows: DataFrame) -> DataFrame:
         )
         .where(F.col("origin.doc_id") < F.col("latest"))
     )
-    return windows.join(firsts, "signature").select(
+    return windows.join(stage(firsts), "signature").select(
         "doc_id",
         "first",
         "last",
@@ -187,7 +189,7 @@ def _settled(findings: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("latest"))
         .where(F.col("source") < F.col("latest"))
     )
-    both = findings.unionByName(unsettled.join(firsts.drop("latest"), "fingerprint"))
+    both = findings.unionByName(unsettled.join(stage(firsts.drop("latest")), "fingerprint"))
     return both.where(F.col("source") < F.col("doc_id")).drop("fingerprint")
 
 
