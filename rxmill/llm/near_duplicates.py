@@ -29,7 +29,7 @@ from rxmill.llm.minhash import TAIL_LEVELS, Similarity, first_reachable
 from rxmill.operators.firsts import first_per_key
 from rxmill.operators.graph import connected_components
 from rxmill.operators.skew import spread_by
-from rxmill.sources.scratch import release, stage
+from rxmill.sources.scratch import checkpoint, release, stage
 
 _BATCH_BYTES = 1 << 19
 _BLOCK_SHINGLES = 1 << 19
@@ -109,7 +109,7 @@ def _open_regions(leaves: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("rank", "node"))["node"].alias("core"), F.count("*").alias("parts"))
         .where(F.col("parts") > 1)
     )
-    return members.join(stage(cores), "region").select(*_MEMBER).distinct()
+    return members.join(checkpoint(cores), "region").select(*_MEMBER).distinct()
 
 
 def _block_counts(members: DataFrame, block_documents: int) -> DataFrame:
@@ -121,7 +121,7 @@ def _block_counts(members: DataFrame, block_documents: int) -> DataFrame:
 
     in_core = F.col("node") == F.col("core")
     counts = blocks(in_core).alias("inner"), blocks(~in_core).alias("outer")
-    return stage(members.groupBy("core").agg(*counts))
+    return checkpoint(members.groupBy("core").agg(*counts))
 
 
 def _thinned(
@@ -145,12 +145,13 @@ def _thinned(
     shingles = stage(crowded.mapInArrow(spell_out, columns))
     holders = shingles.groupBy("core", "shingle").agg((F.min("node") < F.max("node")).alias("many"))
     hopeful = (
-        shingles.join(stage(holders.where("many")), ["core", "shingle"], "left_semi")
+        shingles.join(checkpoint(holders.where("many")), ["core", "shingle"], "left_semi")
         .groupBy(*_MEMBER)
         .count()
         .where(100 * F.col("count") >= similarity.min_percent * F.col("n_shingles"))
     )
-    remaining = stage(members.join(crowds, "core", "left_anti").unionByName(hopeful.drop("count")))
+    others = members.join(crowds, "core", "left_anti")
+    remaining = checkpoint(others.unionByName(hopeful.drop("count")))
     release(shingles)
     return remaining
 
@@ -190,7 +191,7 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _components(links: DataFrame) -> DataFrame:
-    links = stage(links)
+    links = checkpoint(links)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return connected_components(nodes, links)
 
@@ -217,16 +218,16 @@ def near_duplicate_groups(
     sketches = stage(_sketches(texts, similarity))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals = stage(first_per_key(linkable, ["fingerprint"], [F.col("doc_id")]))
-    copies = stage(_links_to_originals(linkable, originals))
+    copies = checkpoint(_links_to_originals(linkable, originals))
 
     leaves = stage(_leaves(originals))
     candidates = leaves.select("doc_id").distinct().hint("shuffle_hash")
     involved = stage(texts.join(candidates, "doc_id", "left_semi").distinct())
 
     near = _confirmed_links(_neighbour_tiles(leaves), involved, similarity)
-    parts = stage(_components(near.union(copies)))
+    parts = checkpoint(_components(near.union(copies)))
 
-    members = stage(_open_regions(leaves, parts))
+    members = checkpoint(_open_regions(leaves, parts))
     counts = _block_counts(members, block_documents)
     if not (crowds := counts.where(F.col("outer") > 1)).isEmpty():
         members = _thinned(members, crowds, involved, similarity)
