@@ -87,8 +87,13 @@ def weekly_report(claims: DataFrame, market: Market) -> DataFrame:
 
 def _mean_monthly_claims(months: int) -> Column:
     """The drug's claims in all states, averaged over its last so many ``observed`` months."""
-    recent = Window.partitionBy("drug_name").orderBy("observed").rangeBetween(1 - months, 0)
-    mean = ratio(F.sum("total_claims").over(recent), F.least("observed", F.lit(months)))
+    timeline = Window.partitionBy("drug_name").orderBy("observed")
+    # Spark adds up a sliding frame anew for every row, but a growing one only once.
+    so_far, too_old = (
+        F.sum("total_claims").over(timeline.rangeBetween(Window.unboundedPreceding, last))
+        for last in (0, -months)
+    )
+    mean = ratio(so_far - F.zeroifnull(too_old), F.least("observed", F.lit(months)))
     return F.when(F.col("drug_name").isNotNull() & F.col("month_start").isNotNull(), mean)
 
 
