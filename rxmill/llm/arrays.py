@@ -35,6 +35,16 @@ class PerWorker(Generic[Value]):
         return slot["loaded"]
 
 
+def return_free_memory() -> None:
+    """Hand back to the system what Arrow and numpy have freed.
+
+    Their allocators keep it otherwise, and Spark reuses its Python workers. A worker would so
+    hold its largest batch's memory for the rest of the application, even while it is idle.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where each of several consecutive stretches starts, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -120,10 +130,11 @@ def rebatched(
     """Regroup rows into batches that end as soon as they hold ``size`` bytes of ``text``.
 
     The cuts depend on the rows alone, not on how they arrived. None falls between neighbours with
-    the same value in the column ``together``.
+    the same value in the column ``together``. Free memory is returned between arriving batches.
     """
     held, weight = [], 0
     for batch in filter(len, batches):
+        return_free_memory()
         totals = np.cumsum(_weights(batch["text"])) + weight
         may_start = np.ones(len(batch), bool)
         if together:
@@ -138,3 +149,4 @@ def rebatched(
         weight = totals[-1] - sent
     if held:
         yield pa.concat_batches(held)
+    return_free_memory()

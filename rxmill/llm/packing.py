@@ -11,7 +11,7 @@ data alone, so a retried task and a rerun on another cluster give the same seque
 
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,7 +51,7 @@ class PackingRule:
     truncation_step: int = 16
 
 
-def best_cuts(places: list[int], penalties: list[int], capacity: int) -> list[int]:
+def best_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int) -> list[int]:
     """Choose among rising places, always the first and the last, at most ``capacity`` apart.
 
     A window from i to j costs its padding, capacity - (j - i), plus the penalty of j. So the best
@@ -77,7 +77,7 @@ def best_cuts(places: list[int], penalties: list[int], capacity: int) -> list[in
 
 def _possible_cuts(
     ends_sentence: np.ndarray, document_bounds: np.ndarray, rule: PackingRule
-) -> tuple[list[int], list[int]]:
+) -> tuple[Sequence[int], Sequence[int]]:
     penalties = np.full(len(ends_sentence) + 1, -1, np.int32)
     penalties[1:][ends_sentence] = rule.sentence_penalty
     penalties[document_bounds] = 0
@@ -86,7 +86,7 @@ def _possible_cuts(
     forced = np.repeat(natural[:-1], inner) + step * ranges(np.ones_like(inner), inner)
     penalties[forced] = rule.truncation_penalty
     places = np.flatnonzero(penalties >= 0)
-    return places.tolist(), penalties[places].tolist()
+    return memoryview(places), memoryview(penalties[places])
 
 
 class _Packer:

@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rxmill.llm.arrays import binaries, flat, lists, utf8
+from rxmill.llm.arrays import binaries, bounded_slices, flat, lists, return_free_memory, utf8
 
 # Flags for two neighbouring bytes: where a text may be cut without changing its tokens.
 CUT_BETWEEN, CUT_BEFORE = 1, 2
 
-_MAX_BYTES = 48 << 20
+_MAX_BYTES = 16 << 20
+# Cutting text into words takes about twenty times its size in working memory.
+_SLICE_BYTES = 1 << 20
 
 
 class WordCache:
@@ -36,6 +38,15 @@ class WordCache:
             may_cut: The flags of every two bytes. What lies between two cuts is a word.
             encode_words: Gives the ids of words that are not known yet.
         """
+        encoded = [pa.array([], self._ids.type)]
+        for part in bounded_slices(texts, _SLICE_BYTES):
+            encoded.append(self._encode_slice(texts[part], may_cut, encode_words))
+            return_free_memory()
+        return pa.concat_arrays(encoded)
+
+    def _encode_slice(
+        self, texts: pa.Array, may_cut: np.ndarray, encode_words: Callable[[pa.Array], pa.Array]
+    ) -> pa.Array:
         data, offsets = utf8(texts)
         flags = np.zeros(len(data) + 2, np.uint8)
         flags[1:-2] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]

@@ -57,6 +57,12 @@ def test_a_full_cache_starts_afresh(encoder, library_ids, monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(text)]
 
 
+def test_texts_encoded_in_slices_keep_their_order(encoder, library_ids, monkeypatch):
+    monkeypatch.setattr(word_cache, "_SLICE_BYTES", 150)
+    texts = [*ODD_TEXTS, "longer than a slice " * 40, *ODD_TEXTS]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 @given(strategies.lists(strategies.tuples(strategies.integers(1, 9), strategies.integers(0, 30))))
 def test_the_cuts_are_optimal(steps):
     places = [0, *accumulate(gap for gap, _ in steps)]
