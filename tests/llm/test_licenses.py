@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from rxmill.llm import queries, sql
@@ -39,6 +41,30 @@ def test_every_rule_is_gated_by_a_word_of_its_pattern():
         assert 0 < rule.priority <= 100 and not re.fullmatch(rule.pattern, "")
 
 
+@pytest.fixture(scope="module")
+def wordings():
+    """Each rule's number with several texts drawn from its own pattern."""
+    drawn = set()
+    patterns = (strategies.from_regex(rule.pattern, fullmatch=True) for rule in RULES)
+    for number, pattern in enumerate(patterns):
+
+        @settings(max_examples=12, derandomize=True, deadline=None)
+        @given(strategies.tuples(strategies.just(number), pattern))
+        def draw(wording):
+            drawn.add(wording)
+
+        draw()
+    return sorted(drawn)
+
+
+def test_every_rule_finds_its_own_wordings_through_the_gate(spark, wordings):
+    in_comments = [(rule, f"/* {text.replace(' ', ', ')}. */") for rule, text in wordings]
+    scanned = scan_licenses(documents(spark, in_comments))
+    missed = scanned.where(~F.array_contains("matches.rule", F.col("doc_id").cast("int")))
+    assert {rule for rule, _ in wordings} == set(range(len(RULES)))
+    assert missed.select("text").collect() == []
+
+
 def test_the_most_specific_statement_gives_the_label(spark):
     scanned = scan_licenses(documents(spark, enumerate(LABELS_OF)))
     assert_same_rows(scanned.select("text", "labels"), LABELS_OF.items())
