@@ -11,9 +11,9 @@ from rxmill.llm.arrays import binaries, bounded_slices, flat, lists, return_free
 # Flags for two neighbouring bytes: where a text may be cut without changing its tokens.
 CUT_BETWEEN, CUT_BEFORE = 1, 2
 
-_MAX_BYTES = 16 << 20
+_MAX_BYTES = 48 << 20
 # Cutting text into words takes about twenty times its size in working memory.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
 
 
 class WordCache:
