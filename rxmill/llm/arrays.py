@@ -125,9 +125,9 @@ def bounded_slices(rows: pa.Array, size: int) -> Iterator[slice]:
 
 
 def rebatched(
-    batches: Iterable[pa.RecordBatch], size: int, together: str | None = None
+    batches: Iterable[pa.RecordBatch], size: int, together: str | None = None, weighed: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into batches that end as soon as they hold ``size`` bytes of ``text``.
+    """Regroup rows into batches that end as soon as they hold ``size`` bytes in ``weighed``.
 
     The cuts depend on the rows alone, not on how they arrived. None falls between neighbours with
     the same value in the column ``together``. Free memory is returned between arriving batches.
@@ -135,7 +135,7 @@ def rebatched(
     held, weight = [], 0
     for batch in filter(len, batches):
         return_free_memory()
-        totals = np.cumsum(_weights(batch["text"])) + weight
+        totals = np.cumsum(_weights(batch[weighed])) + weight
         may_start = np.ones(len(batch), bool)
         if together:
             may_start = differs_from_previous(batch[together].to_numpy())

@@ -144,17 +144,31 @@ class PassageRule:
             shared[step:] |= own[step:] == other[:-step]
             shared[:-step] |= own[:-step] == other[step:]
         shared &= own > 0
-
+        return self._similar(shared), np.flatnonzero(self._per_passage(equal) == self.width)
+
+    def repeats(self, own: np.ndarray, other: np.ndarray, shift: int) -> list[range]:
+        """The words of ``own`` that repeat ``other``, where they stand about ``shift`` later."""
+        at, end = max(-shift, 0), min(len(own), len(other) - shift)
+        similar, _ = self.compare(own[at:end], other[at + shift : end + shift])
+        return [range(at + words.start, at + words.stop) for words in similar]
+
+    def within_reach(self, own: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Marks all words that could repeat a source which has at most the ``known`` shingles."""
+        reached = np.zeros(len(own), bool)
+        for words in self._similar(known):
+            reached[words.start : words.stop] = True
+        return reached
+
+    def _similar(self, shared: np.ndarray) -> list[range]:
         similar = np.flatnonzero(self._per_passage(shared) >= self.least_shared)
         if not len(similar):
-            return [], similar
+            return []
         passages = []
-        covered = coverage(similar, similar + self.width, len(own)) > 0
+        covered = coverage(similar, similar + self.width, len(shared)) > 0
         for start, end in zip(*true_runs(covered), strict=True):
             inside = start + np.flatnonzero(shared[start:end])
             passages.append(range(inside[0], inside[-1] + self.shingle_words))
-        long_enough = [passage for passage in passages if len(passage) >= self.min_words]
-        return long_enough, np.flatnonzero(self._per_passage(equal) == self.width)
+        return [passage for passage in passages if len(passage) >= self.min_words]
 
     def _per_passage(self, flags: np.ndarray) -> np.ndarray:
         totals = np.concatenate(([0], np.cumsum(flags)))

@@ -8,6 +8,8 @@
 4. That first occurrence may share a signature by chance and hide the true source. So passages
    whose signatures all have other occurrences too, and that step 3 did not find equal, are
    settled by a hash of all their words. No word-for-word repeat is ever missed.
+5. Windows that still keep words are verified against all other distinct earlier passages with
+   their signature, so a first occurrence hides no near copy's source either.
 
 Aggregates are stored before they are joined back, since only then can Spark split a hot key.
 """
@@ -19,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.llm.arrays import bounded_slices, coverage, rebatched, true_runs, utf8
+from rxmill.llm.arrays import bounded_slices, coverage, offsets_of, rebatched, true_runs, utf8
 from rxmill.llm.collisions import colliding_rows
 from rxmill.llm.compact_windows import PassageRule
 from rxmill.llm.expressions import unused_name, with_fields
+from rxmill.llm.passage_buckets import further_passages
 from rxmill.llm.words import Words
 from rxmill.sources.scratch import release, stage
 
@@ -40,6 +43,7 @@ _FINDINGS = pa.schema(
         "end": pa.int64(),
         "source": pa.int64(),
         "fingerprint": pa.int64(),
+        "signature": pa.int64(),
     }
 )
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -79,9 +83,11 @@ def _matches(windows: DataFrame) -> DataFrame:
         .where(F.col("origin.doc_id") < F.col("latest"))
     )
     return windows.join(stage(firsts), "signature").select(
+        "signature",
         "doc_id",
         "first",
         "last",
+        "anchor",
         "ambiguous",
         F.col("origin.doc_id").alias("source"),
         (F.col("origin.anchor") - F.col("anchor")).alias("shift"),
@@ -148,31 +154,55 @@ def _verify_document(
     return found, np.flatnonzero(unsettled)
 
 
+def _open_signatures(
+    size: int, leads: list[dict], found: list[tuple[int, int, int]], rule: PassageRule
+) -> set[int]:
+    """The signatures of a document's ambiguous windows that have words outside its passages."""
+    starts, ends, _ = np.array(found, np.int64).reshape(-1, 3).T
+    kept = offsets_of(coverage(starts, ends, size) == 0).tolist()
+    return {
+        lead["signature"]
+        for lead in leads
+        if lead["signature"] is not None
+        and (end := lead["end"] + rule.min_words - 1) <= size
+        and kept[end] > kept[lead["begin"]]
+    }
+
+
 def _findings(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFrame:
-    """Passages that either have a verified ``source`` or a ``fingerprint`` to be settled by."""
+    """Passages that either have a verified ``source`` or a ``fingerprint`` to be settled by.
+
+    Other rows name a ``signature`` whose first occurrence left some of a window's words over.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, _BATCH_BYTES):
             words = Words.of(batch["text"])
             shingles = np.split(rule.shingles(words).astype(np.uint32), words.bounds[1:-1])
-            verified, unsettled = [], []
+            verified, unsettled, still_open = [], [], []
             for row, own_leads in enumerate(batch["leads"].to_pylist()):
                 found, starts = _verify_document(shingles[row], own_leads, rule)
                 verified += [(row, *passage) for passage in found]
                 unsettled.append(starts[starts + rule.min_words <= len(shingles[row])])
+                signatures = _open_signatures(len(shingles[row]), own_leads, found, rule)
+                still_open += [(row, signature) for signature in signatures]
 
             rows, starts, ends, sources = np.array(verified, np.int64).reshape(-1, 4).T
-            yield report(batch, rows, starts, ends, sources, pa.nulls(len(rows)))
+            yield report(batch, rows, start=starts, end=ends, source=sources)
             rows = np.repeat(np.arange(len(batch)), [len(each) for each in unsettled])
             starts = np.concatenate(unsettled)
             hashes = words.run_hashes(words.bounds[rows] + starts, rule.min_words).view(np.int64)
-            yield report(batch, rows, starts, starts + rule.min_words, pa.nulls(len(rows)), hashes)
+            ends = starts + rule.min_words
+            yield report(batch, rows, start=starts, end=ends, fingerprint=hashes)
+            rows, signatures = np.array(still_open, np.int64).reshape(-1, 2).T
+            yield report(batch, rows, signature=signatures)
 
-    def report(batch: pa.RecordBatch, rows: np.ndarray, *columns) -> pa.RecordBatch:
+    def report(batch: pa.RecordBatch, rows: np.ndarray, **given: np.ndarray) -> pa.RecordBatch:
         owners = batch.select(["doc_id", "version"]).take(rows).columns
+        columns = [given.get(name, pa.nulls(len(rows))) for name in _FINDINGS.names[2:]]
         return pa.record_batch([*owners, *columns], schema=_FINDINGS)
 
-    lead = F.struct("begin", "end", "source", "shingles")
+    lead = F.struct("begin", "end", "source", "shingles", "signature")
     notes = leads.groupBy("doc_id").agg(F.collect_list(lead).alias("leads"))
     return (
         _beside_texts(texts, notes)
@@ -190,14 +220,18 @@ def _settled(findings: DataFrame) -> DataFrame:
         .where(F.col("source") < F.col("latest"))
     )
     both = findings.unionByName(unsettled.join(stage(firsts.drop("latest")), "fingerprint"))
-    return both.where(F.col("source") < F.col("doc_id")).drop("fingerprint")
+    return both.where(F.col("source") < F.col("doc_id")).drop("fingerprint", "signature")
 
 
-def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+def repeated_passages(
+    documents: DataFrame, rule: PassageRule = PassageRule(), block_windows: int = 2048
+) -> DataFrame:
     """The passages of each ``doc_id`` that repeat a ``source`` with a smaller id.
 
     ``start`` and the exclusive ``end`` count words from 0, and passages may overlap. ``version``
     is the ``xxhash64`` of the text, which tells rows with the same id apart.
+
+    ``block_windows`` bounds how many windows a task compares at once, not which words are found.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     windows = stage(colliding_rows(_windows(texts, rule), "signature", "doc_id"))
@@ -207,11 +241,22 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     candidates = stage(_candidates(matches, rule))
     aligned = candidates.join(_excerpts(texts, candidates, rule), ["source", "begin", "end"])
     in_own_words = {edge: F.col(edge) - F.col("shift") for edge in ("begin", "end")}
-    doubts = matches.where("ambiguous").selectExpr("doc_id", "first AS begin", "last + 1 AS end")
+    ambiguous = matches.where("ambiguous")
+    doubts = ambiguous.selectExpr(
+        "doc_id",
+        "first AS begin",
+        "last + 1 AS end",
+        "IF(source < doc_id, signature, NULL) AS signature",
+    )
     leads = aligned.withColumns(in_own_words).unionByName(doubts, allowMissingColumns=True)
     findings = stage(_findings(texts, leads, rule))
-    passages = stage(_settled(findings))
-    release(matches, candidates, findings)
+    settled = stage(_settled(findings))
+
+    open_signatures = stage(findings.select("signature").dropna().distinct())
+    release(candidates, findings)
+    buckets = ambiguous.join(open_signatures, "signature", "left_semi")
+    passages = further_passages(texts, buckets, settled, rule, block_windows)
+    release(matches, settled, open_signatures)
     return passages
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxmill.llm import queries
 from rxmill.llm.arrays import coverage
 from rxmill.llm.compact_windows import PassageRule, wide_subtrees
-from rxmill.llm.passages import remove_repeated_passages
+from rxmill.llm.passages import remove_repeated_passages, repeated_passages
 from rxmill.llm.words import Words
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, edited, invented_words, lower_ascii, words_of
@@ -38,6 +38,35 @@ def repeats_by_brute_force(texts, length):
     return repeats
 
 
+def shingle_set(words):
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
+def are_similar(one, other):
+    one, other = shingle_set(one), shingle_set(other)
+    return len(one & other) >= 0.8 * len(one | other)
+
+
+def hidden_near_copies():
+    """Texts of 50 words whose signatures first occur in a text that is not similar to them."""
+    texts = []
+    for seed in range(1_000, 1_400, 20):
+        line = invented_words(40, seed)
+        texts += [line + invented_words(10, seed + step) for step in range(1, 5)]
+        for step, place in enumerate([40, 8, 20, 30], start=5):
+            texts.append(edited(texts[-1], [place], seed + step))
+    return texts
+
+
+def near_copies_by_brute_force(texts):
+    """The texts that are similar to an earlier one with which they have a signature in common."""
+    rule = PassageRule()
+    shingles = (rule.shingles(Words.of(pa.array([" ".join(words)]))) for words in texts)
+    signed = [set(rule.windows(each).signature) for each in shingles]
+    pairs = ((at, earlier) for at in range(len(texts)) for earlier in range(at))
+    return {a for a, b in pairs if signed[a] & signed[b] and are_similar(texts[a], texts[b])}
+
+
 def removed(row):
     return {at for span in row.removed_spans for at in range(span.start, span.end)}
 
@@ -97,6 +126,22 @@ def test_later_occurrences_go_and_everything_else_stays(spark):
             assert min(row.source_ids) == (6 if at == 7 else 0) and max(row.source_ids) < at
 
 
+def test_neither_a_common_line_nor_a_chain_of_edits_hides_a_source(spark):
+    texts = hidden_near_copies()
+    expected = near_copies_by_brute_force(texts)
+    rows = cleaned(spark, map(" ".join, texts))
+    assert len(expected) > 70
+    assert {row.doc_id: row.text for row in rows if removed(row)} == dict.fromkeys(expected, "")
+
+
+def test_a_bucket_dealt_over_many_tiles_loses_no_source(spark):
+    texts = hidden_near_copies()
+    table = documents(spark, enumerate(map(" ".join, texts)))
+    rows = repeated_passages(table, block_windows=2).collect()
+    assert {row.doc_id for row in rows} == near_copies_by_brute_force(texts)
+    assert all(are_similar(texts[row.doc_id], texts[row.source]) for row in rows)
+
+
 def test_the_report_removes_every_exact_repeat_and_only_repeats(spark, medium_dir):
     def shingles(words):
         return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
