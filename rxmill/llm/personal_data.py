@@ -175,10 +175,15 @@ RECOGNIZERS = (
 )
 
 
-def _score(match: Column, recognizer: Recognizer) -> Column:
-    nearby = F.concat_ws(
-        " ", F.right(match["before"], F.lit(_CHARS_BEFORE)), match["after"].substr(1, _CHARS_AFTER)
-    )
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """A piece of a text in UTF-32, whose four bytes per code point spare the walk up to it."""
+    piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+
+def _score(wide: Column, match: Column, recognizer: Recognizer) -> Column:
+    before = _between(wide, F.greatest(match["start"] - _CHARS_BEFORE, F.lit(0)), match["start"])
+    nearby = F.concat_ws(" ", before, _between(wide, match["end"], match["end"] + _CHARS_AFTER))
 
     def mentions(words: str) -> Column:
         return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
@@ -188,16 +193,20 @@ def _score(match: Column, recognizer: Recognizer) -> Column:
 
 
 def _spans(text: Column, has_digit: Column, recognizer: Recognizer) -> Column:
-    proposed = find_all(text, F.lit(recognizer.pattern))
-    spans = F.transform(
-        F.filter(proposed, lambda match: recognizer.is_valid(match["value"])),
-        lambda match: F.struct(
+    def span(wide: Column, match: Column) -> Column:
+        return F.struct(
             F.lit(recognizer.kind).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
-            _score(match, recognizer).alias("score"),
-        ),
-    )
+            _score(wide, match, recognizer).alias("score"),
+        )
+
+    def scored(valid: Column) -> Column:
+        encoded = F.when(F.size(valid) > 0, F.encode(text, "UTF-32"))
+        return let(encoded, lambda wide: F.transform(valid, lambda match: span(wide, match)))
+
+    proposed = find_all(text, F.lit(recognizer.pattern))
+    spans = let(F.filter(proposed, lambda match: recognizer.is_valid(match["value"])), scored)
     may_match = has_digit if recognizer.sign is None else text.contains(recognizer.sign)
     return F.when(may_match, spans).otherwise(F.array())
 
@@ -242,17 +251,13 @@ def mask_spans(text: Column, spans: Column) -> Column:
     """Replace spans by their kind, as in ``[EMAIL]``. Overlapping ones share the first's mask."""
 
     def rebuilt(wide: Column, edges: Column) -> Column:
-        # Four bytes per code point let each piece be cut out without walking the text before it.
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
-
         def following(edge: Column, at: Column) -> Column:
             mask = F.concat(F.lit("["), F.upper(edge["kind"]), F.lit("]"))
             end = F.coalesce(F.get(edges, at + 1)["at"], F.length(text))
-            return F.when(edge["step"] == 1, mask).otherwise(between(edge["at"], end))
+            return F.when(edge["step"] == 1, mask).otherwise(_between(wide, edge["at"], end))
 
-        return F.concat_ws("", between(F.lit(0), edges[0]["at"]), F.transform(edges, following))
+        opening = _between(wide, F.lit(0), edges[0]["at"])
+        return F.concat_ws("", opening, F.transform(edges, following))
 
     def masked(edges: Column) -> Column:
         changed = let(F.encode(text, "UTF-32"), lambda wide: rebuilt(wide, edges))

@@ -86,6 +86,22 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     assert_same_rows(masked, enumerate(cases.values()))
 
 
+def test_context_reaches_across_neighbouring_matches_and_no_further(spark):
+    # These numbers are made up for the test.
+    two, masks = "(202) 555-0143, (202) 555-0199", "[LOCAL_PHONE], [LOCAL_PHONE]"
+    cases = {
+        f"Tel: {two}": f"Tel: {masks}",
+        f"{two} (fax)": f"{masks} (fax)",
+        "routing 123456781, 123456780": "routing 123456781, [ROUTING_NUMBER]",
+        f"Tel{'😀' * 29}{two}": f"Tel{'😀' * 29}{masks}",
+        f"Tel{'😀' * 30}{two}": f"Tel{'😀' * 30}[LOCAL_PHONE], (202) 555-0199",
+        f"{two}{'😀' * 5}fax": f"{masks}{'😀' * 5}fax",
+        f"{two}{'😀' * 6}fax": f"(202) 555-0143, [LOCAL_PHONE]{'😀' * 6}fax",
+    }
+    masked = mask_personal_data(documents(spark, enumerate(cases)))
+    assert_same_rows(masked, enumerate(cases.values()))
+
+
 def test_scores_with_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = [(None, "1.2.3.4"), (None, "1.2.3.4"), (1, "host 1.2.3.4"), (2, "1.2.3.4 build")]
     table = documents(spark, rows).withColumn("spans", F.lit("mine"))
