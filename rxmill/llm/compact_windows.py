@@ -12,7 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rxmill.llm.arrays import coverage, differs_from_previous, mix, permutations, true_runs
+from rxmill.llm.arrays import (
+    coverage,
+    differs_from_previous,
+    mix,
+    offsets_of,
+    permutations,
+    true_runs,
+)
 from rxmill.llm.words import Words
 
 
@@ -79,6 +86,38 @@ def _merged(windows: Windows) -> Windows:
     return Windows(signature[opens], first[opens], last[np.roll(opens, -1)], anchor[opens])
 
 
+def _pieces(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The starts and ends in ``own``, and the starts in ``other``, of runs that both hold.
+
+    Of several occurrences in ``other``, the one nearest to the previous run's diagonal is taken.
+    """
+    order = np.argsort(other, kind="stable")
+    lows, highs = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
+    shared = np.flatnonzero((highs > lows) & (own > 0))
+    single = shared[highs[shared] - lows[shared] == 1]
+    shift = order[lows[single[0]]] - single[0] if len(single) else 0
+    pieces, done = [], 0
+    while done < len(shared):
+        start = shared[done]
+        places = order[lows[start] : highs[start]]
+        begin = places[np.abs(places - start - shift).argmin()]
+        most = min(len(own) - start, len(other) - begin)
+        mine, theirs = own[start : start + most], other[begin : begin + most]
+        length = ((mine != theirs) | (mine == 0)).argmax() or most
+        pieces.append((start, start + length, begin))
+        shift, done = begin - start, done + length
+    return np.array(pieces, np.int64).reshape(-1, 3).T
+
+
+def _first_holding(codes: np.ndarray, lows: np.ndarray, highs: np.ndarray, size: int) -> np.ndarray:
+    """For each code below ``size``, the first of several nested stretches that holds it."""
+    places = np.arange(lows[-1], highs[-1])
+    steps = np.maximum(np.searchsorted(-lows, -places), np.searchsorted(highs, places, "right"))
+    firsts = np.full(size, len(lows))
+    np.minimum.at(firsts, codes[places], steps)
+    return firsts
+
+
 @dataclass(frozen=True)
 class PassageRule:
     """What counts as a repeated passage, and how hard near copies are searched for.
@@ -87,7 +126,7 @@ class PassageRule:
         min_words: The length of the shortest passage.
         shingle_words: Words per shingle.
         min_percent: The least Jaccard similarity of the shingles of two stretches of
-            ``min_words`` words, in percent.
+            ``min_words`` words or more, in percent.
         agreeing_hashes: How many min-hashes, making one band, two passages must share.
         bands: How many independent chances they get. Equal passages agree in every band.
     """
@@ -146,19 +185,82 @@ class PassageRule:
         shared &= own > 0
         return self._similar(shared), np.flatnonzero(self._per_passage(equal) == self.width)
 
+    def united(self, own: np.ndarray, other: np.ndarray) -> list[range]:
+        """The words of ``own`` whose pieces, in any order, make up a passage of ``other``.
+
+        A piece is a run of shingles that both hold. Pieces are neighbours unless a whole passage
+        fits between them, and neighbours are united where the shingle sets of the two stretches
+        that they span are similar. Only then does the least length apply.
+        """
+        if self.min_percent == 100:
+            # This asks for word-for-word repeats, which equal sets of shingles need not be.
+            return []
+        values, codes = np.unique(np.concatenate((own, other)), return_inverse=True)
+        mine, theirs = codes[: len(own)], codes[len(own) :]
+        known = (np.bincount(theirs, minlength=len(values)) > 0)[mine] & (own > 0)
+        furthest = self._furthest(own, known)
+        if not furthest.any():
+            return []
+        starts, ends, begins = _pieces(own, other)
+        chains = offsets_of(starts[1:] - ends[:-1] - self.shingle_words + 1 >= self.min_words)
+        limits = np.minimum(
+            np.searchsorted(chains, chains, side="right"),
+            np.searchsorted(ends, furthest[starts], side="right"),
+        )
+        passages, reached = [], 0
+        for first in np.flatnonzero(limits > np.arange(len(starts))):
+            start, lasts = starts[first], slice(first, limits[first])
+            stops = ends[lasts]
+            if stops[-1] <= reached:
+                continue
+            # Both stretches only grow from piece to piece, so one pass measures all their sets.
+            lows = np.minimum.accumulate(begins[lasts])
+            highs = np.maximum.accumulate(begins[lasts] + stops - starts[lasts])
+            steps = (
+                _first_holding(mine, np.full(len(stops), start), stops, len(values)),
+                _first_holding(theirs, lows, highs, len(values)),
+            )
+            shared, union = (
+                np.bincount(either(*steps), minlength=len(stops))[: len(stops)].cumsum()
+                for either in (np.maximum, np.minimum)
+            )
+            stop = stops[100 * shared >= self.min_percent * union].max(initial=0)
+            if stop > reached and stop - start >= self.width:
+                reached = stop
+                passages.append(range(start, stop + self.shingle_words - 1))
+        return passages
+
     def repeats(self, own: np.ndarray, other: np.ndarray, shift: int) -> list[range]:
         """The words of ``own`` that repeat ``other``, where they stand about ``shift`` later."""
         at, end = max(-shift, 0), min(len(own), len(other) - shift)
         similar, _ = self.compare(own[at:end], other[at + shift : end + shift])
-        return [range(at + words.start, at + words.stop) for words in similar]
+        aligned = [range(at + words.start, at + words.stop) for words in similar]
+        return aligned + self.united(own, other)
 
     def within_reach(self, own: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Marks all words that could repeat a source which has at most the ``known`` shingles."""
-        reached = np.zeros(len(own), bool)
+        furthest = self._furthest(own, known)
+        starts = np.flatnonzero(furthest)
+        reached = coverage(starts, furthest[starts] + self.shingle_words - 1, len(own)) > 0
         for words in self._similar(known):
             reached[words.start : words.stop] = True
         return reached
 
+    def _furthest(self, own: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Where a united passage from each shingle ends at the latest, or 0 if none can start.
+
+        It begins and ends with ``known`` shingles, and has few distinct new ones.
+        """
+        furthest, starts = np.zeros(len(own), np.int64), np.flatnonzero(known)
+        if 100 * len(starts) >= self.min_percent * self.width:
+            is_new = np.zeros(len(own), bool)
+            is_new[np.unique(own, return_index=True)[1]] = True
+            slack = offsets_of(np.where(known, 100 - self.min_percent, is_new * -self.min_percent))
+            best_ahead = np.maximum.accumulate(slack[starts + 1][::-1])
+            ends = starts[::-1][np.searchsorted(best_ahead, slack[starts])] + 1
+            furthest[starts] = ends * (ends - starts >= self.width)
+        return furthest
+
     def _similar(self, shared: np.ndarray) -> list[range]:
         similar = np.flatnonzero(self._per_passage(shared) >= self.least_shared)
         if not len(similar):

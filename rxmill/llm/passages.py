@@ -4,7 +4,8 @@
 2. Each recurring window is aligned with its signature's first occurrence. Windows on the same
    diagonal, from any of the hashes, are joined into one candidate. A passage that a billion
    documents share so gives a billion candidates, not all their pairs.
-3. The first occurrences supply excerpts, against which the candidates are verified.
+3. The first occurrences supply excerpts, against which the candidates are verified, both on
+   their own diagonal and united with their neighbours from the same source.
 4. That first occurrence may share a signature by chance and hide the true source. So passages
    whose signatures all have other occurrences too, and that step 3 did not find equal, are
    settled by a hash of all their words. No word-for-word repeat is ever missed.
@@ -14,7 +15,8 @@
 Aggregates are stored before they are joined back, since only then can Spark split a hot key.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -136,13 +138,44 @@ def _excerpts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
     return excerpts.distinct()
 
 
+def _overlapping(leads: list[dict], shift: Callable[[dict], int]) -> list[list[dict]]:
+    """Group the leads whose stretches, each moved by its ``shift``, leave no gap."""
+    groups, reached = [], 0
+    for lead in sorted(leads, key=lambda lead: lead["begin"] + shift(lead)):
+        if not groups or lead["begin"] + shift(lead) > reached:
+            groups.append([])
+        groups[-1].append(lead)
+        reached = max(reached, lead["end"] + shift(lead))
+    return groups
+
+
+def _across_diagonals(
+    own: np.ndarray, kept: np.ndarray, leads: list[dict], rule: PassageRule
+) -> Iterator[range]:
+    """The passages that neighbouring leads to one source make up, where words are ``kept``."""
+    for in_source in _overlapping(leads, lambda lead: lead["shift"]):
+        origin, joined = in_source[0]["begin"] + in_source[0]["shift"], bytearray()
+        for lead in in_source:
+            overlap = len(joined) - own.itemsize * (lead["begin"] + lead["shift"] - origin)
+            joined += lead["shingles"][max(overlap, 0) :]
+        other = np.frombuffer(joined, np.uint32)
+        for neighbours in _overlapping(in_source, lambda lead: 0):
+            at, end = max(neighbours[0]["begin"], 0), max(lead["end"] for lead in neighbours)
+            mine, wanted = own[at:end], kept[at:end]
+            if not wanted.any():
+                continue
+            if (wanted & rule.within_reach(mine, np.isin(mine, other) & (mine > 0))).any():
+                for words in rule.united(mine, other):
+                    yield range(at + words.start, at + words.stop)
+
+
 def _verify_document(
     own: np.ndarray, leads: list[dict], rule: PassageRule
 ) -> tuple[list[tuple[int, int, int]], np.ndarray]:
     """A document's verified passages as (start, end, source), and its unsettled passage starts."""
     doubts = [(lead["begin"], lead["end"]) for lead in leads if lead["source"] is None]
     unsettled = coverage(*np.array(doubts, np.int64).reshape(-1, 2).T, len(own)) >= rule.bands
-    found = []
+    found, by_source = [], defaultdict(list)
     for lead in leads:
         if lead["source"] is not None:
             at = max(lead["begin"], 0)
@@ -151,7 +184,13 @@ def _verify_document(
             similar, equal = rule.compare(mine, other[: len(mine)])
             found += [(at + words.start, at + words.stop, lead["source"]) for words in similar]
             unsettled[at + equal] = False
-    return found, np.flatnonzero(unsettled)
+            by_source[lead["source"]].append(lead)
+    kept = coverage(*np.array(found, np.int64).reshape(-1, 3).T[:2], len(own)) == 0
+    for source in sorted(by_source):
+        for words in _across_diagonals(own, kept, by_source[source], rule):
+            kept[words.start : words.stop] = False
+            found.append((words.start, words.stop, source))
+    return sorted(set(found)), np.flatnonzero(unsettled)
 
 
 def _open_signatures(
@@ -202,7 +241,7 @@ def _findings(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFram
         columns = [given.get(name, pa.nulls(len(rows))) for name in _FINDINGS.names[2:]]
         return pa.record_batch([*owners, *columns], schema=_FINDINGS)
 
-    lead = F.struct("begin", "end", "source", "shingles", "signature")
+    lead = F.struct("begin", "end", "source", "shift", "shingles", "signature")
     notes = leads.groupBy("doc_id").agg(F.collect_list(lead).alias("leads"))
     return (
         _beside_texts(texts, notes)

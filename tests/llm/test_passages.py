@@ -142,6 +142,33 @@ def test_a_bucket_dealt_over_many_tiles_loses_no_source(spark):
     assert all(are_similar(texts[row.doc_id], texts[row.source]) for row in rows)
 
 
+def test_short_pieces_on_different_diagonals_make_one_passage(spark):
+    long, short, far = invented_words(96, 50), invented_words(90, 51), invented_words(96, 52)
+    wide = invented_words(102, 53)
+    pairs = [
+        (long, long[:48] + invented_words(6, 54) + long[48:]),
+        (short, short[45:] + short[:45]),
+        (wide, wide[:48] + wide[54:]),
+        (far, far[:48] + invented_words(15, 55) + far[48:]),
+    ]
+    assert [are_similar(*pair) for pair in pairs] == [True, True, True, False]
+    texts = [
+        " ".join(invented_words(30, 60 + at) + words + invented_words(30, 80 + at))
+        for at, words in enumerate(words for pair in pairs for words in pair)
+    ]
+    spans = [list(map(tuple, row.removed_spans)) for row in cleaned(spark, texts)]
+    assert spans == [[], [(30, 132)], [], [(30, 120)], [], [(30, 126)], [], []]
+
+
+@given(strategies.lists(strategies.tuples(strategies.integers(1, 60), strategies.integers(1, 20))))
+def test_counting_never_rules_out_a_repeat(pieces):
+    rule = PassageRule(min_words=12, shingle_words=3)
+    shingles = [first + step for first, length in pieces for step in range(length)]
+    own, other = (np.array([*each, 0, 0], np.uint32) for each in (shingles, range(1, 50)))
+    reached = rule.within_reach(own, np.isin(own, other) & (own > 0))
+    assert all(reached[words.start : words.stop].all() for words in rule.repeats(own, other, 0))
+
+
 def test_the_report_removes_every_exact_repeat_and_only_repeats(spark, medium_dir):
     def shingles(words):
         return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
