@@ -3,24 +3,33 @@
 The windows of one signature form a bucket. All of them hold a passage, and those with words that
 are still kept also seek a source. Equal holders are collapsed into the earliest. Holders and
 seekers are dealt into blocks, and every two blocks meet in a tile, so no pair is lost and no list
-of pairs is made. Within a tile, an index of shingles rules out hopeless pairs by counting.
+of pairs is stored. Within a tile, `passage_bounds` rules out hopeless pairs by counting, so that
+hardly a pair is verified in vain.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmill.llm.arrays import coverage, differs_from_previous, ranges, rebatched, utf8
+from rxmill.llm.arrays import coverage, differs_from_previous, offsets_of, rebatched, utf8
 from rxmill.llm.compact_windows import PassageRule
+from rxmill.llm.passage_bounds import ShingleIndex
 from rxmill.llm.words import Words
 from rxmill.operators.skew import spread_by
 from rxmill.sources.scratch import release, stage
 
 _BATCH_BYTES = 1 << 20
+# Seekers with about so many shingles share one look into the index.
+_GROUP_SHINGLES = 1 << 13
+# Pairs with about so many shingles are bounded at a step.
+_PAIR_SHINGLES = 1 << 18
+
+# Seekers, holders and places, as `ShingleIndex.reach_of_pairs` takes them.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _MEMBERS = pa.schema(
     dict.fromkeys(["signature", "doc_id", "version", "begin", "anchor"], pa.int64())
@@ -29,15 +38,22 @@ _MEMBERS = pa.schema(
 _PASSAGES = pa.schema(dict.fromkeys(["doc_id", "version", "start", "end", "source"], pa.int64()))
 
 
+def _integer_tuples(rows: pa.Array) -> list[list[tuple]]:
+    """Lists of structs of integers as Python values, many times faster than Arrow makes them."""
+    fields = (field.to_numpy().tolist() for field in rows.flatten().flatten())
+    tuples = list(zip(*fields, strict=True))
+    return [tuples[a:b] for a, b in pairwise(offsets_of(rows.value_lengths().to_numpy()))]
+
+
 def _members(
     texts: DataFrame, windows: DataFrame, found: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The ``shingles`` around each window from word ``begin`` on, and which words are ``kept``."""
 
     def of_document(own: np.ndarray, note: dict) -> Iterator[tuple]:
-        gone = [(p["start"], p["end"]) for p in note["found"] if p["version"] == note["version"]]
+        gone = [edges for version, *edges in note["found"] if version == note["version"]]
         kept = coverage(*np.array(gone, np.int64).reshape(-1, 2).T, len(own)) == 0
-        for signature, first, last, anchor, source in map(dict.values, note["windows"]):
+        for signature, first, last, anchor, source in note["windows"]:
             begin, end = max(first - rule.min_words, 0), last + 2 * rule.min_words
             seeks = source < note["doc_id"] and kept[first : last + rule.min_words].any()
             # A window beyond the end belongs to another text with the same id.
@@ -49,8 +65,11 @@ def _members(
         for batch in rebatched(batches, _BATCH_BYTES // 4):
             words = Words.of(batch["text"])
             shingles = np.split(rule.shingles(words).astype(np.uint32), words.bounds[1:-1])
-            notes = zip(shingles, batch.drop_columns("text").to_pylist(), strict=True)
-            members = [member for own, note in notes for member in of_document(own, note)]
+            notes = batch.select(["doc_id", "version"]).to_pylist()
+            for name in ("windows", "found"):
+                for note, values in zip(notes, _integer_tuples(batch[name]), strict=True):
+                    note[name] = values
+            members = list(chain.from_iterable(map(of_document, shingles, notes)))
             yield pa.RecordBatch.from_struct_array(pa.array(members, pa.struct(_MEMBERS)))
 
     window = F.struct("signature", "first", "last", "anchor", "source").alias("window")
@@ -103,58 +122,114 @@ def _tiles(roles: DataFrame, counts: DataFrame) -> DataFrame:
     return spread_by(dealt, "tile").sortWithinPartitions("tile", seeks, "doc_id")
 
 
-def _search_tile(tile: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    """The passages by which the tile's holders take further words from its seekers."""
-    count = tile["kept"].null_count
-    if count in (0, len(tile)):
-        return
-    ids, anchors = tile["doc_id"].to_numpy(), tile["anchor"].to_numpy()
-    data, offsets = utf8(tile["shingles"])
-    shingles, bounds = data.view(np.uint32), offsets // 4
-    owners = np.repeat(np.arange(len(tile)), np.diff(bounds))
-
-    # Equal shingles keep the order of the rows, so each run begins with its earliest holder.
-    order = np.sort(shingles.astype(np.int64) << 31 | np.arange(len(shingles))) & (1 << 31) - 1
-    opens, postings = differs_from_previous(shingles[order]), owners[order]
-    starts, runs = np.flatnonzero(opens), np.empty(len(order), np.int64)
-    runs[order] = np.cumsum(opens) - 1
-    holdings = np.add.reduceat(postings < count, starts)
-    known = (holdings[runs] > 0) & (ids[postings[starts]][runs] < ids[owners]) & (shingles > 0)
-    enough = 100 * np.add.reduceat(known, bounds[:-1]) >= rule.min_percent * rule.width
-
-    for row in count + np.flatnonzero(enough[count:]):
-        part = slice(bounds[row], bounds[row + 1])
-        own, kept = shingles[part], np.frombuffer(tile["kept"][row].as_py(), bool)
-        wanted = kept & rule.within_reach(own, known[part])
-        if not wanted.any():
-            continue
-        places = np.flatnonzero(known[part])
-        held = runs[part][places]
-        shared = np.zeros((count, len(own)), bool)
-        shared[postings[ranges(starts[held], holdings[held])], places.repeat(holdings[held])] = True
-        shared = shared[: np.searchsorted(ids[:count], ids[row])]
-        firsts = shared.argmax(1)
-        ends = np.minimum(len(own) - shared[:, ::-1].argmax(1) + rule.shingle_words - 1, len(own))
-        untried = ends - firsts >= rule.min_words
-        untried &= 100 * shared.sum(1) >= rule.min_percent * rule.width
-
-        version, begin = tile["version"][row].as_py(), tile["begin"][row].as_py()
-        while True:
-            totals = np.concatenate(([0], np.cumsum(wanted)))
-            untried &= totals[ends] > totals[firsts]
-            if not untried.any():
-                break
-            holder = untried.argmax()
-            untried[holder] = False
-            if not (wanted & rule.within_reach(own, shared[holder])).any():
-                # Nor can any holder help that shares only a part of what this one does.
-                untried &= shared[:, ~shared[holder]].any(1)
-                continue
-            other = shingles[bounds[holder] : bounds[holder + 1]]
-            for words in rule.repeats(own, other, anchors[holder] - anchors[row]):
-                if wanted[words.start : words.stop].any():
-                    wanted[words.start : words.stop] = False
-                    yield ids[row], version, begin + words.start, begin + words.stop, ids[holder]
+def _telling(wanted: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Marks shingles of which a source needs one: all but the longest run without wanted words."""
+    edges = np.concatenate(([-1], wanted.nonzero()[0], [len(wanted) + rule.shingle_words - 1]))
+    longest = (edges[1:] - edges[:-1]).argmax()
+    telling = np.ones(len(wanted), bool)
+    telling[edges[longest] + 1 : max(edges[longest + 1] - rule.shingle_words + 1, 0)] = False
+    return telling
+
+
+def _next_true(flags: np.ndarray) -> np.ndarray:
+    """The first true position at or after each one, or the end."""
+    places = np.where(flags, np.arange(len(flags)), len(flags))
+    return np.minimum.accumulate(places[::-1])[::-1]
+
+
+def _gathered(pairs: Iterator[_Pairs]) -> Iterator[_Pairs]:
+    """Put the few pairs of several seekers together, in their order."""
+    held, size = [], 0
+    for some in pairs:
+        held.append(some)
+        size += len(some[-1])
+        if 2 * size >= _PAIR_SHINGLES:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
+class _TileSearch:
+    """The passages by which holders take further words from seekers, in a batch of whole tiles."""
+
+    def __init__(self, batch: pa.RecordBatch, rule: PassageRule) -> None:
+        self.batch, self.rule = batch, rule
+        self.tiles, self.ids = batch["tile"].to_numpy(), batch["doc_id"].to_numpy()
+        self.anchors = batch["anchor"].to_numpy()
+        self.holds = batch["kept"].is_null().to_numpy(zero_copy_only=False)
+        data, offsets = utf8(batch["shingles"])
+        shingles, bounds = data.view(np.uint32), offsets // 4
+        self.index = ShingleIndex(shingles, bounds, self.tiles, self.ids, self.holds, rule)
+
+        self.wanted = np.zeros(len(shingles), bool)
+        self.wanted[np.repeat(~self.holds, np.diff(bounds))] = utf8(batch["kept"])[0]
+        _, starts, ends = self.index.reach_of_seekers()
+        self.wanted &= coverage(starts, ends, len(shingles)) > 0
+        self.next_wanted = _next_true(self.wanted)
+
+    def passages(self) -> Iterator[tuple]:
+        """Rows of `_PASSAGES`. Of a tile's holders, the earliest that has a word takes it."""
+        for seekers, holders, places in _gathered(self._pairs()):
+            shifts = self.anchors[holders] - self.anchors[seekers]
+            reach = self.index.reach_of_pairs(seekers, holders, shifts, places)
+            while len((reach := reach.where(self.next_wanted[reach.starts] < reach.ends)).rows):
+                pair = reach.rows.min()
+                yield from self._verified(seekers[pair], holders[pair])
+                reach = reach.where(reach.rows > pair)
+
+    def _groups(self) -> Iterator[tuple[np.ndarray, range]]:
+        """Some seekers of one tile that have words within reach, and the tile's holders."""
+        bounds, opens = self.index.bounds, differs_from_previous(self.tiles)
+        starts = np.flatnonzero(opens)
+        ends = starts + np.add.reduceat(self.holds, starts)
+        seekers = np.flatnonzero(np.logical_or.reduceat(self.wanted, bounds[:-1]))
+        tiles = np.cumsum(opens)[seekers] - 1
+        loads = offsets_of(np.diff(bounds)[seekers])[:-1] // _GROUP_SHINGLES
+        cuts = np.flatnonzero(differs_from_previous(tiles) | differs_from_previous(loads))
+        for first, end in pairwise([*cuts, len(seekers)]):
+            yield seekers[first:end], range(starts[tiles[first]], ends[tiles[first]])
+
+    def _pairs(self) -> Iterator[_Pairs]:
+        """Each seeker with its earlier holders by age, for as long as it has wanted words."""
+        index = self.index
+        for seekers, holders in self._groups():
+            held = [index.terms[part][index.known[part]] for part in map(index.part, seekers)]
+            terms = np.sort(np.concatenate(held))
+            terms = terms[differs_from_previous(terms)]
+            table = index.places(terms, holders)
+            counts = self.ids[holders.start : holders.stop].searchsorted(self.ids[seekers])
+            for row, own_terms, earlier in zip(seekers, held, counts, strict=True):
+                lines = terms.searchsorted(own_terms)
+                yield from self._pairs_of(row, holders.start, table[:, :earlier], lines)
+
+    def _pairs_of(
+        self, row: int, first_holder: int, table: np.ndarray, lines: np.ndarray
+    ) -> Iterator[_Pairs]:
+        """One seeker's pairs. Those ``lines`` of the ``table`` place its known shingles."""
+        part = self.index.part(row)
+        known, wanted = self.index.known[part], self.wanted[part]
+        candidates = table[lines[_telling(wanted, self.rule)[known]]].any(0).nonzero()[0]
+        at_once = max(_PAIR_SHINGLES // len(known), 1)
+        for done in range(0, len(candidates), at_once):
+            chosen = candidates[done : done + at_once]
+            places = np.zeros((len(known), len(chosen)), table.dtype)
+            places[known] = table[lines, chosen[0] : chosen[-1] + 1].take(chosen - chosen[0], 1)
+            yield np.full(len(chosen), row), first_holder + chosen, places.T.ravel()
+            if not wanted.any():
+                return
+
+    def _verified(self, row: int, holder: int) -> Iterator[tuple]:
+        """The passages of a holder that take wanted words from a seeker."""
+        part, shingles = self.index.part(row), self.index.shingles
+        own, other, wanted = shingles[part], shingles[self.index.part(holder)], self.wanted[part]
+        for words in self.rule.repeats(own, other, self.anchors[holder] - self.anchors[row]):
+            if wanted[words.start : words.stop].any():
+                wanted[words.start : words.stop] = False
+                self.next_wanted[part] = part.start + _next_true(wanted)
+                version, begin = (self.batch[name][row].as_py() for name in ("version", "begin"))
+                start, end = begin + words.start, begin + words.stop
+                yield self.ids[row], version, start, end, self.ids[holder]
 
 
 def further_passages(
@@ -164,9 +239,7 @@ def further_passages(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, _BATCH_BYTES, together="tile", weighed="shingles"):
-            starts = np.flatnonzero(differs_from_previous(batch["tile"].to_numpy()))
-            tiles = (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-            passages = [passage for tile in tiles for passage in _search_tile(tile, rule)]
+            passages = list(_TileSearch(batch, rule).passages())
             yield pa.RecordBatch.from_struct_array(pa.array(passages, pa.struct(_PASSAGES)))
 
     members = stage(_members(texts, windows, found, rule))

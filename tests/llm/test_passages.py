@@ -4,12 +4,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, strategies
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from rxmill.llm import queries
 from rxmill.llm.arrays import coverage
 from rxmill.llm.compact_windows import PassageRule, wide_subtrees
+from rxmill.llm.passage_buckets import _TileSearch
 from rxmill.llm.passages import remove_repeated_passages, repeated_passages
 from rxmill.llm.words import Words
 from tests.llm import support
@@ -67,6 +68,47 @@ def near_copies_by_brute_force(texts):
     return {a for a, b in pairs if signed[a] & signed[b] and are_similar(texts[a], texts[b])}
 
 
+def tiles_of(*buckets):
+    """A tile per bucket of (shingles, kept), whose excerpts are all both holders and seekers."""
+    rows = [
+        {"tile": tile, "doc_id": doc_id, "version": tile, "begin": 0, "anchor": 0}
+        | {"shingles": shingles.tobytes(), "kept": kept.tobytes() if seeks else None}
+        for tile, bucket in enumerate(buckets)
+        for seeks in (False, True)
+        for doc_id, (shingles, kept) in enumerate(bucket)
+    ]
+    return pa.RecordBatch.from_pylist(rows)
+
+
+def passages_by_every_pair(rule, *buckets):
+    for tile, bucket in enumerate(buckets):
+        for doc_id, (own, kept) in enumerate(bucket):
+            kept = kept.copy()
+            for source, (other, _) in enumerate(bucket[:doc_id]):
+                for words in rule.repeats(own, other, 0):
+                    if kept[words.start : words.stop].any():
+                        kept[words.start : words.stop] = False
+                        yield doc_id, tile, words.start, words.stop, source
+
+
+def reworked_copies(chance, rule):
+    """Excerpts of one text with words replaced, added, dropped, repeated and moved."""
+    vocabulary = invented_words(chance.choice([2, 6, 300]), 90)
+    original, bucket = chance.choices(vocabulary, k=chance.randint(30, 50)), []
+    for _ in range(8):
+        words = list(original)
+        for _ in range(chance.randint(0, 4)):
+            at, other, count = (chance.randrange(most) for most in (len(words), len(words), 7))
+            new = chance.choice([chance.choices(vocabulary, k=count), words[other:][:count]])
+            words[at : at + chance.randrange(4)] = new
+        turn = chance.choice([0, 0, chance.randrange(len(words))])
+        shingles = rule.shingles(Words.of(pa.array([" ".join(words[turn:] + words[:turn])])))
+        shingles = shingles[: len(shingles) - chance.randrange(4)].astype(np.uint32)
+        share = chance.choice([0.05, 0.3, 1])
+        bucket.append((shingles, np.array([chance.random() < share for _ in shingles])))
+    return bucket
+
+
 def removed(row):
     return {at for span in row.removed_spans for at in range(span.start, span.end)}
 
@@ -169,6 +211,29 @@ def test_counting_never_rules_out_a_repeat(pieces):
     assert all(reached[words.start : words.stop].all() for words in rule.repeats(own, other, 0))
 
 
+@settings(deadline=None)
+@given(strategies.integers(), strategies.integers(1, 3), strategies.sampled_from([50, 80, 100]))
+def test_the_search_in_tiles_finds_what_verifying_every_pair_does(seed, shingle_words, percent):
+    chance, rule = random.Random(seed), PassageRule(12, shingle_words, percent)
+    buckets = [reworked_copies(chance, rule) for _ in range(3)]
+    found = _TileSearch(tiles_of(*buckets), rule).passages()
+    assert list(found) == list(passages_by_every_pair(rule, *buckets))
+
+
+def test_a_crowd_of_copies_that_fall_just_short_is_not_verified_pair_by_pair(monkeypatch):
+    rule, original, crowd = PassageRule(), invented_words(150, 91), []
+    for seed in range(200):
+        words = edited(original, [0, 20, 60, 100, 120, 140], seed)
+        words[60:60] = invented_words(20 if seed < 100 else 0, 2_000 + seed)
+        shingles = rule.shingles(Words.of(pa.array([" ".join(words)]))).astype(np.uint32)
+        crowd.append((shingles, np.arange(len(shingles)) == 60))
+    verified, repeats = [], PassageRule.repeats
+    monkeypatch.setattr(PassageRule, "repeats", lambda *pair: verified.append(1) or repeats(*pair))
+    found = list(_TileSearch(tiles_of(crowd), rule).passages())
+    assert [(row[0], row[-1]) for row in found] == [(doc_id, 100) for doc_id in range(101, 200)]
+    assert len(verified) == len(found)
+
+
 def test_the_report_removes_every_exact_repeat_and_only_repeats(spark, medium_dir):
     def shingles(words):
         return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
