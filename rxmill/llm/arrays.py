@@ -58,8 +58,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """How many of the intervals hold each position below ``size``."""
-    opened, closed = (np.bincount(at.clip(0, size), minlength=size + 1) for at in (starts, ends))
-    return np.cumsum(opened - closed)[:size]
+    inside = (np.minimum(np.maximum(at, 0), size) for at in (starts, ends))
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in inside)
+    return (opened - closed).cumsum()[:size]
 
 
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

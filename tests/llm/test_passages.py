@@ -11,7 +11,7 @@ from rxmill.llm import queries
 from rxmill.llm.arrays import coverage
 from rxmill.llm.compact_windows import PassageRule, wide_subtrees
 from rxmill.llm.passage_buckets import _TileSearch
-from rxmill.llm.passages import remove_repeated_passages, repeated_passages
+from rxmill.llm.passages import _Doubts, remove_repeated_passages, repeated_passages
 from rxmill.llm.words import Words
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, edited, invented_words, lower_ascii, words_of
@@ -234,6 +234,15 @@ def test_a_crowd_of_copies_that_fall_just_short_is_not_verified_pair_by_pair(mon
     assert len(verified) == len(found)
 
 
+def test_the_windows_of_a_whole_batch_stay_within_their_own_texts():
+    window = pa.struct(dict.fromkeys(["begin", "end", "signature"], pa.int64()))
+    windows = [[(0, 2, 7), (3, 8, 8), (20, 21, 9)], [], [(0, 1, 10), (1, 2, None), (2, 3, 11)]]
+    doubts = _Doubts(pa.array(windows, pa.list_(window)), np.array([0, 5, 6, 11]))
+    assert doubts.per_passage().tolist() == [1, 1, 0, 1, 1, 0, 1, 1, 1, 0, 0]
+    rows, signatures = doubts.still_open(np.isin(range(11), [3, 5, 9]), PassageRule(3, 1))
+    assert (rows.tolist(), signatures.to_pylist()) == ([0, 2], [7, 11])
+
+
 def test_the_report_removes_every_exact_repeat_and_only_repeats(spark, medium_dir):
     def shingles(words):
         return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
