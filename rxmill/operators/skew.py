@@ -1,14 +1,21 @@
 """Keeping the work even across tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxmill.session import setting
+
 # Session setting: groups with at most this many rows are never treated as hot.
 HOT_GROUP_SETTING = "spark.rxmill.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
 
+# Session setting: a step that is sized from its input gives a task about this many rows at most.
+TASK_ROWS_SETTING = "spark.rxmill.taskRows"
+TASK_ROWS = 500_000
+
 _BUCKETS = 16_384
 _HOT_BUCKET_LOAD = 1.5
 
@@ -20,6 +27,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The session's `shuffle_partitions`, or more if these would get too many of the rows each."""
+    share = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    return max(shuffle_partitions(rows), -(-rows.count() // share))
+
+
+@contextmanager
+def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles of the actions inside the block the `tasks_for` these rows."""
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    with ExitStack() as changes:
+        if tasks > shuffle_partitions(rows):
+            for key in ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"):
+                changes.enter_context(setting(spark, key, str(tasks)))
+        yield
+
+
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle rows by the columns over all tasks, where Spark would use fewer.
 

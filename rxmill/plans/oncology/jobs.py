@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmill.operators.skew import tasks_sized_for
 from rxmill.plans.oncology import corrections, kpi, layers, measures, sketches
 from rxmill.plans.oncology.landing import ClaimsLanding
 from rxmill.plans.oncology.switching import COMPETITOR_DRUGS, TARGET_DRUG, Market, switch_flags
@@ -29,15 +30,19 @@ def store_facts(warehouse: Warehouse, raw: DataFrame, drugs: DataFrame) -> DataF
     """Write the staging and fact layers from landed claims, and return the stored claims fact."""
     warehouse.create_layers("stg", "fact")
     clean = warehouse.write("stg.clean_claims", layers.clean_claims(raw))
-    mapped = warehouse.write_all(
-        {
-            "stg.mapped_claims": layers.map_drugs(clean, drugs),
-            "stg.repeated_claims": layers.repeated_claims(clean),
-        }
-    )["stg.mapped_claims"]
-    return warehouse.write_all(
-        {"fact.claims": layers.claims_fact(mapped), "fact.patients": layers.patient_fact(mapped)}
-    )["fact.claims"]
+    with tasks_sized_for(clean):
+        mapped = warehouse.write_all(
+            {
+                "stg.mapped_claims": layers.map_drugs(clean, drugs),
+                "stg.repeated_claims": layers.repeated_claims(clean),
+            }
+        )["stg.mapped_claims"]
+        return warehouse.write_all(
+            {
+                "fact.claims": layers.claims_fact(mapped),
+                "fact.patients": layers.patient_fact(mapped),
+            }
+        )["fact.claims"]
 
 
 def onc_landing_job(
@@ -92,15 +97,16 @@ def onc_monthly_kpi_job(
     fact = store_facts(warehouse, RAW_CLAIMS_RX.read(spark, data_dir), drugs)
 
     warehouse.create_layers("int", "bus", "rpt")
-    warehouse.write_all(
-        {
-            "int.rolling_claims": measures.rolling_claims(fact),
-            "int.adherence_persistence": measures.adherence(fact),
-            "bus.switch_flags": switch_flags(fact, market),
-        }
-    )
-    report = kpi.monthly_report(fact, payers, geography, providers, market)
-    return warehouse.write("rpt.monthly_kpis", report)
+    with tasks_sized_for(fact):
+        warehouse.write_all(
+            {
+                "int.rolling_claims": measures.rolling_claims(fact),
+                "int.adherence_persistence": measures.adherence(fact),
+                "bus.switch_flags": switch_flags(fact, market),
+            }
+        )
+        report = kpi.monthly_report(fact, payers, geography, providers, market)
+        return warehouse.write("rpt.monthly_kpis", report)
 
 
 def onc_weekly_kpi_job(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rxmill.functions.dates import day_number, month_start, us_week
 from rxmill.functions.numbers import growth, ratio
 from rxmill.operators.joins import join_null_safe
+from rxmill.operators.skew import tasks_for
 from rxmill.operators.trends import series, year_earlier
 from rxmill.plans.oncology import measures
 from rxmill.plans.oncology.layers import NEW, THERAPY, with_geography, with_payer_type
@@ -30,12 +31,18 @@ def _claim_order(claims: DataFrame, *tie_breakers: str) -> Column:
 
 
 def _patient_cells(
-    claims: DataFrame, cell: Sequence[str], market: Market, claim_order: Column, *counts: Column
+    claims: DataFrame,
+    cell: Sequence[str],
+    market: Market,
+    claim_order: Column,
+    tasks: int,
+    *counts: Column,
 ) -> DataFrame:
     """A patient's claims in one cell, with what their whole history says about the therapy.
 
     Args:
         claim_order: See `_claim_order`. It may tie within a cell, but not across cells.
+        tasks: How many tasks share the patients' histories.
     """
     cells = claims.groupBy("patient_id", *cell).agg(
         F.count("*").alias("claims"),
@@ -45,6 +52,8 @@ def _patient_cells(
         F.max("fill_date").alias("last_fill"),
         *counts,
     )
+    # One sort serves both windows, and more claims make more tasks instead of longer sorts.
+    cells = cells.repartition(tasks, "patient_id").sortWithinPartitions(*THERAPY)
     patient, therapy = Window.partitionBy("patient_id"), Window.partitionBy(*THERAPY)
     competitor_date = F.min(F.when(market.is_competitor, F.col("first_fill"))).over(patient)
     span = F.datediff(F.max("last_fill").over(therapy), F.min("first_fill").over(therapy))
@@ -81,7 +90,7 @@ def weekly_report(claims: DataFrame, market: Market) -> DataFrame:
     """Volume, starts, refills, adherence, persistence and switching per US week and drug."""
     cell = ["year", "week", "drug_name"]
     dated = claims.withColumns({"year": F.year("fill_date"), "week": us_week("fill_date")})
-    patient_cells = _patient_cells(dated, cell, market, _claim_order(claims))
+    patient_cells = _patient_cells(dated, cell, market, _claim_order(claims), tasks_for(claims))
     return patient_cells.groupBy(cell).agg(*_shared_measures(market))
 
 
@@ -119,6 +128,7 @@ def monthly_report(
         cell,
         market,
         claim_order,
+        tasks_for(claims),
         *measures.claim_counts_by_payer(),
     )
     cells = patient_cells.groupBy(cell).agg(*_shared_measures(market), *measures.payer_mix())

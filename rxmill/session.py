@@ -47,7 +47,7 @@ def build_session(
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the actions inside the block."""
-    earlier = spark.conf.get(key)
+    earlier = spark.conf.get(key, None)
     if earlier == value:
         yield
         return
@@ -55,7 +55,10 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(key, earlier)
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
 
 
 def side_by_side(

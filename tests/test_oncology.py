@@ -1,9 +1,11 @@
 """Oncology claims: answers worked out by hand, the stored layers, landing and corrections."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
+from rxmill.operators.skew import TASK_ROWS_SETTING, shuffle_partitions, tasks_sized_for
 from rxmill.plans.oncology import jobs, journeys, layers, measures, queries, sql, supply
 from rxmill.plans.oncology.landing import ClaimsLanding
 from rxmill.plans.oncology.switching import Market, switch_flags
@@ -182,3 +184,23 @@ def test_a_load_without_created_at_gets_the_load_time(spark, tmp_path):
     landing.load(str(tmp_path / "in"), has_created_at=False)
     delay = landing.log.read().first().load_time - landing.zone.landed().first().created_at
     assert timedelta(0) <= delay < timedelta(minutes=5)
+
+
+@pytest.mark.parametrize("report", [queries.onc_kpi_monthly, queries.onc_kpi_weekly])
+def test_histories_are_sorted_once_in_bounded_shares(spark, small_dir, configure, capsys, report):
+    configure({TASK_ROWS_SETTING: "50"})
+    report(spark, small_dir).explain()
+    plan, claims = capsys.readouterr().out, queries.onc_drug_mapping(spark, small_dir).count()
+    histories, tasks, _ = re.split(r"hashpartitioning\(patient_id#\w+, (\d+)\)", plan)
+    assert int(tasks) == -(-claims // 50) > shuffle_partitions(spark.range(1))
+    assert histories.count("Sort [patient_id") == 1
+
+
+def test_shuffles_grow_with_the_rows_only_inside_the_block(spark, configure):
+    configure({TASK_ROWS_SETTING: "10", "spark.sql.shuffle.partitions": "4"})
+    for count, tasks in [(0, 4), (40, 4), (201, 21)]:
+        rows = spark.range(count)
+        with tasks_sized_for(rows):
+            assert shuffle_partitions(rows) == tasks
+        assert shuffle_partitions(rows) == 4
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
