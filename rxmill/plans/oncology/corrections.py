Stop copying and rereading each merge batch (onc_corrections_merge)

Symptom: Merging 2.4 million claims read 28.6 million rows, about twelve passes over the input.
Evidence: Each staged year was shuffled into a second copy and then resolved again; its winners were scanned three more times just to find what to replace, and listing the years took a scan of its own.
Fix: Take the years from the staged folders, merge each where it lies, and let the displaced rows alone say which partitions and keys to rewrite; a partition that only gains rows is appended to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 677 s, shuffle 6.46 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.57 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3672 -> 2641 s, shuffle 39.37 -> 27.62 GB, spill 1.05 -> 1.05 GB, read 26.35 -> 21.96 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 773 -> 670 s, shuffle 6.37 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.47 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmill.sources.scratch import release, stage
+from rxmill.sources.scratch import numbered_partitions, release, stage
 from rxmill.sources.tables import RAW_CLAIMS_RX
 from rxmill.sources.versioned import VersionedTable
 
@@ -41,9 +41,10 @@ def open_current_claims(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, CURRENT_CLAIMS, partition_by=quarter)
 
 
-def merge_corrections(table: VersionedTable, batch: DataFrame) -> None:
+def merge_corrections(table: VersionedTable, batch: DataFrame, is_staged: bool = False) -> None:
     """Insert a batch's new claims and update those it corrects. A replay changes nothing."""
-    table.merge(batch.withColumn("first_loaded_at", F.col("created_at")), current_versions)
+    versions = batch.withColumn("first_loaded_at", F.col("created_at"))
+    table.merge(versions, current_versions, is_staged)
 
 
 def merge_by_load_year(table: VersionedTable, raw: DataFrame) -> None:
@@ -52,6 +53,6 @@ def merge_by_load_year(table: VersionedTable, raw: DataFrame) -> None:
     The backlog is read once and split into years, so that each batch reads only its own rows.
     """
     by_year = stage(raw.withColumn("year", F.year("created_at")), partition_by=["year"])
-    for (year,) in by_year.select("year").distinct().orderBy("year").collect():
-        merge_corrections(table, by_year.where(F.col("year").eqNullSafe(year)).drop("year"))
+    for batch in numbered_partitions(by_year, "year"):
+        merge_corrections(table, batch, is_staged=True)
     release(by_year)

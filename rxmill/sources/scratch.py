@@ -8,6 +8,7 @@ Nothing is ever removed that this module did not create.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from math import inf
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -19,6 +20,7 @@ from rxmill.session import setting
 from rxmill.sources import files
 
 _DISCARD_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
@@ -88,6 +90,19 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _tracked(files.read_parquet(spark, rows.schema, f"{folder}/stage"), folder)
 
 
+def numbered_partitions(staged: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The partitions of rows staged by one whole-number column: null first, then ascending.
+
+    Finding them reads no rows. Each is a table of its own, without the column, so Spark plans its
+    joins from that partition's size instead of the size of all.
+    """
+    spark, folder = staged.sparkSession, f"{_folder_of[staged]}/stage"
+    schema = staged.drop(column).schema
+    values = [entry.name.removeprefix(f"{column}=") for entry in files.list_folder(spark, folder)]
+    for value in sorted(values, key=lambda text: -inf if text == _NULL_PARTITION else int(text)):
+        yield files.read_parquet(spark, schema, f"{folder}/{column}={value}")
+
+
 def release(*results: DataFrame) -> None:
     """Remove the files of results of `checkpoint` or `stage` that nothing will read again."""
     for rows in results:

@@ -36,6 +36,11 @@ class _Manifest:
     batch: str | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def scattered(self) -> set[str]:
+        """The partitions that are due to be gathered into one folder."""
+        return {name for name, held in self.partitions.items() if len(held) >= MOST_FOLDERS}
+
 
 def _file_name(version: int) -> str:
     return f"{version:010}.json"
@@ -97,14 +102,20 @@ class VersionedTable:
         searched = self._partitions_of(rows) if self._keys_stay_put else current.partitions
         return self._by_key(self._read(current, searched), rows, "left_semi")
 
-    def changes(self, rows: DataFrame, resolve: Resolve) -> tuple[DataFrame, DataFrame]:
+    def changes(
+        self, rows: DataFrame, resolve: Resolve, is_staged: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """What a batch would change: its keys' new versions, and the stored ones that give way.
 
-        The batch is read once. A key that ends up as it is stored is in neither result.
+        A key that ends up as it is stored is in neither result. The batch is read once, into a
+        copy, unless it ``is_staged`` already and can be read where it lies.
         """
-        arriving = stage(resolve(self.table.conform(rows)))
+        arriving = self.table.conform(rows)
         if not self._current().partitions:
-            return arriving, arriving.limit(0)
+            first = stage(resolve(arriving))
+            return first, first.limit(0)
+        if not is_staged:
+            arriving = stage(resolve(arriving))
         stored = stage(resolve(self.matching(arriving)))
         key, row = self.table.key, F.struct(*self.table.columns)
         winners = resolve(stored.unionByName(arriving)).select(*key, row.alias("new"))
@@ -124,7 +135,7 @@ class VersionedTable:
         dropped whenever a partition is gathered.
         """
         current = self._current()
-        scattered = {name for name, held in current.partitions.items() if len(held) >= MOST_FOLDERS}
+        scattered = current.scattered
         gathered = self._read(current, scattered)
         gathered = resolve(gathered) if resolve else gathered
         self._commit(current, gathered.unionByName(self.table.conform(rows)), scattered)
@@ -134,25 +145,31 @@ class VersionedTable:
     ) -> None:
         """Store ``rows``, one per key, in place of any stored rows with the same keys.
 
-        If an update can move a row to another partition, pass the stored rows that give way as
-        ``displaced``. Both are read several times, so checkpoint them first.
+        If an update can move a row to another partition, pass all the stored rows that give way as
+        ``displaced``. Only their keys are then looked for, and a partition that loses no row is
+        appended to. Both may be read several times, so checkpoint them first.
         """
         current = self._current()
         rows = self.table.conform(rows)
-        affected = rows if displaced is None else rows.unionByName(displaced)
-        if touched := self._partitions_of(affected):
-            kept = self._by_key(self._read(current, touched), rows, "left_anti")
-            self._commit(current, kept.unionByName(rows), touched, batch)
+        leaving = rows if displaced is None else displaced
+        touched = self._partitions_of(leaving)
+        if touched or not rows.isEmpty():
+            rewritten = touched | current.scattered
+            kept = self._by_key(self._read(current, rewritten), leaving, "left_anti")
+            self._commit(current, kept.unionByName(rows), rewritten, batch)
         elif batch is not None:
             self._publish(_Manifest(current.version + 1, batch, current.partitions))
 
-    def merge(self, rows: DataFrame, resolve: Resolve) -> None:
+    def merge(self, rows: DataFrame, resolve: Resolve, is_staged: bool = False) -> None:
         """Insert new keys, and let ``resolve`` choose between stored and arriving versions.
 
-        Batches can be merged in any order, and merging one again writes nothing.
+        Batches can be merged in any order, and merging one again writes nothing. See `changes` for
+        ``is_staged``.
         """
         with scratch_scope(self.spark):
-            self.upsert(*self.changes(rows, resolve))
+            winners, displaced = self.changes(rows, resolve, is_staged)
+            # Staged apart, the displaced rows are read without the winners and joined by true size.
+            self.upsert(winners, stage(displaced))
 
     def superseded_folders(self) -> list[str]:
         """Data of earlier versions that the current one does not use, for a retention job to clear.

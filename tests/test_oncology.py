@@ -9,14 +9,15 @@ from rxmill.operators.skew import TASK_ROWS_SETTING, shuffle_partitions, tasks_s
 from rxmill.plans.oncology import jobs, journeys, layers, measures, queries, sql, supply
 from rxmill.plans.oncology.landing import ClaimsLanding
 from rxmill.plans.oncology.switching import Market, switch_flags
-from rxmill.sources import files
+from rxmill.sources import files, versioned
 from rxmill.sources.inline import inline_table
 from rxmill.sources.landing import LoadLog
 from rxmill.sources.tables import DRUG_MDM, RAW_CLAIMS_RX
 from rxmill.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import stopped_at
-from tests.support.tables import frame
+from tests.support.tables import frame, write_table
+from tests.support.work import rows_staged_by
 
 
 def day(number):
@@ -136,6 +137,17 @@ def test_a_restarted_merge_finishes_the_remaining_years(spark, awkward_dir, tmp_
     assert_matches_sql(merged, sql.CURRENT_CLAIMS, awkward_dir)
 
 
+def test_a_merge_stages_only_the_claims_that_match_or_change(spark, tmp_path):
+    early = [{"claim_id": number, "created_at": datetime(2023, 5, 1)} for number in range(10)]
+    late = [{"claim_id": number, "created_at": datetime(2024, 5, 1)} for number in range(5, 1000)]
+    write_table(tmp_path, RAW_CLAIMS_RX, early + late)
+    with rows_staged_by(versioned) as staged:
+        merged = jobs.onc_corrections_merge(spark, str(tmp_path))
+    assert_matches_sql(merged, sql.CURRENT_CLAIMS, str(tmp_path))
+    # Every winner once, and the five corrected claims as matched and as displaced.
+    assert sum(staged) == len(early + late) + 2 * 5
+
+
 @pytest.fixture
 def inbox(tmp_path):
     """Claim files made up for the test, some with deliberately corrupt records."""

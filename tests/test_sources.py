@@ -136,6 +136,36 @@ def test_a_merge_rewrites_only_partitions_in_which_a_row_changes(spark, stored):
     assert [Path(folder).name for folder in stored.superseded_folders()] == [f"part={TUESDAY}"]
 
 
+def test_new_keys_are_appended_until_a_partition_is_too_scattered(spark, stored, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
+    stored.merge(notes(spark, (3, MONDAY, "d")), newest_notes)
+    assert (stored.read().count(), stored.superseded_folders()) == (4, [])
+    stored.merge(notes(spark, (4, MONDAY, "e")), newest_notes)
+    assert (stored.read().count(), len(stored.superseded_folders())) == (5, 2)
+
+
+@pytest.mark.parametrize("is_staged", [False, True])
+def test_a_merge_resolves_null_and_repeated_keys(spark, stored, is_staged):
+    batches = [
+        [(3, MONDAY, "e"), (3, MONDAY, "d"), (3, MONDAY, "d"), (4, MONDAY, None)],
+        [(None, FRIDAY, "new"), (None, MONDAY, "late"), (4, TUESDAY, None), (2, None, "late")],
+        [],
+    ]
+    for batch in batches:
+        stored.merge(scratch.stage(notes(spark, *batch)), newest_notes, is_staged)
+    merged = [(3, MONDAY, "d"), (4, TUESDAY, None), (None, FRIDAY, "new")]
+    assert_same_rows(stored.read(), [(1, MONDAY, "a"), (2, TUESDAY, "b"), *merged])
+    assert stored.version == 3
+
+
+@pytest.mark.parametrize("numbers", [[None, -44, 0, 999, 2024], []])
+def test_staged_partitions_are_separate_tables_in_order(spark, numbers):
+    rows = inline_table(spark, enumerate(numbers), "place int, number int")
+    parts = list(scratch.numbered_partitions(scratch.stage(rows, ["number"]), "number"))
+    assert [rows_of(part) for part in parts] == [[(place,)] for place in range(len(numbers))]
+    assert all(len(part.inputFiles()) == 1 for part in parts)
+
+
 def test_a_merge_reads_its_batch_once(spark, stored):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda note: reads.add(1) or note).asNondeterministic()
