@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rxmill.operators.constraints import exceeds_length
 from rxmill.operators.records import parse_records
+from rxmill.session import setting
 from rxmill.sources.csv_files import MALFORMED, CsvFolder
 from rxmill.sources.landing import LandingZone, LoadLog, counts_per_file, file_table
 from rxmill.sources.scratch import scratch_scope, stage
@@ -17,6 +18,10 @@ _LOG_ENTRY = {
     "status": "string",
 }
 
+# With a few outputs open at once, a task that reads one large file does not have to sort it.
+_OPEN_OUTPUTS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_OUTPUTS = 8
+
 
 def _screen(records: DataFrame) -> DataFrame:
     """Typed claims, with the ``reason`` why any of them does not fit the landing table."""
@@ -65,10 +70,14 @@ class ClaimsLanding:
         if not names:
             return []
         defaults = {name: F.expr(RAW_CLAIMS_RX.defaults[name]).cast("string") for name in omitted}
+        claims = _screen(inbox.read(names).withColumns(defaults))
         with scratch_scope(self.spark):
-            claims = stage(_screen(inbox.read(names).withColumns(defaults)))
-            self.zone.store(claims)
-            self.log.append(_log_entries(file_table(self.spark, names), claims))
+            # The log counts what this run stores, and nothing that a stopped run left behind.
+            left_behind = stage(self.zone.outcomes(names).select("piece").distinct())
+            with setting(self.spark, _OPEN_OUTPUTS_SETTING, str(_OPEN_OUTPUTS)):
+                self.zone.store(claims)
+            stored = self.zone.outcomes(names).join(left_behind, "piece", "left_anti")
+            self.log.append(_log_entries(file_table(self.spark, names), stored))
         return names
 
     def _not_logged(self, names: list[str]) -> list[str]:

@@ -1,6 +1,7 @@
 """Append-only tables for loaded rows, the rows set aside, and the record of each load."""
 
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from rxmill.sources import files
 from rxmill.sources.inline import inline_table
 from rxmill.sources.tables import Table
 
+_PARTS = ("landed", "quarantine")
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 class LandingZone:
     """A typed landing table and its quarantine, in ``table=landed`` and ``table=quarantine``.
@@ -21,7 +25,7 @@ class LandingZone:
         self.spark = spark
         self.path = path
         self.table = table
-        for part in ("landed", "quarantine"):
+        for part in _PARTS:
             files.make_folder(spark, f"{path}/table={part}")
 
     def _read(self, part: str, extra_columns: str) -> DataFrame:
@@ -36,6 +40,28 @@ class LandingZone:
         """The rows set aside, with their ``reason`` and, if unreadable, their ``raw_record``."""
         return self._read("quarantine", "reason string, raw_record string, load_name string")
 
+    def outcomes(self, load_names: Iterable[str]) -> DataFrame:
+        """The ``load_name`` and ``reason`` of these loads' stored rows, without opening any others.
+
+        ``piece`` is the name of a row's Parquet file, which no other write uses.
+        """
+        wanted = {f"load_name={name or _EMPTY_NAME}" for name in load_names}
+        folders = [
+            files.literal(f"{self.path}/table={part}/{entry.name}")
+            for part in _PARTS
+            for entry in files.list_folder(self.spark, f"{self.path}/table={part}")
+            if unquote(entry.name) in wanted
+        ]
+        schema = "load_name string, reason string"
+        if not folders:
+            return inline_table(self.spark, [], f"{schema}, piece string")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(
+            F.coalesce("load_name", F.lit("")).alias("load_name"),
+            "reason",
+            F.col("_metadata.file_name").alias("piece"),
+        )
+
     def store(self, rows: DataFrame) -> None:
         """Append rows under their ``load_name``; those with a ``reason`` go to the quarantine."""
         part = F.when(F.col("reason").isNull(), "landed").otherwise("quarantine")

@@ -7,9 +7,11 @@ import pytest
 
 from rxmill.operators.skew import TASK_ROWS_SETTING, shuffle_partitions, tasks_sized_for
 from rxmill.plans.oncology import jobs, journeys, layers, measures, queries, sql, supply
+from rxmill.plans.oncology import landing as claims_landing
 from rxmill.plans.oncology.landing import ClaimsLanding
 from rxmill.plans.oncology.switching import Market, switch_flags
 from rxmill.sources import files, versioned
+from rxmill.sources.csv_files import CsvFolder
 from rxmill.sources.inline import inline_table
 from rxmill.sources.landing import LoadLog
 from rxmill.sources.tables import DRUG_MDM, RAW_CLAIMS_RX
@@ -189,6 +191,35 @@ def test_files_land_once_even_after_a_stop(spark, inbox, tmp_path):
     assert_same_rows(set_aside, [("faulty.csv", *reason) for reason in reasons])
 
 
+def test_claims_land_without_a_staged_copy(spark, inbox, tmp_path):
+    with rows_staged_by(claims_landing) as staged:
+        log = jobs.onc_landing_job(spark, str(inbox), str(tmp_path / "out"))
+    assert rows_of(log.groupBy().sum("row_count", "rejected_rows")) == [(4, 3)]
+    assert sum(staged) == 0
+
+
+def test_files_resent_after_a_stop_are_logged_as_resent(any_route, spark, inbox, tmp_path):
+    with stopped_at(LoadLog, "append"):
+        jobs.onc_landing_job(spark, str(inbox), str(tmp_path / "out"))
+    (inbox / "faulty.csv").write_text((inbox / "sound.csv").read_text())
+    (inbox / "sound.csv").write_text((inbox / "empty.csv").read_text())
+    log = jobs.onc_landing_job(spark, str(inbox), str(tmp_path / "out"))
+    expected = [("empty.csv", 0, 0), ("faulty.csv", 3, 0), ("sound.csv", 0, 0)]
+    assert_same_rows(log.select("file_name", "row_count", "rejected_rows"), expected)
+
+
+def test_null_and_repeated_claims_are_counted_under_any_file_name(spark, tmp_path):
+    names = ["with space.csv", "50%+[é]*{1}=a:b/c.csv", "%41", "A", "007", "7", ""]
+    # Claims made up for the test; the last one's code is too long.
+    claims = [{"claim_id": 1}, {"claim_id": 1}, {}, {"claim_id": 2, "drug_ndc": "9" * 21}]
+    named = inline_table(spark, zip(names), "file_name string")
+    folder = CsvFolder(spark, str(tmp_path / "in"), list(RAW_CLAIMS_RX.columns))
+    folder.write(frame(spark, RAW_CLAIMS_RX, claims).crossJoin(named), names)
+    log = jobs.onc_landing_job(spark, folder.path, str(tmp_path / "out [1]"))
+    expected = [(name, 3, 1, "PARTIAL") for name in names]
+    assert_same_rows(log.drop("load_id", "load_time"), expected)
+
+
 def test_a_load_without_created_at_gets_the_load_time(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("header\n1,2,3,4,code,2024-01-31,30,30,9.99,J1\n")
