Shuffle claims once for the weekly report (onc_weekly_kpi_job)

Symptom: The weekly report shuffled 111 MB for 40 MB of claims.
Evidence: Grouping by patient, week and drug removed almost no rows, yet took a 53 MB shuffle; the same nine-column rows were then shuffled again by patient (54 MB).
Fix: Shuffle four columns once, by patient, and total each week in the sort that the histories already need; the count that sizes the tasks now also finds patients who would crowd one, and only those are still aggregated first, at the price of one more scan when there are any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 390 -> 386 s, shuffle 1.23 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.58 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 72 MB; at 6 GB of input CPU 1255 -> 1062 s, shuffle 7.14 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 3.48 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 357 -> 347 s, shuffle 1.04 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.56 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 72 MB.

@@ -19,6 +19,9 @@ TASK_ROWS = 500_000
 _BUCKETS = 16_384
 _HOT_BUCKET_LOAD = 1.5
 
+# A group crowds its task if it has more than this part of the rows that an average task gets.
+_CROWDING_SHARE = 0.5
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -27,10 +30,29 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """The session's `shuffle_partitions`, or more if these would get too many of the rows each."""
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """The session's `shuffle_partitions`, or more if these would get too many of the rows each.
+
+    The rows are counted unless their ``count`` is given.
+    """
     share = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-    return max(shuffle_partitions(rows), -(-rows.count() // share))
+    count = rows.count() if count is None else count
+    return max(shuffle_partitions(rows), -(-count // share))
+
+
+def tasks_and_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """The `tasks_for` a shuffle by the keys, and whether a row's group would crowd its task.
+
+    One count per hash bucket gives both. As in `by_group_size`, its result is small however many
+    keys there are, and ordinary groups that share a hot one's bucket pass for hot too.
+    """
+    floor = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    tasks = tasks_for(rows, total)
+    most = max(floor, _CROWDING_SHARE * total / tasks, _HOT_BUCKET_LOAD * total / _BUCKETS)
+    return tasks, bucket.isin([number for number, size in sizes.items() if size > most])
 
 
 @contextmanager

@@ -1,11 +1,14 @@
 """The monthly and weekly brand reports, from mapped claims or the claims fact.
 
-Both first reduce the claims to one row per patient and report cell. That step is aggregated before
-its shuffle, and leaves even the busiest patient no more rows than the report has cells. Figures for
-a whole history are then windows over those few rows, and counting patients is a plain row count.
+Both first reduce the claims to one row per patient and report cell, which leaves even the busiest
+patient no more rows than the report has cells. Figures for a whole history are then windows over
+those few rows, and counting patients is a plain row count.
+
+Reducing claims before they meet in their patient's task takes a second shuffle. A patient seldom
+fills a drug twice in a week, so the weekly report does that only for those who would crowd a task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from rxmill.functions.dates import day_number, month_start, us_week
 from rxmill.functions.numbers import growth, ratio
 from rxmill.operators.joins import join_null_safe
-from rxmill.operators.skew import tasks_for
+from rxmill.operators.skew import tasks_and_hot_groups, tasks_for
 from rxmill.operators.trends import series, year_earlier
 from rxmill.plans.oncology import measures
 from rxmill.plans.oncology.layers import NEW, THERAPY, with_geography, with_payer_type
@@ -30,30 +33,51 @@ def _claim_order(claims: DataFrame, *tie_breakers: str) -> Column:
     return F.struct(day, *tie_breakers) if tie_breakers else day
 
 
-def _patient_cells(
-    claims: DataFrame,
-    cell: Sequence[str],
-    market: Market,
-    claim_order: Column,
-    tasks: int,
-    *counts: Column,
-) -> DataFrame:
-    """A patient's claims in one cell, with what their whole history says about the therapy.
+def _cell_totals(claim_order: Column) -> dict[str, Column]:
+    """Aggregates of a patient's claims in one cell, by name.
 
     Args:
         claim_order: See `_claim_order`. It may tie within a cell, but not across cells.
-        tasks: How many tasks share the patients' histories.
     """
-    cells = claims.groupBy("patient_id", *cell).agg(
-        F.count("*").alias("claims"),
-        F.sum("days_supply").alias("supply"),
-        F.min(claim_order).alias("first_claim"),
-        F.min("fill_date").alias("first_fill"),
-        F.max("fill_date").alias("last_fill"),
-        *counts,
-    )
-    # One sort serves both windows, and more claims make more tasks instead of longer sorts.
-    cells = cells.repartition(tasks, "patient_id").sortWithinPartitions(*THERAPY)
+    return {
+        "claims": F.count("*"),
+        "supply": F.sum("days_supply"),
+        "first_claim": F.min(claim_order),
+        "first_fill": F.min("fill_date"),
+        "last_fill": F.max("fill_date"),
+    }
+
+
+def _reduce_then_gather(
+    claims: DataFrame, cell: Sequence[str], claim_order: Column, tasks: int, *counts: Column
+) -> DataFrame:
+    """Reduce claims to `_cell_totals` over all tasks, then bring each patient's to one task."""
+    totals = [total.alias(name) for name, total in _cell_totals(claim_order).items()]
+    cells = claims.groupBy("patient_id", *cell).agg(*totals, *counts)
+    return cells.repartition(tasks, "patient_id")
+
+
+def _gather_then_reduce(
+    claims: DataFrame, period: Mapping[str, Column], claim_order: Column, tasks: int
+) -> DataFrame:
+    """Like `_reduce_then_gather` per drug and period, in one shuffle. Not for hot patients.
+
+    Args:
+        period: Its columns by name. They are computed after the shuffle, to keep that narrow.
+    """
+    gathered = claims.repartition(tasks, "patient_id").withColumns(period)
+    # A window shares the sort that the histories need anyway; grouping would add hash tables to it.
+    in_order = Window.partitionBy(*THERAPY, *period).orderBy("fill_date")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = [total.over(whole).alias(name) for name, total in _cell_totals(claim_order).items()]
+    cells = gathered.select(*THERAPY, *period, *totals, F.row_number().over(in_order).alias("nth"))
+    return cells.where(F.col("nth") == 1).drop("nth")
+
+
+def _patient_cells(cells: DataFrame, market: Market) -> DataFrame:
+    """A patient's gathered `_cell_totals`, with what their whole history says about the therapy."""
+    # One sort serves all windows, and more claims make more tasks instead of longer sorts.
+    cells = cells.sortWithinPartitions(*THERAPY)
     patient, therapy = Window.partitionBy("patient_id"), Window.partitionBy(*THERAPY)
     competitor_date = F.min(F.when(market.is_competitor, F.col("first_fill"))).over(patient)
     span = F.datediff(F.max("last_fill").over(therapy), F.min("first_fill").over(therapy))
@@ -88,9 +112,12 @@ def _shared_measures(market: Market) -> list[Column]:
 
 def weekly_report(claims: DataFrame, market: Market) -> DataFrame:
     """Volume, starts, refills, adherence, persistence and switching per US week and drug."""
-    cell = ["year", "week", "drug_name"]
-    dated = claims.withColumns({"year": F.year("fill_date"), "week": us_week("fill_date")})
-    patient_cells = _patient_cells(dated, cell, market, _claim_order(claims), tasks_for(claims))
+    week = {"year": F.year("fill_date"), "week": us_week("fill_date")}
+    cell, claim_order = [*week, "drug_name"], _claim_order(claims)
+    tasks, is_hot = tasks_and_hot_groups(claims, ["patient_id"])
+    usual = _gather_then_reduce(claims.where(~is_hot), week, claim_order, tasks)
+    hot = _reduce_then_gather(claims.where(is_hot).withColumns(week), cell, claim_order, tasks)
+    patient_cells = _patient_cells(usual, market).unionByName(_patient_cells(hot, market))
     return patient_cells.groupBy(cell).agg(*_shared_measures(market))
 
 
@@ -123,14 +150,14 @@ def monthly_report(
     cell = ["month_start", "drug_name", "state"]
     dated = claims.withColumn("month_start", month_start("fill_date"))
     claim_order = _claim_order(claims, "claim_id", "provider_id")
-    patient_cells = _patient_cells(
+    gathered = _reduce_then_gather(
         with_payer_type(with_geography(dated, geography), payers),
         cell,
-        market,
         claim_order,
         tasks_for(claims),
         *measures.claim_counts_by_payer(),
     )
+    patient_cells = _patient_cells(gathered, market)
     cells = patient_cells.groupBy(cell).agg(*_shared_measures(market), *measures.payer_mix())
     # Reduced before the join, even the busiest provider has only one row per month and drug.
     prescribers = dated.select("month_start", "drug_name", "provider_id").distinct()

@@ -5,7 +5,12 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from rxmill.operators.skew import TASK_ROWS_SETTING, shuffle_partitions, tasks_sized_for
+from rxmill.operators.skew import (
+    HOT_GROUP_SETTING,
+    TASK_ROWS_SETTING,
+    shuffle_partitions,
+    tasks_sized_for,
+)
 from rxmill.plans.oncology import jobs, journeys, layers, measures, queries, sql, supply
 from rxmill.plans.oncology import landing as claims_landing
 from rxmill.plans.oncology.landing import ClaimsLanding
@@ -113,6 +118,27 @@ def test_the_weekly_report_adds_up_to_the_fact_table(spark, small_dir, awkward_d
     assert rows_of(totals) == [(fact.count(), fact.where("claim_type = 'New'").count())]
 
 
+@pytest.mark.parametrize("hot_group_rows", ["8", "20000"])
+def test_odd_claims_count_alike_for_hot_and_usual_patients(
+    spark, configure, tmp_path, hot_group_rows
+):
+    configure({HOT_GROUP_SETTING: hot_group_rows})
+    names = [("q", "Quelvatra"), ("q", "Quelvatra"), ("d", "Dorzumel"), ("nameless", None)]
+    drugs = [{"drug_id": n, "ndc_code": c, "drug_name": d} for n, (c, d) in enumerate(names)]
+    claim = {"claim_id": 1, "provider_id": 1, "quantity": 1}
+    history = [
+        claim | {"drug_ndc": code, "fill_date": day(number), "days_supply": days}
+        for code in ("q", "d", "nameless", "unlisted", None)
+        for number, days in [(None, 30), (-1, 30), (0, None), (0, 7), (5, -1), (6, 0), (99, 30)]
+    ]
+    histories = {1: history * 30, 2: history, 3: history[:1], 4: history[2:4], None: history}
+    claims = [row | {"patient_id": patient} for patient, rows in histories.items() for row in rows]
+    write_table(tmp_path, DRUG_MDM, drugs)
+    write_table(tmp_path, RAW_CLAIMS_RX, claims, pieces=3)
+    report = jobs.onc_weekly_kpi_job(spark, str(tmp_path))
+    assert_matches_sql(report, sql.WEEKLY_KPIS, str(tmp_path))
+
+
 def test_the_market_is_the_callers_choice(spark, awkward_dir):
     report = jobs.onc_weekly_kpi_job(
         spark, awkward_dir, target="Hexbriva", competitors=["Quelvatra"]

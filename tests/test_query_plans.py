@@ -9,7 +9,7 @@ from rxmill.operators import firsts, graph, joins, ordered
 from rxmill.plans.claims import queries as claims
 from rxmill.plans.oncology import layers
 from rxmill.plans.oncology import queries as oncology
-from rxmill.plans.oncology.kpi import monthly_report
+from rxmill.plans.oncology.kpi import monthly_report, weekly_report
 from rxmill.plans.oncology.switching import Market
 from rxmill.plans.sales import queries as sales
 from rxmill.plans.workforce import queries as workforce
@@ -152,6 +152,31 @@ def test_the_monthly_report_spreads_a_hot_provider_in_a_plain_session(spark, con
     assert re.search(r"keys=\[month_start#\d+, drug_name#\d+, provider_id#\d+L\]", plan)
 
 
+def weekly_shuffles(spark, plan_of, patient):
+    """The keys and the columns of each shuffle by patient in the weekly report."""
+    claims = spark.range(ROWS, numPartitions=16).selectExpr(
+        f"{patient} AS patient_id",
+        "string(id % 5) AS drug_name",
+        "date_from_unix_date(int(id % 400)) AS fill_date",
+        "id % 90 AS days_supply",
+        "id AS cost",
+    )
+    plan = re.sub(r"#\w+", "", plan_of(weekly_report(claims, Market("1", ["2"]))))
+    exchange = r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((patient_id.*), \d+\)"
+    return [(keys, set(columns.split(", "))) for columns, keys in re.findall(exchange, plan)]
+
+
+def test_the_weekly_report_shuffles_narrow_claims_once(spark, plan_of):
+    narrow = {"patient_id", "drug_name", "fill_date", "days_supply"}
+    assert weekly_shuffles(spark, plan_of, "id % 9999") == [("patient_id", narrow)]
+
+
+def test_the_weekly_report_reduces_a_hot_patient_before_gathering_them(spark, plan_of):
+    _, spread, gathered = weekly_shuffles(spark, plan_of, "if(id % 5 = 0, 0, id)")
+    assert spread[0] == "patient_id, year, week, drug_name"
+    assert gathered[0] == "patient_id" and "claims" in gathered[1]
+
+
 def test_arranged_links_are_joined_without_moving_them(spark, configure, plan_of):
     configure(MINIATURE_CLUSTER)
     links = graph._arranged_by_node(spark.range(99).selectExpr("id % 9 AS node", "id AS dst"))
